@@ -1,0 +1,42 @@
+"""The hourly job as a stream: one run catches up after any number of missed ones."""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from repotide.plans.refresh import refresh_from, warehouse_summary
+from repotide.sources.folders import read_landed, read_table
+from repotide.sources.resources import RESOURCES
+from repotide.sources.warehouse import Warehouse, scratch_copy
+from repotide.streaming.replay import replay
+from repotide.streaming.runner import catch_up, landed_stream
+
+
+def refresh_stream(landing: str, warehouse: Warehouse, guarded: Collection[str] = ()) -> None:
+    """Refresh the warehouse from the loads that have arrived under `<landing>/responses` since the last run.
+
+    The stream tells which loads are new. Those are then read from the folder, because filters and column
+    choices do not reach the files through a micro-batch, and the loader needs each resource on its own.
+    The loader skips what it has already stored, so a micro-batch that is delivered twice loads once.
+    """
+    spark = warehouse.spark
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        first, last = batch.agg(F.min("load_id"), F.max("load_id")).first()
+        responses = read_landed(spark, f"{landing}/responses", "responses")
+        refresh_from(responses.where(F.col("load_id").between(F.lit(first), F.lit(last))), warehouse, guarded)
+
+    arrivals = landed_stream(spark, landing, "responses").select("load_id")
+    catch_up(arrivals.writeStream.foreachBatch(apply), warehouse, "refresh")
+
+
+def run_refresh_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """On copies of a folder's raw tables, run once with the first load and again with the rest."""
+    warehouse = scratch_copy(spark, folder, *RESOURCES)
+    responses = read_table(spark, folder, "responses")
+    first_load = responses.agg(F.min("load_id")).first()[0]
+    replay(refresh_stream, warehouse, {"responses": responses}, "load_id", [] if first_load is None else [first_load])
+    return warehouse_summary(warehouse)
