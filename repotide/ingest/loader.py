@@ -155,14 +155,16 @@ def _replace_snapshots(table: Table, responses: DataFrame, pages: DataFrame, res
     if ledger in table.folders():
         pages = lookup(pages, table.read(ledger), ["repo"], "left").where("_load_id IS NULL OR load_id > _load_id")
     wanted = materialize(newest_listing_pages(pages).select(*REQUEST))
-    records = explode_records(without_copies(with_bodies(wanted, responses)), resource)
-    frames = as_raw_tables(records, [*PAGE, "record_index"], table, resource)
-    frames[ledger] = as_raw_rows(wanted.where("page = 1"))
-    rows = load_replace(table, frames, frames[ledger].select("repo"))
+    if not wanted.isEmpty():
+        records = explode_records(without_copies(with_bodies(wanted, responses)), resource)
+        frames = as_raw_tables(records, [*PAGE, "record_index"], table, resource)
+        frames[ledger] = as_raw_rows(wanted.where("page = 1"))
+        load_replace(table, frames, frames[ledger].select("repo"))
 
     sizes = {table.name: "n_records"} | ({"commit_activity__days": "n_days"} if resource is COMMIT_ACTIVITY else {})
     listings = pages.groupBy("repo", "load_id").agg(*[F.sum(size).alias(name) for name, size in sizes.items()])
-    return Loaded(rows, listings.unpivot(["repo", "load_id"], list(sizes), "table_name", "n_rows").where("n_rows > 0"))
+    counts = listings.unpivot(["repo", "load_id"], list(sizes), "table_name", "n_rows")
+    return Loaded(table.read(), counts.where("n_rows > 0"))
 
 
 def _report_problems(report: Table, pages: DataFrame) -> None:

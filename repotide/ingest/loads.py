@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from repotide.ingest.loader import IngestRun, ingest
 from repotide.operators.incremental import advance_cursors, saved_cursors
 from repotide.operators.joins import join_children, union_all
+from repotide.plans.staging import stage
 from repotide.sources.folders import read_table
 from repotide.sources.resources import COMMITS, CONTRIBUTORS, INITIAL_CURSOR, RESOURCES, STARGAZERS, Resource
-from repotide.sources.schemas import RAW_TABLES
+from repotide.sources.schemas import OVERVIEW_COUNTERS, RAW_TABLES
 from repotide.sources.warehouse import Warehouse, scratch_copy
 
 
@@ -43,43 +44,41 @@ def run_ingest_all(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_ingest_repo_overview(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshots of front-page counters that the landed loads append."""
-    _, rows = _ingest_one(spark, folder, "repo_overview")
-    counters = ("stars", "forks", "watchers", "open_issues", "size_kb", "total_commits")
-    return rows.select("repo", "load_id", "snapshot_date", *counters)
+    _, snapshots = _ingest_one(spark, folder, "repo_overview", "snapshot_date", *OVERVIEW_COUNTERS)
+    return snapshots
 
 
 def run_ingest_forks(spark: SparkSession, folder: str) -> DataFrame:
     """The forks that the landed loads append, each with the number of its rows in the topics table."""
-    warehouse, forks = _ingest_one(spark, folder, "forks")
-    topics = warehouse.read_raw("forks__topics").groupBy("_parent_id").count()
-    columns = ("repo", "load_id", "id", "created_at", "owner__id", "owner__login", "full_name", "mirror_url")
-    return join_children(forks, topics, "left").selectExpr(*columns, "coalesce(count, 0) AS n_topics")
+    columns = ("id", "created_at", "owner__id", "owner__login", "full_name", "mirror_url")
+    warehouse, forks = _ingest_one(spark, folder, "forks", "_row_id", *columns)
+    topics = warehouse.read_raw("forks__topics").groupBy("_parent_id").agg(F.count("*").alias("n_topics"))
+    return join_children(forks, topics, "left").drop("_row_id").fillna(0, "n_topics")
 
 
 def run_ingest_stargazers(spark: SparkSession, folder: str) -> DataFrame:
     """The stars that the landed loads append."""
-    _, stars = _ingest_one(spark, folder, "stargazers")
-    return stars.select("repo", "load_id", *STARGAZERS.columns)
+    _, stars = _ingest_one(spark, folder, "stargazers", *STARGAZERS.columns)
+    return stars
 
 
 def run_ingest_commits(spark: SparkSession, folder: str) -> DataFrame:
     """The commits that the landed loads append."""
-    _, commits = _ingest_one(spark, folder, "commits")
-    return commits.select("repo", "load_id", *COMMITS.columns)
+    _, commits = _ingest_one(spark, folder, "commits", *COMMITS.columns)
+    return commits
 
 
 def run_ingest_contributors(spark: SparkSession, folder: str) -> DataFrame:
     """The whole contributor table after the landed listings have replaced their repositories' rows."""
-    _, contributors = _ingest_one(spark, folder, "contributors")
-    return contributors.select("repo", "load_id", *CONTRIBUTORS.columns)
+    _, contributors = _ingest_one(spark, folder, "contributors", *CONTRIBUTORS.columns)
+    return contributors
 
 
 def run_ingest_commit_activity(spark: SparkSession, folder: str) -> DataFrame:
     """All weeks with their days after the landed statistics have replaced their repositories' rows."""
-    warehouse, weeks = _ingest_one(spark, folder, "commit_activity")
-    return join_children(weeks, warehouse.read_raw("commit_activity__days"), "left").selectExpr(
-        "repo", "load_id", "week", "week_start", "total", "_list_idx AS day_index", "value AS commits"
-    )
+    warehouse, weeks = _ingest_one(spark, folder, "commit_activity", "_row_id", "week", "week_start", "total")
+    days = stage("stg_commit_activity_days", warehouse.read_raw("commit_activity__days"))
+    return join_children(weeks, days, "left").drop("_row_id")
 
 
 def run_ingest_commits_guarded(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +106,7 @@ def run_ingest_resume(spark: SparkSession, folder: str, stop_after: int = 3) ->
     return rows_by_load(restarted)
 
 
-def _ingest_one(spark: SparkSession, folder: str, resource: str) -> tuple[Warehouse, DataFrame]:
+def _ingest_one(spark: SparkSession, folder: str, resource: str, *columns: str) -> tuple[Warehouse, DataFrame]:
     warehouse = scratch_copy(spark, folder, resource)
     run = ingest(warehouse, read_table(spark, folder, "responses"), [resource])
-    return warehouse, run.loaded[resource].rows.withColumnRenamed("_load_id", "load_id")
+    return warehouse, run.loaded[resource].rows.selectExpr("repo", "_load_id AS load_id", *columns)

@@ -124,8 +124,8 @@ FROM (
 )
 UNION ALL
 SELECT w.repo, w._load_id, week, week_start, total, _list_idx, value
-FROM commit_activity w LEFT JOIN commit_activity__days ON _parent_id = _row_id
-WHERE w.repo NOT IN (SELECT repo FROM newest_commit_activity)
+FROM (SELECT * FROM commit_activity ANTI JOIN newest_commit_activity USING (repo)) w
+LEFT JOIN (SELECT * FROM commit_activity__days ANTI JOIN newest_commit_activity USING (repo)) ON _parent_id = _row_id
 """
 
 INGEST_COMMITS_GUARDED = f"""

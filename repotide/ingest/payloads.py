@@ -169,11 +169,12 @@ def run_split_arrays(spark: SparkSession, folder: str) -> DataFrame:
     forks.replace(split_arrays(payloads, "forks", inherit=["record_id"]))
 
     properties = forks.read("forks__custom_properties")
+    choices = forks.read("forks__custom_properties__choices")
     positions = properties.selectExpr("_row_id AS _parent_id", "_list_idx AS parent_idx")
     children = {
         "forks__topics": forks.read("forks__topics"),
         "forks__custom_properties": properties.withColumn("value", F.col("name")),
-        "forks__custom_properties__choices": forks.read("forks__custom_properties__choices").join(positions, "_parent_id"),
+        "forks__custom_properties__choices": choices.join(positions, "_parent_id"),
     }
     return union_all(rows.withColumn("child_table", F.lit(name)) for name, rows in children.items()).selectExpr(
         "child_table", "record_id", "parent_idx", "_list_idx AS list_idx", "value AS element"

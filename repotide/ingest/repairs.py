@@ -52,12 +52,12 @@ def sync_removed_stars(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     listings, listed = _newest_complete(responses, STARGAZERS.only("user_id"), allow_empty=True)
     star = ["repo", "user_id"]
     stored = lookup(stargazers.read().where("user_id IS NOT NULL"), listings, ["repo"])
-    removed = materialize(
-        stored.groupBy(*star)
-        .agg(F.max("starred_at").alias("last_starred_at"), F.count("*").alias("n_rows"), F.max("load_id").alias("load_id"))
-        .join(listed.select(*star).distinct(), star, "left_anti")
+    users = stored.groupBy(*star).agg(
+        F.max("starred_at").alias("last_starred_at"), F.count("*").alias("n_rows"), F.max("load_id").alias("load_id")
     )
-    load_replace(stargazers, {}, removed.select(*star))
+    removed = materialize(users.join(listed.select(*star).distinct(), star, "left_anti"))
+    if not removed.isEmpty():
+        load_replace(stargazers, {}, removed.select(*star))
     return removed
 
 

@@ -51,11 +51,12 @@ def prediction_quality(predictions: DataFrame) -> DataFrame:
         F.expr("count_if(NOT churned) AS n_retained"),
         F.expr("sum(pow(churn_probability - int(churned), 2)) AS squared_error"),
     )
+    well_ordered_pairs = "sum(n_churned * (retained_so_far - n_retained / 2))"
     return running_total(bins, "n_retained", ["bin"], "retained_so_far").selectExpr(
         "coalesce(sum(n_churned + n_retained), 0) AS n_developers",
         "sum(n_churned) / sum(n_churned + n_retained) AS churn_rate",
         "sum(squared_error) / sum(n_churned + n_retained) AS brier_score",
-        "try_divide(sum(n_churned * (retained_so_far - n_retained / 2)), double(sum(n_churned)) * sum(n_retained)) AS auc",
+        f"try_divide({well_ordered_pairs}, double(sum(n_churned)) * sum(n_retained)) AS auc",
     )
 
 

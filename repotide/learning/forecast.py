@@ -38,7 +38,7 @@ def forecast_monthly_stars(stargazers: DataFrame, month: date, report: Table) ->
         "repo",
         F.expr("stars[1] AS previous_stars"),
         F.expr("stars[0] AS actual_stars"),
-        (_level(F.lit(0), F.lit(decay)) * scale).alias("predicted_stars"),
+        (_level("0", f"{decay}D") * scale).alias("predicted_stars"),
     )
     errors = forecasts.selectExpr(
         "count(*) AS n_repos",
@@ -63,12 +63,13 @@ def _series(stargazers: DataFrame, month: date) -> DataFrame:
     return stars.groupBy("repo").agg(F.expr(f"array({counts}) AS stars"), F.max("back").alias("age")).where("age > 0")
 
 
-def _level(target: Column, decay: Column) -> Column:
+def _level(target: str, decay: str) -> Column:
     """The weighted mean of the months before the one `target` months back, as far as the repository goes."""
-    lags = F.sequence(F.lit(1), F.least(F.lit(_MEMORY_MONTHS), F.col("age") - target))
-    zero = F.lit(0.0)
-    weighted = F.aggregate(lags, zero, lambda total, lag: total + decay ** (lag - 1) * F.sqrt(F.get("stars", target + lag)))
-    return (weighted / F.aggregate(lags, zero, lambda total, lag: total + decay ** (lag - 1))) ** 2
+    weighted, weights = "0D", "0D"
+    for lag in range(_MEMORY_MONTHS, 0, -1):
+        weighted = f"sqrt(stars[{target} + {lag}]) + {decay} * ({weighted})"
+        weights = f"int({target} + {lag} <= age) + {decay} * ({weights})"
+    return F.expr(f"pow(({weighted}) / ({weights}), 2)")
 
 
 def _fit(series: DataFrame) -> tuple[float, float]:
@@ -77,7 +78,7 @@ def _fit(series: DataFrame) -> tuple[float, float]:
         series.withColumn("target", F.explode(F.sequence(F.lit(1), F.lit(_TRAINING_MONTHS))))
         .where("target < age")
         .withColumn("decay", F.explode(F.lit(_DECAYS)))
-        .select("decay", F.expr("stars[target] AS actual"), _level(F.col("target"), F.col("decay")).alias("level"))
+        .select("decay", F.expr("stars[target] AS actual"), _level("target", "decay").alias("level"))
         .withColumn("scale", F.explode(F.lit(_SCALES)))
     )
     # Errors are summed in thousandths, so that the order of the rows cannot change the winner.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from repotide.functions.calendar import DAY
 from repotide.operators.joins import lookup, union_all
 from repotide.operators.windows import magnitude_block, top_k, with_position
-from repotide.session import in_parallel, materialize
+from repotide.session import checkpoint, in_parallel, materialize
 from repotide.sources.folders import read_table
 from repotide.sources.tables import Table
 from repotide.sources.warehouse import scratch_warehouse
@@ -30,7 +30,7 @@ _NEIGHBOURS = 15
 _HALF_LIFE_DAYS = 90
 # Added to a repository's number of links, so that one with few says less about its neighbours.
 _SHRINKAGE = 20
-# The longest stretch of one account's stars, or of its fill-up list, that a single task handles.
+# An account's work is split into one shard per this many of its stars, so that no task gets all of it.
 _SHARD = 1000
 
 
@@ -41,28 +41,31 @@ def recommend_repos(stargazers: DataFrame, cut: datetime, report: Table, places:
     """
     spark = stargazers.sparkSession
     stars = stargazers.select("user_id", "repo", "starred_at").dropna()
-    earlier = stars.where(F.col("starred_at") < F.lit(cut))
-    history = materialize(earlier.groupBy("user_id", "repo").agg(F.min("starred_at").alias("starred_at")))
-    half_lives = (F.unix_seconds(F.lit(cut)) - F.unix_seconds("starred_at")) / (_HALF_LIFE_DAYS * DAY)
-    repos = history.groupBy("repo").agg(
-        F.count("*").alias("n_users"), F.sum(F.floor(1e6 * F.pow(0.5, half_lives)) + 1).alias("buzz")
+    is_earlier = F.col("starred_at") < F.lit(cut)
+    firsts = materialize(stars.where(is_earlier).groupBy("user_id", "repo").agg(F.min("starred_at").alias("time")))
+    users = firsts.groupBy("user_id").agg(F.count("*").alias("n_starred"))
+    repos, users = in_parallel(spark, materialize, [_ranked_repos(firsts, cut), users])
+    ranks = repos.select("repo", "rank", "star_rank")
+    history = materialize(lookup(lookup(firsts, ranks, ["repo"]).drop("repo"), users, ["user_id"]))
+
+    offers = lookup(history, materialize(_neighbours(history, repos)), ["rank"])
+    candidates = union_all(
+        [
+            offers.selectExpr("user_id", "n_starred", "neighbour AS rank", "points"),
+            _fill_ups(users, places, repos.count()),
+            history.selectExpr("user_id", "n_starred", "rank"),
+        ]
     )
-    users = history.groupBy("user_id").agg(F.count("*").alias("n_starred"))
-    trending, most_starred, users = in_parallel(spark, materialize, [_ranked(repos, "buzz"), _ranked(repos, "n_users"), users])
-
-    def learned() -> DataFrame:
-        starred = lookup(history, trending.select("repo", "rank"), ["repo"]).drop("repo")
-        offers = lookup(starred, materialize(_neighbours(starred, users, trending)), ["rank"])
-        return _best_unseen(history, users, trending, places, offers.selectExpr("user_id", "neighbour AS rank", "points"))
-
-    later = stars.where(F.col("starred_at") >= F.lit(cut))
-
-    def popular() -> DataFrame:
-        returning = users.join(later.select("user_id").distinct(), "user_id", "left_semi")
-        return _best_unseen(history, returning, most_starred, places)
-
-    recommended, baseline = in_parallel(spark, lambda lists: materialize(lists()), [learned, popular])
-    report.replace(union_all([_hits("neighbours", recommended, later), _hits("most_starred", baseline, later)]))
+    named = lookup(_best_unseen(candidates, places), ranks, ["rank"])
+    recommended = materialize(named.selectExpr("user_id", "place", "repo", "points / 1e9 AS score"))
+
+    later = stars.where(~is_earlier)
+    hits = {
+        "neighbours": lookup(later, recommended, ["user_id", "repo"]),
+        "most_starred": _most_starred_hits(history, lookup(later, ranks, ["repo"]), places),
+    }
+    counted = F.count_distinct("user_id").alias("hits")
+    report.replace(union_all(rows.agg(F.lit(method).alias("method"), counted) for method, rows in hits.items()))
     return recommended
 
 
@@ -71,18 +74,31 @@ def run_recommend_repos(spark: SparkSession, folder: str, cut: datetime = DEFAUL
     return recommend_repos(read_table(spark, folder, "stargazers"), cut, report)
 
 
-def _ranked(repos: DataFrame, amount: str) -> DataFrame:
-    """The repositories with their `rank` by `amount`, from 1, which also serves as their id."""
-    return with_position(repos, [F.desc(amount), "repo"], -magnitude_block(amount), "rank")
+def _ranked_repos(firsts: DataFrame, cut: datetime) -> DataFrame:
+    """Each repository's `rank` by recent stars, which also serves as its id, and its `star_rank` by all."""
+    half_lives = (F.unix_seconds(F.lit(cut)) - F.unix_seconds("time")) / (_HALF_LIFE_DAYS * DAY)
+    repos = checkpoint(
+        firsts.groupBy("repo").agg(
+            F.count("*").alias("n_users"), F.sum(F.floor(1e6 * F.pow(0.5, half_lives)) + 1).alias("buzz")
+        )
+    )
+    trending, most_starred = (
+        with_position(repos.select("repo", amount), [F.desc(amount), "repo"], -magnitude_block(amount), name)
+        for amount, name in [("buzz", "rank"), ("n_users", "star_rank")]
+    )
+    return trending.join(most_starred, "repo")
+
+
+def _with_shard(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("shard", F.expr(f"pmod(hash(rank), n_starred DIV {_SHARD} + 1)")).drop("n_starred")
 
 
-def _neighbours(starred: DataFrame, users: DataFrame, ranking: DataFrame) -> DataFrame:
+def _neighbours(history: DataFrame, repos: DataFrame) -> DataFrame:
     """Each repository's best `neighbour`s, with the `points` that starring it gives them."""
-    shard = F.pmod(F.xxhash64("rank"), F.ceil(F.col("n_starred") / _SHARD))
-    in_time = Window.partitionBy("user_id", shard).orderBy("starred_at", "rank")
+    in_time = Window.partitionBy("user_id", "shard").orderBy("time", "rank")
     following = F.array(*[F.lead("rank", step).over(in_time) for step in range(1, _FOLLOWING_STARS + 1)])
     links = (
-        lookup(starred, users, ["user_id"])
+        _with_shard(history)
         .select("rank", following.alias("following"))
         .selectExpr("rank", "explode(following) AS neighbour")
         .where("neighbour IS NOT NULL")
@@ -91,35 +107,40 @@ def _neighbours(starred: DataFrame, users: DataFrame, ranking: DataFrame) -> Dat
         .count()
     )
     totals = links.groupBy("rank").agg(F.sum("count").alias("total"))
-    momentum = ranking.selectExpr("rank AS neighbour", "buzz / n_users AS momentum")
+    momentum = repos.selectExpr("rank AS neighbour", "buzz / n_users AS momentum")
     scored = lookup(lookup(links, totals, ["rank"]), momentum, ["neighbour"]).selectExpr(
         "rank", "neighbour", f"ceil(1000 * momentum * count / (total + {_SHRINKAGE})) AS points"
     )
     return top_k(scored, _NEIGHBOURS, ["rank"], [F.desc("points"), "neighbour"]).drop("place")
 
 
-def _best_unseen(history: DataFrame, users: DataFrame, ranking: DataFrame, places: int, *offers: DataFrame) -> DataFrame:
-    """Each user's best repositories outside their history: by points offered, then by the ranking.
-
-    A user who has starred n repositories is sure to find enough others among the first n + `places`.
-    """
-    fill_ups = (
-        users.selectExpr("user_id", f"least(n_starred + {places}, {ranking.count()}) AS last")
-        .selectExpr("user_id", "last", f"explode(sequence(1, last, {_SHARD})) AS first")
+def _fill_ups(users: DataFrame, places: int, n_repos: int) -> DataFrame:
+    """An account that has starred n repositories is sure to find enough others among the top n + `places`."""
+    return (
+        users.withColumn("last", F.least(F.col("n_starred") + places, F.lit(n_repos)))
+        .selectExpr("*", f"explode(sequence(1, last, {_SHARD})) AS first")
         .repartition("user_id", "first")
-        .selectExpr("user_id", f"explode(sequence(first, least(last, first + {_SHARD - 1}))) AS rank", "0L AS points")
+        .selectExpr("user_id", "n_starred", f"explode(sequence(first, least(last, first + {_SHARD - 1}))) AS rank")
+        .withColumn("points", F.lit(0))
     )
-    seen = lookup(history, ranking, ["repo"]).selectExpr("user_id", "rank", "true AS seen")
-    candidates = (
-        union_all([*offers, fill_ups, seen])
-        .groupBy("user_id", "rank")
-        .agg(F.sum("points").alias("points"), F.max("seen").alias("seen"))
-        .where("seen IS NULL")
+
+
+def _best_unseen(candidates: DataFrame, places: int) -> DataFrame:
+    """Each account's best repositories by points, then by rank. A row without points marks one as starred."""
+    order = [F.desc("points"), "rank"]
+    unseen = (
+        _with_shard(candidates)
+        .repartition("user_id", "shard")
+        .groupBy("user_id", "shard", "rank")
+        .agg(F.sum("points").alias("points"), F.some(F.isnull("points")).alias("seen"))
+        .where("NOT seen")
     )
-    best = top_k(candidates, places, ["user_id"], [F.desc("points"), "rank"])
-    return lookup(best, ranking, ["rank"]).selectExpr("user_id", "place", "repo", "points / 1e9 AS score")
+    return top_k(top_k(unseen, places, ["user_id", "shard"], order), places, ["user_id"], order)
 
 
-def _hits(method: str, lists: DataFrame, later: DataFrame) -> DataFrame:
-    taken = lookup(later, lists, ["user_id", "repo"], "left_semi")
-    return taken.agg(F.lit(method).alias("method"), F.count_distinct("user_id").alias("hits"))
+def _most_starred_hits(history: DataFrame, later: DataFrame, places: int) -> DataFrame:
+    """The accounts that went on to star one of the `places` most starred repositories outside their history."""
+    unseen = lookup(later, history, ["user_id", "rank"], "left_anti")
+    best = unseen.groupBy("user_id").agg(F.min("star_rank").alias("best"))
+    accounts = lookup(history, best, ["user_id"]).groupBy("user_id", "best")
+    return accounts.agg(F.expr("best - count_if(star_rank < best) AS place")).where(F.col("place") <= places)

@@ -19,11 +19,15 @@ WEEKDAYS = [name.lower() for name in WEEKDAY_NAMES]
 def weekday_profiles(commit_activity: DataFrame, days: DataFrame) -> DataFrame:
     """Each repository's `n_commits`, and the share of them on each weekday."""
     active = join_children(commit_activity, days.where("_list_idx BETWEEN 0 AND 6 AND value > 0"))
-    shares = [F.expr(f"sum(IF(_list_idx = {index}, value, 0)) / sum(value) AS {day}") for index, day in enumerate(WEEKDAYS)]
+    shares = [
+        F.expr(f"sum(IF(_list_idx = {index}, value, 0)) / sum(value) AS {day}") for index, day in enumerate(WEEKDAYS)
+    ]
     return active.groupBy("repo").agg(F.sum("value").alias("n_commits"), *shares)
 
 
-def cluster_weekday_profiles(commit_activity: DataFrame, days: DataFrame, mean_profiles: Table, groups: int = 3) -> DataFrame:
+def cluster_weekday_profiles(
+    commit_activity: DataFrame, days: DataFrame, mean_profiles: Table, groups: int = 3
+) -> DataFrame:
     """Each repository's group and its squared distance from the group's mean, which goes to `mean_profiles`."""
     clustered = with_cluster(checkpoint(weekday_profiles(commit_activity, days)), WEEKDAYS, groups)
     means = mean_profiles.replace(

@@ -61,7 +61,8 @@ def _seed(points: DataFrame, coordinates: Sequence[str], k: int, restarts: int)
     for step in range(k):
         uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(step), "restart", point), 12) + 1) / 2.0**52
         draw = F.min(F.struct(-F.log(uniform) / F.col("nearest"), point.alias("point")))["point"]
-        for restart, centre in _assign(points, coordinates, centres).where("nearest > 0").groupBy("restart").agg(draw).collect():
+        unchosen = _assign(points, coordinates, centres).where("nearest > 0")
+        for restart, centre in unchosen.groupBy("restart").agg(draw).collect():
             centres[restart].append(centre)
     return centres
 

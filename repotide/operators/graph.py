@@ -35,8 +35,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = links.toDF("node", "component").limit(0)
     for merge in reversed(merges):
-        later = components.toDF("component", "final")
-        components = lookup(merge, later, ["component"], "left").selectExpr("node", "coalesce(final, component) AS component")
+        followed = lookup(merge, components.toDF("component", "final"), ["component"], "left")
+        components = followed.selectExpr("node", "coalesce(final, component) AS component")
     return components
 
 
@@ -71,42 +71,55 @@ def two_hop_pagerank(
 
     `outward` and `inward` hold the distinct (`node`, `via`) links of the two hops, as 64-bit ids. The
     edges are never formed, since one via could stand for quadratically many. Scores flow through relays
-    instead, so an iteration is linear in the links. There are three kinds of relay: each via; one per
-    node that takes back what the vias would return to it; and one that spreads the undamped share, and
-    the score of nodes without edges, evenly over all nodes.
+    instead, so an iteration is linear in the links.
     """
     n_nodes = max(nodes.count(), 1)
-    fan_out = inward.groupBy("via").agg(F.count("*").alias("paths"))
-    senders = lookup(outward, fan_out, ["via"])
+    to_relays, from_relays = _relay_links(nodes, outward, inward, damping, n_nodes)
+    flow = F.sum(F.col("weight") * F.col("score")).alias("score")
+    scores = nodes.select("node", F.lit(1 / n_nodes).alias("score"))
+    for iteration in range(1, iterations + 1):
+        relayed = lookup(to_relays, scores, ["node"]).groupBy("kind", "relay").agg(flow)
+        scores = lookup(from_relays, relayed, ["kind", "relay"]).groupBy("node").agg(flow)
+        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+            scores = checkpoint(scores)
+    return scores
+
+
+def _relay_links(
+    nodes: DataFrame, outward: DataFrame, inward: DataFrame, damping: float, n_nodes: int
+) -> list[DataFrame]:
+    """The weighted links from nodes to relays, and those from relays to nodes. There are three kinds.
+
+    0: a via, which hands what it gets to each of its nodes in full.
+    1: one per node with paths to itself, which takes back what the vias return to it.
+    2: a single relay that spreads the undamped share, and all of a node without edges, evenly.
+    """
+    senders = lookup(outward, inward.groupBy("via").agg(F.count("*").alias("paths")), ["via"])
+    receivers = lookup(inward, outward.select("via").distinct(), ["via"])
     loops = outward.join(inward, ["node", "via"]).withColumn("loops", F.lit(1))
     shares = materialize(
         union_all([nodes.select("node"), senders, loops])
-        .fillna(0, ["paths", "loops"])
         .groupBy("node")
-        .agg(F.try_divide(F.lit(damping), F.sum("paths") - F.sum("loops")).alias("share"), F.sum("loops").alias("loops"))
+        .agg(F.sum("paths").alias("paths"), F.count("loops").alias("loops"))
+        .withColumn("per_edge", F.try_divide(F.lit(damping), F.expr("paths - loops")))
     )
-    looping = shares.where("share IS NOT NULL AND loops > 0")
-    unspent = F.when(F.isnull("share"), 1.0).otherwise(1 - damping)
+    with_edges = shares.where("per_edge IS NOT NULL")
+    looping = with_edges.where("loops > 0")
+
+    def links(rows: DataFrame, kind: int, relay: str, weight: str) -> DataFrame:
+        return rows.selectExpr("node", f"{kind} AS kind", f"{relay} AS relay", f"{weight} AS weight")
+
     to_relays = [
-        lookup(senders, shares.dropna(), ["node"]).selectExpr("node", "0 AS kind", "via", "share AS weight"),
-        looping.selectExpr("node", "1 AS kind", "node AS via", "-share * loops AS weight"),
-        shares.withColumn("weight", unspent).selectExpr("node", "2 AS kind", "0L AS via", "weight"),
+        links(lookup(senders, with_edges.drop("paths"), ["node"]), 0, "via", "per_edge"),
+        links(looping, 1, "node", "-per_edge * loops"),
+        links(shares, 2, "0L", f"IF(per_edge IS NULL, 1, 1 - {damping}D)"),
     ]
     from_relays = [
-        lookup(inward, outward.select("via").distinct(), ["via"]).selectExpr("node", "0 AS kind", "via", "1D AS weight"),
-        looping.selectExpr("node", "1 AS kind", "node AS via", "1D AS weight"),
-        shares.selectExpr("node", "2 AS kind", "0L AS via", f"1D / {n_nodes} AS weight"),
+        links(receivers, 0, "via", "1D"),
+        links(looping, 1, "node", "1D"),
+        links(shares, 2, "0L", f"1D / {n_nodes}"),
     ]
-    sent, received = in_parallel(nodes.sparkSession, lambda parts: materialize(union_all(parts)), [to_relays, from_relays])
-
-    flow = F.sum(F.col("weight") * F.col("score")).alias("score")
-    scores = shares.select("node", F.lit(1 / n_nodes).alias("score"))
-    for iteration in range(1, iterations + 1):
-        relayed = lookup(sent, scores, ["node"]).groupBy("kind", "via").agg(flow)
-        scores = lookup(received, relayed, ["kind", "via"]).groupBy("node").agg(flow)
-        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
-            scores = checkpoint(scores)
-    return scores
+    return in_parallel(nodes.sparkSession, materialize, [union_all(to_relays), union_all(from_relays)])
 
 
 def two_hop_in_degree(outward: DataFrame, inward: DataFrame, hub_links: int = 32) -> DataFrame:
@@ -143,5 +156,9 @@ def two_hop_in_degree(outward: DataFrame, inward: DataFrame, hub_links: int = 32
     sizes = source_classes.groupBy("source_class").count()
     reach = lookup(class_paths, sizes, ["source_class"]).groupBy("class").agg(F.sum("count").alias("n"))
     themselves = target_classes.selectExpr("node AS source_node", "node", "-1 AS n")
-    counted = [lookup(target_classes, reach, ["class"]), by_hub_path(themselves, "left_semi"), by_hub_path(direct, "left_anti")]
+    counted = [
+        lookup(target_classes, reach, ["class"]),
+        by_hub_path(themselves, "left_semi"),
+        by_hub_path(direct, "left_anti"),
+    ]
     return union_all(counted).groupBy("node").agg(F.sum("n").alias("n_sources"))

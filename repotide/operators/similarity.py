@@ -117,7 +117,7 @@ def _with_heavy_members(light_pairs: DataFrame, heavy: DataFrame, k: int) -> Dat
     there, so only the k + 1 smallest of them can matter. A member of every set thus adds k + 1
     candidates per set, not all of them.
     """
-    commonest_first = Window.partitionBy("a").orderBy(F.desc("degree"), "member").rowsBetween(Window.unboundedPreceding, 0)
+    commonest_first = Window.partitionBy("a").orderBy(F.desc("degree"), "member")
     tails = materialize(
         heavy.withColumns(
             {"depth": F.count("*").over(commonest_first), "tail": F.bit_xor(F.xxhash64("member")).over(commonest_first)}
@@ -140,7 +140,8 @@ def _with_heavy_members(light_pairs: DataFrame, heavy: DataFrame, k: int) -> Dat
 
     pair = ["a", "size_a", "b", "size_b"]
     known = light_pairs.unionByName(heavy_only).groupBy(*pair).agg(F.max("shared").alias("shared"))
-    bounded = lookup(lookup(known, limits, ["a"], "left"), limits.selectExpr("a AS b", "heavy_a AS heavy_b"), ["b"], "left")
+    limits_b = limits.selectExpr("a AS b", "heavy_a AS heavy_b")
+    bounded = lookup(lookup(known, limits, ["a"], "left"), limits_b, ["b"], "left")
     contenders = materialize(bounded.fillna(0).where(_jaccard("shared + least(heavy_a, heavy_b)") >= F.col("floor")))
     links = heavy.selectExpr("a AS set", "member")
     heavy_shares = _common_members(contenders, links, "heavy_a <= heavy_b").withColumn("shared", F.lit(1))
@@ -157,12 +158,14 @@ def _prefix_candidates(links: DataFrame, threshold: float) -> DataFrame:
     sizes = links.groupBy("set").agg(F.count("*").alias("size"))
     ordered = lookup(links, degrees, ["member"]).withColumn("salt", F.shiftright(F.xxhash64("member"), 54))
     ranked = with_position(ordered, ["degree", "salt", "member"], F.struct("degree", "salt"), "position", ["set"])
-    rest = materialize(lookup(ranked, sizes, ["set"]).selectExpr("member", "set", "size", "size - position + 1 AS rest"))
+    sized = lookup(ranked, sizes, ["set"])
+    rest = materialize(sized.selectExpr("member", "set", "size", "size - position + 1 AS rest"))
 
     larger = rest.where(F.expr("rest / size") >= threshold).toDF("member", "a", "size_a", "rest_a")
     smaller = rest.where(F.expr("rest / (2 * size - rest)") >= threshold).toDF("member", "b", "size_b", "rest_b")
     return (
         lookup(larger, smaller, ["member"])
-        .where(F.expr("size_b < size_a OR size_b = size_a AND b < a") & (_jaccard("least(rest_a, rest_b)") >= threshold))
+        .where("size_b < size_a OR size_b = size_a AND b < a")
+        .where(_jaccard("least(rest_a, rest_b)") >= threshold)
         .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     )

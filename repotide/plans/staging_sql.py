@@ -19,7 +19,9 @@ SELECT repo, author_id, author_name, author_email, login, committer_date::TIMEST
 
 STG_COMMIT_ACTIVITY = "SELECT repo, _row_id, week_start, total AS weekly_commits, week FROM commit_activity"
 
-STG_COMMIT_ACTIVITY_DAYS = "SELECT repo, _parent_id, _list_idx AS day_index, value AS commits FROM commit_activity__days"
+STG_COMMIT_ACTIVITY_DAYS = """
+SELECT repo, _parent_id, _list_idx AS day_index, value AS commits FROM commit_activity__days
+"""
 
 
 def _null_counts(name: str, view: str) -> str:

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repotide.functions.calendar import month_label, utc_date
+from repotide.operators.history import versions
 from repotide.operators.joins import lookup, union_all
 from repotide.operators.timeseries import period_counts
 from repotide.operators.windows import running_total
 from repotide.plans.marts import fct_star_growth_monthly
 from repotide.session import in_parallel, materialize
 from repotide.sources.folders import read_as_stored, read_table
+from repotide.sources.schemas import OVERVIEW_COUNTERS
 from repotide.sources.sinks import PERIOD, write_clustered, write_partitioned
 from repotide.sources.tables import Table
 from repotide.sources.warehouse import scratch_warehouse
@@ -21,8 +23,6 @@ from repotide.sources.warehouse import scratch_warehouse
 # Written with an incrementally updated mart: the loads that it already counts.
 MERGED_LOADS = "merged_loads"
 
-OVERVIEW_COUNTERS = ("stars", "forks", "watchers", "open_issues", "size_kb", "total_commits")
-
 
 def partition_forks(table: Table, forks: DataFrame) -> DataFrame:
     """Store forks in one folder per month of `created_at`."""
@@ -56,22 +56,9 @@ def compact_stargazers(stargazers: DataFrame) -> DataFrame:
 
 
 def overview_history(repo_overview: DataFrame) -> DataFrame:
-    """One row per stretch of snapshots with equal counters, valid from its first until the next stretch.
-
-    Copies are dropped first, so a repository's window holds one row per hourly load at most.
-    """
-    by_time = Window.partitionBy("repo").orderBy("snapshot_date", "_load_id")
-    counters = F.struct(*OVERVIEW_COUNTERS)
-    snapshots = repo_overview.dropDuplicates(["repo", "_load_id"]).withColumn(
-        "changed", (~counters.eqNullSafe(F.lag(counters).over(by_time))).cast("int")
-    )
-    versions = (
-        running_total(snapshots, "changed", ["snapshot_date", "_load_id"], "version", ["repo"])
-        .groupBy("repo", "version", *OVERVIEW_COUNTERS)
-        .agg(F.min("snapshot_date").alias("valid_from"), F.count("*").alias("n_snapshots"))
-    )
-    valid_to = F.lead("valid_from").over(Window.partitionBy("repo").orderBy("version"))
-    return versions.select("repo", "version", "valid_from", valid_to.alias("valid_to"), *OVERVIEW_COUNTERS, "n_snapshots")
+    """The versions of each repository's counters with their validity ranges, to look them up at any time."""
+    snapshots = repo_overview.dropDuplicates(["repo", "_load_id"])
+    return versions(snapshots, "snapshot_date", "_load_id", OVERVIEW_COUNTERS, ["repo"])
 
 
 def monthly_star_counts(stargazers: DataFrame, *by: str) -> DataFrame:
@@ -95,14 +82,17 @@ def add_star_counts(mart: DataFrame, counts: DataFrame) -> DataFrame:
         .groupBy("repo", "star_year", "star_year_month")
         .agg(F.sum("total_stars").alias("total_stars"), F.max("cumulative_stars").alias("before"))
     )
-    action = F.expr("CASE WHEN before IS NULL THEN 'inserted' WHEN before = cumulative_stars THEN 'kept' ELSE 'updated' END")
+    action = F.expr(
+        "CASE WHEN before IS NULL THEN 'inserted' WHEN before = cumulative_stars THEN 'kept' ELSE 'updated' END"
+    )
     totals = running_total(months, "total_stars", ["star_year_month"], "cumulative_stars", ["repo"])
     return totals.withColumn("action", action).drop("before")
 
 
 def rebuild_star_growth(mart: Table, stargazers: DataFrame) -> None:
     """Write the monthly star mart in full, ready for `merge_star_loads`."""
-    mart.replace({mart.name: fct_star_growth_monthly(stargazers), MERGED_LOADS: stargazers.select("_load_id").distinct()})
+    loads = stargazers.select("_load_id").distinct()
+    mart.replace({mart.name: fct_star_growth_monthly(stargazers), MERGED_LOADS: loads})
 
 
 def merge_star_loads(mart: Table, stargazers: DataFrame) -> DataFrame:

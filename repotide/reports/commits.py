@@ -63,13 +63,13 @@ def commit_star_momentum(commits: DataFrame, stargazers: DataFrame, span_seconds
     A range join would pair every commit with every star near it. Instead each commit puts three probes
     into its repository's timeline and reads off how many stars came before each.
     """
-    stars = attributed(star_events(stargazers)).groupBy("repo", F.unix_micros("time").alias("at"))
+    stars = attributed(star_events(stargazers)).selectExpr("repo", "account", "unix_micros(time) AS at").distinct()
     probes = (
         distinct_commits(commits, "committer_date")
         .selectExpr("repo", "sha", "time AS committed_at", "explode(array(-1, 0, 1)) AS side")
         .withColumn("at", F.unix_micros("committed_at") + F.col("side") * F.lit(span_seconds * MICROS).cast("bigint"))
     )
-    timeline = union_all([probes, stars.agg(F.count_distinct("account").alias("stars"))]).fillna(0, "stars")
+    timeline = union_all([probes.withColumn("stars", F.lit(0)), stars.withColumn("stars", F.lit(1))])
     counted = running_total(timeline, "stars", ["at", "stars"], "earlier", ["repo"], F.expr(f"at DIV {DAY * MICROS}"))
     return (
         counted.where("side IS NOT NULL")

@@ -62,8 +62,9 @@ def global_leaderboard(contributors: DataFrame) -> DataFrame:
     )
     ties = totals.groupBy("total_contributions").count()
     order, block = [F.desc("total_contributions")], -magnitude_block("total_contributions")
-    places = running_total(ties, "count", order, "through", block=block)
-    return lookup(totals, places.selectExpr("total_contributions", "through - count + 1 AS place"), ["total_contributions"])
+    counted = running_total(ties, "count", order, "through", block=block)
+    places = counted.selectExpr("total_contributions", "through - count + 1 AS place")
+    return lookup(totals, places, ["total_contributions"])
 
 
 def contributor_retention(commits: DataFrame) -> DataFrame:

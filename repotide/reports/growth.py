@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from repotide.functions.calendar import DAY, date_label, month_label, period_start, time_bucket, utc_date, year_label
 from repotide.operators.timeseries import fill_gaps, period_counts, period_growth, trailing_sum
-from repotide.operators.windows import running_total, top_k
+from repotide.operators.windows import top_k, with_position
 from repotide.reports.events import attributed, fork_events, star_events
 from repotide.sources.folders import read_table, read_tables
 
@@ -30,7 +30,9 @@ def daily_growth(stargazers: DataFrame, forks: DataFrame) -> DataFrame:
         "cumulative_stars": ("stars", Window.unboundedPreceding),
         "cumulative_forks": ("forks", Window.unboundedPreceding),
     }
-    return days.withColumns({name: trailing_sum(value, "day", first, 0, ["repo"]) for name, (value, first) in spans.items()})
+    return days.withColumns(
+        {name: trailing_sum(value, "day", first, 0, ["repo"]) for name, (value, first) in spans.items()}
+    )
 
 
 def star_growth_change(stargazers: DataFrame) -> DataFrame:
@@ -92,23 +94,11 @@ def star_spikes(stargazers: DataFrame, min_stars: int = 10, factor: int = 5, bas
 def star_milestones(stargazers: DataFrame) -> DataFrame:
     """When each repository reached 1, 10, 100 and further powers of ten in distinct stargazers."""
     firsts = attributed(star_events(stargazers)).groupBy("repo", "account").agg(F.min("time").alias("reached_at"))
-    moments = firsts.groupBy("repo", "reached_at").agg(F.count("*").alias("gained"))
-    totals = running_total(moments, "gained", ["reached_at"], "total", ["repo"], time_bucket("reached_at", DAY))
-    # A total passes a power of ten exactly when it gains a digit.
-    milestones = (
-        totals.selectExpr(
-            "repo",
-            "reached_at",
-            "IF(total = gained, 0, length(string(total - gained))) AS digits_before",
-            "length(string(total)) AS digits",
-        )
-        .where("digits > digits_before")
-        .selectExpr("repo", "reached_at", "explode(sequence(digits_before, digits - 1)) AS exponent")
-    )
+    numbered = with_position(firsts, ["reached_at"], time_bucket("reached_at", DAY), "milestone", ["repo"])
     day = utc_date("reached_at")
-    return milestones.select(
+    return numbered.where(F.col("milestone").isin([10**exponent for exponent in range(19)])).select(
         "repo",
-        F.pow(10, "exponent").cast("bigint").alias("milestone"),
+        "milestone",
         "reached_at",
         F.datediff(day, F.min(day).over(Window.partitionBy("repo"))).cast("bigint").alias("days_from_first"),
     )

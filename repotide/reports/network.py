@@ -28,7 +28,7 @@ def resolve_author_identities(commits: DataFrame) -> DataFrame:
 
     Commits without a linked account can then be credited to their email's identity.
     """
-    rows = materialize(commits.selectExpr("lower(trim(author_email)) AS email", "author_id", "sha").where("email != ''"))
+    rows = commits.selectExpr("lower(trim(author_email)) AS email", "author_id", "sha").where("email != ''")
     uses = rows.where("author_id IS NOT NULL").select("email", "author_id").distinct()
     anchors = uses.groupBy("author_id").agg(F.min("email").alias("b"))
     components = connected_components(lookup(uses, anchors, ["author_id"]).selectExpr("email AS a", "b"))
@@ -60,7 +60,9 @@ def fork_lineage(forks: DataFrame) -> DataFrame:
     )
 
 
-def repo_influence(contributors: DataFrame, stargazers: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def repo_influence(
+    contributors: DataFrame, stargazers: DataFrame, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
     """PageRank over repositories, in which a repository endorses those that its contributors starred."""
     spark = contributors.sparkSession
     nodes = numbered(contributors.select("repo").union(stargazers.select("repo")).distinct(), "repo", "node")

@@ -17,7 +17,10 @@ def qualified(namespace: str, name: str) -> str:
 
 
 def create_namespace(spark: SparkSession, namespace: str, folder: str) -> None:
+    """Make sure that the namespace exists, and that it is not another warehouse's. `folder` is absolute."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(namespace)} LOCATION {_text(folder)}")
+    if (actual := namespace_folder(spark, namespace)) != folder:
+        raise ValueError(f"Namespace {namespace} belongs to {actual}, not to {folder}")
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

@@ -56,7 +56,8 @@ def with_bodies(pages: DataFrame, responses: DataFrame) -> DataFrame:
 def _decided_pages(responses: DataFrame) -> DataFrame:
     """One row per landed page, and one for page 1 and each page after a landed one if that is missing."""
     slots = _summaries(responses).selectExpr(
-        *LISTING, "stack(3, page, true, answer, try_add(page, 1), false, NULL, 1, false, NULL) AS (page, landed, answer)"
+        *LISTING,
+        "stack(3, page, true, answer, try_add(page, 1), false, NULL, 1, false, NULL) AS (page, landed, answer)",
     )
     # One aggregate for both facts lets Spark reuse this shuffle, whichever of them a consumer needs.
     best = F.expr("min(struct(NOT landed AS missing, answer IS NULL AS pending, answer)) AS best")

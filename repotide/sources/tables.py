@@ -22,6 +22,12 @@ from repotide.operators.nested import align_to_schema
 from repotide.session import in_parallel
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """`path` with its file system's scheme. The catalog would resolve a relative one against another folder."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
+
+
 class Table:
     """A table and the tables that are written with it.
 
@@ -32,8 +38,8 @@ class Table:
     def __init__(self, spark: SparkSession, folder: str, name: str, declared: Mapping[str, str] | None = None):
         self.spark = spark
         self.name = name
-        self.path = f"{folder}/{name}"
-        self._declared = declared or {}
+        self.path = absolute_path(spark, f"{folder}/{name}")
+        self.declared = dict(declared or {})
         self._schema_by_folder: dict[str, StructType] = {}
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -64,7 +70,7 @@ class Table:
         return self._read(name, self.folders().get(name, []))
 
     def read_all(self) -> dict[str, DataFrame]:
-        folders = {name: [] for name in self._declared} | self.folders()
+        folders = {name: [] for name in self.declared} | self.folders()
         return {name: self._read(name, paths) for name, paths in folders.items()}
 
     def schemas(self) -> dict[str, StructType]:
@@ -108,9 +114,9 @@ class Table:
 
     def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            if name not in self._declared:
+            if name not in self.declared:
                 raise FileNotFoundError(f"Table {name} has not been written to {self.path}")
-            return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{self._declared[name]}>>)) LIMIT 0")
+            return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{self.declared[name]}>>)) LIMIT 0")
         # Appends carry all earlier columns, so the newest batch has the whole schema.
         newest = folders[-1]
         if newest not in self._schema_by_folder:

@@ -12,7 +12,7 @@ from repotide.session import in_parallel, work_folder
 from repotide.sources.catalog import create_namespace, register_batches
 from repotide.sources.folders import read_as_stored
 from repotide.sources.schemas import RAW_TABLES, SCHEMAS
-from repotide.sources.tables import Table
+from repotide.sources.tables import Table, absolute_path
 
 
 def resource_of(table: str) -> str:
@@ -38,13 +38,13 @@ class Warehouse:
     def read_raw(self, table: str) -> DataFrame:
         return self.raw(resource_of(table)).read(table)
 
-    def mart(self, name: str) -> Table:
-        """A table derived from the raw ones."""
-        return self._table("marts", name)
+    def mart(self, name: str, schema: str | None = None) -> Table:
+        """A table derived from the raw ones. Given a `schema`, it reads as empty until it is written."""
+        return self._table("marts", name, {name: schema} if schema else {})
 
     def audit(self, name: str) -> Table:
         """A report or a quarantine: what a job set aside instead of stopping."""
-        return self._table("audit", name)
+        return self._table("audit", name, {})
 
     def progress_folder(self, stream: str) -> str:
         """Where a streaming job saves its progress."""
@@ -60,17 +60,20 @@ class Warehouse:
         in_parallel(self.spark, copy, resources)
 
     def create_namespaces(self) -> None:
-        create_namespace(self.spark, self.raw_namespace, f"{self.root}/raw")
-        create_namespace(self.spark, self.mart_namespace, f"{self.root}/marts")
+        root = absolute_path(self.spark, self.root)
+        create_namespace(self.spark, self.raw_namespace, f"{root}/raw")
+        create_namespace(self.spark, self.mart_namespace, f"{root}/marts")
 
     def register_raw(self, *resources: str) -> None:
         """Make the resources' raw tables, as they are now, queryable in the raw namespace."""
         self.create_namespaces()
         in_parallel(self.spark, lambda resource: register_batches(self.raw(resource), self.raw_namespace), resources)
 
-    def _table(self, layer: str, name: str, declared: dict[str, str] | None = None) -> Table:
+    def _table(self, layer: str, name: str, declared: dict[str, str]) -> Table:
+        """One object per table, so that the schemas that it has looked up are remembered."""
         if (layer, name) not in self._tables:
-            self._tables[layer, name] = Table(self.spark, f"{self.root}/{layer}", name, declared)
+            self._tables[layer, name] = Table(self.spark, f"{self.root}/{layer}", name)
+        self._tables[layer, name].declared.update(declared)
         return self._tables[layer, name]
 
 

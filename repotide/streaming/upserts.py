@@ -1,19 +1,20 @@
-"""A streaming sink that replaces rows by key."""
+"""Sinks for `foreachBatch` that write each micro-batch once, however often it is delivered."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repotide.operators.joins import lookup
 from repotide.sources.tables import Table
 
 
-def batch_label(batch_id: int) -> str:
-    return f"microbatch{batch_id}"
+def append_once(table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
+    """Append a micro-batch unless the table has it already, and return its rows."""
+    return rows if table.has_label(_label(batch_id)) else table.append(rows, _label(batch_id))
 
 
 @dataclass(frozen=True)
@@ -21,7 +22,8 @@ class UpsertTable:
     """A table in which each micro-batch replaces all rows of the keys that it has.
 
     Rewriting the table for every micro-batch would cost its whole size each time. The new rows are only
-    appended, and `read` picks each key's newest. Every `compact_after` appends, the old ones are dropped.
+    appended, and reading picks each key's newest. Every `compact_after` appends, the old ones are dropped.
+    The table's declared schema has the micro-batch as `_batch_id`.
     """
 
     table: Table
@@ -29,20 +31,26 @@ class UpsertTable:
     compact_after: int = 24
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Write a micro-batch, unless it was written before. The signature is that of `foreachBatch`."""
-        if self.table.has_label(batch_label(batch_id)):
+        if self.table.has_label(_label(batch_id)):
             # Spark saves the state of the operators upstream only as their output is consumed.
             rows.write.format("noop").mode("append").save()
             return
         if len(self.table.batches()) > self.compact_after:
             self.table.replace(self._newest(self.table.read()))
-        self.table.append(rows.withColumn("_batch_id", F.lit(batch_id).cast("bigint")), batch_label(batch_id))
+        self.table.append(rows.withColumn("_batch_id", F.lit(batch_id).cast("bigint")), _label(batch_id))
+
+    def read(self) -> DataFrame:
+        return self._newest(self.table.read()).drop("_batch_id")
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, of all keys or of the given ones."""
-        rows = self.table.read()
-        return self._newest(rows if keys is None else lookup(rows, keys, self.key, "left_semi")).drop("_batch_id")
+    def read_keys(self, keys: DataFrame, within: Column | str = "true") -> DataFrame:
+        """The current rows of some keys. `within`, which all of them meet, lets the scan skip files."""
+        wanted = lookup(self.table.read().where(within), keys.select(*self.key).distinct(), self.key, "left_semi")
+        return self._newest(wanted).drop("_batch_id")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest = rows.groupBy(*self.key).agg(F.max("_batch_id").alias("_batch_id"))
         return lookup(rows, newest, newest.columns, "left_semi")
+
+
+def _label(batch_id: int) -> str:
+    return f"microbatch{batch_id}"
