@@ -59,6 +59,11 @@ def responses(spark: SparkSession, values: Iterable[dict]) -> DataFrame:
     return frame(spark, SCHEMAS["responses"], values)
 
 
+def failing(df: DataFrame) -> DataFrame:
+    """The same columns, but computing any row raises an error."""
+    return df.where("assert_true(rand() < 0, 'made-up failure') IS NULL")
+
+
 def ordered_rows(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows in the DataFrame's order, with times in UTC."""
     return _tuples((df.select(*columns) if columns else df).toArrow())
@@ -114,7 +119,7 @@ def _sql_table(folder: str, sql: str) -> pa.Table:
 
 
 def _columns(data: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in data.schema]
+    return [(field.name, str(field.type).partition("[")[0]) for field in data.schema]
 
 
 def _tuples(data: pa.Table) -> list[tuple]:
