@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, time
 
@@ -24,7 +25,7 @@ from repotide.sources.resources import PAGED_RESOURCES, RESOURCES
 from repotide.sources.schemas import RAW_TABLES
 from repotide.sources.sinks import compact
 from repotide.sources.warehouse import Warehouse
-from repotide.streaming import activity
+from repotide.streaming import activity, patterns
 from repotide.streaming.hourly import refresh_stream
 
 REPORTS = {
@@ -79,9 +80,9 @@ STREAMS = {
     "star_growth": activity.stream_star_growth,
     "hourly_activity": activity.stream_hourly_activity,
     "latest_overview": activity.stream_latest_overview,
-    "commit_dedup": activity.stream_commit_dedup,
-    "commit_sessions": activity.stream_commit_sessions,
-    "star_to_fork": activity.stream_star_to_fork,
+    "commit_dedup": patterns.stream_commit_dedup,
+    "commit_sessions": patterns.stream_commit_sessions,
+    "star_to_fork": patterns.stream_star_to_fork,
 }
 
 _SHOWN_ROWS = 100
@@ -90,6 +91,8 @@ _SHOWN_ROWS = 100
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if `check` finds failures."""
     options = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("repotide").setLevel(logging.INFO)
     warehouse = Warehouse(build_session(), options.warehouse, options.raw_namespace, options.mart_namespace)
     match options.command:
         case "import":

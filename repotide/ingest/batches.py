@@ -21,7 +21,7 @@ from repotide.operators.windows import last_per_key
 from repotide.session import materialize
 from repotide.sources.folders import read_as_stored, read_table
 from repotide.sources.resources import EVENT_LOGS, INITIAL_CURSOR, RESOURCES
-from repotide.sources.sinks import load_append
+from repotide.sources.sinks import load_append, load_replace
 from repotide.sources.tables import Table
 from repotide.sources.warehouse import scratch_copy, scratch_warehouse
 
@@ -84,6 +84,16 @@ def as_fork_rows(payloads: DataFrame, forks: DataFrame) -> DataFrame:
     return align_to_schema(flat, forks.schema).select(*forks.columns, "record_id")
 
 
+def replace_forks(forks: Table, payloads: DataFrame) -> DataFrame:
+    """Treat forks as a snapshot: each repository's newest extracted listing replaces its rows.
+
+    Unlike appending, this also drops the forks that have since been deleted. Returns the whole table.
+    """
+    newest = materialize(payloads.groupBy("repo").agg(F.max("load_id").alias("load_id")))
+    listed = as_fork_rows(lookup(payloads, newest, newest.columns, "left_semi"), forks.read())
+    return load_replace(forks, {forks.name: listed.drop("record_id")}, newest.select("repo"))
+
+
 def current_forks(forks: DataFrame) -> DataFrame:
     """The newest row of each fork in the append-only log."""
     newest = ["_load_id", "created_at", "owner__id", "size", "stargazers_count"]
@@ -128,16 +138,13 @@ def run_load_append(spark: SparkSession, folder: str) -> DataFrame:
     load_append(forks, loads)
     newest = loads.agg(F.max("_load_id")).first()[0]
     load_append(forks, loads.where(F.col("_load_id") == F.lit(newest)))
-    return (
-        forks.read()
-        .groupBy("repo", F.col("_load_id").alias("load_id"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("id").alias("n_forks"),
-            F.count_distinct("owner__id").alias("n_owners"),
-            F.max("created_at").alias("newest"),
-        )
-    )
+    return _forks_by_load(forks.read())
+
+
+def run_load_replace(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the re-listed repositories in a copy of the fork table, and count what it then holds."""
+    forks = scratch_copy(spark, folder, "forks").raw("forks")
+    return _forks_by_load(replace_forks(forks, read_as_stored(spark, folder, "fork_payloads")))
 
 
 def run_upsert_forks(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,3 +158,12 @@ def run_upsert_forks(spark: SparkSession, folder: str) -> DataFrame:
     return upsert_forks(current, batch).selectExpr(
         *FORK_IDENTITY, "owner__id AS owner_id", "size", "stargazers_count", "_load_id AS load_id", "action"
     )
+
+
+def _forks_by_load(forks: DataFrame) -> DataFrame:
+    return forks.groupBy("repo", F.col("_load_id").alias("load_id")).agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("id").alias("n_forks"),
+        F.count_distinct("owner__id").alias("n_owners"),
+        F.max("created_at").alias("newest"),
+    )

@@ -53,6 +53,18 @@ FROM (
 GROUP BY ALL
 """
 
+LOAD_REPLACE = """
+SELECT repo, load_id, count(*) AS n_rows, count(DISTINCT id) AS n_forks, count(DISTINCT owner__id) AS n_owners,
+       max(created_at)::TIMESTAMP AS newest
+FROM (
+    SELECT repo, _load_id AS load_id, id, owner__id, created_at FROM forks ANTI JOIN fork_payloads USING (repo)
+    UNION ALL
+    SELECT repo, load_id, id, owner.id, created_at FROM fork_payloads
+    QUALIFY load_id = max(load_id) OVER (PARTITION BY repo)
+)
+GROUP BY ALL
+"""
+
 UPSERT_FORKS = """
 WITH delivered AS (
     SELECT repo, id, created_at::TIMESTAMP AS created_at, owner.id AS owner_id, size, stargazers_count, load_id

@@ -156,7 +156,7 @@ def _replace_snapshots(table: Table, responses: DataFrame, pages: DataFrame, res
         pages = lookup(pages, table.read(ledger), ["repo"], "left").where("_load_id IS NULL OR load_id > _load_id")
     wanted = materialize(newest_listing_pages(pages).select(*REQUEST))
     if not wanted.isEmpty():
-        records = explode_records(without_copies(with_bodies(wanted, responses)), resource)
+        records = explode_records(with_bodies(wanted, responses), resource)
         frames = as_raw_tables(records, [*PAGE, "record_index"], table, resource)
         frames[ledger] = as_raw_rows(wanted.where("page = 1"))
         load_replace(table, frames, frames[ledger].select("repo"))

@@ -25,7 +25,12 @@ def lookup(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inn
 
 
 def join_children(parents: DataFrame, children: DataFrame, how: str = "inner") -> DataFrame:
-    """Each parent row with the child rows that carry its `_row_id`; shared columns are the parent's."""
+    """Each parent row with the child rows that carry its `_row_id`.
+
+    A column that both have is the parent's, except for `value`, which is always the list element.
+    """
+    if "value" in children.columns:
+        parents = parents.drop("value")
     shared = [name for name in children.columns if name in parents.columns and name != "_parent_id"]
     return parents.join(children.drop(*shared).withColumnRenamed("_parent_id", "_row_id"), "_row_id", how)
 

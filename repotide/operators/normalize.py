@@ -73,15 +73,15 @@ def normalize(
 
     def tables(table: str, parents: DataFrame, root: _Field) -> Iterator[tuple[str, DataFrame]]:
         fields = list(_walk(root, F.col("_value"), (), parents.columns))
-        lists = [(names, value, node.members[None]) for names, value, node in fields if None in node.members]
+        lists = [(names, value, node) for names, value, node in fields if "list" in node.first_load_by_kind]
         if lists and "_row_id" not in parents.columns:
             parents = with_row_id(parents, ["_parent_id", "_list_idx"])
         schema = stored.get(table, StructType())
         flat = parents.select("*", *_plain_columns(fields, schema)).drop("_value")
         yield table, align_to_schema(flat, schema)
-        for names, value, element in lists:
+        for names, value, node in lists:
             children = child_rows(parents, value.try_cast("array<variant>"), "_value", inherit)
-            yield from tables(SEPARATOR.join([table, *(names or ["_items"])]), children, element)
+            yield from tables(SEPARATOR.join([table, *(names or ["_items"])]), children, node.members[None])
 
     return dict(tables(name, rows, _field_tree(rows, skip)))
 

@@ -11,13 +11,14 @@ from repotide.functions.calendar import (
     MICROS,
     WEEK,
     date_label,
+    epoch_to_date_label,
     period_start,
     time_bucket,
     utc_date,
     weekday_index,
     weekday_name,
 )
-from repotide.operators.joins import union_all
+from repotide.operators.joins import join_children, union_all
 from repotide.operators.timeseries import fill_gaps
 from repotide.operators.windows import running_total
 from repotide.reports.events import attributed, distinct_commits, star_events
@@ -40,6 +41,20 @@ def lifetime_commit_trend(commits: DataFrame) -> DataFrame:
     return trend.withColumn("week_start", date_label("week_start"))
 
 
+def commit_calendar(commit_activity: DataFrame, days: DataFrame) -> DataFrame:
+    """Every day of the weekly statistics with its calendar date, idle days included, for a heat map."""
+    week = join_children(commit_activity, days.where("_list_idx BETWEEN 0 AND 6"))
+    day = epoch_to_date_label(F.try_add("week", F.col("_list_idx") * DAY))
+    return week.select("repo", "week_start", day.alias("day"), F.col("value").alias("commits"))
+
+
+def weekday_totals(commit_activity: DataFrame, days: DataFrame) -> DataFrame:
+    """Each repository's commits per named weekday, over all weeks of its statistics."""
+    active = join_children(commit_activity, days.where("value > 0"))
+    weekdays = active.groupBy("repo", weekday_name(F.col("_list_idx")).alias("day_name"))
+    return weekdays.agg(F.sum("value").alias("commits"), F.count("*").alias("active_days"))
+
+
 def commit_punch_card(commits: DataFrame) -> DataFrame:
     """Each repository's commits by the UTC weekday and hour at which they were written."""
     cells = distinct_commits(commits, "author_date").groupBy(
@@ -108,6 +123,14 @@ def run_lifetime_commit_trend(spark: SparkSession, folder: str) -> DataFrame:
     return lifetime_commit_trend(read_table(spark, folder, "commits"))
 
 
+def run_commit_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    return commit_calendar(*read_tables(spark, folder, "commit_activity", "commit_activity__days"))
+
+
+def run_weekday_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return weekday_totals(*read_tables(spark, folder, "commit_activity", "commit_activity__days"))
+
+
 def run_commit_punch_card(spark: SparkSession, folder: str) -> DataFrame:
     return commit_punch_card(read_table(spark, folder, "commits"))
 

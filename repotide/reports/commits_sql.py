@@ -15,6 +15,21 @@ FROM calendar LEFT JOIN dated USING (repo, week)
 GROUP BY repo, week
 """
 
+COMMIT_CALENDAR = """
+SELECT w.repo, week_start, strftime(to_timestamp(week)::DATE + _list_idx::INT, '%Y-%m-%d') AS day, value AS commits
+FROM commit_activity w JOIN commit_activity__days ON _parent_id = _row_id
+WHERE _list_idx BETWEEN 0 AND 6
+"""
+
+# The 4th of January 1970 was a Sunday.
+WEEKDAY_TOTALS = """
+SELECT w.repo, CASE WHEN _list_idx BETWEEN 0 AND 6 THEN dayname(DATE '1970-01-04' + _list_idx::INT) END AS day_name,
+       sum(value)::BIGINT AS commits, count(*) AS active_days
+FROM commit_activity w JOIN commit_activity__days ON _parent_id = _row_id
+WHERE value > 0
+GROUP BY 1, 2
+"""
+
 COMMIT_PUNCH_CARD = """
 SELECT repo, dayofweek(ts) AS day_index, hour(ts) AS hour_of_day, dayname(ts) AS day_name, count(*) AS commits,
        count(*) / sum(count(*)) OVER (PARTITION BY repo) AS share

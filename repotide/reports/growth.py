@@ -1,7 +1,7 @@
 """How stars and forks grow over time.
 
-Every report counts events per calendar period before anything is ordered, so a repository's window holds
-one row per period however many stars it has.
+Events are counted per calendar period before they are ordered, or else ordered one day at a time, so no
+task gets all the stars of a repository.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from repotide.functions.calendar import DAY, date_label, month_label, period_start, time_bucket, utc_date, year_label
 from repotide.operators.timeseries import fill_gaps, period_counts, period_growth, trailing_sum
-from repotide.operators.windows import top_k, with_position
+from repotide.operators.windows import running_total, top_k, with_position
 from repotide.reports.events import attributed, fork_events, star_events
 from repotide.sources.folders import read_table, read_tables
 
@@ -91,6 +91,13 @@ def star_spikes(stargazers: DataFrame, min_stars: int = 10, factor: int = 5, bas
     )
 
 
+def star_history(stargazers: DataFrame) -> DataFrame:
+    """The star curve at full resolution: the total after every moment at which it rose."""
+    moments = attributed(star_events(stargazers)).groupBy("repo", F.col("time").alias("starred_at"))
+    gains = moments.agg(F.count("*").alias("stars"))
+    return running_total(gains, "stars", ["starred_at"], "cumulative_stars", ["repo"], time_bucket("starred_at", DAY))
+
+
 def star_milestones(stargazers: DataFrame) -> DataFrame:
     """When each repository reached 1, 10, 100 and further powers of ten in distinct stargazers."""
     firsts = attributed(star_events(stargazers)).groupBy("repo", "account").agg(F.min("time").alias("reached_at"))
@@ -129,6 +136,10 @@ def run_star_spikes(spark: SparkSession, folder: str) -> DataFrame:
     return star_spikes(read_table(spark, folder, "stargazers"))
 
 
+def run_star_history(spark: SparkSession, folder: str) -> DataFrame:
+    return star_history(read_table(spark, folder, "stargazers"))
+
+
 def run_star_milestones(spark: SparkSession, folder: str) -> DataFrame:
     return star_milestones(read_table(spark, folder, "stargazers"))
 

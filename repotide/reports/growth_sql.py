@@ -81,6 +81,13 @@ SELECT repo, day, n AS stars, earlier / 28 AS baseline, n / nullif(baseline, 0)
 FROM busy WHERE n * 28 > earlier * 5
 """
 
+STAR_HISTORY = f"""
+WITH {_STARS}
+SELECT DISTINCT repo, ts AS starred_at, count(*) OVER (PARTITION BY repo, ts) AS stars,
+       count(*) OVER (PARTITION BY repo ORDER BY ts) AS cumulative_stars
+FROM stars
+"""
+
 STAR_MILESTONES = f"""
 WITH {_STARS},
 firsts AS (SELECT repo, min(ts) AS reached_at FROM stars GROUP BY repo, user_id)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repotide.functions.calendar import DAY, WEEK
+from repotide.functions.calendar import DAY, WEEK, epoch_to_date_label
 from repotide.operators.joins import lookup, union_all
 from repotide.operators.windows import last_per_key
 from repotide.reports.health import SNAPSHOT_ORDER
-from repotide.sources.folders import read_tables
+from repotide.sources.folders import read_table, read_tables
 
 
 def check_week_children(commit_activity: DataFrame, days: DataFrame) -> DataFrame:
@@ -37,6 +37,12 @@ def check_week_children(commit_activity: DataFrame, days: DataFrame) -> DataFram
     ).where("problem IS NOT NULL")
 
 
+def check_week_labels(commit_activity: DataFrame) -> DataFrame:
+    """Each week's stored date beside its UTC date. A loader that ran west of UTC labels weeks a day early."""
+    weeks = commit_activity.select("repo", "week", "week_start", epoch_to_date_label(F.col("week")).alias("utc_date"))
+    return weeks.withColumn("agrees", F.col("week_start").eqNullSafe(F.col("utc_date")))
+
+
 def reconcile_overview(repo_overview: DataFrame, stargazers: DataFrame, forks: DataFrame) -> DataFrame:
     """Each repository's last reported stars and forks, against those that the logs held by then."""
     latest = last_per_key(repo_overview.select("repo", *SNAPSHOT_ORDER, "stars", "forks"), ["repo"], SNAPSHOT_ORDER)
@@ -93,6 +99,10 @@ def run_check_week_children(spark: SparkSession, folder: str) -> DataFrame:
     return check_week_children(*read_tables(spark, folder, "commit_activity", "commit_activity__days"))
 
 
+def run_check_week_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return check_week_labels(read_table(spark, folder, "commit_activity"))
+
+
 def run_reconcile_overview(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile_overview(*read_tables(spark, folder, "repo_overview", "stargazers", "forks"))
 

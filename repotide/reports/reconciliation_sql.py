@@ -17,6 +17,12 @@ SELECT row_id, repo,
 FROM weeks WHERE problem IS NOT NULL
 """
 
+CHECK_WEEK_LABELS = """
+SELECT repo, week, week_start, strftime(to_timestamp(week), '%Y-%m-%d') AS utc_date,
+       week_start IS NOT DISTINCT FROM utc_date AS agrees
+FROM commit_activity
+"""
+
 RECONCILE_OVERVIEW = """
 WITH latest AS (
     SELECT * FROM repo_overview

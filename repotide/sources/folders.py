@@ -1,9 +1,10 @@
-"""Read a folder that holds one Parquet file or directory, `<name>.parquet`, per table."""
+"""Read plain Parquet: a folder with one `<name>.parquet` per table, or a folder in which files land."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from repotide.sources.files import matching_paths
 from repotide.sources.schemas import SCHEMAS
 
 
@@ -26,5 +27,10 @@ def read_as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_landed(spark: SparkSession, landing: str, name: str) -> DataFrame:
-    """The rows of table `name` in all Parquet files under `landing`, however its subfolders are arranged."""
-    return spark.read.schema(SCHEMAS[name]).parquet(landing, recursiveFileLookup=True)
+    """The rows of table `name` in all Parquet files under `landing`."""
+    return spark.read.schema(SCHEMAS[name]).parquet(landing, **landing_options(spark, landing))
+
+
+def landing_options(spark: SparkSession, landing: str) -> dict[str, bool]:
+    """Subfolders named `column=value` are partitions; any others only group files."""
+    return {"recursiveFileLookup": not matching_paths(spark, f"{landing}/*=*")}

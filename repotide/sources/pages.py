@@ -1,6 +1,6 @@
 """Work out which landed pages a reader who follows each listing from page 1 would get to.
 
-Bodies are reduced to a few numbers where they are read, so none of this shuffles a body.
+Bodies are reduced to a few numbers where they are read, so following a listing shuffles none.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from repotide.sources.responses import (
     body_records,
     field_by_resource,
     is_answer,
+    without_copies,
 )
 
 
@@ -49,8 +50,13 @@ def newest_listing_pages(pages: DataFrame) -> DataFrame:
 
 
 def with_bodies(pages: DataFrame, responses: DataFrame) -> DataFrame:
-    """The pages with the `body` of their deciding response, once for each time it was landed."""
-    return responses.select(*REQUEST, "body").join(pages, REQUEST)
+    """The pages with the `body` of their deciding response.
+
+    While the pages are few enough to broadcast, Spark moves the semi-join below the removal of copies and
+    shuffles only the wanted bodies. Otherwise copies go first, so they cannot pile up in one join task.
+    """
+    wanted = without_copies(responses.select(*REQUEST, "body")).join(pages, REQUEST, "left_semi")
+    return wanted.join(pages, REQUEST) if set(pages.columns) - set(REQUEST) else wanted
 
 
 def _decided_pages(responses: DataFrame) -> DataFrame:

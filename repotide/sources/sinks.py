@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from repotide.functions.identifiers import quoted
 from repotide.operators.joins import lookup
 from repotide.operators.nested import evolve_schema
-from repotide.operators.windows import Order, last_per_key
 from repotide.sources.tables import Table
 
 PERIOD = "_period"
@@ -38,12 +37,6 @@ def load_replace(table: Table, frames: Mapping[str, DataFrame], groups: DataFram
     return table.replace(kept | merged)
 
 
-def upsert(table: Table, rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
-    """Keep, for each `key`, whichever of the stored and the new rows sorts last."""
-    candidates = evolve_schema(table.read(), rows) if table.batches() else rows
-    return table.replace(last_per_key(candidates, key, order))
-
-
 def write_partitioned(table: Table, rows: DataFrame, period: Column, sort_by: Sequence[str]) -> DataFrame:
     """Rewrite the table with one folder per value of `period`, which is read back as `_period`.
 

@@ -13,6 +13,7 @@ its child tables change together. There must be only one writer per table at a t
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,9 @@ from pyspark.sql.types import StructType
 
 from repotide.operators.nested import align_to_schema
 from repotide.session import in_parallel
+from repotide.sources.files import absolute_path, create_marker, matching_paths
 
-
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """`path` with its file system's scheme. The catalog would resolve a relative one against another folder."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
+log = logging.getLogger(__name__)
 
 
 class Table:
@@ -41,8 +39,6 @@ class Table:
         self.path = absolute_path(spark, f"{folder}/{name}")
         self.declared = dict(declared or {})
         self._schema_by_folder: dict[str, StructType] = {}
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def batches(self) -> list[str]:
         """The names of the batches that make up the table now, oldest first."""
@@ -109,7 +105,8 @@ class Table:
             self._schema_by_folder[f"{batch}/{name}"] = frames[name].schema
 
         in_parallel(self.spark, write, frames)
-        self._files.create(self._hadoop_path(f"{batch}/_DONE"), False).close()
+        create_marker(self.spark, f"{batch}/_DONE")
+        log.info("Wrote %s", batch)
         return self._read(self.name, [f"{batch}/{self.name}"])
 
     def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
@@ -128,5 +125,4 @@ class Table:
 
     def _glob(self, pattern: str) -> list[list[str]]:
         """The matching paths in order, each split into its parts."""
-        found = self._files.globStatus(self._hadoop_path(f"{self.path}/{pattern}")) or []
-        return sorted(status.getPath().toString().split("/") for status in found)
+        return [path.split("/") for path in matching_paths(self.spark, f"{self.path}/{pattern}")]

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from repotide.functions.identifiers import SEPARATOR
 from repotide.session import in_parallel, work_folder
 from repotide.sources.catalog import create_namespace, register_batches
+from repotide.sources.files import absolute_path
 from repotide.sources.folders import read_as_stored
 from repotide.sources.schemas import RAW_TABLES, SCHEMAS
-from repotide.sources.tables import Table, absolute_path
+from repotide.sources.tables import Table
 
 
 def resource_of(table: str) -> str:

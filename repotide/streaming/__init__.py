@@ -1 +1,9 @@
-"""Structured Streaming jobs that process what has landed since their last run, then stop."""
+"""Structured Streaming jobs that process what has landed since their last run, then stop.
+
+Each job reads `<landing>/<table>` and saves its progress in the warehouse. Rows may arrive in any order.
+There is no watermark, since it would drop late rows, so no result depends on batches or restarts.
+
+Nothing can be forgotten, then. A job that only has to look up a key keeps it in Spark's state store. One
+that would have to keep every event there reads them from a Parquet table instead, and only those near the
+micro-batch in time.
+"""

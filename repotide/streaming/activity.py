@@ -1,89 +1,53 @@
-"""Tables that are kept current as rows of the raw tables arrive.
-
-Each job reads `<landing>/<table>`, processes what is new, and stops. Rows may arrive in any order. There
-is no watermark, since it would drop late rows, so the result does not depend on batches or restarts.
-
-Nothing can be forgotten, then. Where a job only needs to look up a key, it keeps that in Spark's state
-store. Where it would have to keep every event there, it reads them from a Parquet table instead, and only
-those near the micro-batch.
-"""
+"""Counts and counters that are kept current as rows arrive."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repotide.functions.calendar import DAY, HOUR, MICROS, truncate_time
+from repotide.functions.calendar import HOUR, truncate_time
 from repotide.operators.joins import lookup, union_all
-from repotide.operators.sessions import with_session_start
 from repotide.operators.windows import last_per_key
 from repotide.plans.upkeep import add_star_counts, monthly_star_counts
-from repotide.reports.events import attributed, commit_events, fork_events, star_events
-from repotide.session import in_parallel, materialize
-from repotide.sources.folders import read_table
+from repotide.reports.events import commit_events, fork_events, star_events
+from repotide.session import materialize
 from repotide.sources.schemas import OVERVIEW_COUNTERS
-from repotide.sources.sinks import append_missing
-from repotide.sources.warehouse import Warehouse, scratch_warehouse
-from repotide.streaming.replay import StreamJob, evenly_spaced_stops, replay
+from repotide.sources.warehouse import Warehouse
+from repotide.streaming.live_tables import BATCH_ID, LiveTable, newest_batch
+from repotide.streaming.replay import replay_folder
 from repotide.streaming.runner import catch_up, landed_stream
-from repotide.streaming.upserts import UpsertTable, append_once
-
-# The key and the columns of each table that a job upserts into.
-_LIVE_TABLES = {
-    "live_star_growth_monthly": (
-        ["repo"],
-        "repo string, star_year bigint, star_year_month string, total_stars bigint, cumulative_stars bigint",
-    ),
-    "hourly_activity": (
-        ["repo", "hour_start"],
-        "repo string, hour_start timestamp, stars bigint, forks bigint, commits bigint",
-    ),
-    "latest_overview": (
-        ["repo"],
-        "repo string, snapshot_date timestamp, load_id bigint, stars bigint, forks bigint, watchers bigint, "
-        "open_issues bigint, size_kb bigint, total_commits bigint",
-    ),
-    "commit_sessions": (
-        ["repo", "author_id"],
-        "repo string, author_id bigint, session_start timestamp, session_end timestamp, n_commits bigint",
-    ),
-}
-
-_MATCH_COLUMNS = "repo string, user_id bigint, starred_at timestamp, fork_id bigint, created_at timestamp"
-
-
-def live_table(warehouse: Warehouse, name: str) -> UpsertTable:
-    """One of the tables that these jobs keep current; `read()` gives its rows."""
-    key, columns = _LIVE_TABLES[name]
-    return UpsertTable(warehouse.mart(name, f"{columns}, _batch_id bigint"), key)
+
+
+def star_growth_table(warehouse: Warehouse) -> LiveTable:
+    """The monthly star mart. A micro-batch rewrites all months of the repositories that it touches."""
+    columns = "repo string, star_year bigint, star_year_month string, total_stars bigint, cumulative_stars bigint"
+    table = warehouse.mart("live_star_growth_monthly", f"{columns}, {BATCH_ID} bigint")
+    return LiveTable(table, lambda changes: newest_batch(changes, "repo"))
 
 
 def stream_star_growth(landing: str, warehouse: Warehouse) -> DataFrame:
-    """Keep the monthly star mart current, and return it. Only repositories with new stars are recomputed."""
-    mart = live_table(warehouse, "live_star_growth_monthly")
+    """Keep the monthly star mart current, and return it. A late star corrects all later totals."""
+    mart = star_growth_table(warehouse)
 
-    def merge(stars: DataFrame, batch_id: int) -> None:
+    def update(stars: DataFrame, batch_id: int) -> None:
         counts = materialize(monthly_star_counts(stars))
-        mart.upsert(add_star_counts(mart.read_keys(counts), counts).drop("action"), batch_id)
+        before = mart.read(lambda rows: lookup(rows, counts.select("repo").distinct(), ["repo"], "left_semi"))
+        mart.update(add_star_counts(before, counts).drop("action"), batch_id)
 
     stream = landed_stream(warehouse.spark, landing, "stargazers").select("repo", "starred_at", "user_id")
-    catch_up(stream.writeStream.foreachBatch(merge), warehouse, "star_growth")
+    catch_up(stream.writeStream.foreachBatch(update), warehouse, "star_growth")
     return mart.read()
 
 
-def stream_hourly_activity(landing: str, warehouse: Warehouse) -> DataFrame:
-    """Keep the stars, forks and commits of each repository and hour current, and return them."""
-    hours = live_table(warehouse, "hourly_activity")
-
-    def summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*hours.key).agg(*[F.sum(name).alias(name) for name in ("stars", "forks", "commits")])
+def hourly_activity_table(warehouse: Warehouse) -> LiveTable:
+    """Stars, forks and commits per repository and hour. Each micro-batch adds its own counts."""
+    columns = "repo string, hour_start timestamp, stars bigint, forks bigint, commits bigint"
+    return LiveTable(warehouse.mart("hourly_activity", columns), _hourly_sums)
 
-    def merge(events: DataFrame, batch_id: int) -> None:
-        counts = materialize(summed(events))
-        earliest = counts.agg(F.unix_micros(F.min("hour_start"))).first()[0]
-        before = hours.read_keys(counts, within=F.col("hour_start") >= F.timestamp_micros(F.lit(earliest)))
-        hours.upsert(summed(counts.unionByName(before)), batch_id)
 
+def stream_hourly_activity(landing: str, warehouse: Warehouse) -> DataFrame:
+    """Keep the hourly counts of the three event logs current, and return them."""
+    hours = hourly_activity_table(warehouse)
     logs = {"stargazers": star_events, "forks": fork_events, "commits": commit_events}
     events = union_all(as_events(landed_stream(warehouse.spark, landing, name)) for name, as_events in logs.items())
     stream = events.where("time IS NOT NULL").select(
@@ -93,127 +57,40 @@ def stream_hourly_activity(landing: str, warehouse: Warehouse) -> DataFrame:
         F.expr("int(kind = 'fork' AND account IS NOT NULL) AS forks"),
         F.expr("int(kind = 'commit') AS commits"),
     )
-    catch_up(stream.writeStream.foreachBatch(merge), warehouse, "hourly_activity")
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: hours.update(_hourly_sums(batch), batch_id))
+    catch_up(writer, warehouse, "hourly_activity")
     return hours.read()
 
 
+def latest_overview_table(warehouse: Warehouse) -> LiveTable:
+    """Each repository's newest counters, upserted by repository."""
+    counters = ", ".join(f"{name} bigint" for name in (*OVERVIEW_COUNTERS, BATCH_ID))
+    table = warehouse.mart("latest_overview", f"repo string, snapshot_date timestamp, load_id bigint, {counters}")
+    return LiveTable(table, lambda changes: last_per_key(changes, ["repo"], [BATCH_ID]))
+
+
 def stream_latest_overview(landing: str, warehouse: Warehouse) -> DataFrame:
     """Keep each repository's newest counters current, and return them. A late, older snapshot loses."""
-    table = live_table(warehouse, "latest_overview")
+    table = latest_overview_table(warehouse)
     snapshots = landed_stream(warehouse.spark, landing, "repo_overview").selectExpr(
         "repo", "snapshot_date", "_load_id AS load_id", *OVERVIEW_COUNTERS
     )
-    changes = last_per_key(snapshots, table.key, ["snapshot_date", "load_id"]).writeStream.outputMode("update")
-    catch_up(changes.foreachBatch(table.upsert), warehouse, "latest_overview")
+    changes = last_per_key(snapshots, ["repo"], ["snapshot_date", "load_id"]).writeStream.outputMode("update")
+    catch_up(changes.foreachBatch(table.update), warehouse, "latest_overview")
     return table.read()
 
 
-def stream_commit_dedup(landing: str, warehouse: Warehouse) -> DataFrame:
-    """Append each commit once, however far apart its repeats arrive, and return all commits so far.
-
-    Rows without an author date go to `audit/commits_without_date`.
-    """
-    commits = landed_stream(warehouse.spark, landing, "commits")
-    outputs = {
-        "marts/distinct_commits": commits.select("repo", "sha", "author_date").dropna().dropDuplicates(),
-        "audit/commits_without_date": commits.where("author_date IS NULL"),
-    }
-
-    def append(path: str) -> DataFrame:
-        target = f"{warehouse.root}/{path}"
-        catch_up(outputs[path].writeStream.format("parquet").option("path", target), warehouse, path)
-        return warehouse.spark.read.schema(outputs[path].schema).parquet(target)
-
-    distinct, _ = in_parallel(warehouse.spark, append, outputs)
-    return distinct
-
-
-def stream_commit_sessions(landing: str, warehouse: Warehouse, gap_seconds: int = HOUR) -> DataFrame:
-    """Keep each developer's work sessions current, and return them.
-
-    A late commit can join two sessions, and a session counts distinct commits, so the sessions of the
-    developers in a micro-batch are worked out again from their stored commits.
-    """
-    sessions = live_table(warehouse, "commit_sessions")
-    history = warehouse.mart("commit_sessions_events")
-    developer = sessions.key
-
-    def merge(commits: DataFrame, batch_id: int) -> None:
-        active = append_once(history, commits, batch_id).select(*developer).distinct()
-        affected = lookup(history.read(), active, developer, "left_semi")
-        recomputed = (
-            with_session_start(affected, "author_date", gap_seconds, developer)
-            .groupBy(*developer, "session_start")
-            .agg(F.max("author_date").alias("session_end"), F.count_distinct("sha").alias("n_commits"))
-        )
-        sessions.upsert(recomputed, batch_id)
-
-    stream = landed_stream(warehouse.spark, landing, "commits").select(*developer, "sha", "author_date").dropna()
-    catch_up(stream.writeStream.foreachBatch(merge), warehouse, "commit_sessions")
-    return sessions.read()
-
-
-def stream_star_to_fork(landing: str, warehouse: Warehouse, within_seconds: int = DAY) -> DataFrame:
-    """Append each fork made within a day of its owner's star once, and return all matches so far."""
-    matches = warehouse.mart("star_to_fork", _MATCH_COLUMNS)
-    history = warehouse.mart("star_to_fork_events")
-    span = within_seconds * MICROS
-
-    def merge(events: DataFrame, batch_id: int) -> None:
-        new = append_once(history, events, batch_id)
-        first, last = new.agg(F.min("at") - span, F.max("at") + span).first()
-        near = history.read().where(F.col("at").between(F.lit(first), F.lit(last)))
-        found = _quick_forks(new, near, span).union(_quick_forks(near, new, span)).distinct()
-        append_missing(matches, found, found.columns)
-
-    stars = star_events(landed_stream(warehouse.spark, landing, "stargazers"))
-    forks = landed_stream(warehouse.spark, landing, "forks").where("id IS NOT NULL")
-    events = attributed(stars, forks.selectExpr("repo", "owner__id AS account", "created_at AS time", "id AS fork_id"))
-    stream = events.selectExpr("repo", "account AS user_id", "unix_micros(time) AS at", "fork_id")
-    catch_up(stream.writeStream.foreachBatch(merge), warehouse, "star_to_fork")
-    return matches.read()
-
-
 def run_stream_star_growth(spark: SparkSession, folder: str) -> DataFrame:
-    return _replayed(spark, folder, stream_star_growth, "stargazers")
+    return replay_folder(spark, folder, stream_star_growth, "stargazers")
 
 
 def run_stream_hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
-    return _replayed(spark, folder, stream_hourly_activity, "stargazers", "forks", "commits")
+    return replay_folder(spark, folder, stream_hourly_activity, "stargazers", "forks", "commits")
 
 
 def run_stream_latest_overview(spark: SparkSession, folder: str) -> DataFrame:
-    return _replayed(spark, folder, stream_latest_overview, "repo_overview")
-
-
-def run_stream_commit_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    return _replayed(spark, folder, stream_commit_dedup, "commits")
-
-
-def run_stream_commit_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    return _replayed(spark, folder, stream_commit_sessions, "commits")
-
-
-def run_stream_star_to_fork(spark: SparkSession, folder: str) -> DataFrame:
-    return _replayed(spark, folder, stream_star_to_fork, "stargazers", "forks")
-
-
-def _quick_forks(star_side: DataFrame, fork_side: DataFrame, span: int) -> DataFrame:
-    """The stars of one set of events with the forks of another that follow within `span` microseconds.
-
-    The time bucket is part of the join key, so a busy account's events are spread out, and a fork is
-    compared only with the stars of two buckets.
-    """
-    stars = star_side.where("fork_id IS NULL").selectExpr("repo", "user_id", "at AS star", f"at DIV {span} AS bucket")
-    forks = fork_side.where("fork_id IS NOT NULL").distinct()
-    reach = forks.selectExpr("*", f"explode(sequence((at - {span}) DIV {span}, at DIV {span})) AS bucket")
-    pairs = stars.join(reach, ["repo", "user_id", "bucket"]).where(f"at - star BETWEEN 0 AND {span}")
-    return pairs.selectExpr(
-        "repo", "user_id", "timestamp_micros(star) AS starred_at", "fork_id", "timestamp_micros(at) AS created_at"
-    )
+    return replay_folder(spark, folder, stream_latest_overview, "repo_overview")
 
 
-def _replayed(spark: SparkSession, folder: str, job: StreamJob, *names: str) -> DataFrame:
-    """The job's table after a folder's tables have been replayed through it in three runs."""
-    tables = {name: read_table(spark, folder, name) for name in names}
-    return replay(job, scratch_warehouse(spark), tables, "_load_id", evenly_spaced_stops(tables, "_load_id", runs=3))
+def _hourly_sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("repo", "hour_start").agg(*[F.sum(name).alias(name) for name in ("stars", "forks", "commits")])

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repotide.operators.joins import union_all
 from repotide.session import in_parallel
-from repotide.sources.warehouse import Warehouse
+from repotide.sources.folders import read_table
+from repotide.sources.warehouse import Warehouse, scratch_warehouse
 
 StreamJob = Callable[[str, Warehouse], DataFrame | None]
 
@@ -39,8 +40,9 @@ def replay(
     return result
 
 
-def evenly_spaced_stops(tables: Mapping[str, DataFrame], load_column: str, runs: int) -> list[int]:
-    """The `stops` that divide the span of the tables' loads into `runs` equal parts."""
-    loads = union_all(rows.select(load_column) for rows in tables.values())
-    first, last = loads.agg(F.min(load_column), F.max(load_column)).first()
-    return [] if first is None else [first + (last - first) * run // runs for run in range(1, runs)]
+def replay_folder(spark: SparkSession, folder: str, job: StreamJob, *names: str, runs: int = 3) -> DataFrame:
+    """Replay a folder's raw tables into a scratch warehouse, in `runs` equally long spans of loads."""
+    tables = {name: read_table(spark, folder, name) for name in names}
+    first, last = union_all(tables.values()).agg(F.min("_load_id"), F.max("_load_id")).first()
+    stops = [] if first is None else [first + (last - first) * run // runs for run in range(1, runs)]
+    return replay(job, scratch_warehouse(spark), tables, "_load_id", stops)

@@ -7,6 +7,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from repotide.sources.folders import landing_options
 from repotide.sources.schemas import SCHEMAS
 from repotide.sources.warehouse import Warehouse
 
@@ -25,7 +26,8 @@ _starting = threading.Lock()
 
 def landed_stream(spark: SparkSession, landing: str, table: str) -> DataFrame:
     """The Parquet files that arrive anywhere under `<landing>/<table>`, with the table's declared schema."""
-    return spark.readStream.schema(SCHEMAS[table]).parquet(f"{landing}/{table}", recursiveFileLookup=True)
+    path = f"{landing}/{table}"
+    return spark.readStream.schema(SCHEMAS[table]).parquet(path, **landing_options(spark, path))
 
 
 def catch_up(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:

@@ -50,6 +50,10 @@ def test_any_shape_becomes_typed_parent_and_child_tables(load):
     assert rows(cells, "line", "_list_idx", "value") == [(0, 0, 1), (0, 1, 2), (2, 0, 3)]
 
 
+def test_a_list_of_nothing_but_nulls_keeps_its_positions(load):
+    assert rows(load({1: [{"days": [None, None]}]})["t__days"], "_list_idx") == [(0,), (1,)]
+
+
 def test_keys_that_would_clash_all_keep_their_values(load):
     record = {"name": 1, "Name": 2, "a": {"b": 3}, "a__b": 4, "a.b": 5, "it's \"?`": 6, "": 7, "repo": 8, "_row_id": 9}
     record |= {"json": 10, "load_id": 11, "_value": 12}

@@ -12,7 +12,8 @@ from repotide.plans.staging import read_staged
 from repotide.reports import audience, commits, contributors, growth, health, reconciliation
 from repotide.session import materialize, shared_folder
 from repotide.sources.folders import read_table
-from repotide.sources.pages import reached_pages
+from repotide.sources.pages import reached_pages, with_bodies
+from repotide.sources.responses import REQUEST
 from tests.support import data_folder, plan_of
 
 
@@ -67,6 +68,18 @@ def test_following_the_listings_reads_each_body_once(spark, folder):
     assert plan_of(reached_pages(read_table(spark, folder, "responses"))).count("FileScan") == 1
 
 
+def test_bodies_are_filtered_by_broadcast_or_else_rid_of_copies_before_their_only_shuffle(spark, folder, settings):
+    landed = read_table(spark, folder, "responses")
+    pages = materialize(landed.select(*REQUEST).distinct())
+    plan = plan_of(with_bodies(pages, landed))
+    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(with_bodies(pages, landed))
+    assert plan.index("SortMergeJoin") < plan.index("partial_first(body")
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_top_places_are_cut_before_the_shuffle(spark, folder):
     assert "row_number(), 10, Partial" in plan_of(growth.run_trending_repos(spark, folder))
 

@@ -44,7 +44,7 @@ from repotide.reports import (
     reconciliation,
     reconciliation_sql,
 )
-from repotide.streaming import activity, activity_sql, hourly
+from repotide.streaming import activity, activity_sql, hourly, patterns, patterns_sql
 from tests.awkward import awkward_rows, write_tables
 from tests.support import assert_matches_sql, data_folder
 
@@ -80,6 +80,7 @@ SQL_BY_JOB = {
     batches.run_incremental_filter: batches_sql.INCREMENTAL_FILTER,
     batches.run_boundary_dedup: batches_sql.NEW_FORKS,
     batches.run_load_append: batches_sql.LOAD_APPEND,
+    batches.run_load_replace: batches_sql.LOAD_REPLACE,
     batches.run_upsert_forks: batches_sql.UPSERT_FORKS,
     repairs.run_backfill_missed_commits: repairs_sql.BACKFILL_MISSED_COMMITS,
     repairs.run_sync_removed_stars: repairs_sql.SYNC_REMOVED_STARS,
@@ -108,6 +109,7 @@ SQL_BY_JOB = {
     upkeep.run_overview_history: upkeep_sql.OVERVIEW_HISTORY,
     upkeep.run_update_growth_incrementally: upkeep_sql.UPDATED_STAR_GROWTH,
     growth.run_period_growth: growth_sql.WEEKLY_STAR_GROWTH,
+    growth.run_star_history: growth_sql.STAR_HISTORY,
     growth.run_daily_growth: growth_sql.DAILY_GROWTH,
     growth.run_star_growth_change: growth_sql.STAR_GROWTH_CHANGE,
     growth.run_growth_rollup: growth_sql.GROWTH_ROLLUP,
@@ -115,6 +117,8 @@ SQL_BY_JOB = {
     growth.run_star_spikes: growth_sql.STAR_SPIKES,
     growth.run_star_milestones: growth_sql.STAR_MILESTONES,
     commits.run_lifetime_commit_trend: commits_sql.LIFETIME_COMMIT_TREND,
+    commits.run_commit_calendar: commits_sql.COMMIT_CALENDAR,
+    commits.run_weekday_totals: commits_sql.WEEKDAY_TOTALS,
     commits.run_commit_punch_card: commits_sql.COMMIT_PUNCH_CARD,
     commits.run_commit_star_momentum: commits_sql.COMMIT_STAR_MOMENTUM,
     contributors.run_total_contributions: contributors_sql.TOTAL_CONTRIBUTIONS,
@@ -127,6 +131,7 @@ SQL_BY_JOB = {
     health.run_overview_daily_change: health_sql.OVERVIEW_DAILY_CHANGE,
     health.run_source_freshness: health_sql.SOURCE_FRESHNESS,
     reconciliation.run_check_week_children: reconciliation_sql.CHECK_WEEK_CHILDREN,
+    reconciliation.run_check_week_labels: reconciliation_sql.CHECK_WEEK_LABELS,
     reconciliation.run_reconcile_overview: reconciliation_sql.RECONCILE_OVERVIEW,
     reconciliation.run_reconcile_commit_activity: reconciliation_sql.RECONCILE_COMMIT_ACTIVITY,
     network.run_related_repos: network_sql.RELATED_REPOS,
@@ -135,11 +140,11 @@ SQL_BY_JOB = {
     network.run_repo_influence: network_sql.REPO_INFLUENCE,
     hourly.run_refresh_stream: refresh_sql.WAREHOUSE_SUMMARY,
     activity.run_stream_star_growth: marts_sql.FCT_STAR_GROWTH_MONTHLY,
-    activity.run_stream_commit_dedup: activity_sql.DISTINCT_COMMITS,
+    patterns.run_stream_commit_dedup: patterns_sql.DISTINCT_COMMITS,
     activity.run_stream_hourly_activity: activity_sql.HOURLY_ACTIVITY,
     activity.run_stream_latest_overview: activity_sql.LATEST_OVERVIEW,
-    activity.run_stream_commit_sessions: activity_sql.COMMIT_SESSIONS,
-    activity.run_stream_star_to_fork: activity_sql.STAR_TO_FORK,
+    patterns.run_stream_commit_sessions: patterns_sql.COMMIT_SESSIONS,
+    patterns.run_stream_star_to_fork: patterns_sql.STAR_TO_FORK,
 }
 
 

@@ -7,19 +7,19 @@ from pyspark.errors import StreamingQueryException
 
 from repotide.plans.marts_sql import FCT_STAR_GROWTH_MONTHLY
 from repotide.sources.tables import Table
-from repotide.streaming import activity, activity_sql
+from repotide.streaming import activity, activity_sql, patterns, patterns_sql
 from repotide.streaming.hourly import refresh_stream
+from repotide.streaming.live_tables import LiveTable, newest_batch
 from repotide.streaming.runner import STATE_SETTINGS
-from repotide.streaming.upserts import UpsertTable
 from tests.awkward import awkward_rows, write_tables
-from tests.support import assert_matches_sql, at, frame, response, rows
+from tests.support import assert_matches_sql, at, frame, response, responses, rows
 
 STREAMS = {
     activity.stream_star_growth: (["stargazers"], FCT_STAR_GROWTH_MONTHLY),
     activity.stream_hourly_activity: (["stargazers", "forks", "commits"], activity_sql.HOURLY_ACTIVITY),
     activity.stream_latest_overview: (["repo_overview"], activity_sql.LATEST_OVERVIEW),
-    activity.stream_commit_sessions: (["commits"], activity_sql.COMMIT_SESSIONS),
-    activity.stream_star_to_fork: (["stargazers", "forks"], activity_sql.STAR_TO_FORK),
+    patterns.stream_commit_sessions: (["commits"], patterns_sql.COMMIT_SESSIONS),
+    patterns.stream_star_to_fork: (["stargazers", "forks"], patterns_sql.STAR_TO_FORK),
 }
 
 
@@ -60,27 +60,59 @@ def test_a_commit_passes_once_however_late_its_repeat_comes(spark, warehouse, tm
     first = commits(("a", "2020-01-01"), ("b", "2030-01-01"), ("c", None))
     second = commits(("a", "2020-01-01"), ("A", "2020-01-01"), ("a", "2020-01-02"))
     for delivery in (first, second):
-        result = activity.stream_commit_dedup(land(tmp_path / "landing", delivery), warehouse)
+        result = patterns.stream_commit_dedup(land(tmp_path / "landing", delivery), warehouse)
     assert rows(result, "sha") == [("A",), ("a",), ("a",), ("b",)]
     assert rows(spark.read.parquet(f"{warehouse.root}/audit/commits_without_date"), "sha") == [("c",)]
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
 def test_upserts_replace_all_rows_of_a_key_and_are_compacted(spark, warehouse):
-    table = UpsertTable(warehouse.mart("t"), ["key"], compact_after=2)
+    table = LiveTable(warehouse.mart("t"), lambda changes: newest_batch(changes, "key"), compact_after=2)
     batches = [[("a", 1), ("a", 2), (None, 3)], [("a", 4)], [("b", 5)], [(None, 6)]]
     for batch_id in [0, 1, 2, 3, 3]:
-        table.upsert(frame(spark, "key string, n int", batches[batch_id]), batch_id)
+        table.update(frame(spark, "key string, n int", batches[batch_id]), batch_id)
     assert rows(table.read()) == [(None, 6), ("a", 4), ("b", 5)]
     assert len(table.table.batches()) == 2
 
 
-def test_the_hourly_stream_catches_up_and_an_idle_run_writes_nothing(spark, warehouse, tmp_path):
+def test_a_late_commit_joins_two_sessions_and_leaves_earlier_ones_unwritten(spark, warehouse, tmp_path):
+    def deliver(*commits):
+        values = [{"repo": "a/a", "author_id": 1, "sha": sha, "author_date": hour(nth)} for sha, nth in commits]
+        sessions = patterns.stream_commit_sessions(land(tmp_path / "landing", {"commits": values}), warehouse)
+        return rows(sessions, "session_start", "session_end", "n_commits")
+
+    def hour(nth):
+        return at(f"2024-01-01T{nth:02d}:00")
+
+    assert len(deliver(("a", 1), ("b", 10), ("b", 12))) == 3
+    assert deliver(("c", 11)) == [(hour(1), hour(1), 1), (hour(10), hour(12), 2)]
+    rewritten = patterns.commit_sessions_table(warehouse).table.read().where("_batch_id = 1")
+    assert rows(rewritten, "session_start") == [(hour(10),), (hour(12),)]
+
+
+def test_a_day_is_24_hours_also_when_the_session_zone_changes_its_clocks(spark, warehouse, tmp_path):
+    star = {"repo": "a/a", "user_id": 1, "starred_at": at("2024-03-09T12:00")}
+    fork = {"repo": "a/a", "owner__id": 1, "id": 2, "created_at": at("2024-03-10T12:00")}
+    for delivery in ({"stargazers": [], "forks": [fork]}, {"stargazers": [star]}):
+        matches = patterns.stream_star_to_fork(land(tmp_path / "landing", delivery), warehouse)
+    assert rows(matches, "fork_id") == [(2,)]
+
+
+def test_the_hourly_stream_loads_a_repeated_batch_once_and_idles_without_writing(
+    spark, warehouse, tmp_path, monkeypatch
+):
     def listing(load_id):
         stars = [{"starred_at": f"2024-0{user + 1}-01T00:00:00Z", "user": {"id": user}} for user in range(load_id)]
         return response("stargazers", stars, load_id)
 
-    landing = land(tmp_path / "landing", {"responses": [listing(1), listing(3)]})
+    def fail(warehouse):
+        raise OSError("made-up failure between the load and the marts")
+
+    landing = str(tmp_path / "landing")
+    responses(spark, [listing(1), listing(3)]).write.partitionBy("load_id", "resource").parquet(f"{landing}/responses")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up failure"):
+        patch.setattr("repotide.plans.refresh.transform", fail)
+        refresh_stream(landing, warehouse)
     refresh_stream(landing, warehouse)
     assert rows(spark.table(f"{warehouse.mart_namespace}.fct_star_growth_yearly")) == [("a/a", 2024, 3, 3)]
 
