@@ -37,9 +37,11 @@ REPORTS = {
         audience.engagement_funnel,
         churn.predict_contributor_churn,
         commits.approx_merge_lag,
+        commits.commit_calendar,
         commits.commit_punch_card,
         commits.commit_star_momentum,
         commits.lifetime_commit_trend,
+        commits.weekday_totals,
         contributors.contributor_concentration,
         contributors.contributor_retention,
         contributors.global_leaderboard,
@@ -48,6 +50,7 @@ REPORTS = {
         growth.daily_growth,
         growth.growth_rollup,
         growth.star_growth_change,
+        growth.star_history,
         growth.star_milestones,
         growth.star_spikes,
         growth.trending_repos,
@@ -66,6 +69,7 @@ REPORTS = {
         payloads.schema_drift_report,
         recommend.recommend_repos,
         reconciliation.check_week_children,
+        reconciliation.check_week_labels,
         reconciliation.reconcile_commit_activity,
         reconciliation.reconcile_overview,
         repairs.contributor_snapshot_diff,
@@ -124,9 +128,8 @@ def main(argv: Sequence[str] | None = None) -> int:
                 compact(warehouse.raw(resource))
             warehouse.register_raw(*options.resources)
         case "superseded":
-            for table in (*map(warehouse.raw, RESOURCES), *map(warehouse.mart, [*MARTS, *REPORTS])):
-                for folder in table.superseded():
-                    print(folder)
+            for folder in warehouse.superseded():
+                print(folder)
     return 0
 
 

@@ -57,7 +57,7 @@ def audit_fork_batch(payloads: DataFrame, forks: DataFrame) -> DataFrame:
     """What an incremental load would make of each record: `no_time`, `behind`, `loaded`, `repeat` or `new`."""
     records = payloads.select("record_id", *FORK_IDENTITY)
     cursors = materialize(saved_cursors(forks, "created_at", ["repo"]))
-    loaded = boundary_rows(forks, cursors, "created_at", ["repo"]).select(*FORK_IDENTITY)
+    loaded = boundary_rows(forks.select(FORK_IDENTITY), cursors, "created_at", ["repo"])
     known = (
         union_all([records, loaded])
         .groupBy(*FORK_IDENTITY)
@@ -75,7 +75,8 @@ def new_forks(payloads: DataFrame, forks: DataFrame) -> DataFrame:
     """The extracted forks that an incremental load would append, as rows for `forks`."""
     cursors = materialize(saved_cursors(forks, "created_at", ["repo"]))
     batch = incremental_filter(as_fork_rows(payloads, forks), cursors, "created_at", INITIAL_CURSOR, ["repo"])
-    return boundary_dedup(batch, boundary_rows(forks, cursors, "created_at", ["repo"]), FORK_IDENTITY, ["record_id"])
+    loaded = boundary_rows(forks.select(FORK_IDENTITY), cursors, "created_at", ["repo"])
+    return boundary_dedup(batch, loaded, FORK_IDENTITY, ["record_id"])
 
 
 def as_fork_rows(payloads: DataFrame, forks: DataFrame) -> DataFrame:

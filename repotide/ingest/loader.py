@@ -10,16 +10,17 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repotide.operators.incremental import advance_cursors, boundary_dedup, boundary_rows, saved_cursors
+from repotide.ingest.frontier import restore_frontier
+from repotide.operators.incremental import advance_cursors, boundary_dedup, saved_cursors
 from repotide.operators.joins import lookup, union_all
 from repotide.operators.nested import with_row_id
 from repotide.operators.normalize import normalize
-from repotide.session import checkpoint, in_parallel, materialize
+from repotide.session import checkpoint, materialize, side_by_side
 from repotide.sources.pages import complete_listings, newest_listing_pages, reached_pages, with_bodies
-from repotide.sources.resources import COMMIT_ACTIVITY, INITIAL_CURSOR, REPO_OVERVIEW, RESOURCES, Resource
+from repotide.sources.resources import COMMIT_ACTIVITY, EVENT_LOGS, INITIAL_CURSOR, REPO_OVERVIEW, RESOURCES, Resource
 from repotide.sources.responses import (
     LISTING,
     PAGE,
@@ -80,25 +81,36 @@ def ingest(
     A listing that was cut short loads the pages before the cut. That can move a cursor past rows which
     were never read, so the `guarded` resources load complete listings only and quarantine the rest.
     """
-    pages = materialize(reached_pages(responses.where(F.col("resource").isin(*resources))))
+    logs = [log for log in EVENT_LOGS if log.name in resources]
+    pages, first_load, *frontiers = side_by_side(
+        warehouse.spark,
+        lambda: materialize(reached_pages(responses.where(F.col("resource").isin(*resources)))),
+        lambda: F.lit(responses.agg(F.min("load_id")).first()[0]),
+        *[partial(restore_frontier, warehouse, log) for log in logs],
+    )
 
     def load(resource: Resource) -> Loaded:
         table = warehouse.raw(resource.name)
         if resource is REPO_OVERVIEW:
-            return _append_overviews(table, responses)
+            return _append_overviews(table, responses, first_load)
         own = pages.where(F.col("resource") == resource.name)
         if resource.name in guarded:
             own = lookup(own, complete_listings(own), LISTING, "left_semi")
-        apply = _append_events if resource.cursor else _replace_snapshots
-        return apply(table, successful(responses, resource.name), own.where("n_records > 0"), resource)
+        delivered, filled = successful(responses, resource.name), own.where("n_records > 0")
+        if resource in logs:
+            return _append_events(table, delivered, filled, resource, frontiers[logs.index(resource)])
+        return _replace_snapshots(table, delivered, filled, resource)
+
+    def report() -> None:
+        these_loads = F.col("load_id") >= first_load
+        append_missing(warehouse.audit(PROBLEMS), _problems(pages), [*PAGE, "record_index", "problem"], these_loads)
+        if guarded:
+            watched = responses.where(F.col("resource").isin(*guarded))
+            incomplete = without_copies(lookup(watched, complete_listings(pages), LISTING, "left_anti"))
+            append_missing(warehouse.audit(INCOMPLETE_LISTINGS), incomplete, REQUEST, these_loads)
 
-    steps = [partial(load, RESOURCES[name]) for name in resources]
-    steps.append(partial(_report_problems, warehouse.audit(PROBLEMS), pages))
-    if guarded:
-        watched = responses.where(F.col("resource").isin(*guarded))
-        steps.append(partial(_quarantine_incomplete, warehouse.audit(INCOMPLETE_LISTINGS), watched, pages))
-    results = in_parallel(warehouse.spark, lambda step: step(), steps)
-    return IngestRun(responses, pages, dict(zip(resources, results)))
+    _, *loaded = side_by_side(warehouse.spark, report, *[partial(load, RESOURCES[name]) for name in resources])
+    return IngestRun(responses, pages, dict(zip(resources, loaded)))
 
 
 def as_raw_rows(records: DataFrame) -> DataFrame:
@@ -114,29 +126,23 @@ def as_raw_tables(records: DataFrame, identity: list[str], table: Table, resourc
     return normalize(rows, table.name, table.schemas(), inherit=("repo", "_load_id"), skip=resource.columns)
 
 
-def _append_overviews(table: Table, responses: DataFrame) -> Loaded:
-    return _appended(table, append_missing(table, as_raw_rows(overview_records(responses)), ["repo", "_load_id"]))
+def _append_overviews(table: Table, responses: DataFrame, first_load: Column) -> Loaded:
+    snapshots = as_raw_rows(overview_records(responses))
+    return _appended(table, append_missing(table, snapshots, ["repo", "_load_id"], F.col("_load_id") >= first_load))
 
 
-def _append_events(table: Table, responses: DataFrame, pages: DataFrame, resource: Resource) -> Loaded:
-    """Append the records at or after each listing's cursor. Pages wholly behind it are not read again."""
+def _append_events(
+    table: Table, responses: DataFrame, pages: DataFrame, resource: Resource, frontier: DataFrame
+) -> Loaded:
+    """Append the records at or after each listing's cursor. Pages wholly behind it are not parsed again."""
     time = resource.cursor
-    stored = table.read()
     listings = pages.groupBy("repo", "load_id").agg(F.max("newest").alias("newest"))
-    cursors = advance_cursors(listings, saved_cursors(stored, time, ["repo"]), INITIAL_CURSOR, ["repo"])
-    wanted = materialize(
-        lookup(pages, cursors.drop("newest"), ["repo", "load_id"])
-        .where("newest >= cursor")
-        .select(*REQUEST, "cursor", "saved_cursor")
-    )
-    records = explode_records(with_bodies(wanted.drop("saved_cursor"), responses), resource)
+    cursors = advance_cursors(listings, saved_cursors(frontier, time, ["repo"]), INITIAL_CURSOR, ["repo"])
+    reaching = lookup(pages, cursors.drop("newest"), ["repo", "load_id"]).where("newest >= cursor")
+    records = explode_records(with_bodies(materialize(reaching.select(*REQUEST, "cursor")), responses), resource)
+    recent = records.where(F.col(time) >= F.col("cursor")).drop("cursor")
     identity = ["repo", resource.key, time]
-    new = boundary_dedup(
-        records.where(F.col(time) >= F.col("cursor")).drop("cursor"),
-        boundary_rows(stored, wanted.select("repo", "saved_cursor").distinct(), time, ["repo"]),
-        identity,
-        order=["load_id", "page", "record_index"],
-    )
+    new = boundary_dedup(recent, frontier, identity, order=["load_id", "page", "record_index"])
     return _appended(table, table.append(as_raw_tables(new, identity, table, resource)))
 
 
@@ -167,7 +173,7 @@ def _replace_snapshots(table: Table, responses: DataFrame, pages: DataFrame, res
     return Loaded(table.read(), counts.where("n_rows > 0"))
 
 
-def _report_problems(report: Table, pages: DataFrame) -> None:
+def _problems(pages: DataFrame) -> DataFrame:
     """One row per page that cut its listing short, poll that came back empty and event without a time."""
     cut_short = pages.where("n_records IS NULL").withColumn("problem", F.col("state"))
     empty = pages.where((F.col("resource") == COMMIT_ACTIVITY.name) & (F.col("n_records") == 0))
@@ -175,10 +181,4 @@ def _report_problems(report: Table, pages: DataFrame) -> None:
     problems = union_all(
         [cut_short, empty.withColumn("problem", F.lit("empty")), untimed.withColumn("problem", F.lit("no_time"))]
     )
-    key = [*PAGE, "record_index", "problem"]
-    append_missing(report, problems.select(*key, "attempt", "status"), key)
-
-
-def _quarantine_incomplete(quarantine: Table, responses: DataFrame, pages: DataFrame) -> None:
-    incomplete = lookup(responses, complete_listings(pages), LISTING, "left_anti")
-    append_missing(quarantine, without_copies(incomplete), REQUEST)
+    return problems.select(*PAGE, "record_index", "problem", "attempt", "status")

@@ -98,3 +98,9 @@ SELECT 'forks__custom_properties__choices', record_id, idx,
        unnest(range(len(property.choices))), unnest(property.choices)
 FROM properties
 """
+
+SHARED_ROW_IDS = """
+SELECT record_id, min(record_id) OVER same_fork AS first_record_id, count(*) OVER same_fork AS n_sharing
+FROM fork_payloads
+WINDOW same_fork AS (PARTITION BY repo, id, created_at)
+"""

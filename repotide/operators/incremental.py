@@ -50,10 +50,11 @@ def advance_cursors(batches: DataFrame, cursors: DataFrame, initial: datetime, b
 
 
 def boundary_rows(target: DataFrame, cursors: DataFrame, time: str, by: Sequence[str]) -> DataFrame:
-    """The target's rows at their group's `saved_cursor`: the only ones that a filtered batch can repeat."""
-    return lookup(target, cursors.select(*by, F.col("saved_cursor").alias(time)), [*by, time], "left_semi")
+    """The target's distinct rows at their group's `saved_cursor`: all that a filtered batch can repeat."""
+    marks = cursors.select(*by, F.col("saved_cursor").alias(time))
+    return lookup(target, marks, [*by, time], "left_semi").distinct()
 
 
 def boundary_dedup(batch: DataFrame, boundary: DataFrame, identity: Sequence[str], order: Order) -> DataFrame:
     """The first row of the batch for each `identity` that the boundary rows lack; nulls are equal."""
-    return lookup(first_per_key(batch, identity, order), boundary.select(*identity).distinct(), identity, "left_anti")
+    return lookup(first_per_key(batch, identity, order), boundary.select(*identity), identity, "left_anti")

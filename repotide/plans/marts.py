@@ -13,7 +13,7 @@ from repotide.operators.joins import join_children, union_all
 from repotide.operators.timeseries import period_growth
 from repotide.operators.windows import running_total
 from repotide.plans.staging import BY_REPO, publish_staging_views, read_staged, register_sources
-from repotide.session import in_parallel
+from repotide.session import side_by_side
 from repotide.sources.catalog import publish_table, qualified
 from repotide.sources.warehouse import scratch_warehouse
 
@@ -104,14 +104,14 @@ def build_marts(spark: SparkSession, raw_namespace: str, mart_namespace: str) ->
         written = publish(f"fct_{subject}_growth_monthly", monthly)
         publish(f"fct_{subject}_growth_yearly", _yearly_growth(written, subject, BY_REPO))
 
-    steps = [
+    side_by_side(
+        spark,
         lambda: publish_growth("star", fct_star_growth_monthly(views["stg_stargazers"])),
         lambda: publish_growth("fork", fct_fork_growth_monthly(views["stg_forks"])),
         lambda: publish("fct_commit_trend", fct_commit_trend(weeks)),
         lambda: publish("fct_commit_activity_daily", fct_commit_activity_daily(weeks, days)),
         lambda: publish("fct_contributor_activity", fct_contributor_activity(views["stg_contributors"])),
-    ]
-    in_parallel(spark, lambda step: step(), steps)
+    )
     return {name: spark.table(qualified(mart_namespace, name)) for name in MARTS}
 
 

@@ -11,7 +11,7 @@ from repotide.reports.events import attributed, commit_events, fork_events, star
 from repotide.sources.folders import read_tables
 from repotide.sources.warehouse import scratch_warehouse
 
-# 2^13 registers: a standard error of 1.2% in at most 8 KB. Small audiences take less and are exact.
+# A sketch keeps about 2^13 hashes, for a standard error of 1.1%. Smaller audiences are counted exactly.
 _SKETCH_BITS = 13
 
 
@@ -63,10 +63,13 @@ def engagement_funnel(stargazers: DataFrame, forks: DataFrame, commits: DataFram
 
 
 def audience_sketches(stargazers: DataFrame, forks: DataFrame, commits: DataFrame) -> DataFrame:
-    """A mergeable HyperLogLog `sketch` of the accounts that engaged with each repository in each month."""
+    """A mergeable `sketch` of the accounts that engaged with each repository in each month.
+
+    It is a Theta sketch, whose estimate, unlike HyperLogLog's, does not depend on the order of the rows.
+    """
     events = attributed(star_events(stargazers), fork_events(forks), commit_events(commits))
     months = events.groupBy("repo", period_start("time", "month").alias("month"))
-    return months.agg(F.hll_sketch_agg("account", _SKETCH_BITS).alias("sketch"))
+    return months.agg(F.theta_sketch_agg("account", _SKETCH_BITS).alias("sketch"))
 
 
 def approx_audience(sketches: DataFrame) -> DataFrame:
@@ -77,7 +80,7 @@ def approx_audience(sketches: DataFrame) -> DataFrame:
     labelled = sketches.select("repo", year_label("month").alias("year"), month_label("month").alias("month"), "sketch")
     levels = [("repo", "month"), ("repo", "year"), ("repo",), ("month",), ("year",), ()]
     merged = labelled.groupingSets(levels, "repo", "year", "month").agg(
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_accounts")
+        F.theta_sketch_estimate(F.theta_union_agg("sketch", _SKETCH_BITS)).alias("approx_accounts")
     )
     return merged.selectExpr("repo", "coalesce(month, year, 'all') AS period", "approx_accounts")
 

@@ -37,3 +37,16 @@ SELECT repo, count(*) AS n_starred, count(fork) AS n_forked, count(*) FILTER (co
        avg((epoch_us(fork) - epoch_us(star)) / 3600e6) AS mean_hours_to_fork
 FROM converted GROUP BY ALL
 """
+
+EXACT_AUDIENCE = """
+WITH events AS (
+    SELECT repo, user_id AS account, starred_at AS ts FROM stargazers
+    UNION ALL SELECT repo, owner__id, created_at FROM forks
+    UNION ALL SELECT repo, author_id, committer_date FROM commits
+),
+periods AS (
+    SELECT repo, account, unnest([strftime(ts, '%Y-%m'), strftime(ts, '%Y'), 'all']) AS period
+    FROM events WHERE account IS NOT NULL AND ts IS NOT NULL
+)
+SELECT repo, period, count(DISTINCT account) AS n_accounts FROM periods GROUP BY period, ROLLUP (repo)
+"""

@@ -51,3 +51,12 @@ LEFT JOIN stars s
        ON s.repo = c.repo AND ts >= committed_at - INTERVAL 168 HOUR AND ts < committed_at + INTERVAL 168 HOUR
 GROUP BY 1, 2, 3
 """
+
+SORTED_MERGE_LAGS = """
+SELECT repo, list(seconds ORDER BY seconds) AS lags
+FROM (
+    SELECT repo, (floor(epoch(committer_date)) - floor(epoch(author_date)))::BIGINT AS seconds
+    FROM (SELECT DISTINCT repo, sha, author_date, committer_date FROM commits)
+)
+WHERE seconds >= 0 GROUP BY ROLLUP (repo)
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from repotide.operators.graph import connected_components, trace_roots, two_hop_in_degree, two_hop_pagerank
 from repotide.operators.joins import lookup
 from repotide.operators.similarity import nearest_sets, numbered, similar_sets
-from repotide.session import in_parallel, materialize
+from repotide.session import in_parallel, materialize, side_by_side
 from repotide.sources.folders import read_table, read_tables
 
 
@@ -72,11 +72,11 @@ def repo_influence(
 
     hops = [contributors.selectExpr("repo", "id AS via"), stargazers.selectExpr("repo", "user_id AS via")]
     outward, inward = in_parallel(spark, links, hops)
-    steps = [
+    scores, endorsers = side_by_side(
+        spark,
         lambda: two_hop_pagerank(nodes, outward, inward, iterations, damping),
         lambda: two_hop_in_degree(outward, inward),
-    ]
-    scores, endorsers = in_parallel(spark, lambda step: step(), steps)
+    )
     return (
         nodes.join(scores, "node")
         .join(endorsers, "node", "left")

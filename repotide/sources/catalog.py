@@ -5,6 +5,8 @@ All tables are external, so dropping or re-pointing a name never touches data.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -42,7 +44,7 @@ def publish_table(df: DataFrame, name: str, namespace: str) -> DataFrame:
 
 
 def namespace_folder(spark: SparkSession, namespace: str) -> str:
-    return dict(spark.sql(f"DESCRIBE DATABASE {quoted(namespace)}").collect())["Location"]
+    return unquote(spark.catalog.getDatabase(quoted(namespace)).locationUri)
 
 
 def register_folder(spark: SparkSession, namespace: str, name: str, path: str, schema: StructType) -> None:
@@ -51,7 +53,7 @@ def register_folder(spark: SparkSession, namespace: str, name: str, path: str, s
     if _has_columns(spark, table, schema):
         spark.sql(f"ALTER TABLE {table} SET LOCATION {_text(path)}")
     else:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        _forget(spark, table)
         spark.sql(f"CREATE TABLE {table} ({_columns(schema)}) USING parquet LOCATION {_text(path)}")
 
 
@@ -68,7 +70,7 @@ def register_batches(source: Table, namespace: str) -> None:
             known = {row[0].partition("=")[2] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
         if not known or not known <= wanted.keys():
             known = set()
-            spark.sql(f"DROP TABLE IF EXISTS {table}")
+            _forget(spark, table)
             spark.sql(
                 f"CREATE TABLE {table} ({_columns(columns)}) USING parquet "
                 f"PARTITIONED BY (_batch) LOCATION {_text(source.path)}"
@@ -82,8 +84,21 @@ def register_batches(source: Table, namespace: str) -> None:
             spark.sql(f"ALTER TABLE {table} ADD {' '.join(added)}")
 
 
+def _is_registered(spark: SparkSession, table: str) -> bool:
+    if not spark.catalog.tableExists(table):
+        return False
+    if spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise ValueError(f"{table} exists and is not an external table, so replacing it could delete its data")
+    return True
+
+
+def _forget(spark: SparkSession, table: str) -> None:
+    if _is_registered(spark, table):
+        spark.sql(f"DROP TABLE {table}")
+
+
 def _has_columns(spark: SparkSession, table: str, schema: StructType) -> bool:
-    return spark.catalog.tableExists(table) and _columns(spark.table(table).schema) == _columns(schema)
+    return _is_registered(spark, table) and _columns(spark.table(table).schema) == _columns(schema)
 
 
 def _columns(schema: StructType) -> str:

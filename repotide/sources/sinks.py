@@ -15,10 +15,13 @@ from repotide.sources.tables import Table
 PERIOD = "_period"
 
 
-def append_missing(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Append the rows whose `key` the table does not have yet, and return them as written."""
+def append_missing(table: Table, rows: DataFrame, key: Sequence[str], among: Column | str = "true") -> DataFrame:
+    """Append the rows whose `key` the table does not have yet, and return them as written.
+
+    `among` is a condition on the key that all of `rows` meet, so that the other stored files are skipped.
+    """
     if table.batches():
-        rows = lookup(rows, table.read().select(*key).distinct(), key, "left_anti")
+        rows = lookup(rows, table.read().where(among).select(*key).distinct(), key, "left_anti")
     return table.append(rows)
 
 

@@ -60,10 +60,10 @@ class Table:
                 folders.setdefault(name, []).append(f"{self.path}/{batch}/{name}")
         return folders
 
-    def read(self, name: str | None = None) -> DataFrame:
-        """The rows as they are now. Later writes do not change the result."""
+    def read(self, name: str | None = None, after: str = "") -> DataFrame:
+        """The rows as they are now, or only those added `after` a batch. Later writes do not change the result."""
         name = name or self.name
-        return self._read(name, self.folders().get(name, []))
+        return self._read(name, [path for path in self.folders().get(name, []) if path.split("/")[-2] > after])
 
     def read_all(self) -> dict[str, DataFrame]:
         folders = {name: [] for name in self.declared} | self.folders()
@@ -74,7 +74,10 @@ class Table:
 
     def has_label(self, label: str) -> bool:
         """Whether a batch with this label was finished, which lets a retried step skip its write."""
-        return any(batch.split("-", 2)[2:] == [label] for batch in self._finished())
+        return label in map(_label_of, self._finished())
+
+    def last_label(self) -> str | None:
+        return _label_of(max(self._finished(), default=""))
 
     def append(self, rows: DataFrame | Mapping[str, DataFrame], label: str | None = None) -> DataFrame:
         """Add rows, with any new columns, and return the table's new rows as written."""
@@ -126,3 +129,9 @@ class Table:
     def _glob(self, pattern: str) -> list[list[str]]:
         """The matching paths in order, each split into its parts."""
         return [path.split("/") for path in matching_paths(self.spark, f"{self.path}/{pattern}")]
+
+
+def _label_of(batch: str) -> str | None:
+    """A batch is named `<number>-<mode>` or `<number>-<mode>-<label>`."""
+    parts = batch.split("-", 2)
+    return parts[2] if len(parts) == 3 else None

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from repotide.functions.identifiers import SEPARATOR
 from repotide.session import in_parallel, work_folder
 from repotide.sources.catalog import create_namespace, register_batches
-from repotide.sources.files import absolute_path
+from repotide.sources.files import absolute_path, matching_paths
 from repotide.sources.folders import read_as_stored
 from repotide.sources.schemas import RAW_TABLES, SCHEMAS
 from repotide.sources.tables import Table
@@ -47,6 +47,15 @@ class Warehouse:
         """A report or a quarantine: what a job set aside instead of stopping."""
         return self._table("audit", name, {})
 
+    def frontier(self, resource: str) -> Table:
+        """The cached newest rows of an event log. They lie inside its folder, so they cannot outlive it."""
+        return self._table(f"raw/{resource}", "frontier", {})
+
+    def superseded(self) -> list[str]:
+        """The batch folders of all tables that have been replaced, for a retention job to remove."""
+        paths = matching_paths(self.spark, self.root + "/{raw/*,raw/*/frontier,marts/*,audit/*}")
+        return [folder for path in paths for folder in Table(self.spark, *path.rsplit("/", 1)).superseded()]
+
     def progress_folder(self, stream: str) -> str:
         """Where a streaming job saves its progress."""
         return f"{self.root}/progress/{stream}"

@@ -94,7 +94,7 @@ def stream_star_to_fork(landing: str, warehouse: Warehouse, within_seconds: int
         first, last = _time_span(new)
         near = history.read().where(F.col("time").between(first - reach, last + reach))
         found = _quick_forks(new, near, within_seconds).union(_quick_forks(near, new, within_seconds))
-        append_missing(matches, found.distinct(), found.columns)
+        append_missing(matches, found.distinct(), found.columns, among=F.col("created_at") >= first)
 
     stars, forks = (landed_stream(warehouse.spark, landing, name) for name in ("stargazers", "forks"))
     stream = union_all(

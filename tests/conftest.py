@@ -4,6 +4,8 @@ import pytest
 
 from repotide.session import build_session
 from repotide.sources.warehouse import Warehouse
+from tests.awkward import awkward_rows, write_tables
+from tests.support import data_folder
 
 
 @pytest.fixture(scope="session")
@@ -23,11 +25,23 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def awkward_folder(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_rows(seed=1))
+
+
+@pytest.fixture
+def folder(request, awkward_folder):
+    """A folder of tables: the smallest samples, or as parametrized, other samples or the `awkward` ones."""
+    name = getattr(request, "param", "sf0.001")
+    return awkward_folder if name == "awkward" else data_folder(name)
+
+
 @pytest.fixture
 def new_warehouse(spark, tmp_path):
     def make() -> Warehouse:
         name = f"test_{uuid.uuid4().hex[:8]}"
-        return Warehouse(spark, str(tmp_path / name), f"{name}_raw", f"{name}_marts")
+        return Warehouse(spark, str(tmp_path / "with space" / name), f"{name}_raw", f"{name}_marts")
 
     return make
 

@@ -39,7 +39,7 @@ def test_import_refresh_check_and_compact(spark, warehouse, command, landing, ca
     assert spark.table(f"{warehouse.raw_namespace}.stg_stargazers").count() == n_stars
     capsys.readouterr()
     command("superseded")
-    assert [line.split("/raw/")[1] for line in capsys.readouterr().out.split()] == [
+    assert [line.split("/raw/")[1] for line in capsys.readouterr().out.splitlines()] == [
         "stargazers/00000001-full",
         "stargazers/00000002-add",
     ]

@@ -1,34 +1,17 @@
 from bisect import bisect_left, bisect_right
 
-from repotide.reports.audience import run_approx_audience
+import pytest
+
+from repotide.reports.audience import approx_audience, audience_sketches, run_approx_audience
+from repotide.reports.audience_sql import EXACT_AUDIENCE
 from repotide.reports.commits import approx_merge_lag, run_approx_merge_lag
+from repotide.reports.commits_sql import SORTED_MERGE_LAGS
+from repotide.sources.folders import read_tables
 from tests.support import at, data_folder, rows, sql_rows, table
 
-EXACT_AUDIENCE = """
-WITH events AS (
-    SELECT repo, user_id AS account, starred_at AS ts FROM stargazers
-    UNION ALL SELECT repo, owner__id, created_at FROM forks
-    UNION ALL SELECT repo, author_id, committer_date FROM commits
-),
-periods AS (
-    SELECT repo, account, unnest([strftime(ts, '%Y-%m'), strftime(ts, '%Y'), 'all']) AS period
-    FROM events WHERE account IS NOT NULL AND ts IS NOT NULL
-)
-SELECT repo, period, count(DISTINCT account) FROM periods GROUP BY period, ROLLUP (repo)
-"""
-
-SORTED_LAGS = """
-SELECT repo, list(seconds ORDER BY seconds)
-FROM (
-    SELECT repo, (floor(epoch(committer_date)) - floor(epoch(author_date)))::BIGINT AS seconds
-    FROM (SELECT DISTINCT repo, sha, author_date, committer_date FROM commits)
-)
-WHERE seconds >= 0 GROUP BY ROLLUP (repo)
-"""
-
-
-def test_audience_estimates_are_close_to_the_exact_counts(spark):
-    folder = data_folder("sf0.1")
+
+@pytest.mark.parametrize("folder", ["sf0.1", "awkward"], indirect=True)
+def test_audience_estimates_are_close_to_the_exact_counts(spark, folder):
     exact = {(repo, period): n for repo, period, n in sql_rows(folder, EXACT_AUDIENCE)}
     estimates = rows(run_approx_audience(spark, folder))
     assert len(estimates) == len(exact) == len({row[:2] for row in estimates})
@@ -36,9 +19,15 @@ def test_audience_estimates_are_close_to_the_exact_counts(spark):
     assert all(error <= max(0.05 * n, 2) for error, n in errors)
 
 
-def test_lag_quantiles_are_lags_near_the_right_rank(spark):
-    folder = data_folder("sf0.1")
-    exact = dict(sql_rows(folder, SORTED_LAGS))
+def test_repeated_and_reordered_rows_do_not_move_an_estimate(spark):
+    logs = read_tables(spark, data_folder("sf0.1"), "stargazers", "forks", "commits")
+    doubled = [log.union(log).repartition(5) for log in logs]
+    assert rows(approx_audience(audience_sketches(*doubled))) == rows(approx_audience(audience_sketches(*logs)))
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "awkward"], indirect=True)
+def test_lag_quantiles_are_lags_near_the_right_rank(spark, folder):
+    exact = dict(sql_rows(folder, SORTED_MERGE_LAGS))
     estimates = rows(run_approx_merge_lag(spark, folder))
     assert len(estimates) == len(exact)
     for repo, n, *quantiles, greatest in estimates:

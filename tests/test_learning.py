@@ -5,13 +5,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from repotide.learning.churn import predict_contributor_churn
-from repotide.learning.forecast import forecast_monthly_stars
+from repotide.learning.churn import predict_contributor_churn, run_predict_contributor_churn
+from repotide.learning.forecast import forecast_monthly_stars, run_forecast_monthly_stars
+from repotide.learning.outcomes_sql import CHURN_OUTCOMES, COMMITS_BY_WEEKDAY, FORECAST_OUTCOMES
 from repotide.learning.recommend import recommend_repos
 from repotide.learning.rhythm import WEEKDAYS, cluster_weekday_profiles
 from repotide.operators.clustering import with_cluster
 from repotide.sources.folders import read_table, read_tables
-from tests.support import assert_same_rows, at, data_folder, frame, rows, sql_rows, table
+from tests.support import assert_matches_sql, assert_same_rows, at, data_folder, frame, rows, sql_rows, table
 
 CUT = at("2025-06-01")
 
@@ -20,12 +21,7 @@ def test_the_forecast_beats_simple_ones_and_ignores_later_stars(spark, warehouse
     folder = data_folder("sf0.1")
     stars, report = read_table(spark, folder, "stargazers"), warehouse.audit("quality")
     result = rows(forecast_monthly_stars(stars, date(2025, 11, 1), report))
-    counts = """
-        SELECT repo, count(*) FILTER (strftime(starred_at, '%Y-%m') = '2025-10'),
-               count(*) FILTER (strftime(starred_at, '%Y-%m') = '2025-11')
-        FROM stargazers WHERE user_id IS NOT NULL GROUP BY repo HAVING min(starred_at) < '2025-11-01'
-    """
-    assert_same_rows([row[:3] for row in result], sql_rows(folder, counts))
+    assert_same_rows([row[:3] for row in result], sql_rows(folder, FORECAST_OUTCOMES))
 
     previous, actual, predicted = np.array([row[1:] for row in result]).T
     errors = [np.abs(forecast - actual).sum() for forecast in (predicted, previous, 0)]
@@ -49,13 +45,7 @@ def test_churn_scores_rank_leavers_higher_and_ignore_later_commits(spark, wareho
     folder = data_folder("sf0.1")
     commits, report = read_table(spark, folder, "commits"), warehouse.audit("quality")
     result = rows(predict_contributor_churn(commits, CUT, report))
-    outcomes = """
-        SELECT repo, author_id, count(DISTINCT sha) FILTER (day BETWEEN -180 AND -1) AS recent,
-               count(*) FILTER (day BETWEEN 0 AND 179) = 0
-        FROM (SELECT *, committer_date::DATE - DATE '2025-06-01' AS day FROM commits WHERE author_id IS NOT NULL)
-        GROUP BY 1, 2 HAVING recent > 0
-    """
-    assert_same_rows([row[:4] for row in result], sql_rows(folder, outcomes))
+    assert_same_rows([row[:4] for row in result], sql_rows(folder, CHURN_OUTCOMES))
 
     left, stayed = (np.array([row[4] for row in result if row[3] is churned]) for churned in (True, False))
     auc = (np.sign(left[:, None] - stayed).mean() + 1) / 2
@@ -74,6 +64,13 @@ def test_churn_spans_include_their_start_and_need_no_history(spark, warehouse):
     assert rows(result.drop("repo")) == [(1, 1, False, 0.5), (2, 1, True, 0.5)]
 
 
+def test_outcomes_are_exact_on_awkward_tables(spark, awkward_folder):
+    forecasts = run_forecast_monthly_stars(spark, awkward_folder)
+    assert_matches_sql(forecasts.drop("predicted_stars"), awkward_folder, FORECAST_OUTCOMES)
+    predictions = run_predict_contributor_churn(spark, awkward_folder)
+    assert_matches_sql(predictions.drop("churn_probability"), awkward_folder, CHURN_OUTCOMES)
+
+
 def lists_by_user(recommendations):
     lists = defaultdict(list)
     for user, place, repo, score in recommendations:
@@ -127,14 +124,10 @@ def best_of_ten_kmeans(points, k):
     return min(costs)
 
 
-def test_weekday_groups_are_as_tight_as_the_best_of_ten_runs(spark, warehouse):
-    folder = data_folder("sf0.1")
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "awkward"], indirect=True)
+def test_weekday_groups_are_as_tight_as_the_best_of_ten_runs(spark, warehouse, folder):
     commits = defaultdict(lambda: np.zeros(7))
-    by_weekday = """
-        SELECT w.repo, _list_idx, value FROM commit_activity w JOIN commit_activity__days ON _parent_id = _row_id
-        WHERE _list_idx BETWEEN 0 AND 6 AND value > 0
-    """
-    for repo, weekday, value in sql_rows(folder, by_weekday):
+    for repo, weekday, value in sql_rows(folder, COMMITS_BY_WEEKDAY):
         commits[repo][weekday] += value
 
     means = warehouse.mart("means")

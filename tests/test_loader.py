@@ -1,11 +1,14 @@
+from pathlib import Path
+
 import pytest
 
 from repotide.ingest.batches import upsert_forks
+from repotide.ingest.frontier import restore_frontier
 from repotide.ingest.loader import INCOMPLETE_LISTINGS, PROBLEMS, ingest
 from repotide.ingest.repairs import backfill_missed_commits, sync_removed_stars
 from repotide.operators.joins import join_children
 from repotide.session import in_parallel
-from repotide.sources.resources import RESOURCES
+from repotide.sources.resources import COMMITS, RESOURCES
 from repotide.sources.tables import Table
 from repotide.sources.warehouse import Warehouse
 from tests.awkward import awkward_rows
@@ -59,6 +62,27 @@ def test_split_interrupted_and_replayed_runs_end_like_a_single_one(spark, new_wa
     assert contents(restarted) == contents(single)
 
 
+def test_cursors_are_restored_from_new_batches_alone_until_the_log_is_rewritten(spark, warehouse):
+    def commits(*values):
+        dated = [{"repo": repo, "sha": sha, "author_date": at(day)} for repo, sha, day in values]
+        return table(spark, "commits", dated)
+
+    def frontier():
+        return rows(restore_frontier(Warehouse(spark, warehouse.root), COMMITS), "repo", "sha")
+
+    log = warehouse.raw("commits")
+    log.replace(commits(("a/a", "old", "2024-01-01"), ("a/a", "a", "2024-02-01"), ("b/b", "b", "2024-02-01")))
+    assert frontier() == frontier() == [("a/a", "a"), ("b/b", "b")]
+
+    log.append(commits(("a/a", "tie", "2024-02-01"), ("b/b", "newer", "2024-03-01")))
+    for file in Path(warehouse.root).glob("raw/commits/*-full/commits/*.parquet"):
+        file.write_text("Spoiled by the test, to show that the first batch is not read again.")
+    assert frontier() == [("a/a", "a"), ("a/a", "tie"), ("b/b", "newer")]
+
+    log.replace(commits(("a/a", "old", "2024-01-01")))
+    assert frontier() == [("a/a", "old")]
+
+
 def test_an_old_or_empty_listing_does_not_replace_a_snapshot(spark, warehouse):
     def load(load_id, records):
         run = ingest(warehouse, responses(spark, [response("contributors", records, load_id)]), ["contributors"])

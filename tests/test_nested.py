@@ -3,8 +3,9 @@ from collections import defaultdict
 import pytest
 
 from repotide.ingest.payloads import run_with_row_id
+from repotide.ingest.payloads_sql import SHARED_ROW_IDS
 from repotide.operators.nested import apply_type_hints, evolve_schema, flatten_structs, split_arrays, with_row_id
-from tests.support import assert_same_rows, at, data_folder, frame, rows, sql_rows
+from tests.support import assert_same_rows, at, frame, rows, sql_rows
 
 
 def test_flattening_follows_the_schema_and_keeps_rows_with_null_objects(spark):
@@ -55,13 +56,9 @@ def test_row_ids_tell_all_different_keys_apart_in_any_session_zone(spark, settin
     assert rows(with_row_id(df.repartition(3), df.columns), "_row_id") == ids
 
 
-def test_deliveries_of_one_fork_share_a_row_id(spark):
-    folder = data_folder("sf0.01")
-    sharing = """
-        SELECT record_id, min(record_id) OVER same_fork, count(*) OVER same_fork FROM fork_payloads
-        WINDOW same_fork AS (PARTITION BY repo, id, created_at)
-    """
-    assert_same_rows(rows(run_with_row_id(spark, folder).drop("row_id")), sql_rows(folder, sharing))
+@pytest.mark.parametrize("folder", ["sf0.01", "awkward"], indirect=True)
+def test_deliveries_of_one_fork_share_a_row_id(spark, folder):
+    assert_same_rows(rows(run_with_row_id(spark, folder).drop("row_id")), sql_rows(folder, SHARED_ROW_IDS))
 
 
 def test_hinted_columns_exist_with_their_type_whatever_arrived(spark):

@@ -14,12 +14,7 @@ from repotide.session import materialize, shared_folder
 from repotide.sources.folders import read_table
 from repotide.sources.pages import reached_pages, with_bodies
 from repotide.sources.responses import REQUEST
-from tests.support import data_folder, plan_of
-
-
-@pytest.fixture
-def folder():
-    return data_folder("sf0.001")
+from tests.support import plan_of
 
 
 @pytest.fixture

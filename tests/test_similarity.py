@@ -6,7 +6,7 @@ import pytest
 from repotide.operators.similarity import nearest_sets, similar_sets
 from repotide.reports.network import run_approx_similar_repos
 from repotide.reports.network_sql import ALL_SIMILAR_REPOS
-from tests.support import assert_same_rows, data_folder, frame, rows, sql_rows
+from tests.support import assert_same_rows, frame, rows, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -58,8 +58,8 @@ def test_two_members_of_every_set_do_not_make_the_work_quadratic(spark):
     assert similar_sets(links, 0.5).isEmpty()
 
 
-def test_similar_repos_are_nearly_all_found_with_exact_figures(spark):
-    folder = data_folder("sf0.1")
+@pytest.mark.parametrize("folder", ["sf0.1", "awkward"], indirect=True)
+def test_similar_repos_are_nearly_all_found_with_exact_figures(spark, folder):
     qualifying = set(sql_rows(folder, ALL_SIMILAR_REPOS))
     found = set(rows(run_approx_similar_repos(spark, folder)))
     assert found and found <= qualifying

@@ -45,7 +45,6 @@ from repotide.reports import (
     reconciliation_sql,
 )
 from repotide.streaming import activity, activity_sql, hourly, patterns, patterns_sql
-from tests.awkward import awkward_rows, write_tables
 from tests.support import assert_matches_sql, data_folder
 
 SQL_BY_JOB = {
@@ -149,12 +148,9 @@ SQL_BY_JOB = {
 
 
 @pytest.fixture(scope="module")
-def comparisons(spark, request, tmp_path_factory):
+def comparisons(spark, request, awkward_folder):
     """The selected comparisons, a few at a time, because one small job cannot keep Spark busy."""
-    folders = {
-        "sample": data_folder("sf0.01"),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward_rows(seed=1)),
-    }
+    folders = {"sample": data_folder("sf0.01"), "awkward": awkward_folder}
 
     def compare(job, tables):
         assert_matches_sql(job(spark, folders[tables]), folders[tables], SQL_BY_JOB[job])

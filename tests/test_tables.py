@@ -1,7 +1,7 @@
 from datetime import date
 from itertools import pairwise
 from pathlib import Path
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -101,6 +101,14 @@ def test_registered_raw_tables_follow_appends_and_replacements(spark, warehouse)
     assert registered() == [(3,)]
 
 
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
+    warehouse.create_namespaces()
+    numbers(spark, 1).write.saveAsTable(f"{warehouse.raw_namespace}.stargazers")
+    with pytest.raises(ValueError, match="not an external table"):
+        warehouse.register_raw("stargazers")
+    assert rows(spark.table(f"{warehouse.raw_namespace}.stargazers")) == [(1,)]
+
+
 def test_two_warehouses_cannot_share_a_namespace(spark, warehouse, tmp_path):
     warehouse.create_namespaces()
     with pytest.raises(ValueError, match="belongs to"):
@@ -128,7 +136,7 @@ def test_clustered_files_hold_stretches_and_a_common_value_is_split(spark, wareh
     assert rows(written) == rows(stars)
 
     files = sorted(
-        [(row["repo"], row["user_id"] or -1) for row in pq.read_table(urlparse(file).path).to_pylist()]
+        [(row["repo"], row["user_id"] or -1) for row in pq.read_table(unquote(urlparse(file).path)).to_pylist()]
         for file in written.inputFiles()
     )
     assert all(keys == sorted(keys) and len(keys) < 200 for keys in files)
