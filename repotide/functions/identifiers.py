@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+
+from repotide.functions.parsing import json_text
 
 # Stands between the levels of a nested field's column name, and between a table and its list.
 SEPARATOR = "__"
@@ -37,16 +38,9 @@ def safe_name(key: str, taken: Collection[str] = ()) -> str:
     return "_".join([*words, hashlib.sha256(key.encode()).hexdigest()[:8]]).lower()
 
 
-def row_id(df: DataFrame, key: Sequence[str]) -> Column:
+def row_id(*key: str) -> Column:
     """A text that is equal for two rows exactly when their `key` columns are, in any run.
 
-    The key is hashed as JSON, which keeps a null apart from every value and one column apart from the
-    next. Times go in as microseconds, which JSON text would cut to milliseconds.
+    The key is hashed as JSON, which keeps a null apart from every value and one column apart from the next.
     """
-    parts = []
-    for position, name in enumerate(key):
-        value = F.col(quoted(name))
-        if isinstance(df.schema[name].dataType, TimestampType):
-            value = F.unix_micros(value)
-        parts.append(value.alias(str(position)))
-    return F.sha2(F.to_json(F.struct(*parts), {"ignoreNullFields": "false"}), 256).substr(1, 32)
+    return F.sha2(json_text(F.struct(*map(quoted, key))), 256).substr(1, 32)

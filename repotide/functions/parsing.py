@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # ISO-8601 with date, time and zone. Without a zone, a text names no instant.
@@ -49,6 +51,11 @@ def json_records(text: Column, record_type: str) -> Column:
     )
 
 
+def json_text(value: Column | str) -> Column:
+    """A nested value as JSON that loses nothing: nulls stay, and times are in UTC to the microsecond."""
+    return F.to_json(value, {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": JSON_TIME_FORMAT})
+
+
 def iso_instant(text: Column) -> Column:
     """The instant of an ISO-8601 text, its offset honoured; null for any other text."""
     return F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from repotide.functions.parsing import json_elements, json_fields
+from repotide.functions.parsing import JSON_TIME_FORMAT, json_fields, json_records
 from repotide.operators.incremental import saved_cursors
 from repotide.session import materialize
 from repotide.sources.folders import read_table
@@ -71,7 +71,7 @@ def scan_responses(responses: DataFrame, report: Table) -> DataFrame:
 def resolve_attempts(responses: DataFrame) -> DataFrame:
     """The outcome of each polled request: `ok`, `empty`, `error`, or `pending` if it never was ready."""
     body = F.col("body")
-    size = F.coalesce(F.array_size(json_elements(body)), F.array_size(F.map_keys(json_fields(body))))
+    size = F.coalesce(F.array_size(json_records(body, "struct<>")), F.array_size(F.map_keys(json_fields(body))))
     waited = (F.col("attempt") < MAX_ATTEMPTS) & (F.col("status") == NOT_READY)
     requests = (
         responses.withColumn("size", F.when(F.col("status") == OK, size))
@@ -132,7 +132,7 @@ def request_quota_report(responses: DataFrame) -> DataFrame:
 
 def write_json_responses(responses: DataFrame, path: str) -> None:
     """Land responses as JSON Lines files in a new folder. A body is one text field, so it survives as is."""
-    responses.write.json(path, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    responses.write.json(path, timestampFormat=JSON_TIME_FORMAT)
 
 
 def read_json_responses(spark: SparkSession, path: str) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Sequence
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # One list of centres for each restart.
@@ -69,16 +69,16 @@ def _seed(points: DataFrame, coordinates: Sequence[str], k: int, restarts: int)
 
 def _assign(points: DataFrame, coordinates: Sequence[str], centres: Centres) -> DataFrame:
     """Each point once per `restart`, with its `cluster_id` there and the squared distance as `nearest`."""
-    literal = F.from_json(F.lit(json.dumps(centres)), "array<array<array<double>>>")
-    rows = points.select("*", F.posexplode(literal).alias("restart", "centres"))
-    return rows.withColumn("distances", _distances(coordinates, len(centres[0]))).selectExpr(
-        "*", "array_min(distances) AS nearest", "array_position(distances, array_min(distances)) - 1 AS cluster_id"
+    # A column per centre and axis keeps the generated code small enough for the JVM to compile.
+    names = [[f"centre{cluster}_{axis}" for axis in coordinates] for cluster in range(len(centres[0]))]
+    restarts = ", ".join(
+        f"struct({', '.join([str(number), *(f'{value!r}D' for value in chain(*own))])})"
+        for number, own in enumerate(centres)
     )
-
-
-def _distances(coordinates: Sequence[str], k: int) -> Column:
-    squares = (
-        " + ".join(f"pow({name} - centres[{cluster}][{axis}], 2)" for axis, name in enumerate(coordinates))
-        for cluster in range(k)
+    rows = points.select("*", F.expr(f"inline(array({restarts}))").alias("restart", *chain(*names)))
+    squares = (" + ".join(f"pow({axis} - {name}, 2)" for axis, name in zip(coordinates, centre)) for centre in names)
+    return (
+        rows.withColumn("distances", F.expr(f"array({', '.join(squares) or '1D'})"))
+        .withColumn("nearest", F.array_min("distances"))
+        .withColumn("cluster_id", F.expr("array_position(distances, nearest) - 1"))
     )
-    return F.expr(f"array({', '.join(squares) or '1D'})")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from repotide.operators.joins import lookup, union_all
 from repotide.session import checkpoint, in_parallel, materialize
 
-_ITERATIONS_PER_CHECKPOINT = 2
+_ITERATIONS_PER_CHECKPOINT = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

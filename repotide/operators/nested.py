@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, NullType, StringType, StructType
 
 from repotide.functions.identifiers import SEPARATOR, quoted, row_id
+from repotide.functions.parsing import json_text
 
 _NESTED = (StructType, ArrayType, MapType)
 
 
 def with_row_id(df: DataFrame, key: Sequence[str], name: str = "_row_id") -> DataFrame:
     """Add a surrogate id that depends on `key` alone, so retried tasks and later runs agree on it."""
-    return df.withColumn(name, row_id(df, key))
+    return df.withColumn(name, row_id(*key))
 
 
 def flatten_structs(df: DataFrame, separator: str = SEPARATOR) -> DataFrame:
@@ -78,7 +79,7 @@ def apply_type_hints(df: DataFrame, hints: Mapping[str, str]) -> DataFrame:
         if name not in df.columns:
             return F.lit(None).cast(data_type)
         if data_type == "string" and isinstance(df.schema[name].dataType, _NESTED):
-            return _json_text(name)
+            return json_text(quoted(name))
         return F.col(quoted(name)).try_cast(data_type)
 
     return df.withColumns({name: pinned(name, data_type) for name, data_type in hints.items()})
@@ -103,7 +104,7 @@ def align_to_schema(incoming: DataFrame, stored: StructType) -> DataFrame:
         elif arrived.simpleString() != field.dataType.simpleString():
             value = F.col(quoted(field.name))
             if isinstance(arrived, _NESTED):
-                value, arrived = _json_text(field.name), StringType()
+                value, arrived = json_text(value), StringType()
             columns[field.name] = _exactly(value, arrived, field.dataType)
             if not isinstance(field.dataType, StringType):
                 sibling = sibling_name(field.name, arrived.simpleString().partition("(")[0])
@@ -117,10 +118,6 @@ def evolve_schema(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     return existing.unionByName(align_to_schema(incoming, existing.schema), allowMissingColumns=True)
 
 
-def _json_text(name: str) -> Column:
-    return F.to_json(quoted(name), {"ignoreNullFields": "false", "timeZone": "UTC"})
-
-
 def _exactly(value: Column, source: DataType, target: DataType) -> Column:
     """`value` as `target` where casting it back gives the same value, else null."""
     if isinstance(target, _NESTED):

@@ -27,7 +27,7 @@ DATA_TYPES = {
 }
 MIXED = "mixed"
 
-_LEVELS_PER_PASS = 4
+_STEPS_PER_PASS = 3
 
 
 def data_type_of(kinds: Collection[str]) -> str:
@@ -39,8 +39,9 @@ def value_kind(value: Column, spark_type: Column) -> Column:
     """The kind of a variant, given its `schema_of_variant`; null for JSON null."""
     text = value.cast("string")
     text_kind = (
-        F.when(text.rlike(r"^[0-9]+\z") & text.try_cast("bigint").isNotNull(), "digits")
+        F.when(~F.ascii(text).between(ord("0"), ord("9")), "text")
         .when(iso_instant(text).isNotNull(), "instant")
+        .when(text.rlike(r"^[0-9]+\z") & text.try_cast("bigint").isNotNull(), "digits")
         .otherwise("text")
     )
     return (
@@ -57,64 +58,59 @@ def profile_fields(records: DataFrame, record: Column, by: Sequence[str], enter_
     """Count the values inside the variant `record`, as `n_values` per `by`, `path` and `kind`.
 
     `path` is the array of keys that leads to a value: empty for the record itself, and with a null for
-    each step into a list. JSON nulls are not counted. One pass over the records covers four levels of
-    nesting; only values that lie deeper take part in another.
+    each step into a list. JSON nulls are not counted. One pass goes three steps into the records; only
+    values that lie deeper take part in another.
     """
-    containers = ["object", "list"] if enter_lists else ["object"]
-    nodes = records.select(*by, F.array().cast("array<string>").alias("_prefix"), record.alias("_value0"))
-    deepest = _LEVELS_PER_PASS - 1
+    is_container = F.col("kind").isin(["object", "list"] if enter_lists else ["object"])
+    unopened = (F.col("depth") == _STEPS_PER_PASS) & is_container
+    nodes = records.select(*by, F.array().cast("array<string>").alias("prefix"), record.alias("node"))
     passes = []
     while True:
-        leaves = _leaves(nodes, containers)
-        counts = checkpoint(_count_nodes(leaves, by, first_level=1 if passes else 0))
-        passes.append(counts.drop("level"))
-        if counts.where((F.col("level") == deepest) & F.col("kind").isin(containers)).isEmpty():
+        leaves = _leaves(nodes, enter_lists)
+        counts = checkpoint(_count_nodes(leaves, by, least_depth=1 if passes else 0))
+        passes.append(counts.drop("depth"))
+        if counts.where(unopened).isEmpty():
             return union_all(passes)
-        unopened = leaves.where(F.col(f"_kind{deepest}").isin(containers))
-        nodes = checkpoint(
-            unopened.select(*by, F.expr(f"{_path(deepest)} AS _prefix"), F.expr(f"_value{deepest} AS _value0"))
+        nodes = checkpoint(leaves.where(unopened).selectExpr(*by, f"{_path(_STEPS_PER_PASS)} AS prefix", "node"))
+
+
+def _leaves(nodes: DataFrame, enter_lists: bool) -> DataFrame:
+    """One row per innermost `node`, with its `kind`, its `depth` and the position and key of each step."""
+    node = F.col("node")
+    opened = node if enter_lists else F.when(node.try_cast("struct<>").isNotNull(), node)
+    rows = nodes.withColumn("depth", F.lit(0))
+    for step in range(1, _STEPS_PER_PASS + 1):
+        members = nodes.sparkSession.tvf.variant_explode_outer(F.col("opened").outer())
+        rows = (
+            rows.withColumn("opened", opened)
+            .lateralJoin(members.toDF(f"position{step}", f"key{step}", "member"))
+            .withColumns({"node": F.coalesce("member", node), "depth": F.expr("depth + int(member IS NOT NULL)")})
+            .drop("member")
         )
+    return rows.withColumn("type", F.schema_of_variant(node)).withColumn("kind", value_kind(node, F.col("type")))
 
 
-def _leaves(nodes: DataFrame, containers: Sequence[str]) -> DataFrame:
-    """One row per innermost value, with the position, key and kind of every node on the way to it."""
-    kind = value_kind(F.col("_node"), F.col("_type"))
-    rows = nodes
-    for level in range(_LEVELS_PER_PASS):
-        if level:
-            members = rows.sparkSession.tvf.variant_explode_outer(F.col("_node").outer())
-            opened = F.when(F.col(f"_kind{level - 1}").isin(containers), F.col("_node"))
-            rows = rows.withColumn("_node", opened).lateralJoin(
-                members.toDF(f"_position{level}", f"_key{level}", f"_value{level}")
-            )
-        value = F.col(f"_value{level}")
-        rows = rows.withColumns({"_node": value, "_type": F.schema_of_variant(value)})
-        rows = rows.withColumn(f"_kind{level}", kind)
-    return rows
-
-
-def _count_nodes(leaves: DataFrame, by: Sequence[str], first_level: int) -> DataFrame:
-    """Count every node once, on the row that reaches its first leaf."""
-    levels = range(_LEVELS_PER_PASS)
-    branches = ", ".join(f"IF(_position{level} > 0, {level}, 0)" for level in levels[1:])
-    routes = leaves.groupBy(
-        *by,
-        "_prefix",
-        *[f"_key{level}" for level in levels[1:]],
-        *[f"_kind{level}" for level in levels],
-        F.expr(f"greatest({branches})").alias("_first_new_level"),
-    ).count()
-    steps = ", ".join(
-        f"struct({level} AS level, {_path(level)} AS path, _kind{level} AS kind)" for level in levels[first_level:]
-    )
+def _count_nodes(leaves: DataFrame, by: Sequence[str], least_depth: int) -> DataFrame:
+    """Count the leaves, and each object or list above them once: with the first leaf that it holds."""
+    steps = range(1, _STEPS_PER_PASS + 1)
+    turns = ", ".join(f"IF(position{step} > 0, {step}, 0)" for step in steps)
+    keys = [f"key{step}" for step in steps]
+    routes = leaves.groupBy(*by, "prefix", *keys, "depth", "kind", F.expr(f"greatest({turns}) AS last_turn")).count()
+
+    def node_at(depth: int) -> str:
+        container = f"IF(key{depth + 1} IS NULL, 'list', 'object')" if depth < _STEPS_PER_PASS else "NULL"
+        kind = f"CASE WHEN depth = {depth} THEN kind WHEN depth > {depth} THEN {container} END"
+        return f"struct({depth} AS depth, {_path(depth)} AS path, {kind} AS kind)"
+
+    on_route = ", ".join(node_at(depth) for depth in range(least_depth, _STEPS_PER_PASS + 1))
     return (
-        routes.selectExpr(*by, "count", "_first_new_level", f"inline(array({steps}))")
-        .where("kind IS NOT NULL AND level >= _first_new_level")
-        .groupBy(*by, "level", "path", "kind")
+        routes.selectExpr(*by, "count", "last_turn", f"inline(array({on_route}))")
+        .where("kind IS NOT NULL AND depth >= last_turn")
+        .groupBy(*by, "depth", "path", "kind")
         .agg(F.sum("count").alias("n_values"))
     )
 
 
-def _path(level: int) -> str:
-    keys = ", ".join(f"_key{step}" for step in range(1, level + 1))
-    return f"concat(_prefix, array({keys}))"
+def _path(depth: int) -> str:
+    keys = ", ".join(f"key{step}" for step in range(1, depth + 1))
+    return f"concat(prefix, array({keys}))"

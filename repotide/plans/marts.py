@@ -67,11 +67,15 @@ def fct_fork_growth_yearly(stg_forks: DataFrame, by: Sequence[str] = BY_REPO) ->
 
 
 def fct_commit_trend(stg_commit_activity: DataFrame, by: Sequence[str] = BY_REPO) -> DataFrame:
-    """Weekly commits and their running total, over the weeks of the current statistics only."""
-    weeks = stg_commit_activity.select(*by, "week_start", "weekly_commits")
-    order = ["week_start", "weekly_commits"]
-    trend = running_total(weeks, "weekly_commits", order, "cumulative_commits", by, block=F.col("week_start"))
-    return in_mart_order(trend, "fct_commit_trend", by)
+    """Weekly commits and their running total, over the weeks of the current statistics only.
+
+    The salt orders equal rows among themselves, so that even one week repeated endlessly is split up.
+    """
+    salt = F.pmod(F.hash("_row_id"), 64).alias("salt")
+    weeks = stg_commit_activity.select(*by, "week_start", "weekly_commits", salt)
+    order = ["week_start", "weekly_commits", "salt"]
+    trend = running_total(weeks, "weekly_commits", order, "cumulative_commits", by, block=F.struct(*order))
+    return in_mart_order(trend.drop("salt"), "fct_commit_trend", by)
 
 
 def fct_commit_activity_daily(

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repotide.functions.parsing import json_text
 from repotide.operators.joins import union_all
 from repotide.plans.marts import fct_commit_trend, fct_contributor_activity
 from repotide.plans.staging import BY_REPO, STAGING_VIEWS, read_staged
@@ -101,7 +102,7 @@ def rows_with_nulls(read_raw: ReadByName, checks: Sequence[Check] = CHECKS) -> D
             "repo",
             F.col("_load_id").alias("load_id"),
             F.lit(table).alias("raw_table"),
-            F.to_json(F.struct("*"), {"ignoreNullFields": "false", "timeZone": "UTC"}).alias("raw_row"),
+            json_text(F.struct("*")).alias("raw_row"),
         )
 
     return union_all(failures(table, columns) for table, columns in traced.items()).drop("check_name")

@@ -1,3 +1,8 @@
+import json
+from collections import defaultdict
+from contextlib import suppress
+from datetime import datetime
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -12,7 +17,7 @@ from repotide.sources.resources import COMMITS, RESOURCES
 from repotide.sources.tables import Table
 from repotide.sources.warehouse import Warehouse
 from tests.awkward import awkward_rows
-from tests.support import at, failing, response, responses, rows, table
+from tests.support import assert_same_rows, at, failing, response, responses, rows, table
 
 
 def commit(sha, day):
@@ -36,6 +41,46 @@ def test_the_cursor_is_inclusive_and_moves_only_between_listings(spark, warehous
     assert rows(warehouse.read_raw("commits"), "_load_id", "sha") == [(1, "b"), (1, "c"), (2, "b"), (2, "d")]
 
 
+def follow_listing(pages):
+    """The records of one listing, read one request at a time."""
+    for page in count(1):
+        attempts = [row for row in pages if row["page"] == page and row["attempt"] < 10 and row["status"] != 202]
+        try:
+            answer = min(attempts, key=lambda row: row["attempt"])
+            records = json.loads(answer["body"]) if answer["status"] == 200 else None
+        except (ValueError, TypeError):
+            return
+        if not isinstance(records, list):
+            return
+        yield from (record for record in records if isinstance(record, dict))
+        if len(records) < 100:
+            return
+
+
+@pytest.mark.parametrize("seed", [4, 5, 6])
+def test_one_pass_appends_what_a_loop_over_loads_and_records_would(spark, warehouse, seed):
+    tables = awkward_rows(seed)
+    listings = defaultdict(list)
+    for row in tables["responses"]:
+        if row["resource"] == "stargazers":
+            listings[row["load_id"], row["repo"]].append(row)
+    columns = ("repo", "user_id", "starred_at", "user_login", "_load_id")
+    log = [tuple(row[name] for name in columns) for row in tables["stargazers"]]
+    for (load_id, repo), pages in sorted(listings.items()):
+        cursor = max((row[2] for row in log if row[0] == repo and row[2]), default=at("2021-10-01"))
+        for record in follow_listing(pages):
+            user = record.get("user") or {}
+            with suppress(ValueError, TypeError):
+                star = (repo, user.get("id"), datetime.fromisoformat(record.get("starred_at")))
+                if star[2] >= cursor and star not in {row[:3] for row in log}:
+                    log.append((*star, user.get("login"), load_id))
+
+    warehouse.raw("stargazers").replace(table(spark, "stargazers", tables["stargazers"]))
+    ingest(warehouse, responses(spark, tables["responses"]), ["stargazers"])
+    assert len(log) > len(tables["stargazers"])
+    assert_same_rows(rows(warehouse.read_raw("stargazers"), *columns), log)
+
+
 def test_split_interrupted_and_replayed_runs_end_like_a_single_one(spark, new_warehouse, monkeypatch):
     landed = responses(spark, [row for row in awkward_rows(seed=2)["responses"] if row["repo"] in ("A/a", "b/b")])
     single, troubled = new_warehouse(), new_warehouse()
