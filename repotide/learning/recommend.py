@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from repotide.functions.calendar import DAY
 from repotide.operators.joins import lookup, union_all
-from repotide.operators.windows import magnitude_block, top_k, with_position
-from repotide.session import checkpoint, in_parallel, materialize
+from repotide.operators.windows import top_k, with_overall_position
+from repotide.session import checkpoint, in_parallel, materialize, side_by_side
 from repotide.sources.folders import read_table
 from repotide.sources.tables import Table
 from repotide.sources.warehouse import scratch_warehouse
@@ -82,9 +82,10 @@ def _ranked_repos(firsts: DataFrame, cut: datetime) -> DataFrame:
             F.count("*").alias("n_users"), F.sum(F.floor(1e6 * F.pow(0.5, half_lives)) + 1).alias("buzz")
         )
     )
-    trending, most_starred = (
-        with_position(repos.select("repo", amount), [F.desc(amount), "repo"], -magnitude_block(amount), name)
-        for amount, name in [("buzz", "rank"), ("n_users", "star_rank")]
+    trending, most_starred = side_by_side(
+        firsts.sparkSession,
+        lambda: with_overall_position(repos.drop("n_users"), [F.desc("buzz"), "repo"], "rank"),
+        lambda: with_overall_position(repos.drop("buzz"), [F.desc("n_users"), "repo"], "star_rank"),
     )
     return trending.join(most_starred, "repo")
 

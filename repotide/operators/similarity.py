@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repotide.operators.joins import lookup, union_all
-from repotide.operators.windows import top_k, with_position
+from repotide.operators.windows import numbered, top_k, with_position
 from repotide.session import materialize
 
 # The largest group, a member's sets or a bucket's, whose pairs are formed directly.
@@ -21,18 +21,13 @@ _BANDS = 32
 _AGREEING_BANDS = 2
 
 
-def numbered(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """The rows, stored with a 64-bit id in `name` that sorts like `key` and is cheaper to shuffle."""
-    return materialize(rows.orderBy(key).withColumn(name, F.monotonically_increasing_id()))
-
-
 def nearest_sets(memberships: DataFrame, k: int, max_paired: int = MAX_PAIRED_GROUP) -> DataFrame:
     """Exactly the `k` most similar sets of each `set`: `place`, `other`, `shared` and `similarity`.
 
     Ties go to the lesser `other`. Repeated rows change nothing.
     """
     links = memberships.select("set", "member").distinct()
-    sets = numbered(links.groupBy("set").agg(F.count("*").alias("size_a")), "set", "a")
+    sets = numbered(links.groupBy("set").agg(F.count("*").alias("size_a")), ["set"], "a")
     degrees = links.groupBy("member").agg(F.count("*").alias("degree")).where("degree > 1")
     entries = materialize(lookup(lookup(links, sets, ["set"]).drop("set"), degrees, ["member"]))
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repotide.functions.identifiers import quoted
+from repotide.session import materialize
 
 Order = Sequence[Column | str]
 
@@ -43,6 +44,16 @@ def with_position(df: DataFrame, order: Order, block: Column, name: str, by: Seq
     return running_total(df.withColumn(name, F.lit(1).cast("bigint")), name, order, name, by, block)
 
 
+def numbered(df: DataFrame, order: Order, name: str) -> DataFrame:
+    """The rows, stored with a 64-bit id in `name` that rises, with gaps, along an `order` without ties."""
+    return materialize(df.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+
+
+def with_overall_position(df: DataFrame, order: Order, name: str) -> DataFrame:
+    """Add `name`: each row's number in the whole table, from 1, along an `order` without ties."""
+    return with_position(numbered(df, order, "_id"), ["_id"], F.shiftright("_id", 20), name).drop("_id")
+
+
 def magnitude_block(amount: Column | str) -> Column:
     """A block for sorting by a positive 64-bit amount: it rises with it and has under 4,100 values."""
     return F.floor(F.log2(amount) * 64)

@@ -18,10 +18,11 @@ from repotide.functions.calendar import (
     weekday_index,
     weekday_name,
 )
-from repotide.operators.joins import join_children, union_all
+from repotide.operators.joins import join_children, lookup, union_all
 from repotide.operators.timeseries import fill_gaps
 from repotide.operators.windows import running_total
 from repotide.reports.events import attributed, distinct_commits, star_events
+from repotide.session import checkpoint
 from repotide.sources.folders import read_table, read_tables
 
 # A quantile's rank is off by at most the number of values divided by this.
@@ -76,25 +77,31 @@ def commit_star_momentum(commits: DataFrame, stargazers: DataFrame, span_seconds
     """The stars that a repository gained in the span after each commit, against the span before.
 
     A range join would pair every commit with every star near it. Instead each commit puts three probes
-    into its repository's timeline and reads off how many stars came before each.
+    into its repository's timeline, which has one row per instant, and reads off the stars before each.
     """
+    span = span_seconds * MICROS
+    merged = distinct_commits(commits, "committer_date").withColumnRenamed("time", "committed_at")
+    probes = merged.selectExpr("repo", "committed_at", "explode(array(0, 1, 2)) AS probe").selectExpr(
+        "repo", f"unix_micros(committed_at) + (probe - 1) * {span}L AS at", "1 << probe AS probe_bit"
+    )
     stars = attributed(star_events(stargazers)).selectExpr("repo", "account", "unix_micros(time) AS at").distinct()
-    probes = (
-        distinct_commits(commits, "committer_date")
-        .selectExpr("repo", "sha", "time AS committed_at", "explode(array(-1, 0, 1)) AS side")
-        .withColumn("at", F.unix_micros("committed_at") + F.col("side") * F.lit(span_seconds * MICROS).cast("bigint"))
+    timeline = (
+        union_all([probes, stars])
+        .groupBy("repo", "at")
+        .agg(F.count("account").alias("stars"), F.bit_or("probe_bit").alias("probes"))
     )
-    timeline = union_all([probes.withColumn("stars", F.lit(0)), stars.withColumn("stars", F.lit(1))])
-    counted = running_total(timeline, "stars", ["at", "stars"], "earlier", ["repo"], F.expr(f"at DIV {DAY * MICROS}"))
-    return (
-        counted.where("side IS NOT NULL")
-        .groupBy("repo", "sha", "committed_at")
+    readings = (
+        running_total(checkpoint(timeline), "stars", ["at"], "total", ["repo"], F.expr(f"at DIV {DAY * MICROS}"))
+        .selectExpr("repo", "at", "probes", "total - stars AS earlier", "explode(array(0, 1, 2)) AS probe")
+        .where("getbit(probes, probe) = 1")
+        .groupBy("repo", F.expr(f"timestamp_micros(at - (probe - 1) * {span}L) AS committed_at"))
         .agg(
-            F.expr("max(IF(side = 0, earlier, 0)) - min(earlier) AS stars_before"),
-            F.expr("max(earlier) - max(IF(side = 0, earlier, 0)) AS stars_after"),
+            F.expr("max(IF(probe = 1, earlier, 0)) - min(earlier) AS stars_before"),
+            F.expr("max(earlier) - max(IF(probe = 1, earlier, 0)) AS stars_after"),
         )
-        .withColumn("momentum", F.expr("stars_after - stars_before"))
     )
+    measured = lookup(merged, readings, ["repo", "committed_at"])
+    return measured.withColumn("momentum", F.expr("stars_after - stars_before"))
 
 
 def approx_merge_lag(commits: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from repotide.functions.calendar import DAY, date_label, month_label, period_start, time_bucket, utc_date, year_label
 from repotide.operators.timeseries import fill_gaps, period_counts, period_growth, trailing_sum
-from repotide.operators.windows import running_total, top_k, with_position
+from repotide.operators.windows import running_total, top_k
 from repotide.reports.events import attributed, fork_events, star_events
 from repotide.sources.folders import read_table, read_tables
 
@@ -93,19 +93,26 @@ def star_spikes(stargazers: DataFrame, min_stars: int = 10, factor: int = 5, bas
 
 def star_history(stargazers: DataFrame) -> DataFrame:
     """The star curve at full resolution: the total after every moment at which it rose."""
-    moments = attributed(star_events(stargazers)).groupBy("repo", F.col("time").alias("starred_at"))
-    gains = moments.agg(F.count("*").alias("stars"))
+    stars = stargazers.where("user_id IS NOT NULL AND starred_at IS NOT NULL")
+    gains = stars.groupBy("repo", "starred_at").agg(F.count("*").alias("stars"))
     return running_total(gains, "stars", ["starred_at"], "cumulative_stars", ["repo"], time_bucket("starred_at", DAY))
 
 
 def star_milestones(stargazers: DataFrame) -> DataFrame:
     """When each repository reached 1, 10, 100 and further powers of ten in distinct stargazers."""
-    firsts = attributed(star_events(stargazers)).groupBy("repo", "account").agg(F.min("time").alias("reached_at"))
-    numbered = with_position(firsts, ["reached_at"], time_bucket("reached_at", DAY), "milestone", ["repo"])
+    firsts = stargazers.groupBy("repo", "user_id").agg(F.min("starred_at").alias("starred_at"))
+    # A total passes a power of ten exactly when it gains a digit.
+    digits = star_history(firsts).selectExpr(
+        "repo",
+        "starred_at AS reached_at",
+        "IF(cumulative_stars = stars, 0, length(string(cumulative_stars - stars))) AS before",
+        "length(string(cumulative_stars)) AS after",
+    )
+    passed = digits.where("after > before").withColumn("exponent", F.expr("explode(sequence(before, after - 1))"))
     day = utc_date("reached_at")
-    return numbered.where(F.col("milestone").isin([10**exponent for exponent in range(19)])).select(
+    return passed.select(
         "repo",
-        "milestone",
+        F.pow(10, "exponent").cast("bigint").alias("milestone"),
         "reached_at",
         F.datediff(day, F.min(day).over(Window.partitionBy("repo"))).cast("bigint").alias("days_from_first"),
     )

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from repotide.operators.graph import connected_components, trace_roots, two_hop_in_degree, two_hop_pagerank
 from repotide.operators.joins import lookup
-from repotide.operators.similarity import nearest_sets, numbered, similar_sets
+from repotide.operators.similarity import nearest_sets, similar_sets
+from repotide.operators.windows import numbered
 from repotide.session import in_parallel, materialize, side_by_side
 from repotide.sources.folders import read_table, read_tables
 
@@ -65,7 +66,7 @@ def repo_influence(
 ) -> DataFrame:
     """PageRank over repositories, in which a repository endorses those that its contributors starred."""
     spark = contributors.sparkSession
-    nodes = numbered(contributors.select("repo").union(stargazers.select("repo")).distinct(), "repo", "node")
+    nodes = numbered(contributors.select("repo").union(stargazers.select("repo")).distinct(), ["repo"], "node")
 
     def links(accounts: DataFrame) -> DataFrame:
         return materialize(lookup(accounts.dropna(), nodes, ["repo"]).select("node", "via").distinct())

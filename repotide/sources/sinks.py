@@ -46,21 +46,29 @@ def write_partitioned(table: Table, rows: DataFrame, period: Column, sort_by: Se
     Range partitioning by period and `sort_by` gives a quiet period a single file and spreads a busy one
     over many tasks, where hashing by period would leave it to one.
     """
-    ranged = rows.withColumn(PERIOD, F.nullif(period, F.lit(""))).repartitionByRange(PERIOD, *sort_by)
-    return table.replace(ranged.sortWithinPartitions(PERIOD, *sort_by), partition_by=[PERIOD])
+    labelled = rows.withColumn(PERIOD, F.nullif(period, F.lit("")))
+    return table.replace(_in_ranges(labelled, [PERIOD, *sort_by]), partition_by=[PERIOD])
 
 
 def write_clustered(table: Table, rows: DataFrame, columns: Sequence[str], files: int | None = None) -> DataFrame:
     """Rewrite the table so that each file holds one stretch of the order of `columns`.
 
-    Parquet's min/max statistics then let a filter on the leading columns skip the other files. A hash
-    of the row breaks ties, so that a very common value can be cut into several files too.
+    Parquet's min/max statistics then let a filter on the leading columns skip the other files.
     """
-    ranges = [*columns, F.xxhash64(*map(quoted, rows.columns))]
-    ranged = rows.repartitionByRange(files, *ranges) if files else rows.repartitionByRange(*ranges)
-    return table.replace(ranged.sortWithinPartitions(*columns))
+    return table.replace(_in_ranges(rows, columns, files))
 
 
 def compact(table: Table) -> DataFrame:
     """Rewrite the many small batches of a table and its children as one, with evenly sized files."""
     return table.replace({name: rows.hint("rebalance") for name, rows in table.read_all().items()})
+
+
+def _in_ranges(rows: DataFrame, columns: Sequence[str], parts: int | None = None) -> DataFrame:
+    """The rows in sorted ranges of even size.
+
+    A hash of the row breaks ties, and among copies their input split does, so any value can be cut up.
+    """
+    keys = [*columns, F.hash(*map(quoted, rows.columns)), "_split"]
+    tagged = rows.withColumn("_split", F.spark_partition_id())
+    ranged = tagged.repartitionByRange(parts, *keys) if parts else tagged.repartitionByRange(*keys)
+    return ranged.drop("_split").sortWithinPartitions(*columns)

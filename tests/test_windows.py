@@ -9,7 +9,14 @@ from repotide.operators.history import versions
 from repotide.operators.joins import lookup
 from repotide.operators.sessions import with_session_start
 from repotide.operators.timeseries import fill_gaps
-from repotide.operators.windows import first_per_key, last_per_key, magnitude_block, running_total, with_position
+from repotide.operators.windows import (
+    first_per_key,
+    last_per_key,
+    magnitude_block,
+    running_total,
+    with_overall_position,
+    with_position,
+)
 from tests.support import assert_same_rows, at, frame, rows
 
 
@@ -36,6 +43,7 @@ def test_positions_by_magnitude_cover_the_whole_64_bit_range(spark):
     amounts = [1, 2, 3, 1000, 1001, 2**53, 2**53 + 1, 2**63 - 2, 2**63 - 1]
     df = frame(spark, "amount bigint", [(amount,) for amount in amounts])
     ranked = with_position(df, [F.desc("amount")], -magnitude_block("amount"), "place")
+    assert rows(with_overall_position(df.repartition(3), [F.desc("amount")], "place")) == rows(ranked)
     assert rows(ranked) == list(zip(amounts, range(len(amounts), 0, -1)))
 
 
