@@ -107,28 +107,26 @@ def upsert_forks(current: Table, batch: DataFrame) -> DataFrame:
 
     A fork's last delivery in the batch replaces its stored row whole, nulls included.
     """
-    stored = current.read()
-    rows = union_all([stored, batch.where("id IS NOT NULL")]).withColumn("delivered", F.isnotnull("record_id"))
-    values = F.struct(*[name for name in stored.columns if name not in _FORK])
-    action = F.when(F.every("delivered"), "inserted").when(F.some("delivered"), "updated").otherwise("kept")
-    merged = materialize(
-        rows.groupBy(*_FORK)
-        .agg(F.max_by(values, F.struct("delivered", "_load_id", "record_id")).alias("row"), action.alias("action"))
-        .select(*_FORK, "row.*", "action")
-    )
-    current.replace(merged.drop("action"))
-    return merged
+    deliveries = last_per_key(batch.where("id IS NOT NULL"), _FORK, ["_load_id", "record_id"])
+    winners = materialize(deliveries.drop("record_id"))
+    known = current.read().selectExpr(*_FORK, "'updated' AS action")
+    actions = winners.select(_FORK).join(known, _FORK, "left").fillna("inserted", "action")
+    merged = load_replace(current, {current.name: winners}, winners.select(_FORK))
+    return merged.join(actions, _FORK, "left").fillna("kept", "action")
 
 
 def run_cursor_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The high-water marks of a folder's three event logs."""
     return cursor_state({log.name: read_table(spark, folder, log.name) for log in EVENT_LOGS})
 
 
 def run_incremental_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit a folder's extracted forks against the cursors of its stored ones."""
     return audit_fork_batch(read_as_stored(spark, folder, "fork_payloads"), read_table(spark, folder, "forks"))
 
 
 def run_boundary_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The extracted forks of a folder that its fork log would take."""
     return new_forks(read_as_stored(spark, folder, "fork_payloads"), read_table(spark, folder, "forks"))
 
 

@@ -153,18 +153,22 @@ def read_record_files(spark: SparkSession, path: str, resource: Resource, quaran
 
 
 def run_scan_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The records in a folder's responses; the failures go to the audit table `failed_responses`."""
     return scan_responses(read_table(spark, folder, "responses"), scratch_warehouse(spark).audit("failed_responses"))
 
 
 def run_resolve_attempts(spark: SparkSession, folder: str) -> DataFrame:
+    """How each polled request in a folder's responses ended."""
     return resolve_attempts(read_table(spark, folder, "responses"))
 
 
 def run_page_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of a folder's listings can be trusted to be whole."""
     return page_completeness(read_table(spark, folder, "responses"), read_table(spark, folder, "forks"))
 
 
 def run_request_quota_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the request quota went in a folder's loads."""
     return request_quota_report(read_table(spark, folder, "responses"))
 
 
@@ -178,22 +182,27 @@ def run_read_commit_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_overview_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The counters that a folder's responses deliver, whether or not they are stored already."""
     return overview_records(read_table(spark, folder, "responses"))
 
 
 def run_star_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed star as flat columns, with no cursor applied."""
     return _declared_columns(spark, folder, STARGAZERS)
 
 
 def run_commit_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed commit as flat columns, with no cursor applied."""
     return _declared_columns(spark, folder, COMMITS)
 
 
 def run_contributor_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed contributor, from all pages of all listings."""
     return _declared_columns(spark, folder, CONTRIBUTORS)
 
 
 def run_weekly_activity_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed week of commit statistics, with its UTC start date."""
     return _declared_columns(spark, folder, COMMIT_ACTIVITY)
 
 

@@ -115,10 +115,12 @@ def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def run_infer_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns and types that a folder's forks, contributors and weekly statistics call for."""
     return infer_records(read_table(spark, folder, "responses"))
 
 
 def run_schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Which fields of a folder's open payloads came, went or changed type between loads."""
     return schema_drift_report(read_table(spark, folder, "responses"))
 
 

@@ -86,14 +86,17 @@ def contributor_snapshot_diff(responses: DataFrame, contributors: DataFrame) ->
 
 
 def run_backfill_missed_commits(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill a copy of a folder's commit log, and return what was inserted."""
     return backfill_missed_commits(scratch_copy(spark, folder, "commits"), read_table(spark, folder, "responses"))
 
 
 def run_sync_removed_stars(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove taken-back stars from a copy of a folder's star log, and return whose they were."""
     return sync_removed_stars(scratch_copy(spark, folder, "stargazers"), read_table(spark, folder, "responses"))
 
 
 def run_contributor_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """What the landed listings would change in a folder's contributor table."""
     return contributor_snapshot_diff(read_table(spark, folder, "responses"), read_table(spark, folder, "contributors"))
 
 

@@ -61,6 +61,7 @@ def prediction_quality(predictions: DataFrame) -> DataFrame:
 
 
 def run_predict_contributor_churn(spark: SparkSession, folder: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
+    """Predict churn from a folder's commits; the scores' quality goes to the audit table `churn_quality`."""
     report = scratch_warehouse(spark).audit("churn_quality")
     return predict_contributor_churn(read_table(spark, folder, "commits"), cut, report)
 

@@ -51,6 +51,7 @@ def forecast_monthly_stars(stargazers: DataFrame, month: date, report: Table) ->
 
 
 def run_forecast_monthly_stars(spark: SparkSession, folder: str, month: date = DEFAULT_MONTH) -> DataFrame:
+    """Forecast a month from a folder's stars; the errors go to the audit table `forecast_quality`."""
     report = scratch_warehouse(spark).audit("forecast_quality")
     return forecast_monthly_stars(read_table(spark, folder, "stargazers"), month, report)
 

@@ -70,6 +70,7 @@ def recommend_repos(stargazers: DataFrame, cut: datetime, report: Table, places:
 
 
 def run_recommend_repos(spark: SparkSession, folder: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
+    """Recommend from a folder's stars; the hits go to the audit table `recommendation_quality`."""
     report = scratch_warehouse(spark).audit("recommendation_quality")
     return recommend_repos(read_table(spark, folder, "stargazers"), cut, report)
 

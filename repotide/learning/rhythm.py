@@ -43,5 +43,6 @@ def cluster_weekday_profiles(
 
 
 def run_cluster_weekday_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Group a folder's repositories by rhythm; the groups' means go to `mean_weekday_profiles`."""
     weeks, days = read_tables(spark, folder, "commit_activity", "commit_activity__days")
     return cluster_weekday_profiles(weeks, days, scratch_warehouse(spark).mart("mean_weekday_profiles"))

@@ -71,10 +71,8 @@ def _assign(points: DataFrame, coordinates: Sequence[str], centres: Centres) ->
     """Each point once per `restart`, with its `cluster_id` there and the squared distance as `nearest`."""
     # A column per centre and axis keeps the generated code small enough for the JVM to compile.
     names = [[f"centre{cluster}_{axis}" for axis in coordinates] for cluster in range(len(centres[0]))]
-    restarts = ", ".join(
-        f"struct({', '.join([str(number), *(f'{value!r}D' for value in chain(*own))])})"
-        for number, own in enumerate(centres)
-    )
+    values = ([str(number), *(f"{value!r}D" for value in chain(*own))] for number, own in enumerate(centres))
+    restarts = ", ".join(f"struct({', '.join(fields)})" for fields in values)
     rows = points.select("*", F.expr(f"inline(array({restarts}))").alias("restart", *chain(*names)))
     squares = (" + ".join(f"pow({axis} - {name}, 2)" for axis, name in zip(coordinates, centre)) for centre in names)
     return (

@@ -14,6 +14,9 @@ from repotide.session import checkpoint, in_parallel, materialize
 
 _ITERATIONS_PER_CHECKPOINT = 4
 
+# The kinds of relay through which PageRank scores flow; see `_relay_links`.
+_VIA, _REFUND, _EVERYONE = range(3)
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component` (one of its nodes) for each node that an edge (`a`, `b`) joins to another.
@@ -29,6 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         own, other = (f"struct(xxhash64({end}, {len(merges)}), {end} AS node)" for end in ("node", "neighbour"))
         merge = checkpoint(links.groupBy("node").agg(F.expr(f"least({own}, min({other})).node AS component")))
         merges.append(merge)
+        # Rename one end and swap the ends; twice renames both.
         for _ in range(2):
             links = lookup(links, merge, ["node"]).selectExpr("neighbour AS node", "component AS neighbour")
         links = materialize(links.where("node != neighbour").distinct())
@@ -90,9 +94,9 @@ def _relay_links(
 ) -> list[DataFrame]:
     """The weighted links from nodes to relays, and those from relays to nodes. There are three kinds.
 
-    0: a via, which hands what it gets to each of its nodes in full.
-    1: one per node with paths to itself, which takes back what the vias return to it.
-    2: a single relay that spreads the undamped share, and all of a node without edges, evenly.
+    * A via hands what it gets to each of its nodes in full.
+    * A node with paths to itself has a refund relay, which takes back what the vias return to it.
+    * One relay for everyone spreads the undamped share, and all of a node without edges, evenly.
     """
     senders = lookup(outward, inward.groupBy("via").agg(F.count("*").alias("paths")), ["via"])
     receivers = lookup(inward, outward.select("via").distinct(), ["via"])
@@ -110,14 +114,14 @@ def _relay_links(
         return rows.selectExpr("node", f"{kind} AS kind", f"{relay} AS relay", f"{weight} AS weight")
 
     to_relays = [
-        links(lookup(senders, with_edges.drop("paths"), ["node"]), 0, "via", "per_edge"),
-        links(looping, 1, "node", "-per_edge * loops"),
-        links(shares, 2, "0L", f"IF(per_edge IS NULL, 1, 1 - {damping}D)"),
+        links(lookup(senders, with_edges.drop("paths"), ["node"]), _VIA, "via", "per_edge"),
+        links(looping, _REFUND, "node", "-per_edge * loops"),
+        links(shares, _EVERYONE, "0L", f"IF(per_edge IS NULL, 1, 1 - {damping}D)"),
     ]
     from_relays = [
-        links(receivers, 0, "via", "1D"),
-        links(looping, 1, "node", "1D"),
-        links(shares, 2, "0L", f"1D / {n_nodes}"),
+        links(receivers, _VIA, "via", "1D"),
+        links(looping, _REFUND, "node", "1D"),
+        links(shares, _EVERYONE, "0L", f"1D / {n_nodes}"),
     ]
     return in_parallel(nodes.sparkSession, materialize, [union_all(to_relays), union_all(from_relays)])
 
@@ -134,18 +138,23 @@ def two_hop_in_degree(outward: DataFrame, inward: DataFrame, hub_links: int = 32
     vias = sides.groupBy("via").agg(narrow_side).where("narrow_side > 0")
     links = materialize(lookup(sides, vias, ["via"]).withColumn("hub", F.col("narrow_side") > hub_links))
 
-    def paths(rows: DataFrame, end: str) -> DataFrame:
-        sources = rows.where("out").select("via", F.col(end).alias(f"source_{end}"))
-        return lookup(rows.where("NOT out"), sources, ["via"]).select(f"source_{end}", end).distinct()
-
-    direct = paths(links.where("NOT hub"), "node").where("source_node != node").withColumn("n", F.lit(1))
+    direct = _paths(links.where("NOT hub"), "node").where("source_node != node").withColumn("n", F.lit(1))
     hub_side = links.where("hub")
-    if hub_side.isEmpty():
-        return direct.groupBy("node").agg(F.sum("n").alias("n_sources"))
+    counted = direct if hub_side.isEmpty() else _with_hub_paths(direct, hub_side)
+    return counted.groupBy("node").agg(F.sum("n").alias("n_sources"))
+
 
+def _paths(links: DataFrame, end: str) -> DataFrame:
+    """The distinct pairs of `source_<end>` and `end` that a via joins."""
+    sources = links.where("out").select("via", F.col(end).alias(f"source_{end}"))
+    return lookup(links.where("NOT out"), sources, ["via"]).select(f"source_{end}", end).distinct()
+
+
+def _with_hub_paths(direct: DataFrame, hub_side: DataFrame) -> DataFrame:
+    """Terms `n` per `node`: its sources through hubs, less itself, and the `direct` ones not among those."""
     classes = materialize(hub_side.groupBy("out", "node").agg(F.bit_xor(F.xxhash64("via")).alias("class")))
     class_links = lookup(hub_side, classes, ["out", "node"]).select("out", "class", "via").distinct()
-    class_paths = materialize(paths(class_links, "class"))
+    class_paths = materialize(_paths(class_links, "class"))
     source_classes = classes.where("out").selectExpr("node AS source_node", "class AS source_class")
     target_classes = classes.where("NOT out").drop("out")
 
@@ -156,9 +165,5 @@ def two_hop_in_degree(outward: DataFrame, inward: DataFrame, hub_links: int = 32
     sizes = source_classes.groupBy("source_class").count()
     reach = lookup(class_paths, sizes, ["source_class"]).groupBy("class").agg(F.sum("count").alias("n"))
     themselves = target_classes.selectExpr("node AS source_node", "node", "-1 AS n")
-    counted = [
-        lookup(target_classes, reach, ["class"]),
-        by_hub_path(themselves, "left_semi"),
-        by_hub_path(direct, "left_anti"),
-    ]
-    return union_all(counted).groupBy("node").agg(F.sum("n").alias("n_sources"))
+    through_hubs = lookup(target_classes, reach, ["class"])
+    return union_all([through_hubs, by_hub_path(themselves, "left_semi"), by_hub_path(direct, "left_anti")])

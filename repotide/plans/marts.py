@@ -141,32 +141,39 @@ def run_build_marts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_fct_star_growth_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the mart of stars per month from a folder's tables."""
     return _rebuilt("fct_star_growth_monthly", fct_star_growth_monthly(read_staged(spark, folder, "stg_stargazers")))
 
 
 def run_fct_star_growth_yearly(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the mart of stars per year from a folder's tables."""
     return _rebuilt("fct_star_growth_yearly", fct_star_growth_yearly(read_staged(spark, folder, "stg_stargazers")))
 
 
 def run_fct_fork_growth_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the mart of forks per month from a folder's tables."""
     return _rebuilt("fct_fork_growth_monthly", fct_fork_growth_monthly(read_staged(spark, folder, "stg_forks")))
 
 
 def run_fct_fork_growth_yearly(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the mart of forks per year from a folder's tables."""
     return _rebuilt("fct_fork_growth_yearly", fct_fork_growth_yearly(read_staged(spark, folder, "stg_forks")))
 
 
 def run_fct_commit_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the mart of commits per week from a folder's tables."""
     return _rebuilt("fct_commit_trend", fct_commit_trend(read_staged(spark, folder, "stg_commit_activity")))
 
 
 def run_fct_commit_activity_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the mart of commits per weekday from a folder's tables."""
     weeks = read_staged(spark, folder, "stg_commit_activity")
     days = read_staged(spark, folder, "stg_commit_activity_days")
     return _rebuilt("fct_commit_activity_daily", fct_commit_activity_daily(weeks, days))
 
 
 def run_fct_contributor_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the contributor leaderboard from a folder's tables."""
     contributors = read_staged(spark, folder, "stg_contributors")
     return _rebuilt("fct_contributor_activity", fct_contributor_activity(contributors))
 

@@ -109,10 +109,12 @@ def rows_with_nulls(read_raw: ReadByName, checks: Sequence[Check] = CHECKS) -> D
 
 
 def run_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the twelve data tests on the views and marts over a folder's tables."""
     return quality_report(lambda name: _model(spark, folder, name))
 
 
 def run_check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """The repeated keys in the views and marts over a folder's tables."""
     return duplicate_keys(lambda name: _model(spark, folder, name))
 
 

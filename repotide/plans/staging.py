@@ -116,26 +116,32 @@ def run_publish_staging_views(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_stg_stargazers(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the session view of who starred when."""
     return _session_view(spark, folder, "stg_stargazers")
 
 
 def run_stg_forks(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the session view of who forked when."""
     return _session_view(spark, folder, "stg_forks")
 
 
 def run_stg_contributors(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the session view of contributors and their contributions."""
     return _session_view(spark, folder, "stg_contributors")
 
 
 def run_stg_commits(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the session view of who committed when. It has no sha, so equal rows are legal."""
     return _session_view(spark, folder, "stg_commits")
 
 
 def run_stg_commit_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the session view of weekly commit totals."""
     return _session_view(spark, folder, "stg_commit_activity")
 
 
 def run_stg_commit_activity_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the session view of each week's commits by day index."""
     return _session_view(spark, folder, "stg_commit_activity_days")
 
 

@@ -98,14 +98,17 @@ def rebuild_star_growth(mart: Table, stargazers: DataFrame) -> None:
 def merge_star_loads(mart: Table, stargazers: DataFrame) -> DataFrame:
     """Add whole loads of stars to the mart without reading older ones; return it with each row's `action`.
 
-    The ids of the merged loads are written with the mart, so a load that is merged twice counts once.
+    Only the repositories in those loads are recomputed. The ids of the merged loads are written with the
+    mart, so a load that is merged twice counts once.
     """
-    merged_loads = mart.read(MERGED_LOADS)
-    counts = lookup(monthly_star_counts(stargazers, "_load_id"), merged_loads, ["_load_id"], "left_anti")
-    updated = materialize(add_star_counts(mart.read(), counts))
-    all_loads = merged_loads.union(stargazers.select("_load_id")).distinct()
-    mart.replace({mart.name: updated.drop("action"), MERGED_LOADS: all_loads})
-    return updated
+    before, merged_loads = mart.read(), mart.read(MERGED_LOADS)
+    counts = materialize(lookup(monthly_star_counts(stargazers, "_load_id"), merged_loads, ["_load_id"], "left_anti"))
+    touched = counts.select("repo").distinct()
+    recomputed = materialize(add_star_counts(lookup(before, touched, ["repo"], "left_semi"), counts))
+    after = recomputed.unionByName(lookup(before, touched, ["repo"], "left_anti").withColumn("action", F.lit("kept")))
+    all_loads = merged_loads.union(counts.select("_load_id").distinct())
+    mart.replace({mart.name: after.drop("action"), MERGED_LOADS: all_loads})
+    return after
 
 
 def run_write_partitioned(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,6 +148,7 @@ def run_compact_stargazers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_overview_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the versions of a folder's counters as the table `overview_history`."""
     history = overview_history(read_table(spark, folder, "repo_overview"))
     return scratch_warehouse(spark).mart("overview_history").replace(history)
 

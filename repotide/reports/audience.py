@@ -86,14 +86,17 @@ def approx_audience(sketches: DataFrame) -> DataFrame:
 
 
 def run_dim_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the account dimension for a folder's tables."""
     accounts = dim_accounts(*read_tables(spark, folder, "stargazers", "forks", "commits", "contributors"))
     return scratch_warehouse(spark).mart("dim_accounts").replace(accounts)
 
 
 def run_engagement_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """The star, fork and commit funnel of a folder's repositories."""
     return engagement_funnel(*read_tables(spark, folder, "stargazers", "forks", "commits"))
 
 
 def run_approx_audience(spark: SparkSession, folder: str) -> DataFrame:
+    """Store monthly sketches of a folder's events, and estimate every period's audience from those."""
     sketches = audience_sketches(*read_tables(spark, folder, "stargazers", "forks", "commits"))
     return approx_audience(scratch_warehouse(spark).mart("audience_sketches").replace(sketches))

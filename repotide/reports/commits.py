@@ -127,24 +127,30 @@ def approx_merge_lag(commits: DataFrame) -> DataFrame:
 
 
 def run_lifetime_commit_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekly trend of a folder's commit log, beyond the year that the statistics cover."""
     return lifetime_commit_trend(read_table(spark, folder, "commits"))
 
 
 def run_commit_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily heat map of a folder's weekly statistics."""
     return commit_calendar(*read_tables(spark, folder, "commit_activity", "commit_activity__days"))
 
 
 def run_weekday_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekday totals of a folder's weekly statistics."""
     return weekday_totals(*read_tables(spark, folder, "commit_activity", "commit_activity__days"))
 
 
 def run_commit_punch_card(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekdays and hours at which a folder's commits were written."""
     return commit_punch_card(read_table(spark, folder, "commits"))
 
 
 def run_commit_star_momentum(spark: SparkSession, folder: str) -> DataFrame:
+    """The stars in the week before and after each of a folder's commits."""
     return commit_star_momentum(*read_tables(spark, folder, "commits", "stargazers"))
 
 
 def run_approx_merge_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How long a folder's commits waited to be merged."""
     return approx_merge_lag(read_table(spark, folder, "commits"))

@@ -86,18 +86,22 @@ def contributor_retention(commits: DataFrame) -> DataFrame:
 
 
 def run_total_contributions(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of a folder's contributions the overview's single page of contributors sees."""
     return total_contributions(read_table(spark, folder, "contributors"))
 
 
 def run_contributor_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each of a folder's repositories would suffer if a few people left."""
     return contributor_concentration(read_table(spark, folder, "contributors"))
 
 
 def run_global_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """One ranking of all of a folder's contributors."""
     return global_leaderboard(read_table(spark, folder, "contributors"))
 
 
 def run_contributor_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly cohorts of a folder's committers."""
     return contributor_retention(read_table(spark, folder, "commits"))
 
 

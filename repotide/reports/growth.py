@@ -124,30 +124,37 @@ def run_period_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_daily_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's daily series for a folder's stars and forks."""
     return daily_growth(*read_tables(spark, folder, "stargazers", "forks"))
 
 
 def run_star_growth_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-on-month and year-on-year growth of a folder's stars."""
     return star_growth_change(read_table(spark, folder, "stargazers"))
 
 
 def run_growth_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every drill-down level of a folder's stars and forks."""
     return growth_rollup(*read_tables(spark, folder, "stargazers", "forks"))
 
 
 def run_trending_repos(spark: SparkSession, folder: str) -> DataFrame:
+    """Each week's top ten among a folder's repositories."""
     return trending_repos(read_table(spark, folder, "stargazers"))
 
 
 def run_star_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """The days of unusual attention in a folder's stars."""
     return star_spikes(read_table(spark, folder, "stargazers"))
 
 
 def run_star_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The star curves of a folder's repositories."""
     return star_history(read_table(spark, folder, "stargazers"))
 
 
 def run_star_milestones(spark: SparkSession, folder: str) -> DataFrame:
+    """The powers of ten that a folder's repositories have reached in stargazers."""
     return star_milestones(read_table(spark, folder, "stargazers"))
 
 

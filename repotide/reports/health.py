@@ -97,13 +97,16 @@ def source_freshness(repo_overview: DataFrame) -> DataFrame:
 
 
 def run_repo_scorecard(spark: SparkSession, folder: str, report_time: datetime = DEFAULT_REPORT_TIME) -> DataFrame:
+    """The headline tiles for a folder's repositories."""
     tables = read_tables(spark, folder, "repo_overview", "stargazers", "forks", "commits", "contributors")
     return repo_scorecard(*tables, report_time)
 
 
 def run_overview_daily_change(spark: SparkSession, folder: str) -> DataFrame:
+    """The day-to-day movement of a folder's counters."""
     return overview_daily_change(read_table(spark, folder, "repo_overview"))
 
 
 def run_source_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of a folder's repositories are stale or have missed runs."""
     return source_freshness(read_table(spark, folder, "repo_overview"))

@@ -86,22 +86,27 @@ def repo_influence(
 
 
 def run_related_repos(spark: SparkSession, folder: str) -> DataFrame:
+    """The five closest neighbours, by audience, of each of a folder's repositories."""
     return related_repos(read_table(spark, folder, "stargazers"))
 
 
 def run_approx_similar_repos(spark: SparkSession, folder: str) -> DataFrame:
+    """The pairs of a folder's repositories that share at least half their combined audience."""
     return approx_similar_repos(read_table(spark, folder, "stargazers"))
 
 
 def run_resolve_author_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """The developers behind the emails in a folder's commits."""
     return resolve_author_identities(read_table(spark, folder, "commits"))
 
 
 def run_fork_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """The fork trees in a folder's fork log."""
     return fork_lineage(read_table(spark, folder, "forks"))
 
 
 def run_repo_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """The influence of a folder's repositories on each other."""
     return repo_influence(*read_tables(spark, folder, "contributors", "stargazers"))
 
 

@@ -96,18 +96,22 @@ def reconcile_commit_activity(commit_activity: DataFrame, commits: DataFrame) ->
 
 
 def run_check_week_children(spark: SparkSession, folder: str) -> DataFrame:
+    """The weeks and days of a folder's statistics that do not fit together."""
     return check_week_children(*read_tables(spark, folder, "commit_activity", "commit_activity__days"))
 
 
 def run_check_week_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the week labels in a folder's statistics are UTC dates."""
     return check_week_labels(read_table(spark, folder, "commit_activity"))
 
 
 def run_reconcile_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """The gaps between a folder's counters and its event logs."""
     return reconcile_overview(*read_tables(spark, folder, "repo_overview", "stargazers", "forks"))
 
 
 def run_reconcile_commit_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """The gaps between a folder's weekly statistics and its commit log."""
     return reconcile_commit_activity(*read_tables(spark, folder, "commit_activity", "commits"))
 
 

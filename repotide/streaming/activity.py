@@ -81,14 +81,17 @@ def stream_latest_overview(landing: str, warehouse: Warehouse) -> DataFrame:
 
 
 def run_stream_star_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """The live monthly mart after a folder's stars have arrived in three runs."""
     return replay_folder(spark, folder, stream_star_growth, "stargazers")
 
 
 def run_stream_hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly counts after a folder's three event logs have arrived in three runs."""
     return replay_folder(spark, folder, stream_hourly_activity, "stargazers", "forks", "commits")
 
 
 def run_stream_latest_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """The current counters after a folder's snapshots have arrived in three runs."""
     return replay_folder(spark, folder, stream_latest_overview, "repo_overview")
 
 

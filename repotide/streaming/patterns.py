@@ -108,14 +108,17 @@ def stream_star_to_fork(landing: str, warehouse: Warehouse, within_seconds: int
 
 
 def run_stream_commit_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The commits passed on after a folder's commit log has arrived in three runs."""
     return replay_folder(spark, folder, stream_commit_dedup, "commits")
 
 
 def run_stream_commit_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """The work sessions after a folder's commit log has arrived in three runs."""
     return replay_folder(spark, folder, stream_commit_sessions, "commits")
 
 
 def run_stream_star_to_fork(spark: SparkSession, folder: str) -> DataFrame:
+    """The quick forks found after a folder's stars and forks have arrived in three runs."""
     return replay_folder(spark, folder, stream_star_to_fork, "stargazers", "forks")
 
 
