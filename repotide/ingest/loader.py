@@ -120,10 +120,18 @@ def as_raw_rows(records: DataFrame) -> DataFrame:
 
 def as_raw_tables(records: DataFrame, identity: list[str], table: Table, resource: Resource) -> dict[str, DataFrame]:
     """The records of a resource as rows for `table`, and for an open one also for its child tables."""
-    if not resource.open:
-        return {table.name: as_raw_rows(records)}
-    rows = checkpoint(as_raw_rows(with_row_id(records, identity)))
-    return normalize(rows, table.name, table.schemas(), inherit=("repo", "_load_id"), skip=resource.columns)
+    if resource.open:
+        return normalized_tables(records, identity, table, declared=resource.columns)
+    return {table.name: as_raw_rows(records)}
+
+
+def normalized_tables(
+    records: DataFrame, identity: list[str], table: Table, declared: Collection[str] = ()
+) -> dict[str, DataFrame]:
+    """Rows for `table` and its children, with every field of the records' `json` that is not `declared`."""
+    # Pages compress so well that Spark packs them into few tasks; records spread better by their id.
+    rows = checkpoint(as_raw_rows(with_row_id(records, identity)).repartition("_row_id"))
+    return normalize(rows, table.name, table.schemas(), inherit=("repo", "_load_id"), skip=declared)
 
 
 def _append_overviews(table: Table, responses: DataFrame, first_load: Column) -> Loaded:

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from repotide.functions.identifiers import SEPARATOR, quoted, safe_name
 from repotide.functions.parsing import json_elements, json_fields
-from repotide.ingest.loader import as_raw_rows, as_raw_tables
+from repotide.ingest.loader import as_raw_tables, normalized_tables
 from repotide.operators.joins import lookup, union_all
 from repotide.operators.nested import apply_type_hints, flatten_structs, list_columns, split_arrays, with_row_id
-from repotide.operators.normalize import normalize
 from repotide.operators.profiling import DATA_TYPES, MIXED, NUMBER_KINDS, TEXT_KINDS, profile_fields
-from repotide.session import checkpoint, in_parallel
+from repotide.session import in_parallel
 from repotide.sources.folders import read_as_stored, read_table
 from repotide.sources.resources import FORKS, OPEN_RESOURCES, RESOURCES, Resource
 from repotide.sources.responses import REQUEST, landed_records, successful, without_copies
@@ -88,8 +87,7 @@ def normalize_open_payloads(
         table = Table(spark, folder, safe_name(resource))
         pages = without_copies(_not_loaded(successful(responses, resource), table))
         records = pages.select(*REQUEST, F.posexplode(elements).alias("record_index", "json"))
-        rows = checkpoint(as_raw_rows(with_row_id(records, _RECORD)))
-        table.append(normalize(rows, table.name, table.schemas(), inherit=("repo", "_load_id")))
+        table.append(normalized_tables(records, _RECORD, table))
         return table.read_all()
 
     return {name: rows for tables in in_parallel(spark, load, resources) for name, rows in tables.items()}

@@ -1 +1 @@
-"""Models learned from past activity, each scored on what happened afterwards."""
+"""Models learned from past activity. Those that predict are scored on what happened afterwards."""
