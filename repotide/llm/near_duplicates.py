@@ -6,9 +6,9 @@ Texts with the same shingle set become one node first. No bucket is then expande
    A bucket whose members are all connected is finished, since no further link in it could change a class.
 2. Nodes whose signature is too much their own for any pair to pass the test leave at once. That empties the
    buckets which only a shared passage has filled.
-3. What is left is cut into tiles of bounded size, where all unconnected members meet.
+3. What is left is cut into tiles of bounded size. All unconnected members meet there, and only links come out.
 
-Every candidate passes the Bayesian test before any text is fetched, and every link is confirmed on full sets.
+Every candidate must pass the Bayesian test before sets are compared, and every link is confirmed on full sets.
 """
 
 from __future__ import annotations
@@ -31,6 +31,10 @@ from repotide.sources.folders import read_as_stored
 
 _CANDIDATE = "node bigint, text string, signature array<int>"
 _PAIR = "a bigint, b bigint, component_a bigint, component_b bigint"
+_LINK = "a bigint, b bigint"
+
+# The text that counts as one more member of a tile.
+_MEMBER_BYTES = 16_384
 
 
 def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash(), tile_side: int = 256) -> DataFrame:
@@ -87,7 +91,8 @@ def _components(entries: DataFrame, candidates: DataFrame, minhash: MinHash, til
         others = lookup(members, pivots.toDF("bucket", "a", "component_a"), ["bucket"]).where("node != a")
         pairs = others.selectExpr("a", "node AS b", "component_a", "component AS component_b")
         pairs = _with_both(pairs.where("component_a != component_b").distinct(), candidates, "signature")
-        labels = _merge(labels, map_slices(pairs, partial(_test_pairs, minhash), _PAIR), candidates, minhash)
+        survivors = _with_both(map_slices(pairs, partial(_test_pairs, minhash), _PAIR), candidates, "text")
+        labels = _merge(labels, map_slices(survivors, partial(_confirm, minhash), _LINK))
 
         members = store(_unfinished(others.select("bucket", "node").join(labels, "node")))
         n_members, pairs_left = members.agg(F.count("*"), F.sum(F.col("n_minor").cast("double"))).first()
@@ -99,16 +104,15 @@ def _components(entries: DataFrame, candidates: DataFrame, minhash: MinHash, til
 
     signatures = candidates.select("node", "signature").join(members.select("node").distinct(), "node", "left_semi")
     members = members.select("bucket", "node", "component").join(_loners(signatures, minhash), "node", "left_anti")
-    tiles = _tiles(_unfinished(store(members)).join(candidates.select("node", "signature"), "node"), tile_side)
-    return _merge(labels, map_slices(tiles, partial(_test_tiles, minhash), _PAIR).distinct(), candidates, minhash)
+    tiles = _tiles(_unfinished(store(members)), candidates, tile_side)
+    return _merge(labels, map_slices(tiles, partial(_link_tiles, minhash), _LINK))
 
 
 def _unfinished(members: DataFrame) -> DataFrame:
-    """The members of buckets with several components: `n_major` are in the largest, `major`, and `n_minor` are not."""
+    """The members of buckets with several components. `n_minor` of a bucket's are outside its largest, `major`."""
     sizes = members.groupBy("bucket", "component").count()
     buckets = sizes.groupBy("bucket").agg(
         F.max(F.struct("count", "component"))["component"].alias("major"),
-        F.max("count").alias("n_major"),
         (F.sum("count") - F.max("count")).alias("n_minor"),
     )
     return lookup(members, buckets.where("n_minor > 0"), ["bucket"])
@@ -121,22 +125,29 @@ def _loners(signatures: DataFrame, minhash: MinHash) -> DataFrame:
     return own.groupBy("node").count().where(minhash.length - F.col("count") < minhash.least_matches[minhash.length])
 
 
-def _tiles(members: DataFrame, tile_side: int) -> DataFrame:
-    """One row of `members` for every two blocks of a bucket, unless both are of its largest component."""
-    minor_blocks, major_blocks = (F.ceil(F.col(size) / tile_side) for size in ("n_minor", "n_major"))
-    in_major, spread = F.col("component") == F.col("major"), F.xxhash64("node")
-    block = F.when(in_major, minor_blocks + F.pmod(spread, major_blocks)).otherwise(F.pmod(spread, minor_blocks))
-    last_partner = minor_blocks + F.when(in_major, 0).otherwise(major_blocks) - 1
-    placed = members.withColumn("block", block).withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
-    tiles = placed.groupBy("bucket", F.least("block", "partner").alias("i"), F.greatest("block", "partner").alias("j"))
-    return tiles.agg(F.collect_list(F.struct("node", "component", "block", "signature")).alias("members"))
-
+def _tiles(members: DataFrame, candidates: DataFrame, tile_side: int) -> DataFrame:
+    """One row of `members` for every two blocks of a neighbourhood, unless both are of its `major` component.
 
-def _merge(labels: DataFrame, survivors: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
-    """The labels after joining the components of each surviving pair that its full sets confirm."""
-    pairs = _with_both(survivors, candidates, "text")
-    links = store(map_slices(pairs, partial(_confirm, minhash), "a bigint, b bigint").distinct())
-    merged = lookup(labels, connected_components(links).toDF("component", "merged"), ["component"], "left")
+    Buckets with the same major component have mostly the same members, so they form one neighbourhood. A long
+    text counts as several members, which bounds a tile in bytes too.
+    """
+    nodes = store(members.select("major", "node", "component").distinct().join(candidates, "node"))
+    in_major, weight = F.col("component") == F.col("major"), 1 + F.octet_length("text") / _MEMBER_BYTES
+    n_blocks = [F.ceil(F.sum(F.when(side, weight).otherwise(0)) / tile_side) for side in (~in_major, in_major)]
+    nodes = lookup(nodes, nodes.groupBy("major").agg(*n_blocks).toDF("major", "n_minor", "n_major"), ["major"])
+
+    n_minor, n_major, spread = F.col("n_minor"), F.col("n_major"), F.xxhash64("node")
+    block = F.when(in_major, n_minor + F.pmod(spread, n_major)).otherwise(F.pmod(spread, n_minor))
+    last_partner = n_minor + F.when(in_major, 0).otherwise(n_major) - 1
+    placed = nodes.withColumn("block", block).withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
+    tiles = placed.groupBy("major", F.least("block", "partner").alias("i"), F.greatest("block", "partner").alias("j"))
+    return tiles.agg(F.collect_list(F.struct("component", "block", "signature", "text")).alias("members"))
+
+
+def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The labels after joining the components `a` and `b` of each link."""
+    merges = connected_components(store(links.distinct())).toDF("component", "merged")
+    merged = lookup(labels, merges, ["component"], "left")
     return store(merged.select("node", F.coalesce("merged", "component").alias("component")))
 
 
@@ -164,15 +175,21 @@ def _test_pairs(minhash: MinHash, pairs: pa.RecordBatch) -> Iterator[list]:
     yield pairs.select(["a", "b", "component_a", "component_b"]).take(alive).columns
 
 
-def _test_tiles(minhash: MinHash, tiles: pa.RecordBatch) -> Iterator[list]:
-    for i, j, members in zip(tiles["i"].to_pylist(), tiles["j"].to_pylist(), tiles["members"]):
-        node, component, block = (members.values.field(name).to_numpy() for name in ("node", "component", "block"))
-        meet = (block == i)[:, None] & (block == j) & (component[:, None] != component)
-        left, right = np.nonzero((meet | meet.T) & (node[:, None] < node))
-        if len(left):
-            alive = minhash.survivors(_as_matrix(members.values.field("signature")), left, right)
-            if len(alive):
-                yield [node[left[alive]], node[right[alive]], component[left[alive]], component[right[alive]]]
+def _link_tiles(minhash: MinHash, tiles: pa.RecordBatch) -> Iterator[list]:
+    """Test and confirm a tile's pairs where they are, and return only the links that join something new."""
+    for i, j, tile in zip(tiles["i"].to_pylist(), tiles["j"].to_pylist(), tiles["members"]):
+        component, block = (tile.values.field(name).to_numpy() for name in ("component", "block"))
+        meet = (block == i)[:, None] & (block == j)
+        left, right = np.nonzero((meet | meet.T) & (component[:, None] < component))
+        alive = minhash.survivors(_as_matrix(tile.values.field("signature")), left, right)
+        sets = minhash.shingle_sets(tile.values.field("text")) if len(alive) else []
+        joined, links = component.copy(), []
+        for a, b in zip(left[alive].tolist(), right[alive].tolist()):
+            if joined[a] != joined[b] and minhash.linked(sets[a], sets[b]):
+                links.append((joined[a], joined[b]))
+                joined[joined == joined[b]] = joined[a]
+        if links:
+            yield list(zip(*links))
 
 
 def _confirm(minhash: MinHash, pairs: pa.RecordBatch) -> Iterator[list]:
