@@ -5,15 +5,17 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame
 
 from repotide.ingest import landing, payloads, repairs
-from repotide.ingest.loader import ingest
+from repotide.ingest.ledger import ledger_of
+from repotide.ingest.loader import Hints, ingest
 from repotide.learning import churn, forecast, recommend, rhythm
-from repotide.plans import quality, upkeep
+from repotide.plans import maintenance, quality, screening, upkeep
 from repotide.plans.marts import MARTS
 from repotide.plans.refresh import refresh, transform
 from repotide.plans.staging import STAGING_VIEWS, stage
@@ -21,9 +23,8 @@ from repotide.reports import audience, commits, contributors, growth, health, ne
 from repotide.session import build_session
 from repotide.sources.catalog import publish_table
 from repotide.sources.folders import read_landed
-from repotide.sources.resources import PAGED_RESOURCES, RESOURCES
+from repotide.sources.resources import HINT_TYPES, PAGED_RESOURCES, RESOURCES
 from repotide.sources.schemas import RAW_TABLES
-from repotide.sources.sinks import compact
 from repotide.sources.warehouse import Warehouse
 from repotide.streaming import activity, patterns
 from repotide.streaming.hourly import refresh_stream
@@ -93,30 +94,36 @@ _SHOWN_ROWS = 100
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if `check` finds failures."""
+    """Run one command. The exit status is 1 if `check` finds failures, or if `screen` does not publish."""
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("repotide").setLevel(logging.INFO)
-    warehouse = Warehouse(build_session(), options.warehouse, options.raw_namespace, options.mart_namespace)
+    namespaces = options.raw_namespace, options.mart_namespace
+    warehouse = Warehouse(build_session(), options.warehouse, *namespaces, options.buckets)
+    warehouse.create_namespaces()
     match options.command:
         case "import":
             warehouse.copy_from(options.folder, *options.resources)
+        case "divide-by-month":
+            maintenance.declare_layouts(warehouse)
         case "ingest":
-            run = ingest(warehouse, _responses(warehouse, options), options.resources, options.guarded)
-            _show(run.summary().orderBy("load_id", "table_name"))
+            run = ingest(warehouse, _responses(warehouse, options), options.resources, options.guarded, _hints(options))
+            _show_loads(run.entries)
         case "transform":
             transform(warehouse)
         case "refresh":
-            run = refresh(f"{options.landing}/responses", warehouse, options.guarded)
-            _show(run.summary().orderBy("load_id", "table_name"))
+            _show_loads(refresh(f"{options.landing}/responses", warehouse, options.guarded, _hints(options)).entries)
+        case "loads":
+            _show_loads(ledger_of(warehouse).read())
+        case "screen":
+            return _screen(warehouse)
         case "stream" if options.name == "refresh":
-            refresh_stream(options.landing, warehouse, options.guarded)
+            refresh_stream(options.landing, warehouse, options.guarded, _hints(options))
         case "stream":
             STREAMS[options.name](options.landing, warehouse)
         case "check":
             return _check(warehouse)
         case "report":
-            warehouse.create_namespaces()
             rows = _call(REPORTS[options.name], warehouse, options)
             _show(publish_table(rows, options.name, warehouse.mart_namespace))
         case "backfill-commits":
@@ -124,9 +131,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         case "sync-stars":
             _show(repairs.sync_removed_stars(warehouse, _responses(warehouse, options)))
         case "compact":
-            for resource in options.resources:
-                compact(warehouse.raw(resource))
-            warehouse.register_raw(*options.resources)
+            maintenance.compact_warehouse(warehouse, options.resources)
         case "superseded":
             for folder in warehouse.superseded():
                 print(folder)
@@ -140,6 +145,7 @@ def _parser() -> argparse.ArgumentParser:
         "--landing": {"required": True, "help": "folder with a subfolder of Parquet files for each landed table"},
         "--resources": {"nargs": "+", "choices": RESOURCES, "default": list(RESOURCES)},
         "--guarded": {"nargs": "+", "choices": PAGED_RESOURCES, "default": [], "help": "load complete listings only"},
+        "--hints": {"nargs": "+", "type": _hint, "default": [], "metavar": "RESOURCE.COLUMN=TYPE"},
     }
 
     def command(name: str, purpose: str, *flags: str) -> argparse.ArgumentParser:
@@ -147,15 +153,20 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--warehouse", required=True, help="the warehouse's folder on shared storage")
         sub.add_argument("--raw-namespace", default=Warehouse.raw_namespace)
         sub.add_argument("--mart-namespace", default=Warehouse.mart_namespace)
+        sub.add_argument("--buckets", type=int, help="of repositories, in new raw tables; default: one per core")
         for flag in flags:
             sub.add_argument(flag, **shared[flag])
         return sub
 
     command("import", "start the raw tables from a folder of <table>.parquet", "--resources").add_argument("folder")
-    command("ingest", "load landed responses into the raw tables", "--landing", "--resources", "--guarded")
+    command("divide-by-month", "keep the event logs and the weekly tables in a folder per month from now on")
+    loading = ("--landing", "--guarded", "--hints")
+    command("ingest", "load the new landed responses into the raw tables", "--resources", *loading)
     command("transform", "publish the staging views and rebuild the marts")
-    command("refresh", "ingest, then transform", "--landing", "--guarded")
-    stream = command("stream", "process what has landed since the last run, then stop", "--landing", "--guarded")
+    command("refresh", "ingest, then transform", *loading)
+    command("loads", "show the newest entries in the ledger of applied loads")
+    command("screen", "rebuild the marts without the rows that break a data test, and publish them if all tests pass")
+    stream = command("stream", "process what has landed since the last run, then stop", *loading)
     stream.add_argument("name", choices=STREAMS)
     command("check", "run the data tests; the exit status is 1 if any fails")
     report = command("report", "publish a report as a table beside the marts")
@@ -164,11 +175,33 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
     command("backfill-commits", "insert the landed commits that the cursor passed over", "--landing")
     command("sync-stars", "delete the stars that were taken back", "--landing")
-    command("compact", "rewrite each raw table's batches as one", "--resources")
-    command("superseded", "list the batch folders that are no longer read")
+    command("compact", "merge the small files of each month or bucket", "--resources")
+    command("superseded", "list the folders that are no longer read")
     return parser
 
 
+def _hint(text: str) -> tuple[str, ...]:
+    if not (hint := re.fullmatch(rf"({'|'.join(RESOURCES)})\.(\w+)=({'|'.join(HINT_TYPES)})", text)):
+        raise argparse.ArgumentTypeError(f"{text} is not like forks.size=double, with a type of {', '.join(HINT_TYPES)}")
+    return hint.groups()
+
+
+def _hints(options: argparse.Namespace) -> Hints:
+    hints: dict[str, dict[str, str]] = {}
+    for resource, column, data_type in options.hints:
+        hints.setdefault(resource, {})[column] = data_type
+    return hints
+
+
+def _screen(warehouse: Warehouse) -> int:
+    try:
+        screening.screen_and_publish(warehouse)
+    except screening.ChecksFailed as failure:
+        print(failure)
+        return 1
+    return 0
+
+
 def _responses(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     if options.landing is None:
         raise SystemExit(f"{options.name} reads landed responses, so it needs --landing")
@@ -211,5 +244,10 @@ def _call(report: Callable[..., DataFrame], warehouse: Warehouse, options: argpa
     return report(*[argument(parameter.name) for parameter in parameters if parameter.default is parameter.empty])
 
 
+def _show_loads(entries: DataFrame) -> None:
+    """The newest loads first. All of them are in the audit table `applied_loads`."""
+    _show(entries.orderBy(entries["load_id"].desc(), "table_name"))
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=60)

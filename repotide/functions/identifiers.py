@@ -14,7 +14,8 @@ from repotide.functions.parsing import json_text
 # Stands between the levels of a nested field's column name, and between a table and its list.
 SEPARATOR = "__"
 
-_PLAIN_NAME = re.compile(r"[a-z0-9]+(_[a-z0-9]+)*")
+_PLAIN_NAME = re.compile(r"[a-z0-9]++(?:_[a-z0-9]++)*+")
+_WORD = r"[A-Z]+(?![a-z])|[A-Z]?[a-z0-9]+"
 
 
 def quoted(name: str) -> str:
@@ -34,8 +35,13 @@ def safe_name(key: str, taken: Collection[str] = ()) -> str:
     """
     if is_plain_name(key) and key not in taken:
         return key
-    words = re.findall(r"[A-Z]+(?![a-z])|[A-Z]?[a-z0-9]+", key)
-    return "_".join([*words, hashlib.sha256(key.encode()).hexdigest()[:8]]).lower()
+    return "_".join([*re.findall(_WORD, key), hashlib.sha256(key.encode()).hexdigest()[:8]]).lower()
+
+
+def safe_name_of(key: Column) -> Column:
+    """`safe_name` as an expression, for more keys than could be collected."""
+    parts = F.array_append(F.regexp_extract_all(key, F.lit(_WORD), 0), F.sha2(key, 256).substr(1, 8))
+    return F.when(key.rlike(rf"^{_PLAIN_NAME.pattern}\z"), key).otherwise(F.lower(F.array_join(parts, "_")))
 
 
 def row_id(*key: str) -> Column:

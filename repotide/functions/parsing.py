@@ -2,15 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# ISO-8601 with date, time and zone. Without a zone, a text names no instant.
-_ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+# ISO-8601 with date, time and zone, in its usual form and in any. Without a zone, a text names no instant.
+_ZONE = r"(Z|[+-]\d\d(?::?\d\d)?)\z"
+_USUAL_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?" + _ZONE
+_ANY_INSTANT = r"^(\d{4})-?(\d\d)-?(\d\d)T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?" + _ZONE
+
+# Two Unicode noncharacters, which are reserved for such use inside a program.
+NUMBER_MARK = "\ufdd0\ufdd1"
+
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_SMALL_COUNT = r"\d{1,18}+(?![\d.eE])"
+_TEXT = r'"(?:[^"\\]++|\\.)*+"'
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last value of a repeated key win in a variant, as it does in a struct. By default, none is made."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def mark_numbers(text: Column) -> Column:
+    """JSON in which each number but the small counts is a text after `NUMBER_MARK`, so no parser can respell it."""
+    next_number = rf'\G((?:[^"\d-]++|{_TEXT}|{_SMALL_COUNT})*+)({_NUMBER})(?=\s*+[,\]}}])'
+    marked = F.regexp_replace(text, next_number, f'$1"{NUMBER_MARK}$2"')
+    return F.when(text.rlike(r"[:,\[]\s*+(?:-|\d++[.eE]|\d{19})"), marked).otherwise(text)
+
+
+def unmark_numbers(text: Column) -> Column:
+    """A value from `mark_numbers`, or JSON that holds some, with each number as it was written."""
+    return F.regexp_replace(text, f'^{NUMBER_MARK}|"{NUMBER_MARK}([^"]*+)"', "$1")
 
 
 def _whole_json(text: Column, data_type: str) -> Column:
@@ -29,6 +55,17 @@ def json_elements(text: Column) -> Column:
     return _whole_json(text, "array<string>")
 
 
+def json_values(text: Column) -> Column:
+    """The elements of a JSON array as variants; null if `text` is not a whole array. Needs `allow_repeated_keys`.
+
+    An element that can still not be made a variant is kept as one text, and does not cost its neighbours.
+    """
+    return F.coalesce(
+        _whole_json(text, "array<variant>"),
+        F.transform(json_elements(text), lambda part: F.coalesce(F.try_parse_json(part), part.try_cast("variant"))),
+    )
+
+
 def json_fields(text: Column) -> Column:
     """The fields of a JSON object as a map of texts; null if `text` is not a whole object."""
     return _whole_json(text, "map<string,string>")
@@ -43,12 +80,14 @@ def json_records(text: Column, record_type: str) -> Column:
     """A JSON array as an array of structs; null if `text` is not a whole array.
 
     One element that is no object makes the typed parse give up. Only then is the array parsed again,
-    element by element, so that the other records survive.
+    element by element, so that the other records survive. A text is no record, whatever it spells.
     """
-    return F.coalesce(
-        _whole_json(text, f"array<{record_type}>"),
-        F.transform(json_elements(text), lambda element: json_record(element, record_type)),
-    )
+
+    def record(element: Column, value: Column) -> Column:
+        return F.when(~F.schema_of_variant(value).eqNullSafe("STRING"), json_record(element, record_type))
+
+    values = F.coalesce(_whole_json(text, "array<variant>"), F.array().cast("array<variant>"))
+    return F.coalesce(_whole_json(text, f"array<{record_type}>"), F.zip_with(json_elements(text), values, record))
 
 
 def json_text(value: Column | str) -> Column:
@@ -58,10 +97,17 @@ def json_text(value: Column | str) -> Column:
 
 def iso_instant(text: Column) -> Column:
     """The instant of an ISO-8601 text, its offset honoured; null for any other text."""
-    return F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp"))
+    usual = F.regexp_replace(F.regexp_replace(text, _ANY_INSTANT, r"$1-$2-$3T$4:$5:$6.$7\0$8"), ":(?=[:.])", ":00")
+    return F.when(text.rlike(_USUAL_INSTANT), text).when(text.rlike(_ANY_INSTANT), usual).try_cast("timestamp")
+
+
+def iso_date(text: Column) -> Column:
+    """The date of a valid `yyyy-MM-dd` text; null for any other text."""
+    return F.when(text.rlike(r"^\d{4}-\d\d-\d\d\z"), text).try_cast("date")
 
 
 def whole_number(text: Column) -> Column:
     """The 64-bit integer that a text spells, also as `12.0` or `1.2E3`; null if there is none."""
-    number = text.try_cast("double")
-    return F.coalesce(text.try_cast("bigint"), F.when(number == F.rint(number), number.try_cast("bigint")))
+    number = F.when(text.rlike(r"^[+-]?\d+(\.\d+)?([eE][+-]?\d{1,3})?\z"), text).try_cast("double")
+    is_whole = number == F.rint(number)
+    return F.coalesce(text.try_cast("bigint"), F.when(is_whole, text.try_cast("decimal(19, 0)").try_cast("bigint")))

@@ -20,6 +20,7 @@ from repotide.operators.nested import align_to_schema, apply_type_hints, flatten
 from repotide.operators.windows import last_per_key
 from repotide.session import materialize
 from repotide.sources.folders import read_as_stored, read_table
+from repotide.sources.layouts import by_repo
 from repotide.sources.resources import EVENT_LOGS, INITIAL_CURSOR, RESOURCES
 from repotide.sources.sinks import load_append, load_replace
 from repotide.sources.tables import Table
@@ -153,7 +154,7 @@ def run_upsert_forks(spark: SparkSession, folder: str) -> DataFrame:
     batch = as_fork_rows(read_as_stored(spark, folder, "fork_payloads"), forks)
     warehouse.audit("forks_without_id").replace(union_all([forks, batch]).where("id IS NULL"))
     current = warehouse.mart("current_forks")
-    current.replace(current_forks(forks))
+    current.replace(current_forks(forks), layout=by_repo(spark, "id"))
     return upsert_forks(current, batch).selectExpr(
         *FORK_IDENTITY, "owner__id AS owner_id", "size", "stargazers_count", "_load_id AS load_id", "action"
     )

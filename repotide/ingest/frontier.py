@@ -5,28 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from repotide.operators.incremental import boundary_rows, saved_cursors
+from repotide.operators.joins import lookup, union_all
 from repotide.session import materialize
 from repotide.sources.resources import Resource
+from repotide.sources.sinks import load_replace, rows_of
 from repotide.sources.warehouse import Warehouse
 
 
 def restore_frontier(warehouse: Warehouse, resource: Resource) -> DataFrame:
     """The distinct keys at each repository's greatest stored time: all that a load needs to know of the log.
 
-    The result is saved with the name of the last batch that it covers, and the next run reads only the
-    batches after that one. It is no more than a cache: if it is missing, or the log has been rewritten
-    since, the whole log is read again.
+    The result is saved with the version of the log that it covers, and the next run reads only the batches
+    after that one. It is no more than a cache: if it is missing, or rows may have left the log since, the
+    whole log is read again.
     """
     log, saved = warehouse.raw(resource.name), warehouse.frontier(resource.name)
-    columns = ["repo", resource.key, resource.cursor]
-    batches, covered = log.batches(), saved.last_label()
-    if not batches:
-        return log.read().select(columns)
-    if covered == batches[-1]:
-        return saved.read()
-    if covered in batches:
-        rows = saved.read().unionByName(log.read(after=covered).select(columns))
-    else:
-        rows = log.read().select(columns)
+    covered = saved.last_label()
+    if not log.parts():
+        return log.read().select("repo", resource.key, resource.cursor)
+    if covered is None or not log.only_grew_since(covered):
+        return _save(warehouse, resource, log.read())
+    added = [part for part in log.parts() if part.batch > covered]
+    return _save(warehouse, resource, saved.read(), log.read(parts=added)) if added else saved.read()
+
+
+def delete_events(warehouse: Warehouse, resource: Resource, keys: DataFrame) -> None:
+    """Delete the events with these values of `repo` and the resource's key, and keep a saved frontier usable.
+
+    Only a repository that loses an event at its cursor has to be read again.
+    """
+    log = warehouse.raw(resource.name)
+    before = restore_frontier(warehouse, resource) if warehouse.frontier(resource.name).version() else None
+    load_replace(log, {}, keys)
+    if before is not None:
+        shaken = materialize(lookup(before, keys, keys.columns, "left_semi").select("repo").distinct())
+        _save(warehouse, resource, lookup(before, shaken, ["repo"], "left_anti"), rows_of(log, shaken))
+
+
+def _save(warehouse: Warehouse, resource: Resource, *sources: DataFrame) -> DataFrame:
+    rows = union_all(source.select("repo", resource.key, resource.cursor) for source in sources)
     cursors = materialize(saved_cursors(rows, resource.cursor, ["repo"]).dropna())
-    return saved.replace(boundary_rows(rows, cursors, resource.cursor, ["repo"]), label=batches[-1])
+    newest = boundary_rows(rows, cursors, resource.cursor, ["repo"])
+    return warehouse.frontier(resource.name).replace(newest, label=warehouse.raw(resource.name).version())

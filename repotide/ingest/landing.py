@@ -62,7 +62,7 @@ def scan_responses(responses: DataFrame, report: Table) -> DataFrame:
         ),
     )
     known = responses.where(F.col("resource").isin(*RESOURCES))
-    scanned = materialize(without_copies(known.select(*REQUEST, "status", records.alias("records"))))
+    scanned = materialize(known.select(*REQUEST, "status", records.alias("records")).dropDuplicates(REQUEST))
     problem = F.when(F.col("status") == OK, "unreadable").otherwise("failed")
     report.replace(scanned.where("records IS NULL").select(*REQUEST, "status", problem.alias("problem")))
     return scanned.select(*REQUEST, F.inline("records"))
@@ -116,7 +116,7 @@ def page_completeness(responses: DataFrame, forks: DataFrame) -> DataFrame:
 
 def request_quota_report(responses: DataFrame) -> DataFrame:
     """The requests that each load spent on each resource, by how they ended."""
-    requests = without_copies(responses.select(*REQUEST, "status", F.octet_length("body").alias("n_bytes")))
+    requests = responses.select(*REQUEST, "status", F.octet_length("body").alias("n_bytes")).dropDuplicates(REQUEST)
     status = F.col("status")
     return requests.groupBy("load_id", "resource").agg(
         F.count("*").alias("n_requests"),

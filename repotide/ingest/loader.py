@@ -1,7 +1,8 @@
 """The ingestion entry point: apply landed responses to the raw tables.
 
 Any number of loads is applied in one pass, with the result that applying them one by one would give.
-The destination is the only state, so a run that stopped is finished by running it again.
+The destination is the only state, so a run that stopped is finished by running it again. Its ledger says which
+loads are done, and their bodies are never read again; a load must therefore land whole.
 """
 
 from __future__ import annotations
@@ -13,23 +14,18 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repotide.functions.identifiers import quoted
 from repotide.ingest.frontier import restore_frontier
+from repotide.ingest.ledger import enter_loads, ledger_of, pending_loads, responses_of
 from repotide.operators.incremental import advance_cursors, boundary_dedup, saved_cursors
 from repotide.operators.joins import lookup, union_all
 from repotide.operators.nested import with_row_id
-from repotide.operators.normalize import normalize
+from repotide.operators.normalize import OVERFLOW, normalize
+from repotide.operators.open_keys import FieldLimits
 from repotide.session import checkpoint, materialize, side_by_side
 from repotide.sources.pages import complete_listings, newest_listing_pages, reached_pages, with_bodies
 from repotide.sources.resources import COMMIT_ACTIVITY, EVENT_LOGS, INITIAL_CURSOR, REPO_OVERVIEW, RESOURCES, Resource
-from repotide.sources.responses import (
-    LISTING,
-    PAGE,
-    REQUEST,
-    explode_records,
-    overview_records,
-    successful,
-    without_copies,
-)
+from repotide.sources.responses import LISTING, PAGE, REQUEST, explode_records, overview_records, successful
 from repotide.sources.schemas import RAW_TABLES
 from repotide.sources.sinks import append_missing, load_replace
 from repotide.sources.tables import Table
@@ -38,36 +34,38 @@ from repotide.sources.warehouse import Warehouse
 PROBLEMS = "load_problems"
 INCOMPLETE_LISTINGS = "incomplete_listings"
 
+# The SQL types of columns, by resource and column.
+Hints = Mapping[str, Mapping[str, str]]
+
 
 @dataclass(frozen=True)
 class Loaded:
     """What a run did with one resource.
 
-    `rows` are the rows that it appended, or the whole table after it replaced snapshots. `counts` has
-    `n_rows` for each `table_name`, `repo` and `load_id` that loaded any.
+    `rows` are the rows that it appended, or the whole table of a resource that it replaces. `counts` has `n_rows`
+    for each `table_name`, `repo` and `load_id` that loaded any, and `overflow` any records that were stored whole.
     """
 
     rows: DataFrame
     counts: DataFrame
+    overflow: DataFrame | None = None
 
 
 @dataclass(frozen=True)
 class IngestRun:
-    """The outcome of `ingest`: the responses, their `reached_pages` and what each resource loaded."""
+    """The responses that `ingest` saw, the `reached_pages` of those it took, what it loaded and its ledger entries."""
 
     responses: DataFrame
     pages: DataFrame
     loaded: Mapping[str, Loaded]
+    entries: DataFrame
 
     def summary(self) -> DataFrame:
-        """The rows and repositories that each load put into each raw table, also if there were none."""
+        """The rows and repositories that the run put into each raw table from each load, also if there were none."""
         loads = self.responses.select("load_id").distinct()
         blanks = loads.withColumn("table_name", F.explode(F.lit(list(RAW_TABLES))))
-        return (
-            union_all([blanks, *(loaded.counts for loaded in self.loaded.values())])
-            .groupBy("load_id", "table_name")
-            .agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("rows_loaded"), F.count("repo").alias("repos_loaded"))
-        )
+        totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("rows_loaded", "repos_loaded")]
+        return union_all([blanks, self.entries]).groupBy("load_id", "table_name").agg(*totals)
 
 
 def ingest(
@@ -75,42 +73,59 @@ def ingest(
     responses: DataFrame,
     resources: Collection[str] = tuple(RESOURCES),
     guarded: Collection[str] = (),
+    hints: Hints | None = None,
 ) -> IngestRun:
-    """Load the responses of `resources`, and report what could not be read in `load_problems`.
+    """Apply the loads of `resources` that the ledger lacks, and report what could not be read in `load_problems`.
+
+    A run that finds nothing new writes nothing. `hints` pin the types of columns, as in `Resource.with_hints`.
 
     A listing that was cut short loads the pages before the cut. That can move a cursor past rows which
     were never read, so the `guarded` resources load complete listings only and quarantine the rest.
     """
-    logs = [log for log in EVENT_LOGS if log.name in resources]
-    pages, first_load, *frontiers = side_by_side(
+    declared = RESOURCES | {name: _hinted(warehouse.raw(name), own) for name, own in (hints or {}).items()}
+    pending = pending_loads(warehouse, responses, resources)
+    taken = responses_of(responses, pending)
+    loaded = {name: _unchanged(warehouse.raw(name), declared[name]) for name in resources if name not in pending}
+    if not pending:
+        return IngestRun(responses, reached_pages(taken), loaded, ledger_of(warehouse).read(parts=[]))
+
+    first_load = F.lit(min(ids[0] for ids in pending.values()))
+    logs = [log.name for log in EVENT_LOGS if log.name in pending]
+    pages, *frontiers = side_by_side(
         warehouse.spark,
-        lambda: materialize(reached_pages(responses.where(F.col("resource").isin(*resources)))),
-        lambda: F.lit(responses.agg(F.min("load_id")).first()[0]),
-        *[partial(restore_frontier, warehouse, log) for log in logs],
+        lambda: materialize(reached_pages(taken)),
+        *[partial(restore_frontier, warehouse, declared[name]) for name in logs],
     )
 
-    def load(resource: Resource) -> Loaded:
-        table = warehouse.raw(resource.name)
-        if resource is REPO_OVERVIEW:
-            return _append_overviews(table, responses, first_load)
-        own = pages.where(F.col("resource") == resource.name)
-        if resource.name in guarded:
+    def load(name: str) -> Loaded:
+        table, in_these_loads = warehouse.raw(name), responses.where(F.col("load_id").isin(pending[name]))
+        if name == REPO_OVERVIEW.name:
+            return _append_overviews(table, in_these_loads, first_load)
+        own = pages.where(F.col("resource") == name)
+        if name in guarded:
             own = lookup(own, complete_listings(own), LISTING, "left_semi")
-        delivered, filled = successful(responses, resource.name), own.where("n_records > 0")
-        if resource in logs:
-            return _append_events(table, delivered, filled, resource, frontiers[logs.index(resource)])
-        return _replace_snapshots(table, delivered, filled, resource)
+        delivered, filled = successful(in_these_loads, name), own.where("n_records > 0")
+        if name in logs:
+            return _append_events(table, delivered, filled, declared[name], frontiers[logs.index(name)])
+        return _replace_snapshots(table, delivered, filled, declared[name])
+
+    def set_aside(audit: str, rows: DataFrame, key: list[str]) -> None:
+        append_missing(warehouse.audit(audit), rows, key, F.col("load_id") >= first_load)
 
     def report() -> None:
-        these_loads = F.col("load_id") >= first_load
-        append_missing(warehouse.audit(PROBLEMS), _problems(pages), [*PAGE, "record_index", "problem"], these_loads)
+        set_aside(PROBLEMS, _problems(pages), [*PAGE, "record_index", "problem"])
         if guarded:
-            watched = responses.where(F.col("resource").isin(*guarded))
-            incomplete = without_copies(lookup(watched, complete_listings(pages), LISTING, "left_anti"))
-            append_missing(warehouse.audit(INCOMPLETE_LISTINGS), incomplete, REQUEST, these_loads)
+            watched = taken.where(F.col("resource").isin(*guarded))
+            incomplete = lookup(watched, complete_listings(pages), LISTING, "left_anti")
+            set_aside(INCOMPLETE_LISTINGS, incomplete.dropDuplicates(REQUEST), REQUEST)
 
-    _, *loaded = side_by_side(warehouse.spark, report, *[partial(load, RESOURCES[name]) for name in resources])
-    return IngestRun(responses, pages, dict(zip(resources, loaded)))
+    _, *outcomes = side_by_side(warehouse.spark, report, *[partial(load, name) for name in pending])
+    for name, outcome in zip(pending, outcomes):
+        loaded[name] = outcome
+        if outcome.overflow is not None:
+            listings = outcome.overflow.select("repo", F.lit(name), "_load_id", F.lit("overflow")).distinct()
+            set_aside(PROBLEMS, listings.toDF(*LISTING, "problem"), [*LISTING, "problem"])
+    return IngestRun(responses, pages, loaded, enter_loads(warehouse, taken, [outcome.counts for outcome in outcomes]))
 
 
 def as_raw_rows(records: DataFrame) -> DataFrame:
@@ -121,17 +136,40 @@ def as_raw_rows(records: DataFrame) -> DataFrame:
 def as_raw_tables(records: DataFrame, identity: list[str], table: Table, resource: Resource) -> dict[str, DataFrame]:
     """The records of a resource as rows for `table`, and for an open one also for its child tables."""
     if resource.open:
-        return normalized_tables(records, identity, table, declared=resource.columns)
+        return normalized_tables(records, identity, table, {field.path for field in resource.columns.values()})
     return {table.name: as_raw_rows(records)}
 
 
 def normalized_tables(
-    records: DataFrame, identity: list[str], table: Table, declared: Collection[str] = ()
+    records: DataFrame,
+    identity: list[str],
+    table: Table,
+    declared: Collection[str] = (),
+    limits: FieldLimits = FieldLimits(),
 ) -> dict[str, DataFrame]:
-    """Rows for `table` and its children, with every field of the records' `json` that is not `declared`."""
+    """Rows for `table` and its children, with every field of the records' `json` whose path is not `declared`."""
     # Pages compress so well that Spark packs them into few tasks; records spread better by their id.
     rows = checkpoint(as_raw_rows(with_row_id(records, identity)).repartition("_row_id"))
-    return normalize(rows, table.name, table.schemas(), inherit=("repo", "_load_id"), skip=declared)
+    return normalize(rows, table.name, table.schemas(), ("repo", "_load_id"), sorted(declared), limits)
+
+
+def _hinted(table: Table, hints: Mapping[str, str]) -> Resource:
+    """The table's resource with the hints. They override its declared types, but cannot retype a stored column."""
+    resource = RESOURCES[table.name].with_hints(hints)
+    wanted = {name: hints.get(name, "string") for name in resource.hinted}
+
+    def types() -> dict[str, str]:
+        return {field.name: field.dataType.simpleString() for field in table.schemas()[table.name]}
+
+    table.declared[table.name] = ", ".join(f"{quoted(name)} {own}" for name, own in (types() | wanted).items())
+    if clashes := [f"{name} as {own}" for name, own in types().items() if wanted.get(name, own) != own]:
+        raise ValueError(f"{table.name} already stores {', '.join(clashes)}; load a new warehouse to change that")
+    return resource
+
+
+def _unchanged(table: Table, resource: Resource) -> Loaded:
+    nothing = _appended(table, table.read(parts=[]))
+    return nothing if resource.cursor or table.name == REPO_OVERVIEW.name else Loaded(table.read(), nothing.counts)
 
 
 def _append_overviews(table: Table, responses: DataFrame, first_load: Column) -> Loaded:
@@ -151,12 +189,13 @@ def _append_events(
     recent = records.where(F.col(time) >= F.col("cursor")).drop("cursor")
     identity = ["repo", resource.key, time]
     new = boundary_dedup(recent, frontier, identity, order=["load_id", "page", "record_index"])
-    return _appended(table, table.append(as_raw_tables(new, identity, table, resource)))
+    frames = as_raw_tables(new, identity, table, resource)
+    return _appended(table, table.append(frames), frames.get(table.name + OVERFLOW))
 
 
-def _appended(table: Table, rows: DataFrame) -> Loaded:
+def _appended(table: Table, rows: DataFrame, overflow: DataFrame | None = None) -> Loaded:
     counts = rows.groupBy("repo", F.col("_load_id").alias("load_id")).agg(F.count("*").alias("n_rows"))
-    return Loaded(rows, counts.withColumn("table_name", F.lit(table.name)))
+    return Loaded(rows, counts.withColumn("table_name", F.lit(table.name)), overflow)
 
 
 def _replace_snapshots(table: Table, responses: DataFrame, pages: DataFrame, resource: Resource) -> Loaded:
@@ -165,20 +204,22 @@ def _replace_snapshots(table: Table, responses: DataFrame, pages: DataFrame, res
     `<table>_loads` is written with the rows and holds the listing last applied to each repository, so
     that an old load delivered again cannot bring back an old snapshot.
     """
-    ledger = f"{table.name}_loads"
-    if ledger in table.folders():
-        pages = lookup(pages, table.read(ledger), ["repo"], "left").where("_load_id IS NULL OR load_id > _load_id")
+    applied, frames = f"{table.name}_loads", {}
+    if applied in table.schemas():
+        pages = lookup(pages, table.read(applied), ["repo"], "left").where("_load_id IS NULL OR load_id > _load_id")
     wanted = materialize(newest_listing_pages(pages).select(*REQUEST))
     if not wanted.isEmpty():
         records = explode_records(with_bodies(wanted, responses), resource)
         frames = as_raw_tables(records, [*PAGE, "record_index"], table, resource)
-        frames[ledger] = as_raw_rows(wanted.where("page = 1"))
-        load_replace(table, frames, frames[ledger].select("repo"))
+        frames[applied] = as_raw_rows(wanted.where("page = 1"))
+        load_replace(table, frames, frames[applied].select("repo"))
 
-    sizes = {table.name: "n_records"} | ({"commit_activity__days": "n_days"} if resource is COMMIT_ACTIVITY else {})
+    sizes = {table.name: "n_records"}
+    if table.name == COMMIT_ACTIVITY.name:
+        sizes["commit_activity__days"] = "n_days" if "days" not in resource.columns else F.lit(0)
     listings = pages.groupBy("repo", "load_id").agg(*[F.sum(size).alias(name) for name, size in sizes.items()])
     counts = listings.unpivot(["repo", "load_id"], list(sizes), "table_name", "n_rows")
-    return Loaded(table.read(), counts.where("n_rows > 0"))
+    return Loaded(table.read(), counts.where("n_rows > 0"), frames.get(table.name + OVERFLOW))
 
 
 def _problems(pages: DataFrame) -> DataFrame:

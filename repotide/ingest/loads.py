@@ -5,14 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repotide.ingest.loader import IngestRun, ingest
+from repotide.ingest.loader import Hints, IngestRun, ingest
 from repotide.operators.incremental import advance_cursors, saved_cursors
 from repotide.operators.joins import join_children, union_all
+from repotide.operators.nested import apply_type_hints, sibling_name
 from repotide.plans.staging import stage
 from repotide.sources.folders import read_table
 from repotide.sources.resources import COMMITS, CONTRIBUTORS, INITIAL_CURSOR, RESOURCES, STARGAZERS, Resource
 from repotide.sources.schemas import OVERVIEW_COUNTERS, RAW_TABLES
-from repotide.sources.warehouse import Warehouse, scratch_copy
+from repotide.sources.warehouse import Warehouse, scratch_copy, scratch_warehouse
+
+# Hints that an analyst might set: fields that are mostly null, change their form, or are wanted in one piece.
+EXAMPLE_HINTS = {
+    "forks": {
+        **dict.fromkeys(["license", "mirror_url", "homepage", "security", "topics", "owner__id"], "string"),
+        "size": "double",
+        "score": "double",
+        "review_on": "date",
+        "pushed_at": "timestamp",
+    },
+    "contributors": {"site_admin": "string", "last_seen": "timestamp"},
+}
 
 
 def listing_outcomes(run: IngestRun, stored_before: DataFrame, resource: Resource) -> DataFrame:
@@ -37,6 +50,59 @@ def rows_by_load(warehouse: Warehouse) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("n_rows"))
 
 
+def hinted_columns(warehouse: Warehouse, hints: Hints) -> DataFrame:
+    """For each hinted column and repository: the stored type, the rows, the values, and the values that did not fit."""
+
+    def describe(name: str) -> DataFrame:
+        rows = warehouse.read_raw(name)
+        types = dict(rows.dtypes)
+
+        def figures(column: str) -> str:
+            misfits = sibling_name(column, "string") if types[column] != "string" else "NULL"
+            return f"""struct(
+                '{column}' AS column_name, '{types[column]}' AS data_type, count(*) AS n_rows,
+                count(`{column}`) AS n_values, count(DISTINCT `{column}`) AS n_distinct, count({misfits}) AS n_misfits
+            )"""
+
+        counted = rows.groupBy("repo").agg(F.expr(f"array({', '.join(map(figures, hints[name]))}) AS columns"))
+        return counted.select(F.lit(name).alias("table_name"), "repo", F.inline("columns"))
+
+    return union_all(map(describe, hints))
+
+
+def run_load_with_user_hints(spark: SparkSession, folder: str, hints: Hints = EXAMPLE_HINTS) -> DataFrame:
+    """Load the hinted resources into an empty warehouse, and describe the hinted columns as they are stored."""
+    warehouse = scratch_warehouse(spark)
+    ingest(warehouse, read_table(spark, folder, "responses"), list(hints), hints=hints)
+    return hinted_columns(warehouse, hints)
+
+
+def run_ingest_new_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Three hourly runs: one before the newest load has landed, one after, and one that gets the oldest again.
+
+    Each knows only the warehouse's location. Returns what each took of each resource, and the table's rows after it.
+    """
+    responses, load = read_table(spark, folder, "responses"), F.col("load_id")
+    oldest, newest = map(F.lit, responses.agg(F.min(load), F.max(load)).first())
+    root = scratch_copy(spark, folder, *RESOURCES).root
+
+    def hourly_run(number: int, landed: DataFrame) -> DataFrame:
+        warehouse = Warehouse(spark, root)
+        entries = ingest(warehouse, landed).entries.where("table_name = resource")
+        stored = [warehouse.read_raw(name).selectExpr(f"'{name}' AS resource", "true AS stored") for name in RESOURCES]
+        blanks = spark.range(1).select(F.explode(F.lit(list(RESOURCES))).alias("resource"))
+        return union_all([entries, *stored, blanks]).withColumn("run", F.lit(number).cast("bigint"))
+
+    deliveries = [responses.where(load < newest), responses, responses.where(load == oldest)]
+    runs = union_all(hourly_run(number, landed) for number, landed in enumerate(deliveries, 1))
+    return runs.groupBy("run", "resource").agg(
+        F.count("load_id").alias("loads_applied"),
+        F.expr("coalesce(sum(n_responses), 0) AS responses_taken"),
+        F.expr("coalesce(sum(rows_loaded), 0) AS rows_loaded"),
+        F.count("stored").alias("rows_after"),
+    )
+
+
 def run_ingest_all(spark: SparkSession, folder: str) -> DataFrame:
     """Load all six resources and return the load summary."""
     return ingest(scratch_copy(spark, folder, *RESOURCES), read_table(spark, folder, "responses")).summary()
@@ -109,4 +175,5 @@ def run_ingest_resume(spark: SparkSession, folder: str, stop_after: int = 3) ->
 def _ingest_one(spark: SparkSession, folder: str, resource: str, *columns: str) -> tuple[Warehouse, DataFrame]:
     warehouse = scratch_copy(spark, folder, resource)
     run = ingest(warehouse, read_table(spark, folder, "responses"), [resource])
-    return warehouse, run.loaded[resource].rows.selectExpr("repo", "_load_id AS load_id", *columns)
+    rows = apply_type_hints(run.loaded[resource].rows, {"_row_id": "string"})
+    return warehouse, rows.selectExpr("repo", "_load_id AS load_id", *columns)

@@ -9,6 +9,7 @@ from repotide.sources.responses_sql import (
     READING,
     STAR_COLUMNS,
     WEEK_COLUMNS,
+    instant,
 )
 
 
@@ -100,6 +101,58 @@ FROM slots LEFT JOIN loaded USING (load_id, table_name)
 GROUP BY ALL
 """
 
+HOURLY_RUNS = f"""
+WITH {ALL_LOADS},
+runs AS (
+    SELECT * FROM range(1, 4) numbers (run),
+        unnest(['repo_overview', 'forks', 'stargazers', 'contributors', 'commit_activity', 'commits']) names (resource)
+),
+newest AS (SELECT max(load_id) FROM responses),
+taken AS (SELECT resource, load_id, 1 + (load_id = (FROM newest))::INT AS run FROM requests),
+history AS (SELECT *, 0 AS since FROM stored_rows UNION ALL SELECT *, 1 + (load_id = (FROM newest))::INT FROM loaded),
+present AS (
+    SELECT run, resource FROM runs JOIN history ON table_name = resource AND since <= run
+    QUALIFY resource NOT IN ('contributors', 'commit_activity')
+         OR rank() OVER (PARTITION BY run, resource, repo ORDER BY CASE WHEN since > 0 THEN load_id END DESC) = 1
+)
+SELECT run, resource,
+       (SELECT count(DISTINCT load_id) FROM taken t WHERE t.run = r.run AND t.resource = r.resource) AS loads_applied,
+       (SELECT count(*) FROM taken t WHERE t.run = r.run AND t.resource = r.resource) AS responses_taken,
+       (SELECT count(*) FROM history WHERE since = run AND table_name = resource) AS rows_loaded,
+       (SELECT count(*) FROM present p WHERE p.run = r.run AND p.resource = r.resource) AS rows_after
+FROM runs r
+"""
+
+HINTED_COLUMNS = f"""
+WITH {READING},
+no_forks AS (SELECT * FROM forks WHERE false),
+{appended("forks", FORK_COLUMNS + ", record", "id", "created_at", stored="no_forks")},
+{_CONTRIBUTORS},
+hints (table_name, column_name, data_type) AS (
+    SELECT 'forks', unnest(['license', 'mirror_url', 'homepage', 'security', 'topics', 'owner__id']), 'string'
+    UNION ALL VALUES
+        ('forks', 'size', 'double'), ('forks', 'score', 'double'), ('forks', 'review_on', 'date'),
+        ('forks', 'pushed_at', 'timestamp'),
+        ('contributors', 'site_admin', 'string'), ('contributors', 'last_seen', 'timestamp')
+),
+fields AS (
+    SELECT *, '$.' || replace(column_name, '__', '.') AS path, record ->> path AS text,
+           CASE WHEN data_type = 'string' THEN text
+                WHEN data_type = 'timestamp' THEN ({instant("text")})::VARCHAR
+                WHEN data_type = 'date' AND text SIMILAR TO '....-..-..' THEN try_cast(text AS DATE)::VARCHAR
+                WHEN data_type = 'double' AND (json_type(record, path) <> 'VARCHAR' OR text SIMILAR TO '[0-9]+')
+                THEN try_cast(text AS DOUBLE)::VARCHAR END AS value
+    FROM (
+        SELECT 'forks' AS table_name, repo, record FROM new_forks
+        UNION ALL SELECT 'contributors', repo, record FROM newest_contributors
+    ) JOIN hints USING (table_name)
+)
+SELECT table_name, repo, column_name, data_type, count(*) AS n_rows, count(value) AS n_values,
+       count(DISTINCT value) AS n_distinct, count(text) - count(value) AS n_misfits
+FROM fields
+GROUP BY ALL
+"""
+
 INGEST_RESUME = f"WITH {ALL_LOADS} SELECT table_name, repo, load_id, count(*) AS n_rows FROM final_rows GROUP BY ALL"
 
 INGEST_REPO_OVERVIEW = f"WITH {READING}, {_OVERVIEWS} SELECT * FROM new_overviews"

@@ -8,19 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repotide.functions.identifiers import SEPARATOR, quoted, safe_name
-from repotide.functions.parsing import json_elements, json_fields
+from repotide.functions.parsing import json_fields, json_values
 from repotide.ingest.loader import as_raw_tables, normalized_tables
 from repotide.operators.joins import lookup, union_all
 from repotide.operators.nested import apply_type_hints, flatten_structs, list_columns, split_arrays, with_row_id
+from repotide.operators.open_keys import FieldLimits
 from repotide.operators.profiling import DATA_TYPES, MIXED, NUMBER_KINDS, TEXT_KINDS, profile_fields
 from repotide.session import in_parallel
 from repotide.sources.folders import read_as_stored, read_table
 from repotide.sources.resources import FORKS, OPEN_RESOURCES, RESOURCES, Resource
-from repotide.sources.responses import REQUEST, landed_records, successful, without_copies
+from repotide.sources.responses import REQUEST, landed_records, successful, with_marked_bodies, without_copies
 from repotide.sources.tables import Table
 from repotide.sources.warehouse import scratch_copy, scratch_warehouse
 
-FORK_TYPE_HINTS = {"license": "string", "mirror_url": "string"}
+FORK_TYPE_HINTS = {name: "string" for name, field in FORKS.columns.items() if field.data_type == "string"}
 FORK_IDENTITY = ["repo", "id", "created_at"]
 
 _RECORD = [*REQUEST, "record_index"]
@@ -72,7 +73,10 @@ def append_all_records(table: Table, responses: DataFrame, resource: Resource) -
 
 
 def normalize_open_payloads(
-    responses: DataFrame, folder: str, resources: Collection[str] = tuple(RESOURCES)
+    responses: DataFrame,
+    folder: str,
+    resources: Collection[str] = tuple(RESOURCES),
+    limits: FieldLimits = FieldLimits(),
 ) -> dict[str, DataFrame]:
     """Load resources about which nothing is declared into tables in `folder`; return those by name.
 
@@ -81,13 +85,13 @@ def normalize_open_payloads(
     """
     spark = responses.sparkSession
     body = F.col("body")
-    elements = F.coalesce(json_elements(body), F.when(F.size(json_fields(body)) > 0, F.array(body)))
+    elements = F.coalesce(json_values(body), F.when(F.size(json_fields(body)) > 0, F.array(F.try_parse_json(body))))
 
     def load(resource: str) -> dict[str, DataFrame]:
         table = Table(spark, folder, safe_name(resource))
-        pages = without_copies(_not_loaded(successful(responses, resource), table))
+        pages = with_marked_bodies(without_copies(_not_loaded(successful(responses, resource), table)))
         records = pages.select(*REQUEST, F.posexplode(elements).alias("record_index", "json"))
-        table.append(normalized_tables(records, _RECORD, table))
+        table.append(normalized_tables(records, _RECORD, table, limits=limits))
         return table.read_all()
 
     return {name: rows for tables in in_parallel(spark, load, resources) for name, rows in tables.items()}
@@ -128,6 +132,14 @@ def run_normalize_open_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return describe_tables(tables)
 
 
+def run_load_undeclared_resources(spark: SparkSession, folder: str) -> DataFrame:
+    """Load whatever resources a second collector has landed in `open_responses`, and describe the tables that result."""
+    responses = read_as_stored(spark, folder, "open_responses")
+    resources = [name for (name,) in responses.select("resource").distinct().collect()]
+    tables = normalize_open_payloads(responses, f"{scratch_warehouse(spark).root}/open", resources or [FORKS.name])
+    return describe_tables(tables)
+
+
 def run_evolve_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Add all landed forks to a copy of the table, and show the columns that came, went or split."""
     forks = scratch_copy(spark, folder, "forks").raw("forks")
@@ -190,9 +202,9 @@ def run_with_row_id(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _field_profile(responses: DataFrame, resources: Collection[str], by: list[str]) -> DataFrame:
-    pages = without_copies(successful(responses, *resources))
-    records = pages.select(*by, F.explode(json_elements(F.col("body"))).alias("json"))
-    profile = profile_fields(records, F.try_parse_json("json"), by, enter_lists=False)
+    pages = with_marked_bodies(without_copies(successful(responses, *resources)))
+    records = pages.select(*by, F.explode(json_values(F.col("body"))).alias("json"))
+    profile = profile_fields(records, F.col("json"), by, enter_lists=False)
     return profile.withColumns({"column_name": F.array_join("path", SEPARATOR), "depth": F.size("path")})
 
 

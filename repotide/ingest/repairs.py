@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repotide.ingest.frontier import delete_events
 from repotide.ingest.loader import as_raw_rows
 from repotide.operators.incremental import saved_cursors, with_cursor
 from repotide.operators.joins import lookup, union_all
@@ -14,7 +15,7 @@ from repotide.sources.folders import read_table
 from repotide.sources.pages import complete_listings, newest_listing_pages, reached_pages, with_bodies
 from repotide.sources.resources import COMMITS, CONTRIBUTORS, INITIAL_CURSOR, STARGAZERS, Resource
 from repotide.sources.responses import LISTING, REQUEST, explode_records, successful
-from repotide.sources.sinks import append_missing, load_replace
+from repotide.sources.sinks import append_missing, rows_of
 from repotide.sources.warehouse import Warehouse, scratch_copy
 
 
@@ -51,13 +52,13 @@ def sync_removed_stars(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     stargazers = warehouse.raw("stargazers")
     listings, listed = _newest_complete(responses, STARGAZERS.only("user_id"), allow_empty=True)
     star = ["repo", "user_id"]
-    stored = lookup(stargazers.read().where("user_id IS NOT NULL"), listings, ["repo"])
+    stored = lookup(rows_of(stargazers, listings.select("repo")).where("user_id IS NOT NULL"), listings, ["repo"])
     users = stored.groupBy(*star).agg(
         F.max("starred_at").alias("last_starred_at"), F.count("*").alias("n_rows"), F.max("load_id").alias("load_id")
     )
     removed = materialize(users.join(listed.select(*star).distinct(), star, "left_anti"))
     if not removed.isEmpty():
-        load_replace(stargazers, {}, removed.select(*star))
+        delete_events(warehouse, STARGAZERS, removed.select(*star))
     return removed
 
 

@@ -6,25 +6,31 @@ ordinary column expressions. The rules:
 * A nested field becomes `parent__child`, and a list becomes a child table, as in `split_arrays`.
 * A stored column keeps its type. A new one gets its type from the first load in which it has values,
   so it does not matter whether loads are applied together or one by one.
-* A value that its column cannot hold goes to `<column>__v_<type>` instead of breaking the load.
+* A value that its column cannot hold goes to `<column>__v_<type>` instead of breaking the load. An integer of
+  over 64 bits is a double there, and has all its digits in `<column>__v_digits`.
+* A record with a field beyond the `FieldLimits`, such as one of thousands of keys that are really ids, is also
+  stored whole, as JSON text, in the child table `<table>___overflow`. No record stops a load or loses a value.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from repotide.functions.identifiers import SEPARATOR, is_plain_name, safe_name
-from repotide.operators.nested import align_to_schema, child_rows, sibling_name, with_row_id
+from repotide.functions.parsing import unmark_numbers, whole_number
+from repotide.operators.joins import lookup
+from repotide.operators.nested import align_to_schema, child_rows, evolve_schema, sibling_name, with_row_id
+from repotide.operators.open_keys import INNER_LIST, SIBLING_SUFFIXES, FieldLimits, admitted_fields, field_name
 from repotide.operators.profiling import NUMBER_KINDS, TEXT_KINDS, data_type_of, profile_fields, value_kind
+from repotide.session import materialize
 
-# More fields than this means that data, such as ids or dates, is being used as object keys.
-MAX_FIELDS = 10_000
+OVERFLOW = SEPARATOR + "_overflow"
 
 # The kinds of value that a column of each type takes.
 _TAKES = {
@@ -38,6 +44,7 @@ _TAKES = {
 # The type of the sibling column for each kind of plain value.
 _SIBLING_TYPES = {
     "integer": "bigint",
+    "huge": "double",
     "whole": "double",
     "fraction": "double",
     "boolean": "boolean",
@@ -61,18 +68,27 @@ def normalize(
     stored: Mapping[str, StructType] | None = None,
     inherit: Sequence[str] = ("_load_id",),
     skip: Collection[str] = (),
+    limits: FieldLimits = FieldLimits(),
 ) -> dict[str, DataFrame]:
-    """Flat tables by name for the records in the text column `json`.
+    """Flat tables by name for the records in `json`, a variant parsed from text with marked numbers.
 
     `records` also needs `_row_id` and `_load_id`, and is read once for the profile and once per table.
     Its other columns go to the parent table, and the `inherit` ones to the child tables too. `stored`
-    has the schemas of the tables that exist. `skip` names top-level fields that the caller has read.
+    has the schemas of the tables that exist. `skip` has the dotted paths of fields that the caller has read.
     """
-    rows = records.withColumn("_value", F.try_parse_json("json")).drop("json")
+    rows = records.withColumnRenamed("json", "_value")
     stored = stored or {}
+    sightings, overflowing = _choose_fields(rows, skip, _stored_fields(name, stored, rows.columns, inherit), limits)
+
+    def own_value(value: Column, node: _Field) -> Column:
+        """Before the load in which a field was admitted, its values are in the overflow table alone."""
+        if overflowing is None or not node.first_load_by_kind:
+            return value
+        return F.when(F.col("_load_id") >= min(node.first_load_by_kind.values()), value)
 
     def tables(table: str, parents: DataFrame, root: _Field) -> Iterator[tuple[str, DataFrame]]:
-        fields = list(_walk(root, F.col("_value"), (), parents.columns))
+        walked = _walk(root, F.col("_value"), (), parents.columns)
+        fields = [(names, own_value(value, node), node) for names, value, node in walked]
         lists = [(names, value, node) for names, value, node in fields if "list" in node.first_load_by_kind]
         if lists and "_row_id" not in parents.columns:
             parents = with_row_id(parents, ["_parent_id", "_list_idx"])
@@ -81,24 +97,68 @@ def normalize(
         yield table, align_to_schema(flat, schema)
         for names, value, node in lists:
             children = child_rows(parents, value.try_cast("array<variant>"), "_value", inherit)
-            yield from tables(SEPARATOR.join([table, *(names or ["_items"])]), children, node.members[None])
+            yield from tables(SEPARATOR.join([table, *(names or [INNER_LIST])]), children, node.members[None])
+
+    frames: dict[str, DataFrame] = {}
+    for table, frame in tables(name, rows, _field_tree(sightings)):
+        # A list inside an object and one inside the elements of a list of the same name share their table.
+        frames[table] = evolve_schema(frames[table], frame) if table in frames else frame
+    if overflowing is not None:
+        whole = rows.join(overflowing, "_row_id", "left_semi").withColumn("record", unmark_numbers(F.to_json("_value")))
+        frames[name + OVERFLOW] = whole.select(F.col("_row_id").alias("_parent_id"), *inherit, "record")
+    return frames
+
+
+def _stored_fields(name: str, stored: Mapping[str, StructType], own: Sequence[str], inherit: Sequence[str]) -> set[str]:
+    """The `field_name` of everything that has a column or a table, other than the columns of the caller."""
+    keys = {safe_name(key, [key]): key for key in (*own, *SIBLING_SUFFIXES) if is_plain_name(key)}
+    names = {""}
+    for table, schema in stored.items():
+        if table != name + OVERFLOW and (table + SEPARATOR).startswith(name + SEPARATOR):
+            columns = set(schema.names) - {*(own if table == name else inherit), "_row_id", "_parent_id", "_list_idx"}
+            names |= {table.removeprefix(name) + SEPARATOR + column for column in ["", *columns]}
+    return {field_name(keys.get(part, part) for part in full_name.split(SEPARATOR)) for full_name in names}
+
+
+def _choose_fields(
+    rows: DataFrame, skip: Collection[str], stored: Collection[str], limits: FieldLimits
+) -> tuple[list[Row], DataFrame | None]:
+    """Each `path` and `kind` that gets a column, with its `first_load`, and the ids of the records that have others.
+
+    The limits bound what is collected. A profile that is within all of them needs no second look.
+    """
+
+    def profile(*by: str) -> DataFrame:
+        counted = profile_fields(rows, F.col("_value"), by, enter_lists=True, depth=limits.depth)
+        for keys in (path.split(".") for path in skip):
+            counted = counted.where(F.slice("path", 1, len(keys)) != F.lit(keys))
+        return counted
+
+    def first_loads(counted: DataFrame) -> DataFrame:
+        return counted.groupBy("path", "kind").agg(F.min("_load_id").alias("first_load")).orderBy("path", "kind")
 
-    return dict(tables(name, rows, _field_tree(rows, skip)))
+    by_load, place = profile("_load_id"), ["_load_id", "path"]
+    room = max(min(limits.keys, limits.fields - len(stored)), 0)
+    seen = first_loads(by_load).limit(room + 1).withColumn("allowed", limits.allow_path()).collect()
+    if len(seen) <= room and all(row.allowed for row in seen):
+        return seen, None
 
+    admitted = materialize(admitted_fields(by_load, stored, limits))
+    holding_values = by_load.where((F.col("kind") != "object") | ~limits.allow_path())
+    refused = materialize(holding_values.join(admitted, place, "left_anti").select(*place))
+    seen = first_loads(admitted).collect()
+    if refused.isEmpty():
+        return seen, None
+    return seen, lookup(profile("_load_id", "_row_id"), refused, place, "left_semi").select("_row_id").distinct()
 
-def _field_tree(rows: DataFrame, skip: Collection[str]) -> _Field:
-    profile = profile_fields(rows, F.col("_value"), ["_load_id"], enter_lists=True)
-    skipped = F.coalesce(F.get("path", 0).isin(*skip), F.lit(False))
-    first_loads = profile.where(~skipped).groupBy("path", "kind").agg(F.min("_load_id"))
-    seen = first_loads.orderBy("path", "kind").limit(MAX_FIELDS + 1).collect()
-    if len(seen) > MAX_FIELDS:
-        raise ValueError(f"The records have over {MAX_FIELDS} fields; read the object with open keys as text.")
+
+def _field_tree(sightings: Iterable[Row]) -> _Field:
     root = _Field()
-    for path, kind, first_load in seen:
+    for sighting in sightings:
         node = root
-        for key in path:
+        for key in sighting.path:
             node = node.members[key]
-        node.first_load_by_kind[kind] = first_load
+        node.first_load_by_kind[sighting.kind] = sighting.first_load
     return root
 
 
@@ -114,7 +174,7 @@ def _walk(
             member_value = F.try_variant_get(value, f"$.{key}", "variant")
         else:
             member_value = value.try_cast("map<string,variant>")[key]
-        yield from _walk(member, member_value, (*names, safe_name(key, taken)))
+        yield from _walk(member, member_value, (*names, safe_name(key, [*taken, *SIBLING_SUFFIXES])))
 
 
 def _plain_columns(
@@ -136,20 +196,29 @@ def _plain_columns(
 
 def _new_type(sightings: Sequence[tuple[str, int]]) -> str:
     first_load = min(load for _, load in sightings)
-    data_type = data_type_of([kind for kind, load in sightings if load == first_load])
-    return data_type if data_type in _TAKES else "string"
+    kinds = [kind for kind, load in sightings if load == first_load]
+    data_type = data_type_of(kinds)
+    return data_type if data_type in _TAKES and "huge" not in kinds else "string"
 
 
 def _typed(column: str, value: Column, data_type: str, kinds: set[str]) -> Iterator[Column]:
     """The column itself, and a sibling for each type of value in `kinds` that it does not take."""
     taken = _TAKES.get(data_type, set())
-    if kinds <= taken:
-        yield value.try_cast(data_type).alias(column)
-        return
     routes = {(column, data_type): sorted(kinds & taken)}
     for kind, sibling_type in _SIBLING_TYPES.items():
         if kind in kinds - taken:
             routes.setdefault((sibling_name(column, sibling_type), sibling_type), []).append(kind)
-    actual = value_kind(value, F.schema_of_variant(value))
+    if "huge" in kinds and data_type != "string":
+        routes[sibling_name(column, "digits"), "string"] = ["huge"]
     for (target, target_type), routed in routes.items():
-        yield F.when(actual.isin(routed), value.try_cast(target_type)).alias(target)
+        converted = _converted(value, target_type, routed)
+        if kinds - set(routed):
+            converted = F.when(value_kind(value, F.schema_of_variant(value)).isin(routed), converted)
+        yield converted.alias(target)
+
+
+def _converted(value: Column, data_type: str, kinds: Collection[str]) -> Column:
+    if not set(kinds) & set(NUMBER_KINDS):
+        return value.try_cast(data_type)
+    text = unmark_numbers(value.cast("string"))
+    return whole_number(text) if data_type == "bigint" and "whole" in kinds else text.try_cast(data_type)

@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repotide.functions.parsing import iso_instant, whole_number
+from repotide.functions.parsing import NUMBER_MARK, iso_instant, unmark_numbers, whole_number
 from repotide.operators.joins import union_all
 from repotide.session import checkpoint
 
-# Kinds of value, finer than JSON's own types. A `whole` number is written with a fraction or an
-# exponent, like 12.0. `digits` and `instant` are texts that spell an integer or an ISO-8601 time.
-NUMBER_KINDS = ("integer", "whole", "fraction")
+# Kinds of value, finer than JSON's own types. A `huge` integer needs over 64 bits, and a `whole` number is written
+# with a fraction or an exponent, like 12.0. `digits` and `instant` are texts that spell an integer or an ISO-8601 time.
+NUMBER_KINDS = ("integer", "huge", "whole", "fraction")
 TEXT_KINDS = ("digits", "instant", "text")
 
 # The data types that a field can get and the kinds that fit each. The first that fits all values wins.
 DATA_TYPES = {
-    "bigint": ("integer",),
+    "bigint": ("integer", "huge"),
     "double": NUMBER_KINDS,
     "boolean": ("boolean",),
     "list": ("list",),
@@ -36,8 +37,14 @@ def data_type_of(kinds: Collection[str]) -> str:
 
 
 def value_kind(value: Column, spark_type: Column) -> Column:
-    """The kind of a variant, given its `schema_of_variant`; null for JSON null."""
+    """The kind of a variant, given its `schema_of_variant`; null for JSON null. Its numbers should be marked."""
     text = value.cast("string")
+    token = unmark_numbers(text)
+    number_kind = (
+        F.when(token.rlike(r"^-?\d+\z"), F.when(token.try_cast("bigint").isNull(), "huge").otherwise("integer"))
+        .when(whole_number(token).isNotNull(), "whole")
+        .otherwise("fraction")
+    )
     text_kind = (
         F.when(~F.ascii(text).between(ord("0"), ord("9")), "text")
         .when(iso_instant(text).isNotNull(), "instant")
@@ -45,21 +52,23 @@ def value_kind(value: Column, spark_type: Column) -> Column:
         .otherwise("text")
     )
     return (
-        F.when(spark_type == "STRING", text_kind)
+        F.when((spark_type == "STRING") & ~text.startswith(NUMBER_MARK), text_kind)
         .when(spark_type == "BIGINT", "integer")
         .when(spark_type == "BOOLEAN", "boolean")
         .when(spark_type.startswith("OBJECT"), "object")
         .when(spark_type.startswith("ARRAY"), "list")
-        .when(spark_type != "VOID", F.when(whole_number(text).isNotNull(), "whole").otherwise("fraction"))
+        .when(spark_type != "VOID", number_kind)
     )
 
 
-def profile_fields(records: DataFrame, record: Column, by: Sequence[str], enter_lists: bool) -> DataFrame:
+def profile_fields(
+    records: DataFrame, record: Column, by: Sequence[str], enter_lists: bool, depth: float = math.inf
+) -> DataFrame:
     """Count the values inside the variant `record`, as `n_values` per `by`, `path` and `kind`.
 
     `path` is the array of keys that leads to a value: empty for the record itself, and with a null for
     each step into a list. JSON nulls are not counted. One pass goes three steps into the records; only
-    values that lie deeper take part in another.
+    values that lie deeper take part in another, until `depth` is reached.
     """
     is_container = F.col("kind").isin(["object", "list"] if enter_lists else ["object"])
     unopened = (F.col("depth") == _STEPS_PER_PASS) & is_container
@@ -69,7 +78,7 @@ def profile_fields(records: DataFrame, record: Column, by: Sequence[str], enter_
         leaves = _leaves(nodes, enter_lists)
         counts = checkpoint(_count_nodes(leaves, by, least_depth=1 if passes else 0))
         passes.append(counts.drop("depth"))
-        if counts.where(unopened).isEmpty():
+        if len(passes) * _STEPS_PER_PASS >= depth or counts.where(unopened).isEmpty():
             return union_all(passes)
         nodes = checkpoint(leaves.where(unopened).selectExpr(*by, f"{_path(_STEPS_PER_PASS)} AS prefix", "node"))
 

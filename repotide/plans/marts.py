@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from repotide.operators.timeseries import period_growth
 from repotide.operators.windows import running_total
 from repotide.plans.staging import BY_REPO, publish_staging_views, read_staged, register_sources
 from repotide.session import side_by_side
-from repotide.sources.catalog import publish_table, qualified
+from repotide.sources.catalog import publish_table
 from repotide.sources.warehouse import scratch_warehouse
 
 
@@ -69,13 +69,11 @@ def fct_fork_growth_yearly(stg_forks: DataFrame, by: Sequence[str] = BY_REPO) ->
 def fct_commit_trend(stg_commit_activity: DataFrame, by: Sequence[str] = BY_REPO) -> DataFrame:
     """Weekly commits and their running total, over the weeks of the current statistics only.
 
-    The salt orders equal rows among themselves, so that even one week repeated endlessly is split up.
+    A repository's statistics are one year of weeks, however busy it is, so one window per repository is small.
     """
-    salt = F.pmod(F.hash("_row_id"), 64).alias("salt")
-    weeks = stg_commit_activity.select(*by, "week_start", "weekly_commits", salt)
-    order = ["week_start", "weekly_commits", "salt"]
-    trend = running_total(weeks, "weekly_commits", order, "cumulative_commits", by, block=F.struct(*order))
-    return in_mart_order(trend.drop("salt"), "fct_commit_trend", by)
+    weeks = stg_commit_activity.select(*by, "week_start", "weekly_commits")
+    trend = running_total(weeks, "weekly_commits", ["week_start", "weekly_commits"], "cumulative_commits", by)
+    return in_mart_order(trend, "fct_commit_trend", by)
 
 
 def fct_commit_activity_daily(
@@ -94,29 +92,36 @@ def fct_contributor_activity(stg_contributors: DataFrame, by: Sequence[str] = BY
 
 
 def build_marts(spark: SparkSession, raw_namespace: str, mart_namespace: str) -> dict[str, DataFrame]:
-    """Publish the staging views and, if that succeeds, rebuild all marts; return those as read by name.
+    """Publish the staging views and, if that succeeds, rebuild all marts; return those as read by name."""
+    views = publish_staging_views(spark, raw_namespace)
+    return write_marts(views, lambda rows, name: publish_table(rows, name, mart_namespace))
+
+
+def write_marts(views: Mapping[str, DataFrame], write: Callable[[DataFrame, str], DataFrame]) -> dict[str, DataFrame]:
+    """All marts of the staging views, as `write` returns them after storing each under its name.
 
     A yearly mart is summed from the monthly one just written, so each event log is read once.
     """
-    views = publish_staging_views(spark, raw_namespace)
     weeks, days = views["stg_commit_activity"], views["stg_commit_activity_days"]
+    written = {}
 
-    def publish(name: str, rows: DataFrame) -> DataFrame:
-        return publish_table(rows, name, mart_namespace)
+    def build(name: str, rows: DataFrame) -> DataFrame:
+        written[name] = write(rows, name)
+        return written[name]
 
-    def publish_growth(subject: str, monthly: DataFrame) -> None:
-        written = publish(f"fct_{subject}_growth_monthly", monthly)
-        publish(f"fct_{subject}_growth_yearly", _yearly_growth(written, subject, BY_REPO))
+    def build_growth(subject: str, monthly: DataFrame) -> None:
+        stored = build(f"fct_{subject}_growth_monthly", monthly)
+        build(f"fct_{subject}_growth_yearly", _yearly_growth(stored, subject, BY_REPO))
 
     side_by_side(
-        spark,
-        lambda: publish_growth("star", fct_star_growth_monthly(views["stg_stargazers"])),
-        lambda: publish_growth("fork", fct_fork_growth_monthly(views["stg_forks"])),
-        lambda: publish("fct_commit_trend", fct_commit_trend(weeks)),
-        lambda: publish("fct_commit_activity_daily", fct_commit_activity_daily(weeks, days)),
-        lambda: publish("fct_contributor_activity", fct_contributor_activity(views["stg_contributors"])),
+        weeks.sparkSession,
+        lambda: build_growth("star", fct_star_growth_monthly(views["stg_stargazers"])),
+        lambda: build_growth("fork", fct_fork_growth_monthly(views["stg_forks"])),
+        lambda: build("fct_commit_trend", fct_commit_trend(weeks)),
+        lambda: build("fct_commit_activity_daily", fct_commit_activity_daily(weeks, days)),
+        lambda: build("fct_contributor_activity", fct_contributor_activity(views["stg_contributors"])),
     )
-    return {name: spark.table(qualified(mart_namespace, name)) for name in MARTS}
+    return {name: written[name] for name in MARTS}
 
 
 def table_summary(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,14 +65,30 @@ def check_unique(df: DataFrame, column: str, by: Sequence[str] = BY_REPO) -> Dat
 
 
 def quality_report(read_model: ReadByName, checks: Sequence[Check] = CHECKS) -> DataFrame:
-    """Run every check on the model that `read_model` gives for its name, and count its failures."""
+    """Run every check on the model that `read_model` gives for its name, and count its failures.
 
-    def outcome(check: Check) -> DataFrame:
-        find = check_unique if check.check_name == UNIQUE else check_not_null
-        return find(models[check.model], check.column_name).agg(*check.labels(), F.count("*").alias("failures"))
+    A model's nulls are counted in the pass that groups it by its unique column, so it is read once.
+    """
+
+    def outcomes(rows: DataFrame, unique: Check | None, not_null: Sequence[Check]) -> DataFrame:
+        nulls = {check: f"nulls_{number}" for number, check in enumerate(not_null)}
+        rows = rows.withColumns({name: F.isnull(check.column_name).cast("int") for check, name in nulls.items()})
+        failures = {check: F.coalesce(F.sum(name), F.lit(0)) for check, name in nulls.items()}
+        if unique:
+            sums = [F.sum(name).alias(name) for name in nulls.values()]
+            rows = rows.groupBy(*BY_REPO, unique.column_name).agg(F.count("*").alias("n_records"), *sums)
+            failures[unique] = F.count_if(F.isnotnull(unique.column_name) & (F.col("n_records") > 1))
+        counted = [F.struct(*check.labels(), count.alias("failures")) for check, count in failures.items()]
+        return rows.agg(F.array(*counted).alias("outcomes")).select(F.inline("outcomes"))
 
-    models = {name: read_model(name) for name in {check.model for check in checks}}
-    return union_all(map(outcome, checks)).withColumn("passed", F.col("failures") == 0)
+    def passes(model: str) -> Iterator[DataFrame]:
+        rows, own = read_model(model), [check for check in checks if check.model == model]
+        first, *others = [check for check in own if check.check_name == UNIQUE] or [None]
+        yield outcomes(rows, first, [check for check in own if check.check_name == NOT_NULL])
+        yield from (outcomes(rows, unique, []) for unique in others)
+
+    report = union_all(outcome for model in dict.fromkeys(check.model for check in checks) for outcome in passes(model))
+    return report.withColumn("passed", F.col("failures") == 0)
 
 
 def duplicate_keys(read_model: ReadByName, checks: Sequence[Check] = CHECKS) -> DataFrame:
@@ -84,16 +100,21 @@ def duplicate_keys(read_model: ReadByName, checks: Sequence[Check] = CHECKS) ->
     )
 
 
+def raw_columns(checks: Sequence[Check], check_name: str) -> dict[str, dict[Check, str]]:
+    """For each raw table, the checks of one kind that test its rows, with the column that each comes down to."""
+    traced: dict[str, dict[Check, str]] = defaultdict(dict)
+    for check in checks:
+        if check.check_name == check_name:
+            view = STAGING_VIEWS.get(check.model) or STAGING_VIEWS[_ROW_KEEPING_MARTS[check.model][0]]
+            traced[view.source][check] = view.source_column(check.column_name)
+    return traced
+
+
 def rows_with_nulls(read_raw: ReadByName, checks: Sequence[Check] = CHECKS) -> DataFrame:
     """The raw row, as JSON, behind every failure of a not-null check, since that is where it is repaired.
 
     Each raw table is read once for all of its checks.
     """
-    traced: dict[str, dict[Check, str]] = defaultdict(dict)
-    for check in checks:
-        if check.check_name == NOT_NULL:
-            view = STAGING_VIEWS.get(check.model) or STAGING_VIEWS[_ROW_KEEPING_MARTS[check.model][0]]
-            traced[view.source][check] = view.source_column(check.column_name)
 
     def failures(table: str, columns: Mapping[Check, str]) -> DataFrame:
         failed = [F.when(F.isnull(column), F.struct(*check.labels())) for check, column in columns.items()]
@@ -105,7 +126,7 @@ def rows_with_nulls(read_raw: ReadByName, checks: Sequence[Check] = CHECKS) -> D
             json_text(F.struct("*")).alias("raw_row"),
         )
 
-    return union_all(failures(table, columns) for table, columns in traced.items()).drop("check_name")
+    return union_all(failures(*traced) for traced in raw_columns(checks, NOT_NULL).items()).drop("check_name")
 
 
 def run_quality_report(spark: SparkSession, folder: str) -> DataFrame:

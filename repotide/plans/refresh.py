@@ -6,7 +6,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repotide.ingest.loader import IngestRun, ingest
+from repotide.ingest.loader import Hints, IngestRun, ingest
 from repotide.plans.marts import MARTS, build_marts, fct_star_growth_monthly, in_mart_order, table_summary
 from repotide.plans.staging import publish_staging_views
 from repotide.session import in_parallel
@@ -17,14 +17,16 @@ from repotide.sources.schemas import RAW_TABLES
 from repotide.sources.warehouse import Warehouse, scratch_copy, scratch_warehouse
 
 
-def refresh(landing: str, warehouse: Warehouse, guarded: Collection[str] = ()) -> IngestRun:
-    """Apply the responses in the Parquet folder `landing` to the warehouse, and rebuild what depends on them."""
-    return refresh_from(read_landed(warehouse.spark, landing, "responses"), warehouse, guarded)
+def refresh(landing: str, warehouse: Warehouse, guarded: Collection[str] = (), hints: Hints | None = None) -> IngestRun:
+    """Apply the new loads in the Parquet folder `landing` to the warehouse, and rebuild what depends on them."""
+    return refresh_from(read_landed(warehouse.spark, landing, "responses"), warehouse, guarded, hints)
 
 
-def refresh_from(responses: DataFrame, warehouse: Warehouse, guarded: Collection[str] = ()) -> IngestRun:
+def refresh_from(
+    responses: DataFrame, warehouse: Warehouse, guarded: Collection[str] = (), hints: Hints | None = None
+) -> IngestRun:
     """`refresh` for responses from any source. Each step runs only if the one before it succeeded."""
-    run = ingest(warehouse, responses, guarded=guarded)
+    run = ingest(warehouse, responses, guarded=guarded, hints=hints)
     transform(warehouse)
     return run
 

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repotide.functions.calendar import month_label, utc_date
+from repotide.functions.calendar import month_label
 from repotide.operators.history import versions
 from repotide.operators.joins import lookup, union_all
 from repotide.operators.timeseries import period_counts
@@ -15,9 +15,10 @@ from repotide.operators.windows import running_total
 from repotide.plans.marts import fct_star_growth_monthly
 from repotide.session import in_parallel, materialize
 from repotide.sources.folders import read_as_stored, read_table
+from repotide.sources.layouts import PERIOD, by_repo
 from repotide.sources.schemas import OVERVIEW_COUNTERS
-from repotide.sources.sinks import PERIOD, write_clustered, write_partitioned
-from repotide.sources.tables import Table
+from repotide.sources.sinks import load_replace, rows_of, write_clustered, write_partitioned
+from repotide.sources.tables import BATCH, Table
 from repotide.sources.warehouse import scratch_warehouse
 
 # Written with an incrementally updated mart: the loads that it already counts.
@@ -26,17 +27,17 @@ MERGED_LOADS = "merged_loads"
 
 def partition_forks(table: Table, forks: DataFrame) -> DataFrame:
     """Store forks in one folder per month of `created_at`."""
-    return write_partitioned(table, forks, month_label(utc_date("created_at")), ["repo", "created_at", "id"])
+    return write_partitioned(table, forks, "created_at", ["repo", "created_at", "id"])
 
 
 def partition_weeks(table: Table, commit_activity: DataFrame) -> DataFrame:
     """Store weekly statistics in one folder per month of `week_start`."""
-    return write_partitioned(table, commit_activity, F.substring("week_start", 1, 7), ["repo", "_row_id"])
+    return write_partitioned(table, commit_activity, "week_start", ["repo", "_row_id"])
 
 
 def read_months_since(table: Table, first_day: date) -> DataFrame:
     """The rows of a table stored by month, from the month of `first_day` on. Earlier folders stay unread."""
-    return table.read().where(F.col(PERIOD) >= f"{first_day:%Y-%m}")
+    return table.read_with_folders().where(F.col(PERIOD) >= f"{first_day:%Y-%m}").drop(BATCH)
 
 
 def compact_stargazers(stargazers: DataFrame) -> DataFrame:
@@ -92,23 +93,23 @@ def add_star_counts(mart: DataFrame, counts: DataFrame) -> DataFrame:
 def rebuild_star_growth(mart: Table, stargazers: DataFrame) -> None:
     """Write the monthly star mart in full, ready for `merge_star_loads`."""
     loads = stargazers.select("_load_id").distinct()
-    mart.replace({mart.name: fct_star_growth_monthly(stargazers), MERGED_LOADS: loads})
+    layout = by_repo(mart.spark, "star_year_month")
+    mart.replace({mart.name: fct_star_growth_monthly(stargazers), MERGED_LOADS: loads}, layout=layout)
 
 
 def merge_star_loads(mart: Table, stargazers: DataFrame) -> DataFrame:
     """Add whole loads of stars to the mart without reading older ones; return it with each row's `action`.
 
-    Only the repositories in those loads are recomputed. The ids of the merged loads are written with the
-    mart, so a load that is merged twice counts once.
+    Only the repositories in those loads are recomputed, and only their buckets rewritten. The ids of the merged
+    loads are written with the mart, so a load that is merged twice counts once.
     """
     before, merged_loads = mart.read(), mart.read(MERGED_LOADS)
     counts = materialize(lookup(monthly_star_counts(stargazers, "_load_id"), merged_loads, ["_load_id"], "left_anti"))
     touched = counts.select("repo").distinct()
-    recomputed = materialize(add_star_counts(lookup(before, touched, ["repo"], "left_semi"), counts))
-    after = recomputed.unionByName(lookup(before, touched, ["repo"], "left_anti").withColumn("action", F.lit("kept")))
-    all_loads = merged_loads.union(counts.select("_load_id").distinct())
-    mart.replace({mart.name: after.drop("action"), MERGED_LOADS: all_loads})
-    return after
+    recomputed = materialize(add_star_counts(rows_of(mart, touched), counts))
+    new_loads = counts.select("_load_id").distinct()
+    load_replace(mart, {mart.name: recomputed.drop("action"), MERGED_LOADS: new_loads}, touched)
+    return recomputed.unionByName(lookup(before, touched, ["repo"], "left_anti").withColumn("action", F.lit("kept")))
 
 
 def run_write_partitioned(spark: SparkSession, folder: str) -> DataFrame:

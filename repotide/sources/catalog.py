@@ -8,10 +8,10 @@ from __future__ import annotations
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from repotide.functions.identifiers import quoted
-from repotide.sources.tables import Table
+from repotide.sources.tables import BATCH, NULL_DIVISION, Part, Table
 
 
 def qualified(namespace: str, name: str) -> str:
@@ -39,10 +39,19 @@ def publish_table(df: DataFrame, name: str, namespace: str) -> DataFrame:
     spark = df.sparkSession
     table = Table(spark, namespace_folder(spark, namespace), name)
     table.replace(df)
-    register_folder(spark, namespace, name, table.folders()[name][0], df.schema)
+    register_table(table, namespace)
     return spark.table(qualified(namespace, name))
 
 
+def register_table(table: Table, namespace: str) -> None:
+    """Name a table that is always replaced whole. If it is one folder, the name shows its columns and no others."""
+    if table.layout().folders:
+        register_batches(table, namespace)
+    else:
+        (part,) = table.parts()
+        register_folder(table.spark, namespace, table.name, f"{table.path}/{part.folder}", table.schemas()[table.name])
+
+
 def namespace_folder(spark: SparkSession, namespace: str) -> str:
     return unquote(spark.catalog.getDatabase(quoted(namespace)).locationUri)
 
@@ -57,31 +66,41 @@ def register_folder(spark: SparkSession, namespace: str, name: str, path: str, s
         spark.sql(f"CREATE TABLE {table} ({_columns(schema)}) USING parquet LOCATION {_text(path)}")
 
 
-def register_batches(source: Table, namespace: str) -> None:
-    """Register a table and its children in `namespace`, with each current batch as a `_batch` partition."""
+def register_batches(source: Table, namespace: str, suffix: str = "") -> None:
+    """Register a table and its children in `namespace`, with each current folder as a partition.
+
+    If folders have left a table, it is registered anew under another name first, so it never reads as empty.
+    """
     spark = source.spark
-    folders = source.folders()
     for name, schema in source.schemas().items():
-        table = qualified(namespace, name)
-        columns = StructType([*schema]).add("_batch", "string")
-        wanted = {path.split("/")[-2]: path for path in folders.get(name, [])}
-        known = set()
+        table, draft = (qualified(namespace, prefix + name + suffix) for prefix in ("", "_next_"))
+        keys = [BATCH, *source.layout(name).folders]
+        columns = StructType([*schema, *[StructField(key, StringType()) for key in keys]])
+        wanted = {f"{BATCH}={part.batch}/{part.subfolder}".rstrip("/"): part for part in source.parts(name)}
         if _has_columns(spark, table, columns):
-            known = {row[0].partition("=")[2] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
-        if not known or not known <= wanted.keys():
-            known = set()
+            known = {partition for (partition,) in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+            if known <= wanted.keys():
+                _add_partitions(source, table, keys, [wanted[partition] for partition in wanted.keys() - known])
+                continue
+        target = draft if _is_registered(spark, table) else table
+        _forget(spark, target)
+        spark.sql(
+            f"CREATE TABLE {target} ({_columns(columns)}) USING parquet "
+            f"PARTITIONED BY ({', '.join(keys)}) LOCATION {_text(source.path)}"
+        )
+        _add_partitions(source, target, keys, list(wanted.values()))
+        if target == draft:
             _forget(spark, table)
-            spark.sql(
-                f"CREATE TABLE {table} ({_columns(columns)}) USING parquet "
-                f"PARTITIONED BY (_batch) LOCATION {_text(source.path)}"
-            )
-        added = [
-            f"PARTITION (_batch = {_text(batch)}) LOCATION {_text(path)}"
-            for batch, path in wanted.items()
-            if batch not in known
-        ]
-        if added:
-            spark.sql(f"ALTER TABLE {table} ADD {' '.join(added)}")
+            spark.sql(f"ALTER TABLE {draft} RENAME TO {table}")
+
+
+def _add_partitions(source: Table, table: str, keys: list[str], parts: list[Part]) -> None:
+    def partition(part: Part) -> str:
+        values = (f"{key} = {_text(value)}" for key, value in zip(keys, [part.batch, part.division or NULL_DIVISION]))
+        return f"PARTITION ({', '.join(values)}) LOCATION {_text(f'{source.path}/{part.folder}')}"
+
+    if parts:
+        source.spark.sql(f"ALTER TABLE {table} ADD {' '.join(map(partition, parts))}")
 
 
 def _is_registered(spark: SparkSession, table: str) -> bool:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -18,10 +20,20 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(location) or [])
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file that must not exist yet."""
+def read_text(spark: SparkSession, path: str) -> str:
+    files, location = _resolve(spark, path)
+    with closing(files.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that must not exist yet. Readers see all of it or nothing."""
     files, location = _resolve(spark, path)
-    files.create(location, False).close()
+    draft = location.suffix(".draft")
+    with closing(files.create(draft, False)) as stream:
+        stream.write(bytearray(text.encode()))
+    if files.exists(location) or not files.rename(draft, location):
+        raise FileExistsError(path)
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

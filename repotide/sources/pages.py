@@ -8,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repotide.functions.parsing import allow_repeated_keys, json_values
+from repotide.operators.bloom import prefiltered
 from repotide.operators.joins import lookup
-from repotide.sources.resources import PAGE_SIZE, PAGED_RESOURCES, Field, record_type
+from repotide.sources.resources import COMMIT_ACTIVITY, PAGE_SIZE, PAGED_RESOURCES, record_type
 from repotide.sources.responses import (
     EVENT_TIME_FIELDS,
     LISTING,
@@ -19,7 +21,6 @@ from repotide.sources.responses import (
     body_records,
     field_by_resource,
     is_answer,
-    without_copies,
 )
 
 
@@ -52,10 +53,11 @@ def newest_listing_pages(pages: DataFrame) -> DataFrame:
 def with_bodies(pages: DataFrame, responses: DataFrame) -> DataFrame:
     """The pages with the `body` of their deciding response.
 
-    While the pages are few enough to broadcast, Spark moves the semi-join below the removal of copies and
-    shuffles only the wanted bodies. Otherwise copies go first, so they cannot pile up in one join task.
+    While the pages are few enough to broadcast, Spark moves the semi-join below the removal of copies. Otherwise
+    a Bloom filter drops the other pages at the scan. Either way, only the wanted bodies are shuffled.
     """
-    wanted = without_copies(responses.select(*REQUEST, "body")).join(pages, REQUEST, "left_semi")
+    bodies = prefiltered(responses.select(*REQUEST, "body"), pages, REQUEST)
+    wanted = bodies.dropDuplicates(REQUEST).join(pages, REQUEST, "left_semi")
     return wanted.join(pages, REQUEST) if set(pages.columns) - set(REQUEST) else wanted
 
 
@@ -81,21 +83,25 @@ def _decided_pages(responses: DataFrame) -> DataFrame:
 
 def _summaries(responses: DataFrame) -> DataFrame:
     """Each response's page, and in `answer` what it holds if it is one that can decide the page."""
-    records = body_records(record_type(*EVENT_TIME_FIELDS.values(), Field("days")))
+    allow_repeated_keys(responses.sparkSession)
+    records = body_records(record_type(*EVENT_TIME_FIELDS.values()))
+    weeks = F.when((F.col("resource") == COMMIT_ACTIVITY.name) & (F.col("status") == OK), json_values(F.col("body")))
     times = F.transform("records", lambda record: field_by_resource(record, EVENT_TIME_FIELDS))
     answer = F.expr(
         """struct(
             attempt,
             status,
             array_size(records) AS n_records,
-            aggregate(records, 0L, (n, week) -> n + coalesce(json_array_length(week.days), 0)) AS n_days,
+            aggregate(
+                weeks, 0L, (n, week) -> n + coalesce(array_size(try_variant_get(week, '$.days', 'array<variant>')), 0)
+            ) AS n_days,
             array_max(times) AS newest,
             try_element_at(times, -1) AS last_time,
             array_compact(transform(times, (time, position) -> IF(time IS NULL, position, NULL))) AS untimed
         )"""
     )
     return (
-        responses.withColumn("records", records)
+        responses.withColumns({"records": records, "weeks": weeks})
         .withColumn("times", F.when(F.col("resource").isin(*EVENT_TIME_FIELDS), times))
         .select(*PAGE, F.when(is_answer(), answer).alias("answer"))
     )

@@ -8,30 +8,55 @@ from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from repotide.functions.parsing import iso_instant, whole_number
+from repotide.functions.identifiers import SEPARATOR, is_plain_name
+from repotide.functions.parsing import NUMBER_MARK, iso_date, iso_instant, unmark_numbers, whole_number
+from repotide.operators.nested import sibling_name
 
 # How the source is asked: records per page, polls per request, and where every cursor starts.
 PAGE_SIZE = 100
 MAX_ATTEMPTS = 10
 INITIAL_CURSOR = datetime(2021, 10, 1, tzinfo=UTC)
 
+HINT_TYPES = ("string", "bigint", "double", "boolean", "date", "timestamp")
+
+# The columns that say where a record was found, or that the loader works with.
+_RESERVED = ("repo", "resource", "load_id", "page", "attempt", "record_index", "json", "cursor", "week_start")
+
 
 @dataclass(frozen=True)
 class Field:
-    """Where a column's value stands in a record, as a dotted path, and the column's type."""
+    """Where a column's value stands in a record, as a dotted path, and the column's type.
+
+    A column of `misfits` has instead the text of each value that is not of that type.
+    """
 
     path: str
     data_type: str = "string"
-
-    def read(self, record: Column) -> Column:
-        """The typed value from a struct parsed with `record_type`; null if missing or unreadable."""
-        text = reduce(Column.getField, self.path.split("."), record)
-        if self.data_type == "bigint":
-            return whole_number(text)
-        if self.data_type == "timestamp":
-            return iso_instant(text)
-        return text
+    misfits: bool = False
+
+    def read(self, record: Column, marked: bool = False) -> Column:
+        """The typed value from a struct parsed with `record_type`; null if missing or unreadable.
+
+        `marked` says that the JSON went through `mark_numbers`, without which a `double` takes digits only.
+        """
+        raw = reduce(Column.getField, self.path.split("."), record)
+        text = unmark_numbers(raw) if marked else raw
+        match self.data_type:
+            case "bigint":
+                value = whole_number(text)
+            case "double":
+                value = F.when(raw.rlike(rf"^{NUMBER_MARK}|^\d+\z"), text).try_cast("double")
+            case "boolean":
+                value = F.when(text.isin("true", "false"), text == "true")
+            case "date":
+                value = iso_date(text)
+            case "timestamp":
+                value = iso_instant(text)
+            case _:
+                value = text
+        return F.when(value.isNull(), text) if self.misfits else value
 
 
 def record_type(*fields: Field) -> str:
@@ -61,6 +86,29 @@ class Resource:
     cursor: str | None = None
     paged: bool = True
     open: bool = False
+    hinted: tuple[str, ...] = ()
+
+    def with_hints(self, hints: Mapping[str, str]) -> Resource:
+        """The resource with these columns declared as one of `HINT_TYPES`, whatever their values suggest.
+
+        A `string` takes any value, an object or a list as its JSON text. A value that another type cannot take
+        goes, as text, to `<column>__v_string`. The key and the cursor decide what loads, so they take no hints.
+        """
+        pinned = {}
+        for name, data_type in hints.items():
+            if data_type not in HINT_TYPES or not all(map(is_plain_name, name.split(SEPARATOR))):
+                raise ValueError(f"{self.name}.{name}: a hint needs a snake-case column and a type of {HINT_TYPES}")
+            if name in (self.key, self.cursor, *_RESERVED) or self.name == REPO_OVERVIEW.name:
+                raise ValueError(f"{self.name}.{name} has a fixed type")
+            path = self.columns[name].path if name in self.columns else name.replace(SEPARATOR, ".")
+            pinned[name] = Field(path, data_type)
+            if data_type != "string":
+                pinned[sibling_name(name, "string")] = Field(path, data_type, misfits=True)
+        columns = {**self.columns, **pinned}
+        paths = {field.path for field in columns.values()}
+        if any(inner.startswith(f"{outer}.") for outer in paths for inner in paths):
+            raise ValueError(f"{self.name}: an object and a field inside it cannot both be declared")
+        return replace(self, columns=columns, hinted=tuple(pinned))
 
     def only(self, *names: str) -> Resource:
         """The resource cut down to these columns, so that parsing skips all other fields."""

@@ -10,8 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repotide.functions.calendar import epoch_to_date_label, truncate_time
-from repotide.functions.parsing import json_elements, json_fields, json_record, json_records, whole_number
+from repotide.functions.parsing import (
+    allow_repeated_keys,
+    json_fields,
+    json_record,
+    json_records,
+    json_values,
+    mark_numbers,
+    whole_number,
+)
+from repotide.operators.bloom import might_match
 from repotide.operators.windows import first_per_key
+from repotide.session import materialize
 from repotide.sources.resources import (
     COMMIT_ACTIVITY,
     CONTRIBUTORS,
@@ -40,8 +50,15 @@ def successful(responses: DataFrame, *resources: str) -> DataFrame:
 
 
 def without_copies(responses: DataFrame) -> DataFrame:
-    """One row per request, however often it was landed."""
-    return responses.dropDuplicates(REQUEST)
+    """One row per request, however often it was landed. Only requests that may have copies have their bodies shuffled."""
+    repeated = might_match(materialize(responses.groupBy(*REQUEST).count().where("count > 1")), REQUEST)
+    return responses.where(~repeated).unionByName(responses.where(repeated).dropDuplicates(REQUEST))
+
+
+def with_marked_bodies(responses: DataFrame) -> DataFrame:
+    """The responses, ready for a parse that keeps every field and every number as it was written."""
+    allow_repeated_keys(responses.sparkSession)
+    return responses.withColumn("body", mark_numbers(F.col("body")))
 
 
 def is_answer() -> Column:
@@ -65,19 +82,21 @@ def field_by_resource(record: Column, fields: dict[str, Field]) -> Column:
 def explode_records(responses: DataFrame, resource: Resource) -> DataFrame:
     """One row per element of each `body`: the other columns, `record_index` and the declared columns.
 
-    An open resource also gets the whole record as `json`, and a week gets its date as `week_start`.
+    An open resource also gets the whole record as the variant `json`, and a week gets its date as `week_start`.
     """
-    declared = record_type(*resource.columns.values())
     kept = [name for name in responses.columns if name != "body"]
+    marked = resource.open or bool(resource.hinted)
+    if marked:
+        responses = with_marked_bodies(responses)
+    records = json_records(F.col("body"), record_type(*resource.columns.values()))
     if resource.open:
-        elements = F.posexplode(json_elements(F.col("body"))).alias("record_index", "json")
-        rows = responses.select(*kept, elements).withColumn("_record", json_record(F.col("json"), declared))
+        pairs = F.zip_with(records, json_values(F.col("body")), lambda a, b: F.struct(a.alias("_record"), b.alias("json")))
+        rows = responses.select(*kept, F.posexplode(pairs)).selectExpr(*kept, "pos AS record_index", "col.*")
     else:
-        elements = F.posexplode(json_records(F.col("body"), declared)).alias("record_index", "_record")
-        rows = responses.select(*kept, elements)
-    columns = {name: field.read(F.col("_record")) for name, field in resource.columns.items()}
+        rows = responses.select(*kept, F.posexplode(records).alias("record_index", "_record"))
+    columns = {name: field.read(F.col("_record"), marked) for name, field in resource.columns.items()}
     rows = rows.withColumns({"record_index": F.col("record_index").cast("bigint"), **columns}).drop("_record")
-    if resource is COMMIT_ACTIVITY:
+    if resource.name == COMMIT_ACTIVITY.name:
         rows = rows.withColumn("week_start", epoch_to_date_label(F.col("week")))
     return rows
 

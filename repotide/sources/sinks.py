@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repotide.functions.identifiers import quoted
 from repotide.operators.joins import lookup
 from repotide.operators.nested import evolve_schema
-from repotide.sources.tables import Table
-
-PERIOD = "_period"
+from repotide.session import in_parallel
+from repotide.sources.layouts import Layout
+from repotide.sources.tables import BATCH, Part, Table
 
 
 def append_missing(table: Table, rows: DataFrame, key: Sequence[str], among: Column | str = "true") -> DataFrame:
@@ -31,44 +32,82 @@ def load_append(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def load_replace(table: Table, frames: Mapping[str, DataFrame], groups: DataFrame) -> DataFrame:
-    """Replace the rows of some groups by `frames`, in the table and all its child tables at once.
+    """Replace the rows of some groups by `frames`, in the table and all its child tables at once; return the table.
 
-    `groups` has one row per group, in the columns that identify it. Other groups keep their rows.
+    `groups` has one row per group, in the columns that identify it. Only the folders that can hold those groups
+    are written again. A table without those columns just gains its frame.
     """
-    kept = {name: lookup(rows, groups, groups.columns, "left_anti") for name, rows in table.read_all().items()}
+    names = [name for name, schema in table.schemas().items() if set(groups.columns) <= set(schema.names)]
+    touched = in_parallel(table.spark, lambda name: _parts_holding(table, name, groups), names)
+    kept = {
+        name: lookup(table.read(name, parts), groups, groups.columns, "left_anti")
+        for name, parts in zip(names, touched)
+        if parts
+    }
     merged = {name: evolve_schema(kept[name], rows) if name in kept else rows for name, rows in frames.items()}
-    return table.replace(kept | merged)
+    table.edit(list(chain(*touched)), kept | merged)
+    return table.read()
 
 
-def write_partitioned(table: Table, rows: DataFrame, period: Column, sort_by: Sequence[str]) -> DataFrame:
-    """Rewrite the table with one folder per value of `period`, which is read back as `_period`.
+def rows_of(table: Table, groups: DataFrame) -> DataFrame:
+    """The table's rows of some groups, read from just the folders that can hold them."""
+    return lookup(table.read(parts=_parts_holding(table, table.name, groups)), groups, groups.columns, "left_semi")
 
-    Range partitioning by period and `sort_by` gives a quiet period a single file and spreads a busy one
-    over many tasks, where hashing by period would leave it to one.
-    """
-    labelled = rows.withColumn(PERIOD, F.nullif(period, F.lit("")))
-    return table.replace(_in_ranges(labelled, [PERIOD, *sort_by]), partition_by=[PERIOD])
+
+def write_partitioned(table: Table, rows: DataFrame, month_of: str, sort_by: Sequence[str]) -> DataFrame:
+    """Rewrite the table with one folder per month, which later writes keep; return it with each row's `_period`."""
+    table.replace(rows, layout=Layout(tuple(sort_by), month_of=month_of, clustered=True))
+    return table.read_with_folders()
 
 
 def write_clustered(table: Table, rows: DataFrame, columns: Sequence[str], files: int | None = None) -> DataFrame:
-    """Rewrite the table so that each file holds one stretch of the order of `columns`.
+    """Rewrite the table so that each file holds one stretch of the order of `columns`, as later writes will.
 
     Parquet's min/max statistics then let a filter on the leading columns skip the other files.
     """
-    return table.replace(_in_ranges(rows, columns, files))
+    return table.replace(rows, layout=Layout(tuple(columns), clustered=True), ranges=files)
 
 
-def compact(table: Table) -> DataFrame:
-    """Rewrite the many small batches of a table and its children as one, with evenly sized files."""
-    return table.replace({name: rows.hint("rebalance") for name, rows in table.read_all().items()})
+def compact(table: Table, file_bytes: int = 256 << 20) -> None:
+    """Merge the small files of a table and its children into files of about `file_bytes`, in their layouts.
 
-
-def _in_ranges(rows: DataFrame, columns: Sequence[str], parts: int | None = None) -> DataFrame:
-    """The rows in sorted ranges of even size.
-
-    A hash of the row breaks ties, and among copies their input split does, so any value can be cut up.
+    A month or bucket that is one batch of large files already stays as it is, and the files never become more.
     """
-    keys = [*columns, F.hash(*map(quoted, rows.columns)), "_split"]
-    tagged = rows.withColumn("_split", F.spark_partition_id())
-    ranged = tagged.repartitionByRange(parts, *keys) if parts else tagged.repartitionByRange(*keys)
-    return ranged.drop("_split").sortWithinPartitions(*columns)
+
+    def plan(name: str) -> tuple[list[Part], int]:
+        files = table.read_with_folders(name).select(_division(table, name), "_metadata.file_path", "_metadata.file_size")
+        sizes = files.distinct().groupBy("division").agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+        parts = table.parts(name)
+        n_parts = Counter(part.division for part in parts)
+        untidy = {
+            size.division: size
+            for size in sizes.collect()
+            if n_parts[size.division] > 1 or size.files > 2 * size.bytes // file_bytes + 1
+        }
+        # Each cut between two ranges adds one file to the one that every division needs.
+        spare_files = sum(size.files - 1 for size in untidy.values())
+        cuts = min(sum(size.bytes for size in untidy.values()) // file_bytes, spare_files)
+        return [part for part in parts if part.division in untidy], cuts + 1
+
+    names = [name for name in table.schemas() if table.parts(name)]
+    plans = {name: plan for name, plan in zip(names, in_parallel(table.spark, plan, names)) if plan[0]}
+    if plans:
+        parts, ranges = zip(*plans.values())
+        table.merge(list(chain(*parts)), dict(zip(plans, ranges)))
+
+
+def _parts_holding(table: Table, name: str, groups: DataFrame) -> list[Part]:
+    """A group's bucket follows from its key. In any other layout, a scan of the key columns finds its folders."""
+    layout, parts = table.layout(name), table.parts(name)
+    if not parts:
+        return []
+    if layout.bucket_by in groups.columns and not layout.month_of:
+        buckets = {bucket for (bucket,) in groups.select(layout.division(groups)).distinct().collect()}
+        return [part for part in parts if part.division in buckets]
+    rows = lookup(table.read_with_folders(name), groups, groups.columns, "left_semi")
+    holding = set(map(tuple, rows.select(BATCH, _division(table, name)).distinct().collect()))
+    return [part for part in parts if (part.batch, part.division) in holding]
+
+
+def _division(table: Table, name: str) -> Column:
+    return F.coalesce(*table.layout(name).folders, F.lit(None).cast("string")).alias("division")

@@ -1,134 +1,237 @@
 """Parquet tables that are written one batch folder at a time.
 
-    forks/00000001-full/forks/part-*.parquet
-    forks/00000001-full/_DONE
-    forks/00000002-add/forks/part-*.parquet
-    forks/00000002-add/forks__topics/part-*.parquet
-    forks/00000002-add/_DONE
-
-A table is its newest finished `full` batch and the finished `add` batches after it. Since `_DONE` is
-written last and nothing is ever overwritten, a failed job leaves the table as it was, and a parent and
-its child tables change together. There must be only one writer per table at a time.
+    forks/_batch=00000001-full/_table=forks/_period=2025-11/part-*.parquet
+    forks/_batch=00000001-full/_DONE
+    forks/_batch=00000002-add/_table=forks/_period=2025-12/part-*.parquet
+    forks/_batch=00000002-add/_table=forks__topics/_bucket=3/part-*.parquet
+    forks/_batch=00000002-add/_DONE
+
+The newest `_DONE` lists the folders that make up the table, with its schemas and layouts. Since it is written
+last and nothing is ever overwritten, a failed job leaves the table as it was, and a parent and its child tables
+change together. There must be only one writer per table at a time.
 """
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from itertools import chain
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from repotide.operators.nested import align_to_schema
 from repotide.session import in_parallel
-from repotide.sources.files import absolute_path, create_marker, matching_paths
+from repotide.sources.files import absolute_path, create_text, matching_paths, read_text
+from repotide.sources.layouts import Layout
 
 log = logging.getLogger(__name__)
 
+BATCH = "_batch"
+NULL_DIVISION = "__HIVE_DEFAULT_PARTITION__"
+
+Rows = DataFrame | Mapping[str, DataFrame]
+
+
+class Part(NamedTuple):
+    """A folder of Parquet files: what one batch wrote to one table, or to one division of it."""
+
+    batch: str
+    table: str
+    subfolder: str = ""
+
+    @property
+    def folder(self) -> str:
+        return f"{BATCH}={self.batch}/_table={self.table}/{self.subfolder}".rstrip("/")
+
+    @property
+    def division(self) -> str | None:
+        value = unquote(self.subfolder.partition("=")[2])
+        return None if value in ("", NULL_DIVISION) else value
+
+
+@dataclass(frozen=True)
+class _Contents:
+    """What a `_DONE` file says. `last_removal` is the last batch that may have taken rows away."""
+
+    parts: Sequence[Part] = ()
+    schemas: dict[str, StructType] = field(default_factory=dict)
+    layouts: dict[str, Layout] = field(default_factory=dict)
+    last_removal: str = ""
+
+    def dumps(self) -> str:
+        schemas = {name: schema.jsonValue() for name, schema in self.schemas.items()}
+        return json.dumps(vars(self) | {"schemas": schemas}, default=asdict)
+
+    @classmethod
+    def loads(cls, text: str) -> _Contents:
+        saved = json.loads(text)
+        return cls(
+            [Part(*part) for part in saved["parts"]],
+            {name: StructType.fromJson(schema) for name, schema in saved["schemas"].items()},
+            {name: Layout(**own | {"sort_by": tuple(own["sort_by"])}) for name, own in saved["layouts"].items()},
+            saved["last_removal"],
+        )
+
 
 class Table:
     """A table and the tables that are written with it.
 
-    `declared` has the schemas to assume for tables that have not been written yet. The writing methods
-    take one DataFrame, for the table itself, or several by name.
+    Until one of them has been written, it has its schema in `declared`, if any, and the `default_layout`. The
+    writing methods take one DataFrame, for the table itself, or several by name, and then call `after_write`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, name: str, declared: Mapping[str, str] | None = None):
+    def __init__(self, spark: SparkSession, folder: str, name: str, default_layout: Layout = Layout()):
         self.spark = spark
         self.name = name
         self.path = absolute_path(spark, f"{folder}/{name}")
-        self.declared = dict(declared or {})
-        self._schema_by_folder: dict[str, StructType] = {}
+        self.default_layout = default_layout
+        self.declared: dict[str, str] = {}
+        self.after_write: Callable[[Table], object] = lambda table: None
+        self._cached = ("", _Contents())
 
     def batches(self) -> list[str]:
-        """The names of the batches that make up the table now, oldest first."""
-        finished = self._finished()
-        full = [index for index, batch in enumerate(finished) if batch.split("-")[1] == "full"]
-        return finished[max(full, default=0) :]
+        """The names of the batches that hold the current rows, oldest first."""
+        return sorted({part.batch for part in self._contents().parts})
 
-    def superseded(self) -> list[str]:
-        """The batch folders that only queries started before a replacement can still be reading."""
-        first = min(self.batches(), default="")
-        return [f"{self.path}/{parts[-1]}" for parts in self._glob("[0-9]*") if parts[-1] < first]
-
-    def folders(self) -> dict[str, list[str]]:
-        """The current Parquet folders of each written table, oldest first."""
-        current = set(self.batches())
-        folders: dict[str, list[str]] = {}
-        for *_, batch, name in self._glob("*/[^_.]*"):
-            if batch in current:
-                folders.setdefault(name, []).append(f"{self.path}/{batch}/{name}")
-        return folders
-
-    def read(self, name: str | None = None, after: str = "") -> DataFrame:
-        """The rows as they are now, or only those added `after` a batch. Later writes do not change the result."""
-        name = name or self.name
-        return self._read(name, [path for path in self.folders().get(name, []) if path.split("/")[-2] > after])
-
-    def read_all(self) -> dict[str, DataFrame]:
-        folders = {name: [] for name in self.declared} | self.folders()
-        return {name: self._read(name, paths) for name, paths in folders.items()}
+    def parts(self, name: str | None = None) -> list[Part]:
+        return [part for part in self._contents().parts if part.table == (name or self.name)]
 
     def schemas(self) -> dict[str, StructType]:
-        return {name: rows.schema for name, rows in self.read_all().items()}
+        stored = self._contents().schemas
+        return {name: StructType.fromDDL(ddl) for name, ddl in self.declared.items() if name not in stored} | stored
+
+    def layout(self, name: str | None = None) -> Layout:
+        return self._contents().layouts.get(name or self.name, self.default_layout)
+
+    def version(self) -> str:
+        """The name of the newest finished batch; empty if there is none."""
+        return max(self._batch_names("/_DONE"), default="")
+
+    def only_grew_since(self, version: str) -> bool:
+        return self._contents().last_removal <= version
 
     def has_label(self, label: str) -> bool:
         """Whether a batch with this label was finished, which lets a retried step skip its write."""
-        return label in map(_label_of, self._finished())
+        return label in map(_label_of, self._batch_names("/_DONE"))
 
     def last_label(self) -> str | None:
-        return _label_of(max(self._finished(), default=""))
+        return _label_of(self.version())
 
-    def append(self, rows: DataFrame | Mapping[str, DataFrame], label: str | None = None) -> DataFrame:
+    def superseded(self) -> list[str]:
+        """The folders that only queries started before a replacement can still be reading."""
+        current = {f"{self.path}/{part.folder}" for part in self._contents().parts}
+        above = {folder.rsplit("/", levels)[0] for folder in current for levels in (1, 2)}
+
+        def unused(folder: str) -> list[str]:
+            if folder in above:
+                return list(chain(*map(unused, matching_paths(self.spark, f"{folder}/*=*"))))
+            return [] if folder in current else [folder]
+
+        newest = self.version()
+        return list(chain(*(unused(f"{self.path}/{BATCH}={batch}") for batch in self._batch_names() if batch < newest)))
+
+    def read(self, name: str | None = None, parts: Sequence[Part] | None = None) -> DataFrame:
+        """The rows as they are now, or only those in some `parts`. Later writes do not change the result."""
+        return self.read_with_folders(name, parts).drop(BATCH, *self.layout(name).folders)
+
+    def read_with_folders(self, name: str | None = None, parts: Sequence[Part] | None = None) -> DataFrame:
+        """`read`, with each row's `_batch` and `_period` or `_bucket`. A filter on those skips whole folders."""
+        name, schemas = name or self.name, self.schemas()
+        if name not in schemas:
+            raise FileNotFoundError(f"Table {name} has not been written to {self.path}")
+        partitions = [StructField(column, StringType()) for column in (BATCH, *self.layout(name).folders)]
+        schema = StructType([*schemas[name], *partitions])
+        parts = self.parts(name) if parts is None else [part for part in parts if part.table == name]
+        if not parts:
+            return self.spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(schema)))).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*[f"{self.path}/{part.folder}" for part in parts]).drop("_table")
+
+    def read_all(self) -> dict[str, DataFrame]:
+        return {name: self.read(name) for name in self.schemas()}
+
+    def append(self, rows: Rows, label: str | None = None) -> DataFrame:
         """Add rows, with any new columns, and return the table's new rows as written."""
-        stored = self.schemas()
-        aligned = {
-            name: align_to_schema(frame, stored[name]) if name in stored else frame
-            for name, frame in self._by_name(rows).items()
-        }
-        return self._write("add", aligned, label)
+        return self.read(parts=self._write("add", self._aligned(rows), label))
 
     def replace(
-        self, rows: DataFrame | Mapping[str, DataFrame], label: str | None = None, partition_by: Sequence[str] = ()
+        self, rows: Rows, label: str | None = None, layout: Layout | None = None, ranges: int | None = None
     ) -> DataFrame:
         """Make `rows`, which may be computed from the table, its whole content; return them as written."""
-        return self._write("full", self._by_name(rows), label, partition_by)
+        return self.read(parts=self._write("full", self._by_name(rows), label, (), layout, {self.name: ranges}))
+
+    def edit(self, parts: Collection[Part], rows: Rows) -> None:
+        """Put `rows` in the place of some parts. The other parts stay where they are."""
+        self._write("edit", self._aligned(rows), None, parts)
 
-    def _by_name(self, rows: DataFrame | Mapping[str, DataFrame]) -> Mapping[str, DataFrame]:
+    def merge(self, parts: Sequence[Part], ranges: Mapping[str, int]) -> None:
+        """Write the rows of some parts again, those of each table cut into its number of `ranges`."""
+        self._write("merge", {name: self.read(name, parts) for name in ranges}, None, parts, None, ranges)
+
+    def set_layout(self, layout: Layout) -> None:
+        """Keep `layout` with the table for all later writes, and bring any stored rows into it."""
+        if layout != self._contents().layouts.get(self.name):
+            parts = self.parts()
+            self._write("merge", {self.name: self.read()} if parts else {}, None, parts, layout)
+
+    def _by_name(self, rows: Rows) -> Mapping[str, DataFrame]:
         return {self.name: rows} if isinstance(rows, DataFrame) else rows
 
+    def _aligned(self, rows: Rows) -> Mapping[str, DataFrame]:
+        stored = self.schemas()
+        return {
+            name: align_to_schema(frame, stored[name]) if name in stored else frame
+            for name, frame in self._by_name(rows).items()
+        }
+
     def _write(
-        self, mode: str, frames: Mapping[str, DataFrame], label: str | None, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
-        number = max((int(parts[-1].split("-")[0]) for parts in self._glob("[0-9]*")), default=0) + 1
-        batch = f"{self.path}/{number:08d}-{mode}" + (f"-{label}" if label else "")
-
-        def write(name: str) -> None:
-            frames[name].write.partitionBy(*partition_by).parquet(f"{batch}/{name}")
-            self._schema_by_folder[f"{batch}/{name}"] = frames[name].schema
-
-        in_parallel(self.spark, write, frames)
-        create_marker(self.spark, f"{batch}/_DONE")
-        log.info("Wrote %s", batch)
-        return self._read(self.name, [f"{batch}/{self.name}"])
-
-    def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            if name not in self.declared:
-                raise FileNotFoundError(f"Table {name} has not been written to {self.path}")
-            return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{self.declared[name]}>>)) LIMIT 0")
-        # Appends carry all earlier columns, so the newest batch has the whole schema.
-        newest = folders[-1]
-        if newest not in self._schema_by_folder:
-            self._schema_by_folder[newest] = self.spark.read.parquet(newest).schema
-        return self.spark.read.schema(self._schema_by_folder[newest]).parquet(*folders)
-
-    def _finished(self) -> list[str]:
-        return [parts[-2] for parts in self._glob("*/_DONE")]
-
-    def _glob(self, pattern: str) -> list[list[str]]:
-        """The matching paths in order, each split into its parts."""
-        return [path.split("/") for path in matching_paths(self.spark, f"{self.path}/{pattern}")]
+        self,
+        mode: str,
+        frames: Mapping[str, DataFrame],
+        label: str | None,
+        replaced: Collection[Part] = (),
+        layout: Layout | None = None,
+        ranges: Mapping[str, int | None] | None = None,
+    ) -> list[Part]:
+        before = self._contents()
+        number = max((int(batch.split("-")[0]) for batch in self._batch_names()), default=0) + 1
+        batch = f"{number:08d}-{mode}" + (f"-{label}" if label else "")
+        layouts = before.layouts | ({self.name: layout} if layout else {})
+        layouts |= {name: layouts.get(name, self.default_layout).within(rows.columns) for name, rows in frames.items()}
+
+        def write(name: str) -> list[Part]:
+            path, folders = f"{self.path}/{Part(batch, name).folder}", layouts[name].folders
+            layouts[name].arrange(frames[name], (ranges or {}).get(name)).write.partitionBy(*folders).parquet(path)
+            subfolders = matching_paths(self.spark, f"{path}/*=*") if folders else [""]
+            return [Part(batch, name, subfolder.rpartition("/")[2]) for subfolder in subfolders]
+
+        written = list(chain(*in_parallel(self.spark, write, frames)))
+        kept = _Contents() if mode == "full" else before
+        after = _Contents(
+            sorted(set(kept.parts) - set(replaced)) + written,
+            kept.schemas | {name: rows.schema for name, rows in frames.items()},
+            layouts,
+            batch if mode in ("full", "edit") else before.last_removal,
+        )
+        create_text(self.spark, f"{self.path}/{BATCH}={batch}/_DONE", after.dumps())
+        log.info("Wrote batch %s of %s", batch, self.path)
+        self.after_write(self)
+        return written
+
+    def _contents(self) -> _Contents:
+        if (version := self.version()) > self._cached[0]:
+            self._cached = version, _Contents.loads(read_text(self.spark, f"{self.path}/{BATCH}={version}/_DONE"))
+        return self._cached[1]
+
+    def _batch_names(self, holding: str = "") -> list[str]:
+        paths = matching_paths(self.spark, f"{self.path}/{BATCH}=*{holding}")
+        return [path.removesuffix(holding).rpartition("=")[2] for path in paths]
 
 
 def _label_of(batch: str) -> str | None:

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repotide.functions.identifiers import SEPARATOR
 from repotide.session import in_parallel, work_folder
-from repotide.sources.catalog import create_namespace, register_batches
+from repotide.sources.catalog import create_namespace, namespace_folder, register_batches
 from repotide.sources.files import absolute_path, matching_paths
 from repotide.sources.folders import read_as_stored
+from repotide.sources.layouts import Layout, by_repo
+from repotide.sources.resources import EVENT_LOGS
 from repotide.sources.schemas import RAW_TABLES, SCHEMAS
 from repotide.sources.tables import Table
 
@@ -23,36 +25,47 @@ def resource_of(table: str) -> str:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder on shared storage, and the catalog namespaces in which its tables are published."""
+    """A folder on shared storage, and the catalog namespaces in which its tables are published.
+
+    A raw table without a declared layout is divided into `buckets` of repositories when it is first written, so
+    that changing some repositories rewrites only their buckets.
+    """
 
     spark: SparkSession
     root: str
     raw_namespace: str = "repotide_raw"
     mart_namespace: str = "repotide_marts"
+    buckets: int | None = None
     _tables: dict[tuple[str, str], Table] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def raw(self, resource: str) -> Table:
-        """The raw table of a resource, with its child tables. It reads as empty until it is written."""
+        """The raw table of a resource, with its child tables. It reads as empty until it is written.
+
+        Once the raw namespace exists, every write brings the tables' names up to date.
+        """
         declared = {name: schema for name, schema in SCHEMAS.items() if resource_of(name) == resource}
-        return self._table("raw", resource, declared)
+        times = [log.cursor for log in EVENT_LOGS if log.name == resource]
+        table = self._table("raw", resource, declared, by_repo(self.spark, *times, buckets=self.buckets))
+        table.after_write = self._keep_names_current
+        return table
 
     def read_raw(self, table: str) -> DataFrame:
         return self.raw(resource_of(table)).read(table)
 
-    def mart(self, name: str, schema: str | None = None) -> Table:
+    def mart(self, name: str, schema: str | None = None, layout: Layout = Layout()) -> Table:
         """A table derived from the raw ones. Given a `schema`, it reads as empty until it is written."""
-        return self._table("marts", name, {name: schema} if schema else {})
+        return self._table("marts", name, {name: schema} if schema else {}, layout)
 
-    def audit(self, name: str) -> Table:
+    def audit(self, name: str, schema: str | None = None) -> Table:
         """A report or a quarantine: what a job set aside instead of stopping."""
-        return self._table("audit", name, {})
+        return self._table("audit", name, {name: schema} if schema else {})
 
     def frontier(self, resource: str) -> Table:
         """The cached newest rows of an event log. They lie inside its folder, so they cannot outlive it."""
         return self._table(f"raw/{resource}", "frontier", {})
 
     def superseded(self) -> list[str]:
-        """The batch folders of all tables that have been replaced, for a retention job to remove."""
+        """The folders of all tables that have been replaced, for a retention job to remove."""
         paths = matching_paths(self.spark, self.root + "/{raw/*,raw/*/frontier,marts/*,audit/*}")
         return [folder for path in paths for folder in Table(self.spark, *path.rsplit("/", 1)).superseded()]
 
@@ -79,12 +92,18 @@ class Warehouse:
         self.create_namespaces()
         in_parallel(self.spark, lambda resource: register_batches(self.raw(resource), self.raw_namespace), resources)
 
-    def _table(self, layer: str, name: str, declared: dict[str, str]) -> Table:
-        """One object per table, so that the schemas that it has looked up are remembered."""
+    def _keep_names_current(self, table: Table) -> None:
+        spark, namespace = self.spark, self.raw_namespace
+        if spark.catalog.databaseExists(namespace) and table.path == f"{namespace_folder(spark, namespace)}/{table.name}":
+            register_batches(table, namespace)
+
+    def _table(self, layer: str, name: str, declared: dict[str, str], layout: Layout = Layout()) -> Table:
+        """One object per table, so that what it has looked up is remembered."""
         if (layer, name) not in self._tables:
-            self._tables[layer, name] = Table(self.spark, f"{self.root}/{layer}", name)
-        self._tables[layer, name].declared.update(declared)
-        return self._tables[layer, name]
+            self._tables[layer, name] = Table(self.spark, f"{self.root}/{layer}", name, layout)
+        table = self._tables[layer, name]
+        table.declared = declared | table.declared
+        return table
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:

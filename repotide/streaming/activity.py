@@ -13,7 +13,7 @@ from repotide.reports.events import commit_events, fork_events, star_events
 from repotide.session import materialize
 from repotide.sources.schemas import OVERVIEW_COUNTERS
 from repotide.sources.warehouse import Warehouse
-from repotide.streaming.live_tables import BATCH_ID, LiveTable, newest_batch
+from repotide.streaming.live_tables import BATCH_ID, LiveTable, newest_batch, newest_row
 from repotide.streaming.replay import replay_folder
 from repotide.streaming.runner import catch_up, landed_stream
 
@@ -22,7 +22,7 @@ def star_growth_table(warehouse: Warehouse) -> LiveTable:
     """The monthly star mart. A micro-batch rewrites all months of the repositories that it touches."""
     columns = "repo string, star_year bigint, star_year_month string, total_stars bigint, cumulative_stars bigint"
     table = warehouse.mart("live_star_growth_monthly", f"{columns}, {BATCH_ID} bigint")
-    return LiveTable(table, lambda changes: newest_batch(changes, "repo"))
+    return LiveTable(warehouse, table, newest_batch("repo"))
 
 
 def stream_star_growth(landing: str, warehouse: Warehouse) -> DataFrame:
@@ -36,13 +36,14 @@ def stream_star_growth(landing: str, warehouse: Warehouse) -> DataFrame:
 
     stream = landed_stream(warehouse.spark, landing, "stargazers").select("repo", "starred_at", "user_id")
     catch_up(stream.writeStream.foreachBatch(update), warehouse, "star_growth")
-    return mart.read()
+    return mart.publish()
 
 
 def hourly_activity_table(warehouse: Warehouse) -> LiveTable:
     """Stars, forks and commits per repository and hour. Each micro-batch adds its own counts."""
     columns = "repo string, hour_start timestamp, stars bigint, forks bigint, commits bigint"
-    return LiveTable(warehouse.mart("hourly_activity", columns), _hourly_sums)
+    sums = "SELECT repo, hour_start, sum(stars) stars, sum(forks) forks, sum(commits) commits FROM {changes} GROUP BY ALL"
+    return LiveTable(warehouse, warehouse.mart("hourly_activity", columns), sums)
 
 
 def stream_hourly_activity(landing: str, warehouse: Warehouse) -> DataFrame:
@@ -59,14 +60,14 @@ def stream_hourly_activity(landing: str, warehouse: Warehouse) -> DataFrame:
     )
     writer = stream.writeStream.foreachBatch(lambda batch, batch_id: hours.update(_hourly_sums(batch), batch_id))
     catch_up(writer, warehouse, "hourly_activity")
-    return hours.read()
+    return hours.publish()
 
 
 def latest_overview_table(warehouse: Warehouse) -> LiveTable:
     """Each repository's newest counters, upserted by repository."""
     counters = ", ".join(f"{name} bigint" for name in (*OVERVIEW_COUNTERS, BATCH_ID))
     table = warehouse.mart("latest_overview", f"repo string, snapshot_date timestamp, load_id bigint, {counters}")
-    return LiveTable(table, lambda changes: last_per_key(changes, ["repo"], [BATCH_ID]))
+    return LiveTable(warehouse, table, newest_row("repo"))
 
 
 def stream_latest_overview(landing: str, warehouse: Warehouse) -> DataFrame:
@@ -77,7 +78,7 @@ def stream_latest_overview(landing: str, warehouse: Warehouse) -> DataFrame:
     )
     changes = last_per_key(snapshots, ["repo"], ["snapshot_date", "load_id"]).writeStream.outputMode("update")
     catch_up(changes.foreachBatch(table.update), warehouse, "latest_overview")
-    return table.read()
+    return table.publish()
 
 
 def run_stream_star_growth(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repotide.ingest.loader import Hints
 from repotide.plans.refresh import refresh_from, warehouse_summary
 from repotide.sources.folders import read_landed, read_table
 from repotide.sources.resources import RESOURCES
@@ -15,7 +16,9 @@ from repotide.streaming.replay import replay
 from repotide.streaming.runner import catch_up, landed_stream
 
 
-def refresh_stream(landing: str, warehouse: Warehouse, guarded: Collection[str] = ()) -> None:
+def refresh_stream(
+    landing: str, warehouse: Warehouse, guarded: Collection[str] = (), hints: Hints | None = None
+) -> None:
     """Refresh the warehouse from the loads that have arrived under `<landing>/responses` since the last run.
 
     The stream tells which loads are new. Those are then read from the folder, because filters and column
@@ -27,7 +30,7 @@ def refresh_stream(landing: str, warehouse: Warehouse, guarded: Collection[str]
     def apply(batch: DataFrame, batch_id: int) -> None:
         first, last = batch.agg(F.min("load_id"), F.max("load_id")).first()
         responses = read_landed(spark, f"{landing}/responses", "responses")
-        refresh_from(responses.where(F.col("load_id").between(F.lit(first), F.lit(last))), warehouse, guarded)
+        refresh_from(responses.where(F.col("load_id").between(F.lit(first), F.lit(last))), warehouse, guarded, hints)
 
     arrivals = landed_stream(spark, landing, "responses").select("load_id")
     catch_up(arrivals.writeStream.foreachBatch(apply), warehouse, "refresh")

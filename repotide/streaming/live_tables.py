@@ -8,12 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repotide.operators.joins import lookup
+from repotide.functions.identifiers import quoted
+from repotide.sources.catalog import qualified, register_batches
 from repotide.sources.tables import Table
+from repotide.sources.warehouse import Warehouse
 
 BATCH_ID = "_batch_id"
 
-Transform = Callable[[DataFrame], DataFrame]
+_CHANGES = "_changes"
 
 
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -21,23 +23,31 @@ def append_once(table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
     return rows if table.has_label(_label(batch_id)) else table.append(rows, _label(batch_id))
 
 
-def newest_batch(changes: DataFrame, *key: str) -> DataFrame:
-    """For each key, all rows of the last micro-batch that wrote any."""
-    newest = changes.groupBy(*key).agg(F.max(BATCH_ID).alias(BATCH_ID))
-    return lookup(changes, newest, newest.columns, "left_semi")
+def newest_batch(*key: str) -> str:
+    """A merge that keeps, for each key, all rows of the last micro-batch that wrote any."""
+    same = " AND ".join(f"own.{name} <=> newest.{name}" for name in (*key, BATCH_ID))
+    newest = f"SELECT {', '.join(key)}, max({BATCH_ID}) AS {BATCH_ID} FROM {{changes}} GROUP BY ALL"
+    return f"SELECT * FROM {{changes}} own LEFT SEMI JOIN ({newest}) newest ON {same}"
+
+
+def newest_row(*key: str) -> str:
+    """`newest_batch` in one pass, for micro-batches that write one row per key."""
+    return f"SELECT newest.* FROM (SELECT max_by(struct(*), {BATCH_ID}) newest FROM {{changes}} GROUP BY {', '.join(key)})"
 
 
 @dataclass(frozen=True)
 class LiveTable:
     """A table that a stream updates.
 
-    Rewriting it for every micro-batch would cost its whole size each time. The changed rows are only
-    appended, with their `_batch_id`, and `merge` turns all changes into the current rows. After every
-    `compact_after` appends, the table is rewritten in merged form.
+    Rewriting it for every micro-batch would cost its whole size each time. The changed rows are only appended,
+    with their `_batch_id`, and `merge`, a query over `{changes}`, turns them into the current rows. That query is
+    published as a view under the table's name. After every `compact_after` appends, the table is rewritten in
+    merged form.
     """
 
+    warehouse: Warehouse
     table: Table
-    merge: Transform
+    merge: str
     compact_after: int = 24
 
     def update(self, changes: DataFrame, batch_id: int) -> None:
@@ -46,12 +56,24 @@ class LiveTable:
             changes.write.format("noop").mode("append").save()
             return
         if len(self.table.batches()) > self.compact_after:
-            self.table.replace(self.merge(self.table.read()))
+            self.table.replace(self.table.spark.sql(self.merge, changes=self.table.read()))
+            self.publish()
         self.table.append(changes.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")), _label(batch_id))
+        self.publish()
 
-    def read(self, narrow: Transform = lambda changes: changes) -> DataFrame:
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda changes: changes) -> DataFrame:
         """The current rows. `narrow` picks the changes of interest before they are merged."""
-        return self.merge(narrow(self.table.read())).drop(BATCH_ID)
+        return self.table.spark.sql(self.merge, changes=narrow(self.table.read())).drop(BATCH_ID)
+
+    def publish(self) -> DataFrame:
+        """Bring the view beside the marts up to date, and return the current rows as read through it."""
+        spark, name, namespace = self.table.spark, self.table.name, self.warehouse.mart_namespace
+        self.warehouse.create_namespaces()
+        register_batches(self.table, namespace, _CHANGES)
+        columns = ", ".join(quoted(column) for column in self.table.schemas()[name].names if column != BATCH_ID)
+        merged = self.merge.format(changes=qualified(namespace, name + _CHANGES))
+        spark.sql(f"CREATE OR REPLACE VIEW {qualified(namespace, name)} AS SELECT {columns} FROM ({merged})")
+        return spark.table(qualified(namespace, name))
 
 
 def _label(batch_id: int) -> str:

@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from repotide.functions.calendar import DAY, HOUR, MICROS, time_bucket
+from repotide.functions.calendar import DAY, HOUR, MICROS, month_label, time_bucket
 from repotide.operators.joins import lookup, union_all
 from repotide.operators.sessions import with_session_start
 from repotide.operators.windows import last_per_key
 from repotide.session import in_parallel, materialize
+from repotide.sources.layouts import Layout
 from repotide.sources.sinks import append_missing
+from repotide.sources.tables import Table
 from repotide.sources.warehouse import Warehouse
-from repotide.streaming.live_tables import BATCH_ID, LiveTable, append_once
+from repotide.streaming.live_tables import BATCH_ID, LiveTable, append_once, newest_row
 from repotide.streaming.replay import replay_folder
 from repotide.streaming.runner import catch_up, landed_stream
 
 _DEVELOPER = ["repo", "author_id"]
 _SESSION = [*_DEVELOPER, "session_start"]
+_SLOT = [*_DEVELOPER, "slot"]
+
+# Past events lie by month and in time order, so that a late one makes a job read only the days around it.
+_BY_TIME = Layout(("time",), month_of="time")
 
 
 def stream_commit_dedup(landing: str, warehouse: Warehouse) -> DataFrame:
@@ -43,31 +49,37 @@ def stream_commit_dedup(landing: str, warehouse: Warehouse) -> DataFrame:
 def commit_sessions_table(warehouse: Warehouse) -> LiveTable:
     """Each developer's work sessions. A change with no commits removes a session that another absorbed."""
     columns = "repo string, author_id bigint, session_start timestamp, session_end timestamp, n_commits bigint"
-    table = warehouse.mart("commit_sessions", f"{columns}, {BATCH_ID} bigint")
-    return LiveTable(table, lambda changes: last_per_key(changes, _SESSION, [BATCH_ID]).where("n_commits > 0"))
+    table = warehouse.mart("commit_sessions", f"{columns}, {BATCH_ID} bigint", Layout(("session_start",), clustered=True))
+    return LiveTable(warehouse, table, f"SELECT * FROM ({newest_row(*_SESSION)}) WHERE n_commits > 0")
 
 
 def stream_commit_sessions(landing: str, warehouse: Warehouse, gap_seconds: int = HOUR) -> DataFrame:
     """Keep each developer's work sessions current, and return them.
 
-    A late commit can join two sessions, and a session counts distinct commits. So a micro-batch reopens
-    a developer's sessions from its earliest commit on, and works them out again from the stored commits.
+    A late commit can join two sessions, and a session counts distinct commits. So a micro-batch reopens the
+    sessions that its commits touch, and works them out again from the stored commits. They are found by slots of
+    one gap's length: a developer's commits in one slot are all of one session.
     """
     sessions = commit_sessions_table(warehouse)
-    history = warehouse.mart("commit_sessions_events")
-    gap = _interval(gap_seconds)
+    history = warehouse.mart("commit_sessions_events", layout=_BY_TIME)
+    gap, slot = _interval(gap_seconds), time_bucket("time", gap_seconds).alias("slot")
+
+    def with_slots(rows: DataFrame, margin: int) -> DataFrame:
+        first, last = (time_bucket(end, gap_seconds) for end in ("session_start", "session_end"))
+        return rows.withColumn("slot", F.explode(F.sequence(first - margin, last + margin)))
 
     def update(commits: DataFrame, batch_id: int) -> None:
-        new = append_once(history, commits, batch_id)
-        first, _ = _time_span(new)
-        earliest = new.groupBy(*_DEVELOPER).agg(F.min("time").alias("time"))
-        recent = sessions.read(lambda changes: changes.where(F.col("session_end") >= first - gap))
-        reopened = materialize(lookup(recent, earliest, _DEVELOPER).where(F.col("session_end") >= F.col("time") - gap))
-
-        starts = union_all([new, reopened.withColumn("time", F.col("session_start"))])
-        since = starts.groupBy(*_DEVELOPER).agg(F.min("time").alias("since"))
-        stored = history.read().where(F.col("time") >= _time_span(starts)[0])
-        affected = lookup(stored, since, _DEVELOPER).where("time >= since")
+        new = append_once(history, commits, batch_id).groupBy(*_DEVELOPER, slot)
+        new = materialize(new.agg(F.min("time").alias("first"), F.max("time").alias("last")))
+        days = _days_around(new, gap_seconds, margin=1)
+        nearby = sessions.read(lambda changes: changes.where(_meets(days, "session_start", "session_end")))
+        touches = (F.col("last") >= F.col("session_start") - gap) & (F.col("first") <= F.col("session_end") + gap)
+        touched = lookup(with_slots(nearby, margin=1), new, _SLOT).where(touches)
+        reopened = materialize(touched.select(*_SESSION, "session_end").distinct())
+
+        slots = union_all([new, with_slots(reopened, margin=0)]).select(*_SLOT)
+        stored = _read_days(history, _days_around(slots, gap_seconds, margin=0))
+        affected = lookup(stored.select("*", slot), slots, _SLOT, "left_semi")
         recomputed = (
             with_session_start(affected, "time", gap_seconds, _DEVELOPER)
             .groupBy(*_SESSION)
@@ -79,22 +91,21 @@ def stream_commit_sessions(landing: str, warehouse: Warehouse, gap_seconds: int
     commits = landed_stream(warehouse.spark, landing, "commits")
     stream = commits.selectExpr(*_DEVELOPER, "sha", "author_date AS time").dropna()
     catch_up(stream.writeStream.foreachBatch(update), warehouse, "commit_sessions")
-    return sessions.read()
+    return sessions.publish()
 
 
 def stream_star_to_fork(landing: str, warehouse: Warehouse, within_seconds: int = DAY) -> DataFrame:
     """Append each fork made within a day of its owner's star once, and return all matches so far."""
     columns = "repo string, user_id bigint, starred_at timestamp, fork_id bigint, created_at timestamp"
-    matches = warehouse.mart("star_to_fork", columns)
-    history = warehouse.mart("star_to_fork_events")
-    reach = _interval(within_seconds)
+    matches = warehouse.mart("star_to_fork", columns, Layout(("created_at",)))
+    history = warehouse.mart("star_to_fork_events", layout=_BY_TIME)
 
     def update(events: DataFrame, batch_id: int) -> None:
         new = append_once(history, events, batch_id)
-        first, last = _time_span(new)
-        near = history.read().where(F.col("time").between(first - reach, last + reach))
+        days = _days_around(new.select(time_bucket("time", within_seconds).alias("slot")), within_seconds, margin=1)
+        near = _read_days(history, days)
         found = _quick_forks(new, near, within_seconds).union(_quick_forks(near, new, within_seconds))
-        append_missing(matches, found.distinct(), found.columns, among=F.col("created_at") >= first)
+        append_missing(matches, found.distinct(), found.columns, among=_meets(days, "created_at", "created_at"))
 
     stars, forks = (landed_stream(warehouse.spark, landing, name) for name in ("stargazers", "forks"))
     stream = union_all(
@@ -127,10 +138,28 @@ def _interval(seconds: int) -> Column:
     return F.make_interval(secs=F.lit(seconds))
 
 
-def _time_span(events: DataFrame) -> list[Column]:
-    """The least and the greatest `time` as literals, with which a scan can skip files."""
-    bounds = events.agg(F.unix_micros(F.min("time")), F.unix_micros(F.max("time"))).first()
-    return [F.timestamp_micros(F.lit(bound)) for bound in bounds]
+def _days_around(rows: DataFrame, seconds: int, margin: int) -> list[Row]:
+    """Per `month`, the `first` and `last` epoch day within `margin` slots of any row's `slot` of `seconds`."""
+    first, last = (F.floor((F.col("slot") + shift) * seconds / DAY) for shift in (-margin, margin + 1))
+    days = rows.select(F.explode(F.sequence(first, last)).alias("day"))
+    months = days.groupBy(month_label(F.date_from_unix_date(F.col("day").cast("int"))).alias("month"))
+    return months.agg(F.min("day").alias("first"), F.max("day").alias("last")).collect()
+
+
+def _meets(days: list[Row], start: str, end: str) -> Column:
+    """Whether the time from `start` to `end` meets any of the days. They are literals, so a scan can skip the rest."""
+    spans = [
+        f"{end} >= timestamp_seconds({span.first * DAY}L) AND {start} < timestamp_seconds({(span.last + 1) * DAY}L)"
+        for span in days
+    ]
+    return F.expr(" OR ".join(spans) or "false")
+
+
+def _read_days(history: Table, days: list[Row]) -> DataFrame:
+    months = {span.month for span in days}
+    return history.read(parts=[part for part in history.parts() if part.division in months]).where(
+        _meets(days, "time", "time")
+    )
 
 
 def _quick_forks(star_side: DataFrame, fork_side: DataFrame, seconds: int) -> DataFrame:

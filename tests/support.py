@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 import math
 import os
-from collections.abc import Iterable
+import re
+import tempfile
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -19,9 +21,19 @@ from repotide.sources.schemas import SCHEMAS
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1.")
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
+def spoil(folder: str | Path, pattern: str) -> None:
+    """Make the matching files unreadable, so that a job which still succeeds cannot have read them."""
+    files = list(Path(folder).glob(pattern))
+    assert files
+    for file in files:
+        file.write_text("Spoiled on purpose by a test.")
+
+
 def at(text: str) -> datetime:
     """The instant of an ISO text; one without a zone is in UTC."""
     moment = datetime.fromisoformat(text)
@@ -113,6 +125,26 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def with_shuffled_rows(spark: SparkSession, job: Callable[[], object]) -> tuple[object, int]:
+    """The job's result, and the rows that it wrote to shuffles according to an event log kept meanwhile."""
+    context, java = spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        log = java.org.apache.spark.scheduler.EventLoggingListener(
+            "events", java.scala.Option.empty(), java.java.net.URI(Path(folder).as_uri()), plain
+        )
+        log.start()
+        context.addSparkListener(log)
+        try:
+            result = job()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        written = re.findall(r'"Shuffle Records Written":(\d+)', Path(folder, "events").read_text())
+    return result, sum(map(int, written))
+
+
 def _sql_table(folder: str, sql: str) -> pa.Table:
     with duckdb_over(folder) as connection:
         return pa.table(connection.sql(sql))

@@ -39,10 +39,26 @@ def test_import_refresh_check_and_compact(spark, warehouse, command, landing, ca
     assert spark.table(f"{warehouse.raw_namespace}.stg_stargazers").count() == n_stars
     capsys.readouterr()
     command("superseded")
-    assert [line.split("/raw/")[1] for line in capsys.readouterr().out.splitlines()] == [
-        "stargazers/00000001-full",
-        "stargazers/00000002-add",
-    ]
+    superseded = [line.split("/raw/")[1] for line in capsys.readouterr().out.splitlines()]
+    assert [folder.rpartition("/_bucket=")[0] or folder for folder in superseded] == [
+        "stargazers/_batch=00000001-full/_table=stargazers",
+        "stargazers/_batch=00000002-add",
+    ], "only the bucket that gained a star is merged"
+
+
+def test_names_follow_every_command_that_writes(spark, warehouse, command, landing, tmp_path):
+    def named(table, column):
+        return rows(spark.table(f"{warehouse.raw_namespace}.{table}"), column)
+
+    command("ingest", "--landing", landing, "--hints", "stargazers.weight=double")
+    assert named("stargazers", "user_id") == [(1,)] and named("stargazers", "weight") == [(None,)]
+
+    later = [response("stargazers", [], load_id=2), response("commits", [{"sha": "a"}], load_id=2)]
+    responses(spark, later).write.parquet(str(tmp_path / "landing/responses/2"))
+    command("backfill-commits", "--landing", landing)
+    assert named("commits", "sha") == [("a",)]
+    command("sync-stars", "--landing", landing)
+    assert named("stargazers", "user_id") == []
 
 
 def test_every_report_gets_its_arguments_and_is_published(spark, warehouse, command, landing, monkeypatch):

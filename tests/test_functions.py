@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from repotide.functions.calendar import epoch_to_date_label, period_start, weekday_name
-from repotide.functions.identifiers import safe_name
+from repotide.functions.identifiers import safe_name, safe_name_of
 from repotide.functions.parsing import iso_instant, json_elements, json_records, whole_number
 from tests.support import at, frame, ordered_rows
 
@@ -19,6 +19,8 @@ def test_only_iso_times_with_a_zone_are_read(spark):
         "2023-12-31T23:59:59Z": at("2023-12-31T23:59:59"),
         "2023-12-31T23:30:00-02:00": at("2024-01-01T01:30:00"),
         "2024-01-01T05:30:00.25+0530": at("2024-01-01T00:00:00.25"),
+        "2024-01-01T10:00Z": at("2024-01-01T10:00:00"),
+        "20240101T103005,5+01": at("2024-01-01T09:30:05.5"),
         "2024-02-30T00:00:00Z": None,
         "2024-01-01T00:00:00Z\n": None,
         "2024-01-01 00:00:00": None,
@@ -32,7 +34,7 @@ def test_only_iso_times_with_a_zone_are_read(spark):
 
 def test_whole_numbers_keep_all_64_bits(spark):
     cases = {"9007199254740993": 9007199254740993, "-4": -4, "12.0": 12, "1.2E3": 1200, "1.5": None, "x": None}
-    cases |= {"99999999999999999999": None, "NaN": None}
+    cases |= {"99999999999999999999": None, "NaN": None, "12d": None, "0x1p3": None, "9007199254740993.0": 2**53 + 1}
     assert applied(spark, whole_number, "string", cases) == cases
 
 
@@ -72,9 +74,10 @@ def test_periods_turn_at_utc_midnight(spark, grain, before_midnight, at_midnight
     assert applied(spark, lambda time: period_start(time, grain), "timestamp", cases) == cases
 
 
-def test_different_keys_never_share_a_column_name():
+def test_different_keys_never_share_a_column_name(spark):
     keys = ["name", "Name", "NAME", "a_b", "a__b", "a.b", "a b", "_a_b", "", "+1", "-1", "ü"]
     names = [safe_name(key) for key in keys]
     assert len(set(names)) == len(keys)
+    assert applied(spark, safe_name_of, "string", keys) == dict(zip(keys, names))
     assert all(safe_name(name) == name for name in names)
     assert safe_name("name") == "name" != safe_name("name", taken=["name"])

@@ -3,7 +3,6 @@ from collections import defaultdict
 from contextlib import suppress
 from datetime import datetime
 from itertools import count
-from pathlib import Path
 
 import pytest
 
@@ -17,7 +16,7 @@ from repotide.sources.resources import COMMITS, RESOURCES
 from repotide.sources.tables import Table
 from repotide.sources.warehouse import Warehouse
 from tests.awkward import awkward_rows
-from tests.support import assert_same_rows, at, failing, response, responses, rows, table
+from tests.support import assert_same_rows, at, failing, response, responses, rows, spoil, table
 
 
 def commit(sha, day):
@@ -120,8 +119,7 @@ def test_cursors_are_restored_from_new_batches_alone_until_the_log_is_rewritten(
     assert frontier() == frontier() == [("a/a", "a"), ("b/b", "b")]
 
     log.append(commits(("a/a", "tie", "2024-02-01"), ("b/b", "newer", "2024-03-01")))
-    for file in Path(warehouse.root).glob("raw/commits/*-full/commits/*.parquet"):
-        file.write_text("Spoiled by the test, to show that the first batch is not read again.")
+    spoil(warehouse.root, "raw/commits/*-full/*/*/*.parquet")
     assert frontier() == [("a/a", "a"), ("a/a", "tie"), ("b/b", "newer")]
 
     log.replace(commits(("a/a", "old", "2024-01-01")))

@@ -8,9 +8,12 @@ from repotide.ingest.payloads import (
     infer_records,
     normalize_open_payloads,
     run_fork_records,
+    run_load_undeclared_resources,
     run_normalize_open_payloads,
 )
-from repotide.operators import normalize
+from repotide.operators.open_keys import FieldLimits
+from repotide.sources.resources import FORKS
+from repotide.sources.responses import landed_records
 from tests.support import at, data_folder, response, responses, rows, sql_rows
 
 
@@ -18,9 +21,9 @@ from tests.support import at, data_folder, response, responses, rows, sql_rows
 def load(spark, tmp_path):
     """Load lists of records, given by load id, as the resource `t`."""
 
-    def apply(loads, folder="open"):
+    def apply(loads, folder="open", limits=FieldLimits()):
         landed = responses(spark, [response("t", records, load_id) for load_id, records in loads.items()])
-        return normalize_open_payloads(landed, str(tmp_path / folder), ["t"])
+        return normalize_open_payloads(landed, str(tmp_path / folder), ["t"], limits)
 
     return apply
 
@@ -88,10 +91,55 @@ def test_loads_evolve_a_table_alike_together_or_one_by_one(load):
         ]
 
 
-def test_data_used_as_keys_is_refused_before_it_becomes_columns(load, monkeypatch):
-    monkeypatch.setattr(normalize, "MAX_FIELDS", 20)
-    with pytest.raises(ValueError, match="fields"):
-        load({1: [{"by_user": {str(user): 1 for user in range(30)}}]})
+def test_fields_beyond_the_limits_are_kept_whole_however_the_loads_are_batched(load):
+    wide = {"id": 1, "by_user": {"ann": 1, "bo": 2, "cy": 3, "di": 4, "ed": 5}}
+    deep, long_name = {"id": 3, "a": {"b": {"c": [[[0.5]]]}}}, {"id": 4, "k" * 300: [1]}
+    late = {"id": 6, "by_user": {"ann": 8}, "y": 1, "z": 2}
+    loads = {1: [wide, {"id": 2, "by_user": {"ann": 6}}, deep, long_name], 2: [{"id": 5, "by_user": {"bo": 7}}], 3: [late]}
+    limits = FieldLimits(fields=6, keys=4, depth=6)
+    together = load(loads, "together", limits)
+    for load_id, records in loads.items():
+        one_by_one = load({load_id: records}, "one_by_one", limits)
+
+    for tables in (together, one_by_one):
+        parent = tables["t"].drop("repo", "_load_id", "_row_id")
+        assert sorted(parent.columns) == ["by_user__ann", "by_user__bo", "id", "y"]
+        assert rows(parent.where("id NOT IN (3, 4)"), "id", "by_user__ann", "by_user__bo", "y") == [
+            (1, 1, None, None),
+            (2, 6, None, None),
+            (5, None, 7, None),
+            (6, 8, None, 1),
+        ]
+        kept_whole = [json.loads(record) for (record,) in rows(tables["t___overflow"], "record")]
+        assert sorted(kept_whole, key=lambda record: record["id"]) == [wide, deep, long_name, late]
+
+
+def test_huge_integers_keep_their_digits_and_shapes_may_share_a_name(load):
+    big = 123456789012345678901
+    first = {"old": 1, "new": big, "x": {"y": [1]}, "size": 1}
+    tables = load({1: [first], 2: [{"old": -big, "x": [{"y": [2]}], "size": "large"}, {"size": {"v_string": 3}}]})
+    assert rows(tables["t"], "old", "old__v_digits", "new", "size__v_string")[1:] == [
+        (None, str(-big), None, "large"),
+        (1, None, str(big), None),
+    ]
+    assert rows(tables["t__x__y"], "value") == [(1,), (2,)]
+
+
+def test_numbers_are_typed_as_written_and_a_text_is_no_record(spark):
+    body = r'[{"n": 123456789012345678901, "e": 1e2, "k": "x", "k": -1, "t": "1.5, 2e3]"}, "{\"ghost\":1}"]'
+    inferred = infer_records(responses(spark, [response("forks", body)] * 2))
+    assert rows(inferred.drop("resource")) == [("e", "double", 1), ("k", "bigint", 1), ("n", "bigint", 1), ("t", "text", 1)]
+
+
+def test_text_columns_keep_numbers_as_written(spark):
+    body = r"""[{"license": 1.10, "mirror_url": 1e2}, {"id": "12d", "license": {"z": 12345678.90, "a": ["\" 1.0", -0]}},
+               "{\"id\": 3}"]"""
+    forks = landed_records(responses(spark, [response("forks", body)]), FORKS)
+    assert rows(forks, "record_index", "id", "license", "mirror_url") == [
+        (0, None, "1.10", "1e2"),
+        (1, None, r'{"z":12345678.90,"a":["\" 1.0",-0]}', None),
+        (2, None, None, None),
+    ]
 
 
 def test_types_are_the_narrowest_that_fit_every_value(spark):
@@ -136,3 +184,17 @@ def test_every_landed_value_ends_up_in_exactly_one_column(spark):
     objects = forks.where("startswith(license, '{')").count()
     values = sum(value is not None for row in rows(forks.drop(*bookkeeping)) for value in row)
     assert values + objects == landed["forks"], "a license object's two fields are one text here"
+
+
+def test_undeclared_resources_keep_every_value_in_a_column_or_a_whole_record(spark):
+    folder = data_folder("sf0.001")
+    pages = "SELECT resource, body FROM (SELECT DISTINCT * FROM open_responses) WHERE status = 200 AND json_valid(body)"
+    landed = Counter(name for name, body in sql_rows(folder, pages) for _ in plain_values(json.loads(body), name))
+    stored, overflowing = Counter(), set()
+    for table, column, _, _, n_values in rows(run_load_undeclared_resources(spark, folder)):
+        if table.endswith("___overflow"):
+            overflowing.add(table.partition("__")[0])
+        elif not (column == "repo" or column.startswith("_") or column.endswith("__v_digits")):
+            stored[table.partition("__")[0]] += n_values
+    assert overflowing <= {"releases"}, "only downloads are keyed by data"
+    assert all(stored[name] == landed[name] for name in landed.keys() - overflowing)

@@ -5,16 +5,18 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from repotide.operators.bloom import sparse_lookup
 from repotide.operators.joins import lookup
 from repotide.operators.windows import running_total
-from repotide.plans.marts import fct_commit_activity_daily, fct_star_growth_monthly
+from repotide.plans.marts import fct_commit_activity_daily, fct_commit_trend, fct_star_growth_monthly
+from repotide.plans.quality import run_quality_report
 from repotide.plans.staging import read_staged
 from repotide.reports import audience, commits, contributors, growth, health, reconciliation
 from repotide.session import materialize, shared_folder
 from repotide.sources.folders import read_table
 from repotide.sources.pages import reached_pages, with_bodies
 from repotide.sources.responses import REQUEST
-from tests.support import plan_of
+from tests.support import plan_of, rows, with_shuffled_rows
 
 
 @pytest.fixture
@@ -63,16 +65,32 @@ def test_following_the_listings_reads_each_body_once(spark, folder):
     assert plan_of(reached_pages(read_table(spark, folder, "responses"))).count("FileScan") == 1
 
 
-def test_bodies_are_filtered_by_broadcast_or_else_rid_of_copies_before_their_only_shuffle(spark, folder, settings):
+def test_only_the_wanted_bodies_are_shuffled_with_or_without_a_broadcast(spark, folder, settings):
     landed = read_table(spark, folder, "responses")
-    pages = materialize(landed.select(*REQUEST).distinct())
-    plan = plan_of(with_bodies(pages, landed))
+    plan = plan_of(with_bodies(materialize(landed.select(*REQUEST).distinct()), landed))
     assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
 
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    plan = plan_of(with_bodies(pages, landed))
-    assert plan.index("SortMergeJoin") < plan.index("partial_first(body")
-    assert plan.count("Exchange hashpartitioning") == 2
+    columns = ["'a/a' AS repo", "'forks' AS resource", "id AS load_id", "1 AS page", "0 AS attempt", "'[]' AS body"]
+    landed = spark.range(50_000).selectExpr(*columns)
+    pages = materialize(landed.where("load_id % 500 = 0").select(*REQUEST))
+    bodies, n_shuffled = with_shuffled_rows(spark, lambda: with_bodies(pages, landed).collect())
+    assert len(bodies) == 100 and 100 < n_shuffled < 1000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+@pytest.mark.parametrize("n_keys", [0, 100])
+def test_a_sparse_lookup_is_exact_and_shuffles_few_rows_without_a_partner(spark, settings, how, n_keys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    many = spark.range(20_000).selectExpr("nullif(id, 0) AS key")
+    few = materialize(spark.range(n_keys).selectExpr("nullif(7 * id, 0) AS key", "id AS value"))
+    joined, n_shuffled = with_shuffled_rows(spark, lambda: rows(sparse_lookup(many, few, ["key"], how)))
+    assert joined == rows(lookup(many, few, ["key"], how)) and n_shuffled < 1000
+
+
+def test_the_data_tests_read_each_model_once_and_so_does_the_commit_trend(spark, folder):
+    assert plan_of(run_quality_report(spark, folder)).count("FileScan") == 6
+    assert plan_of(fct_commit_trend(read_staged(spark, folder, "stg_commit_activity"))).count("FileScan") == 1
 
 
 def test_top_places_are_cut_before_the_shuffle(spark, folder):

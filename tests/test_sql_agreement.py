@@ -17,12 +17,16 @@ from repotide.ingest import (
     repairs_sql,
 )
 from repotide.plans import (
+    maintenance,
+    maintenance_sql,
     marts,
     marts_sql,
     quality,
     quality_sql,
     refresh,
     refresh_sql,
+    screening,
+    screening_sql,
     staging,
     staging_sql,
     upkeep,
@@ -52,6 +56,10 @@ SQL_BY_JOB = {
     refresh.run_first_run_star_growth: refresh_sql.FIRST_RUN_STAR_GROWTH,
     loads.run_ingest_all: loads_sql.INGEST_ALL,
     loads.run_ingest_resume: loads_sql.INGEST_RESUME,
+    loads.run_ingest_new_loads: loads_sql.HOURLY_RUNS,
+    loads.run_load_with_user_hints: loads_sql.HINTED_COLUMNS,
+    maintenance.run_maintain_warehouse: maintenance_sql.ROWS_BY_PERIOD,
+    screening.run_screen_and_publish: screening_sql.SCREENING_SUMMARY,
     loads.run_ingest_repo_overview: loads_sql.INGEST_REPO_OVERVIEW,
     loads.run_ingest_forks: loads_sql.INGEST_FORKS,
     loads.run_ingest_stargazers: loads_sql.INGEST_STARGAZERS,

@@ -1,6 +1,7 @@
 import random
 import uuid
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +13,7 @@ from repotide.streaming.hourly import refresh_stream
 from repotide.streaming.live_tables import LiveTable, newest_batch
 from repotide.streaming.runner import STATE_SETTINGS
 from tests.awkward import awkward_rows, write_tables
-from tests.support import assert_matches_sql, at, frame, response, responses, rows
+from tests.support import assert_matches_sql, at, frame, response, responses, rows, spoil
 
 STREAMS = {
     activity.stream_star_growth: (["stargazers"], FCT_STAR_GROWTH_MONTHLY),
@@ -67,13 +68,37 @@ def test_a_commit_passes_once_however_late_its_repeat_comes(spark, warehouse, tm
 
 
 def test_upserts_replace_all_rows_of_a_key_and_are_compacted(spark, warehouse):
-    table = LiveTable(warehouse.mart("t"), lambda changes: newest_batch(changes, "key"), compact_after=2)
+    table = LiveTable(warehouse, warehouse.mart("t"), newest_batch("key"), compact_after=2)
     batches = [[("a", 1), ("a", 2), (None, 3)], [("a", 4)], [("b", 5)], [(None, 6)]]
     for batch_id in [0, 1, 2, 3, 3]:
         table.update(frame(spark, "key string, n int", batches[batch_id]), batch_id)
     assert rows(table.read()) == [(None, 6), ("a", 4), ("b", 5)]
     assert len(table.table.batches()) == 2
 
+    by_name = spark.table(f"{warehouse.mart_namespace}.t")
+    assert rows(by_name) == rows(table.read())
+    in_use = [unquote(file) for file in by_name.inputFiles()]
+    assert not [file for folder in warehouse.superseded() for file in in_use if folder.removeprefix("file:") in file]
+
+
+@pytest.mark.parametrize(
+    ("job", "history"),
+    [(patterns.stream_commit_sessions, "commit_sessions_events"), (patterns.stream_star_to_fork, "star_to_fork_events")],
+)
+def test_a_late_row_does_not_read_the_history_between_it_and_now(spark, warehouse, tmp_path, job, history):
+    def deliver(*times):
+        events = [{"repo": "a/a", "author_id": 1, "user_id": 1, "sha": time} for time in times]
+        tables = {
+            "commits": [event | {"author_date": at(event["sha"])} for event in events],
+            "stargazers": [event | {"starred_at": at(event["sha"])} for event in events],
+            "forks": [{"repo": "a/a", "owner__id": 1, "id": 2, "created_at": at("2022-01-10T12:00")}],
+        }
+        return job(land(tmp_path / "landing", tables), warehouse)
+
+    before = deliver("2022-01-10T10:00", "2023-06-10T10:00", "2024-12-10T10:00").count()
+    spoil(warehouse.root, f"marts/{history}/*/*/_period=2023-06/*.parquet")
+    assert deliver("2022-01-10T07:00", "2024-12-10T10:30").count() == before + 1
+
 
 def test_a_late_commit_joins_two_sessions_and_leaves_earlier_ones_unwritten(spark, warehouse, tmp_path):
     def deliver(*commits):

@@ -52,7 +52,7 @@ def test_compaction_keeps_the_rows_and_earlier_readers(spark, warehouse):
     before = log.read()
     compact(log)
     assert len(log.batches()) == 1
-    assert [Path(folder).name for folder in log.superseded()] == ["00000001-add", "00000002-add"]
+    assert [Path(folder).name for folder in log.superseded()] == ["_batch=00000001-add", "_batch=00000002-add"]
     assert rows(log.read()) == rows(before) == [(1,), (1,), (2,)]
 
 
