@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repotide.operators.bitmaps import bitmaps, equal_sets, with_bit
 from repotide.operators.joins import lookup, union_all
-from repotide.session import checkpoint, in_parallel, materialize
+from repotide.session import checkpoint, in_parallel, materialize, side_by_side
 
 _ITERATIONS_PER_CHECKPOINT = 4
 
@@ -130,40 +131,47 @@ def two_hop_in_degree(outward: DataFrame, inward: DataFrame, hub_links: int = 32
     """`n_sources` per `node` that has any: the other nodes with a path node -> via -> this node.
 
     A via with at most `hub_links` links on one of its sides yields paths in proportion to its links.
-    The other vias are hubs. Nodes linked to the same set of hubs are interchangeable there, so paths
-    through hubs are formed between such classes, and a class counts with its size.
+    The other vias are hubs, and no path through one becomes a row. A hub's sources are bitmaps, which are
+    combined and counted once for each class of nodes that the same hubs lead to.
     """
     sides = union_all([outward.withColumn("out", F.lit(True)), inward.withColumn("out", F.lit(False))])
     narrow_side = F.least(F.count_if("out"), F.count_if(~F.col("out"))).alias("narrow_side")
     vias = sides.groupBy("via").agg(narrow_side).where("narrow_side > 0")
     links = materialize(lookup(sides, vias, ["via"]).withColumn("hub", F.col("narrow_side") > hub_links))
 
-    direct = _paths(links.where("NOT hub"), "node").where("source_node != node").withColumn("n", F.lit(1))
+    sources = links.where("out AND NOT hub").selectExpr("via", "node AS source_node")
+    paths = lookup(links.where("NOT out AND NOT hub"), sources, ["via"]).where("source_node != node")
+    direct = paths.selectExpr("source_node", "node", "1L AS n").distinct()
     hub_side = links.where("hub")
     counted = direct if hub_side.isEmpty() else _with_hub_paths(direct, hub_side)
     return counted.groupBy("node").agg(F.sum("n").alias("n_sources"))
 
 
-def _paths(links: DataFrame, end: str) -> DataFrame:
-    """The distinct pairs of `source_<end>` and `end` that a via joins."""
-    sources = links.where("out").select("via", F.col(end).alias(f"source_{end}"))
-    return lookup(links.where("NOT out"), sources, ["via"]).select(f"source_{end}", end).distinct()
-
-
 def _with_hub_paths(direct: DataFrame, hub_side: DataFrame) -> DataFrame:
     """Terms `n` per `node`: its sources through hubs, less itself, and the `direct` ones not among those."""
-    classes = materialize(hub_side.groupBy("out", "node").agg(F.bit_xor(F.xxhash64("via")).alias("class")))
-    class_links = lookup(hub_side, classes, ["out", "node"]).select("out", "class", "via").distinct()
-    class_paths = materialize(_paths(class_links, "class"))
-    source_classes = classes.where("out").selectExpr("node AS source_node", "class AS source_class")
-    target_classes = classes.where("NOT out").drop("out")
-
-    def by_hub_path(pairs: DataFrame, how: str) -> DataFrame:
-        classified = lookup(lookup(pairs, source_classes, ["source_node"], "left"), target_classes, ["node"], "left")
-        return lookup(classified, class_paths, ["source_class", "class"], how)
-
-    sizes = source_classes.groupBy("source_class").count()
-    reach = lookup(class_paths, sizes, ["source_class"]).groupBy("class").agg(F.sum("count").alias("n"))
-    themselves = target_classes.selectExpr("node AS source_node", "node", "-1 AS n")
-    through_hubs = lookup(target_classes, reach, ["class"])
-    return union_all([through_hubs, by_hub_path(themselves, "left_semi"), by_hub_path(direct, "left_anti")])
+    sources = hub_side.where("out").selectExpr("node AS source_node", "via")
+    targets = hub_side.where("NOT out").select("node", "via")
+    bits, classes = side_by_side(
+        direct.sparkSession,
+        lambda: with_bit(sources.groupBy("source_node").agg(F.min("via").alias("hub")), ["hub", "source_node"]),
+        lambda: materialize(equal_sets(targets, "node", "via")),
+    )
+    pairs = direct.union(classes.selectExpr("node", "node", "-1L"))
+    pairs = materialize(lookup(lookup(pairs, bits, ["source_node"], "left"), classes, ["node"], "left"))
+
+    class_hubs = targets.withColumnRenamed("node", "class").join(classes.where("node = class"), "class", "left_semi")
+    reached = lookup(class_hubs, bitmaps(lookup(sources, bits, ["source_node"]), "via", "block"), ["via"])
+    asked = bitmaps(pairs.dropna(), "class", "block")
+    words = union_all([reached, asked]).repartition("class", "block").select("class", "block", "via", F.inline("words"))
+    words = words.groupBy("class", "block", "word").agg(
+        F.expr("bit_or(IF(via IS NULL, 0, bits)) AS reached"), F.expr("bit_or(IF(via IS NULL, bits, 0)) AS asked")
+    )
+    blocks = materialize(
+        words.groupBy("class", "block").agg(
+            F.expr("sum(bit_count(reached)) AS n"),
+            F.expr("collect_list(IF((reached & asked) != 0, struct(word, reached), NULL)) AS answers"),
+        )
+    )
+    answered = lookup(pairs, blocks.select("class", F.inline("answers")), ["class", "word"], "left")
+    through_hubs = lookup(classes, blocks.groupBy("class").agg(F.sum("n").alias("n")), ["class"])
+    return union_all([through_hubs, answered.where("coalesce((reached & bit) != 0, false) = (n < 0)")])

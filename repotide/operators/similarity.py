@@ -6,25 +6,32 @@ searches here pair off only groups of bounded size, and treat the larger ones by
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repotide.operators.bitmaps import equal_sets
 from repotide.operators.joins import lookup, union_all
-from repotide.operators.windows import numbered, top_k, with_position
+from repotide.operators.windows import numbered, top_k, with_overall_position, with_position
 from repotide.session import materialize
 
-# The largest group, a member's sets or a bucket's, whose pairs are formed directly.
+# The most sets in a bucket, and the most sets of a member, whose pairs are formed directly.
 MAX_PAIRED_GROUP = 512
+MAX_PAIRED_SETS = 128
 
 # MinHash bands of two hashes each. A pair of similarity 0.5 agrees in two or more 99.9% of the time.
 _BANDS = 32
 _AGREEING_BANDS = 2
 
 
-def nearest_sets(memberships: DataFrame, k: int, max_paired: int = MAX_PAIRED_GROUP) -> DataFrame:
+def nearest_sets(memberships: DataFrame, k: int, max_paired: int = MAX_PAIRED_SETS, tile_side: int = 2048) -> DataFrame:
     """Exactly the `k` most similar sets of each `set`: `place`, `other`, `shared` and `similarity`.
 
-    Ties go to the lesser `other`. Repeated rows change nothing.
+    Ties go to the lesser `other`. Repeated rows change nothing. A member of over `max_paired` sets is heavy, and its
+    sets meet in tiles of `tile_side` squared counters. Neither number changes a result.
     """
     links = memberships.select("set", "member").distinct()
     sets = numbered(links.groupBy("set").agg(F.count("*").alias("size_a")), ["set"], "a")
@@ -41,7 +48,7 @@ def nearest_sets(memberships: DataFrame, k: int, max_paired: int = MAX_PAIRED_GR
     )
     heavy = entries.where(F.col("degree") > max_paired)
     if not heavy.isEmpty():
-        pairs = _with_heavy_members(materialize(pairs), heavy, k)
+        pairs = _with_heavy_members(materialize(pairs), heavy, k, tile_side)
 
     best = top_k(pairs.withColumn("similarity", _jaccard("shared")), k, ["a"], [F.desc("similarity"), "b"])
     named = lookup(lookup(best, sets.select("a", "set"), ["a"]), sets.selectExpr("a AS b", "set AS other"), ["b"])
@@ -101,46 +108,87 @@ def _common_members(pairs: DataFrame, links: DataFrame, a_is_smaller: str) -> Da
     return lookup(walked, links.toDF("larger", "member"), ["larger", "member"], "left_semi").select(*pairs.columns)
 
 
-def _with_heavy_members(light_pairs: DataFrame, heavy: DataFrame, k: int) -> DataFrame:
+def _with_heavy_members(light_pairs: DataFrame, heavy: DataFrame, k: int, tile_side: int) -> DataFrame:
     """Every pair that can be among a set's `k` best, with the heavy members counted into `shared`.
 
-    The light members give each set a floor, its k-th best similarity so far; a pair that could not
-    reach it even by sharing all its heavy members is dropped.
-
-    A pair that shares only heavy members is found at the least common of those. Among that member's
-    sets, the ones with the same more common members (the same `tail`) overlap equally with any other set
-    there, so only the k + 1 smallest of them can matter. A member of every set thus adds k + 1
-    candidates per set, not all of them.
+    Such a pair shares a light member, or is among the `k` best by heavy members alone. What is known of both gives
+    each set a floor, and a pair that could not reach it even by sharing all its heavy members is dropped.
     """
-    commonest_first = Window.partitionBy("a").orderBy(F.desc("degree"), "member")
-    tails = materialize(
-        heavy.withColumns(
-            {"depth": F.count("*").over(commonest_first), "tail": F.bit_xor(F.xxhash64("member")).over(commonest_first)}
-        )
-    )
-    floors = top_k(light_pairs.select("a", _jaccard("shared").alias("floor")), k, ["a"], [F.desc("floor")])
+    pair = ["a", "size_a", "b", "size_b"]
+    both = union_all([light_pairs, _nearest_by_heavy(heavy, k, tile_side).withColumnRenamed("shared", "heavy")])
+    counts = [F.expr("sum(coalesce(shared, heavy)) AS shared"), F.expr("count(heavy) > 0 AS whole")]
+    known = materialize(both.groupBy(*pair).agg(*counts))
+    floors = top_k(known.select("a", _jaccard("shared").alias("floor")), k, ["a"], [F.desc("floor")])
     limits = materialize(
-        union_all([floors.where(F.col("place") == k), tails.select("a", "depth")])
+        union_all([floors.where(F.col("place") == k), heavy.select("a", "member")])
         .groupBy("a")
-        .agg(F.coalesce(F.max("floor"), F.lit(0.0)).alias("floor"), F.count("depth").alias("heavy_a"))
+        .agg(F.coalesce(F.max("floor"), F.lit(0.0)).alias("floor"), F.count("member").alias("heavy_a"))
     )
-
-    smallest = top_k(tails, k + 1, ["member", "depth", "tail"], ["size_a", "a"])
-    probes = lookup(tails, limits, ["a"]).where("depth / size_a >= floor")
-    heavy_only = (
-        lookup(probes, smallest.selectExpr("member", "a AS b", "size_a AS size_b", "depth AS depth_b"), ["member"])
-        .where((F.col("a") != F.col("b")) & (_jaccard("least(depth, depth_b)") >= F.col("floor")))
-        .selectExpr("a", "size_a", "b", "size_b", "0L AS shared")
-    )
-
-    pair = ["a", "size_a", "b", "size_b"]
-    known = light_pairs.unionByName(heavy_only).groupBy(*pair).agg(F.max("shared").alias("shared"))
     limits_b = limits.selectExpr("a AS b", "heavy_a AS heavy_b")
-    bounded = lookup(lookup(known, limits, ["a"], "left"), limits_b, ["b"], "left")
-    contenders = materialize(bounded.fillna(0).where(_jaccard("shared + least(heavy_a, heavy_b)") >= F.col("floor")))
+    bounded = lookup(lookup(known, limits, ["a"], "left"), limits_b, ["b"], "left").fillna(0)
+    at_most = _jaccard("shared + IF(whole, 0, least(heavy_a, heavy_b))")
+    contenders = materialize(bounded.where(at_most >= F.col("floor")))
     links = heavy.selectExpr("a AS set", "member")
-    heavy_shares = _common_members(contenders, links, "heavy_a <= heavy_b").withColumn("shared", F.lit(1))
-    return contenders.unionByName(heavy_shares).groupBy(*pair).agg(F.sum("shared").alias("shared"))
+    uncounted = _common_members(contenders.where("NOT whole"), links, "heavy_a <= heavy_b").withColumn("shared", F.lit(1))
+    return contenders.unionByName(uncounted).groupBy(*pair).agg(F.sum("shared").alias("shared"))
+
+
+def _nearest_by_heavy(heavy: DataFrame, k: int, tile_side: int) -> DataFrame:
+    """At least the `k` best partners of each set, if only the heavy members are counted as `shared`.
+
+    Sets of one size with the same heavy members are interchangeable, so the k + 1 first of each such kind stand in
+    for all. A member of every set thus costs next to nothing.
+    """
+    sizes = heavy.select("a", "size_a").distinct()
+    kinds = materialize(sizes.join(equal_sets(heavy, "a", "member"), "a"))
+    kind = ["class", "size_a"]
+    stand_ins = with_overall_position(top_k(kinds, k + 1, kind, ["a"]), [*kind, "a"], "number")
+    stand_ins = materialize(stand_ins.withColumn("block", F.expr(f"number DIV {tile_side}")))
+    entries = lookup(heavy.select("a", "member"), stand_ins, ["a"])
+
+    def blocks(rows: DataFrame, side: str) -> DataFrame:
+        sets = F.expr(f"collect_list(struct(number % {tile_side} AS slot, a AS id, size_a AS size)) AS {side}")
+        return rows.groupBy("member", F.col("block").alias(f"{side}_block")).agg(sets)
+
+    tiles = lookup(blocks(entries.where("place = 1"), "askers"), blocks(entries, "others"), ["member"]).drop("member")
+    best = top_k(_best_in_tiles(tiles, k + 1, tile_side), k + 1, ["a"], [_jaccard("shared").desc(), "b"])
+    by_kind = best.join(stand_ins.select("a", "class"), "a").drop("a", "place")
+    return lookup(kinds, by_kind, kind).where("a != b").drop("class")
+
+
+def _best_in_tiles(tiles: DataFrame, places: int, tile_side: int) -> DataFrame:
+    """Each asker's `places` best others in each pair of blocks, given each member's sets in both blocks.
+
+    A task adds up one tile's overlaps in a matrix as the members stream by, so no other pair becomes a row.
+    """
+    columns = ["a", "size_a", "b", "size_b", "shared"]
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        overlaps = np.zeros((tile_side, tile_side), np.int32)
+        ids, sizes = np.zeros((2, 2, tile_side), np.int64)
+        for batch in batches:
+            slots = []
+            for side, lists in enumerate([batch["askers"], batch["others"]]):
+                slot, own_ids, own_sizes = (values.to_numpy() for values in lists.flatten().flatten())
+                ids[side, slot], sizes[side, slot] = own_ids, own_sizes
+                slots.append(np.split(slot, np.cumsum(lists.value_lengths().to_numpy())[:-1]))
+            for askers, others in zip(*slots):
+                overlaps[np.ix_(askers, others)] += 1
+
+        askers, others = np.flatnonzero(sizes[0]), np.flatnonzero(sizes[1])
+        others = others[np.argsort(ids[1, others])]
+        shared = overlaps[np.ix_(askers, others)]
+        similarity = shared / (sizes[0, askers, None] + sizes[1, others] - shared)
+        for _ in range(places):
+            row = np.flatnonzero(similarity.max(axis=1))
+            column = similarity.argmax(axis=1)[row]
+            similarity[row, column] = 0
+            a, b = askers[row], others[column]
+            found = [ids[0, a], sizes[0, a], ids[1, b], sizes[1, b], shared[row, column].astype(np.int64)]
+            yield pa.record_batch(found, names=columns)
+
+    schema = ", ".join(f"{name} bigint" for name in columns)
+    return tiles.groupBy("askers_block", "others_block").applyInArrow(search, schema)
 
 
 def _prefix_candidates(links: DataFrame, threshold: float) -> DataFrame:

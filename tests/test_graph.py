@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from repotide.operators.graph import connected_components, trace_roots, two_hop_in_degree, two_hop_pagerank
-from tests.support import assert_same_rows, frame, rows
+from tests.support import assert_same_rows, frame, rows, with_shuffled_rows
 
 LINKS = "node bigint, via bigint"
 
@@ -61,3 +61,15 @@ def test_in_degree_is_exact_wherever_the_line_between_hubs_and_others_falls(spar
     outward, inward, edges = hops
     degrees = two_hop_in_degree(frame(spark, LINKS, outward), frame(spark, LINKS, inward), hub_links)
     assert Counter(dict(rows(degrees))) == Counter(target for _, target in edges)
+
+
+def test_many_hubs_are_exact_and_twice_the_nodes_shuffle_about_twice_the_rows(spark):
+    def shuffled(n_nodes):
+        outward, inward = np.random.default_rng(n_nodes).random((2, n_nodes, 24)) < 0.42
+        paths = outward @ inward.T & ~np.eye(n_nodes, dtype=bool)
+        links = [frame(spark, LINKS, map(tuple, np.argwhere(side).tolist())) for side in (outward, inward)]
+        degrees, n_rows = with_shuffled_rows(spark, lambda: rows(two_hop_in_degree(*links)))
+        assert degrees == list(enumerate(paths.sum(axis=0).tolist()))
+        return n_rows
+
+    assert shuffled(2000) < 2.5 * shuffled(1000)

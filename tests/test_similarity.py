@@ -6,7 +6,7 @@ import pytest
 from repotide.operators.similarity import nearest_sets, similar_sets
 from repotide.reports.network import run_approx_similar_repos
 from repotide.reports.network_sql import ALL_SIMILAR_REPOS
-from tests.support import assert_same_rows, frame, rows, sql_rows
+from tests.support import assert_same_rows, frame, rows, sql_rows, with_shuffled_rows
 
 
 @pytest.fixture(scope="module")
@@ -30,14 +30,27 @@ def overlap(sets, a, b):
     return len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b])
 
 
-@pytest.mark.parametrize("max_paired", [1, 5, 12, 1000])
-def test_nearest_sets_are_exact_however_many_members_count_as_heavy(spark, sets, max_paired):
-    expected = []
+def nearest(sets, k):
     for a in sets:
         others = [(b, *overlap(sets, a, b)) for b in sets if b != a and sets[a] & sets[b]]
-        best = sorted(others, key=lambda other: (-other[2], other[0]))[:3]
-        expected += [(a, place, *other) for place, other in enumerate(best, 1)]
-    assert_same_rows(rows(nearest_sets(memberships(spark, sets), 3, max_paired)), expected)
+        best = sorted(others, key=lambda other: (-other[2], other[0]))[:k]
+        yield from ((a, place, *other) for place, other in enumerate(best, 1))
+
+
+@pytest.mark.parametrize("max_paired", [1, 5, 12, 1000])
+def test_nearest_sets_are_exact_however_many_members_count_as_heavy(spark, sets, max_paired):
+    assert_same_rows(rows(nearest_sets(memberships(spark, sets), 3, max_paired, tile_side=16)), nearest(sets, 3))
+
+
+def test_many_prolific_members_are_exact_and_twice_the_sets_shuffle_about_twice_the_rows(spark):
+    def shuffled(n_sets):
+        make = random.Random(n_sets)
+        made = {f"s{n:04d}": {-n} | {member for member in range(1, 25) if make.random() < 0.42} for n in range(n_sets)}
+        found, n_rows = with_shuffled_rows(spark, lambda: rows(nearest_sets(memberships(spark, made), 5)))
+        assert_same_rows(found, nearest(made, 5))
+        return n_rows
+
+    assert shuffled(1000) < 2.5 * shuffled(500)
 
 
 @pytest.mark.parametrize("max_paired", [1, 6, 1000])
@@ -53,8 +66,8 @@ def test_two_members_of_every_set_do_not_make_the_work_quadratic(spark):
     """Pairing these sets off would take 1.8 billion rows for each of the two shared members."""
     n = 60_000
     links = spark.range(n).selectExpr("id AS set", "explode(array(-1, -2, 2 * id, 2 * id + 1)) AS member")
-    nearest = nearest_sets(links, 2)
-    assert rows(nearest.groupBy("other", "shared").count()) == [(0, 2, n - 1), (1, 2, n - 1), (2, 2, 2)]
+    found = nearest_sets(links, 2)
+    assert rows(found.groupBy("other", "shared").count()) == [(0, 2, n - 1), (1, 2, n - 1), (2, 2, 2)]
     assert similar_sets(links, 0.5).isEmpty()
 
 
