@@ -1,7 +1,7 @@
 """Predict which active developers will stop committing to a repository.
 
-The same question is asked at several earlier dates, for which the answer was known by the cut. A logistic
-regression learns from those, and is then applied to the developers who were active at the cut.
+The same question is asked at regular dates through all of history, as far as the answer was known by the cut. A
+logistic regression learns from those, and is then applied to the developers who were active at the cut.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repotide.functions.calendar import DAY, MICROS
+from repotide.operators.joins import lookup
 from repotide.operators.windows import running_total
 from repotide.session import checkpoint
 from repotide.sources.folders import read_table
@@ -25,17 +26,17 @@ DEFAULT_CUT = datetime(2025, 6, 1, tzinfo=UTC)
 # A developer is active with a commit in this many days before a date, and churns with none in as many after.
 SPAN_DAYS = 180
 
-_TRAINING_DAYS_BACK = [SPAN_DAYS, SPAN_DAYS + 90, SPAN_DAYS + 180, SPAN_DAYS + 270]
 _FEATURES = ["idle_days", "tenure_days", "all_commits", "recent_commits", "active_weeks"]
-_SCORE_BINS = 100_000
+_SCORE_BLOCKS = 4096
 
 
-def predict_contributor_churn(commits: DataFrame, cut: datetime, report: Table) -> DataFrame:
+def predict_contributor_churn(commits: DataFrame, cut: datetime, report: Table, step_days: int = 90) -> DataFrame:
     """Each developer active at `cut`, with the probability of churning and whether they then did.
 
-    `report` gets the quality of the probabilities against those outcomes.
+    `report` gets the quality of the probabilities against those outcomes. The training dates lie `step_days` apart
+    and go back to the first commit; while that is at most `SPAN_DAYS`, no spell of activity falls between two.
     """
-    examples = checkpoint(_examples(commits, cut))
+    examples = checkpoint(_examples(commits, cut, step_days))
     probability = _fit(examples.where("days_back > 0"))
     predictions = examples.where("days_back = 0").select(
         "repo", "author_id", "recent_commits", "churned", probability.alias("churn_probability")
@@ -45,14 +46,15 @@ def predict_contributor_churn(commits: DataFrame, cut: datetime, report: Table)
 
 
 def prediction_quality(predictions: DataFrame) -> DataFrame:
-    """The churn rate, the Brier score and the area under the ROC curve, from a fixed number of score bins."""
-    bins = predictions.groupBy(F.floor(F.col("churn_probability") * _SCORE_BINS).alias("bin")).agg(
+    """The churn rate, the Brier score and the exact area under the ROC curve."""
+    scores = predictions.groupBy("churn_probability").agg(
         F.expr("count_if(churned) AS n_churned"),
         F.expr("count_if(NOT churned) AS n_retained"),
         F.expr("sum(pow(churn_probability - int(churned), 2)) AS squared_error"),
     )
     well_ordered_pairs = "sum(n_churned * (retained_so_far - n_retained / 2))"
-    return running_total(bins, "n_retained", ["bin"], "retained_so_far").selectExpr(
+    block = F.floor(F.col("churn_probability") * _SCORE_BLOCKS)
+    return running_total(scores, "n_retained", ["churn_probability"], "retained_so_far", block=block).selectExpr(
         "coalesce(sum(n_churned + n_retained), 0) AS n_developers",
         "sum(n_churned) / sum(n_churned + n_retained) AS churn_rate",
         "sum(squared_error) / sum(n_churned + n_retained) AS brier_score",
@@ -66,16 +68,21 @@ def run_predict_contributor_churn(spark: SparkSession, folder: str, cut: datetim
     return predict_contributor_churn(read_table(spark, folder, "commits"), cut, report)
 
 
-def _examples(commits: DataFrame, cut: datetime) -> DataFrame:
+def _examples(commits: DataFrame, cut: datetime, step_days: int) -> DataFrame:
     """Features and outcome of every developer who was active `days_back` days before the cut."""
-    day = F.lit(DAY * MICROS)
-    age = (F.unix_micros(F.lit(cut)) - F.col("days_back") * day - F.unix_micros("committer_date")) / day
+    developer, day = ["repo", "author_id"], F.lit(DAY * MICROS)
+    work = commits.select(*developer, "sha", "committer_date").dropna().distinct()
+    before_cut = F.unix_micros(F.lit(cut)) - F.unix_micros("committer_date")
+
+    # Each commit makes its developer active at the few training dates that follow within the span.
+    steps = F.sequence(*[F.floor((before_cut / day - spans * SPAN_DAYS) / step_days) for spans in (2, 1)])
+    following = F.transform(F.filter(steps, lambda step: step >= 0), lambda step: SPAN_DAYS + step * step_days)
+    dates = work.select(*developer, F.explode(F.concat(F.lit([0]), following)).alias("days_back")).distinct()
+
+    age = (before_cut - F.col("days_back") * day) / day
     recent = f"age > 0 AND age <= {SPAN_DAYS}"
     return (
-        commits.select("repo", "author_id", "sha", "committer_date")
-        .dropna()
-        .distinct()
-        .withColumn("days_back", F.explode(F.lit([0, *_TRAINING_DAYS_BACK])))
+        lookup(work, dates, developer)
         .withColumn("age", age)
         .groupBy("repo", "author_id", "days_back")
         .agg(

@@ -1,8 +1,8 @@
 """Forecast each repository's stars for a month.
 
-The forecast is a scaled, exponentially weighted mean of the last twelve months. The mean is taken of
-square roots, so that one burst does not carry over. How fast weights decay and how far to scale are
-learned from all repositories together, since most have too few stars to tell on their own.
+The forecast is a scaled, exponentially weighted mean of all earlier months. The mean is taken of square
+roots, so that one burst does not carry over. How fast weights decay and how far to scale are learned from
+every earlier month of all repositories together, since most have too few stars to tell on their own.
 """
 
 from __future__ import annotations
@@ -21,8 +21,6 @@ from repotide.sources.warehouse import scratch_warehouse
 
 DEFAULT_MONTH = date(2025, 11, 1)
 
-_MEMORY_MONTHS = 12
-_TRAINING_MONTHS = 12
 _DECAYS = [0.0, 0.3, 0.5, 0.7, 0.85, 1.0]
 _SCALES = [0.7, 0.8, 0.9, 1.0, 1.1, 1.25]
 
@@ -34,11 +32,11 @@ def forecast_monthly_stars(stargazers: DataFrame, month: date, report: Table) ->
     """
     series = checkpoint(_series(stargazers, month))
     decay, scale = _fit(series)
-    forecasts = series.select(
+    forecasts = series.withColumns({"decay": F.lit(decay), "scales": F.lit([scale])}).select(
         "repo",
-        F.expr("stars[1] AS previous_stars"),
-        F.expr("stars[0] AS actual_stars"),
-        (_level("0", f"{decay}D") * scale).alias("predicted_stars"),
+        F.element_at("earlier", -1).alias("previous_stars"),
+        "actual_stars",
+        (_smoothed()["level"] * scale).alias("predicted_stars"),
     )
     errors = forecasts.selectExpr(
         "count(*) AS n_repos",
@@ -57,32 +55,43 @@ def run_forecast_monthly_stars(spark: SparkSession, folder: str, month: date = D
 
 
 def _series(stargazers: DataFrame, month: date) -> DataFrame:
-    """Per repository with earlier stars: `stars[i]` of i months before `month`, and its `age` in months."""
+    """Per repository with earlier stars: its `actual_stars`, and those of every `earlier` month from its first on."""
     months_back = month_number(F.lit(month)) - month_number(utc_date("time"))
-    stars = attributed(star_events(stargazers)).select("repo", months_back.alias("back"))
-    counts = ", ".join(f"count_if(back = {back})" for back in range(_TRAINING_MONTHS + _MEMORY_MONTHS + 1))
-    return stars.groupBy("repo").agg(F.expr(f"array({counts}) AS stars"), F.max("back").alias("age")).where("age > 0")
+    months = attributed(star_events(stargazers)).groupBy("repo", months_back.alias("back")).count().where("back >= 0")
+    repos = months.groupBy("repo").agg(
+        F.expr("map_from_entries(collect_list(struct(back, count))) AS stars"), F.max("back").alias("age")
+    )
+    return repos.where("age > 0").selectExpr(
+        "repo",
+        "coalesce(stars[0], 0) AS actual_stars",
+        "transform(sequence(age, 1), back -> coalesce(stars[back], 0)) AS earlier",
+    )
 
 
-def _level(target: str, decay: str) -> Column:
-    """The weighted mean of the months before the one `target` months back, as far as the repository goes."""
-    weighted, weights = "0D", "0D"
-    for lag in range(_MEMORY_MONTHS, 0, -1):
-        weighted = f"sqrt(stars[{target} + {lag}]) + {decay} * ({weighted})"
-        weights = f"int({target} + {lag} <= age) + {decay} * ({weights})"
-    return F.expr(f"pow(({weighted}) / ({weights}), 2)")
+def _smoothed() -> Column:
+    """One walk through the `earlier` months: the `level` after the last, and the forecasts' `errors` per scale.
+
+    Errors are summed in thousandths, so that the order of the rows cannot change the winner.
+    """
+    weighted, weights = "sqrt(stars) + decay * so_far.weighted", "1 + decay * so_far.weights"
+    error = "IF(so_far.weights = 0, 0, bigint(1000 * abs(so_far.level * scale - stars)))"
+    return F.expr(
+        f"""aggregate(
+            earlier,
+            struct(0D AS weighted, 0D AS weights, 0D AS level, transform(scales, scale -> 0L) AS errors),
+            (so_far, stars) -> struct(
+                {weighted} AS weighted,
+                {weights} AS weights,
+                pow(({weighted}) / ({weights}), 2) AS level,
+                zip_with(so_far.errors, scales, (total, scale) -> total + {error}) AS errors
+            )
+        )"""
+    )
 
 
 def _fit(series: DataFrame) -> tuple[float, float]:
-    """The decay and scale with the least absolute error over the training months; last month if there are none."""
-    trials = (
-        series.withColumn("target", F.explode(F.sequence(F.lit(1), F.lit(_TRAINING_MONTHS))))
-        .where("target < age")
-        .withColumn("decay", F.explode(F.lit(_DECAYS)))
-        .select("decay", F.expr("stars[target] AS actual"), _level("target", "decay").alias("level"))
-        .withColumn("scale", F.explode(F.lit(_SCALES)))
-    )
-    # Errors are summed in thousandths, so that the order of the rows cannot change the winner.
-    errors = trials.groupBy("decay", "scale").agg(F.expr("sum(bigint(1000 * abs(level * scale - actual))) AS error"))
-    best = errors.orderBy("error", "decay", "scale").first()
-    return (best.decay, best.scale) if best else (0.0, 1.0)
+    """The decay and scale with the least absolute error over all earlier months; last month if there are none."""
+    trials = series.where("size(earlier) > 1").withColumns({"decay": F.explode(F.lit(_DECAYS)), "scales": F.lit(_SCALES)})
+    errors = trials.select("decay", F.posexplode(_smoothed()["errors"]).alias("scale", "error"))
+    best = errors.groupBy("decay", "scale").agg(F.sum("error").alias("error")).orderBy("error", "decay", "scale").first()
+    return (best.decay, _SCALES[best.scale]) if best else (0.0, 1.0)

@@ -1,18 +1,18 @@
 """Recommend the repositories that each account is likely to star next.
 
-Repositories that the same accounts starred close together are neighbours. An account is offered the
-neighbours of what it has starred, favouring those that are gaining stars now, and the list is filled up
-with whatever is trending. Each star is linked to a fixed number of others, so the work is linear in the
-stars, and no account is ever scored against all repositories.
+Accounts fall into taste groups, learned from all stars by expectation-maximisation. Each group ranks every
+repository by how much likelier its accounts are to star it, and by how fast it is gaining stars now. An account is
+offered the best of its group's list that it has not starred. The work is linear in the stars, and no account is
+ever scored against all repositories.
 
-All weights are integers, so sums do not depend on row order and a rerun gives the same lists.
+All sums are taken over integers, so they do not depend on row order and a rerun gives the same lists.
 """
 
 from __future__ import annotations
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repotide.functions.calendar import DAY
@@ -25,19 +25,27 @@ from repotide.sources.warehouse import scratch_warehouse
 
 DEFAULT_CUT = datetime(2025, 6, 1, tzinfo=UTC)
 
-_FOLLOWING_STARS = 5
-_NEIGHBOURS = 15
 _HALF_LIFE_DAYS = 90
-# Added to a repository's number of links, so that one with few says less about its neighbours.
-_SHRINKAGE = 20
-# An account's work is split into one shard per this many of its stars, so that no task gets all of it.
-_SHARD = 1000
-
-
-def recommend_repos(stargazers: DataFrame, cut: datetime, report: Table, places: int = 10) -> DataFrame:
+# Stars of no particular taste that each repository is credited with, so that one with few says little about a group.
+_SHRINKAGE = 5
+# Added to every lift, since accounts also star what is trending outside their taste.
+_CURIOSITY = 0.5
+_FIXED_POINT = 1000
+
+
+def recommend_repos(
+    stargazers: DataFrame,
+    cut: datetime,
+    report: Table,
+    places: int = 10,
+    groups: int = 12,
+    iterations: int = 6,
+    shard_size: int = 1000,
+) -> DataFrame:
     """For each account with stars before `cut`, `places` repositories that it had not starred by then.
 
-    `report` gets how many accounts went on to star one of them, beside the same for the most starred.
+    `report` gets how many accounts went on to star one of them, beside the same for the most starred. An account's
+    candidates are split over one task per `shard_size` of its stars, which changes no result.
     """
     spark = stargazers.sparkSession
     stars = stargazers.select("user_id", "repo", "starred_at").dropna()
@@ -48,20 +56,17 @@ def recommend_repos(stargazers: DataFrame, cut: datetime, report: Table, places:
     ranks = repos.select("repo", "rank", "star_rank")
     history = materialize(lookup(lookup(firsts, ranks, ["repo"]).drop("repo"), users, ["user_id"]))
 
-    offers = lookup(history, materialize(_neighbours(history, repos)), ["rank"])
-    candidates = union_all(
-        [
-            offers.selectExpr("user_id", "n_starred", "neighbour AS rank", "points"),
-            _fill_ups(users, places, repos.count()),
-            history.selectExpr("user_id", "n_starred", "rank"),
-        ]
-    )
-    named = lookup(_best_unseen(candidates, places), ranks, ["rank"])
-    recommended = materialize(named.selectExpr("user_id", "place", "repo", "points / 1e9 AS score"))
+    lifts, n_repos = _learn_lifts(history, groups, iterations), repos.count()
+    members = _fits(history, lifts, groups).selectExpr("user_id", "array_position(fits, array_max(fits)) - 1 AS taste")
+    entries = _list_entries(users.join(members, "user_id"), places, n_repos, shard_size)
+    offers = lookup(entries, _lists(lifts, repos), ["entry"])
+    candidates = union_all([offers.drop("entry"), history.select("user_id", "n_starred", "rank")])
+    named = lookup(_best_unseen(candidates, places, shard_size), ranks, ["rank"])
+    recommended = materialize(named.selectExpr("user_id", "place", "repo", "points / 1e6 AS score"))
 
     later = stars.where(~is_earlier)
     hits = {
-        "neighbours": lookup(later, recommended, ["user_id", "repo"]),
+        "taste_groups": lookup(later, recommended, ["user_id", "repo"]),
         "most_starred": _most_starred_hits(history, lookup(later, ranks, ["repo"]), places),
     }
     counted = F.count_distinct("user_id").alias("hits")
@@ -91,50 +96,73 @@ def _ranked_repos(firsts: DataFrame, cut: datetime) -> DataFrame:
     return trending.join(most_starred, "repo")
 
 
-def _with_shard(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("shard", F.expr(f"pmod(hash(rank), n_starred DIV {_SHARD} + 1)")).drop("n_starred")
+def _learn_lifts(history: DataFrame, groups: int, iterations: int) -> DataFrame:
+    """Per repository and group, in `lifts`: its share of the group's stars over its share of all stars.
 
-
-def _neighbours(history: DataFrame, repos: DataFrame) -> DataFrame:
-    """Each repository's best `neighbour`s, with the `points` that starring it gives them."""
-    in_time = Window.partitionBy("user_id", "shard").orderBy("time", "rank")
-    following = F.array(*[F.lead("rank", step).over(in_time) for step in range(1, _FOLLOWING_STARS + 1)])
-    links = (
-        _with_shard(history)
-        .select("rank", following.alias("following"))
-        .selectExpr("rank", "explode(following) AS neighbour")
-        .where("neighbour IS NOT NULL")
-        .selectExpr("stack(2, rank, neighbour, neighbour, rank) AS (rank, neighbour)")
-        .groupBy("rank", "neighbour")
-        .count()
-    )
-    totals = links.groupBy("rank").agg(F.sum("count").alias("total"))
-    momentum = repos.selectExpr("rank AS neighbour", "buzz / n_users AS momentum")
-    scored = lookup(lookup(links, totals, ["rank"]), momentum, ["neighbour"]).selectExpr(
-        "rank", "neighbour", f"ceil(1000 * momentum * count / (total + {_SHRINKAGE})) AS points"
+    Accounts start in a group chosen by the least hash of their repositories, which similar accounts often share.
+    """
+    start = F.expr(f"pmod(min(xxhash64(rank)), {groups}) AS start")
+    own = ", ".join(f"IF(start = {group}, {_FIXED_POINT}L, 0L)" for group in range(groups))
+    weights = history.groupBy("user_id").agg(start).selectExpr("user_id", f"array({own}) AS weights")
+    lifts = _lifts(history, weights, groups)
+    for _ in range(iterations):
+        fits = _fits(history, lifts, groups).withColumn("best", F.array_max("fits"))
+        odds = fits.selectExpr("user_id", f"transform(fits, fit -> exp((fit - best) / {_FIXED_POINT})) AS odds")
+        odds = odds.withColumn("total", F.expr("aggregate(odds, 0D, (total, own) -> total + own)"))
+        weights = odds.selectExpr("user_id", f"transform(odds, own -> bigint({_FIXED_POINT} * own / total)) AS weights")
+        lifts = _lifts(history, weights, groups)
+    return lifts
+
+
+def _lifts(history: DataFrame, accounts: DataFrame, groups: int) -> DataFrame:
+    """The lifts if each account belongs to the groups by its `weights`."""
+    stars = materialize(lookup(history, accounts, ["user_id"]).groupBy("rank").agg(_sums("weights", groups)))
+    totals = [total or 1 for total in stars.agg(_sums("weights", groups)).first()[0]]
+    everyone = " + ".join(f"weights[{group}]" for group in range(groups))
+    prior = _SHRINKAGE * _FIXED_POINT
+    lifts = (
+        f"(weights[{group}] * {sum(totals) / total}D + {prior}) / ({everyone} + {prior})"
+        for group, total in enumerate(totals)
     )
-    return top_k(scored, _NEIGHBOURS, ["rank"], [F.desc("points"), "neighbour"]).drop("place")
+    return stars.selectExpr("rank", f"array({', '.join(lifts)}) AS lifts")
+
+
+def _fits(history: DataFrame, lifts: DataFrame, groups: int) -> DataFrame:
+    """Per account and group, in `fits`: the log-likelihood of all its stars there, against that in no group."""
+    logs = lifts.selectExpr("rank", f"transform(lifts, lift -> bigint({_FIXED_POINT} * ln(lift))) AS fits")
+    return lookup(history, logs, ["rank"]).groupBy("user_id").agg(_sums("fits", groups))
+
+
+def _sums(name: str, length: int) -> Column:
+    return F.expr(f"array({', '.join(f'sum({name}[{index}])' for index in range(length))}) AS {name}")
+
+
+def _lists(lifts: DataFrame, repos: DataFrame) -> DataFrame:
+    """Every group's list of all repositories, best first. `entry` numbers them through, one list after the other."""
+    rated = lifts.join(repos, "rank").selectExpr("rank", "buzz", "posexplode(lifts) AS (taste, lift)")
+    rated = rated.selectExpr("taste", "rank", f"buzz * (lift + {_CURIOSITY}D) AS points")
+    return with_overall_position(rated, ["taste", F.desc("points"), "rank"], "entry").drop("taste")
 
 
-def _fill_ups(users: DataFrame, places: int, n_repos: int) -> DataFrame:
-    """An account that has starred n repositories is sure to find enough others among the top n + `places`."""
+def _list_entries(users: DataFrame, places: int, n_repos: int, shard_size: int) -> DataFrame:
+    """An account that has starred n repositories finds its best others among the first n + `places` of its list."""
     return (
         users.withColumn("last", F.least(F.col("n_starred") + places, F.lit(n_repos)))
-        .selectExpr("*", f"explode(sequence(1, last, {_SHARD})) AS first")
+        .selectExpr("*", f"explode(sequence(1, last, {shard_size})) AS first")
         .repartition("user_id", "first")
-        .selectExpr("user_id", "n_starred", f"explode(sequence(first, least(last, first + {_SHARD - 1}))) AS rank")
-        .withColumn("points", F.lit(0))
+        .selectExpr("*", f"explode(sequence(first, least(last, first + {shard_size - 1}))) AS position")
+        .selectExpr("user_id", "n_starred", f"taste * {n_repos} + position AS entry")
     )
 
 
-def _best_unseen(candidates: DataFrame, places: int) -> DataFrame:
+def _best_unseen(candidates: DataFrame, places: int, shard_size: int) -> DataFrame:
     """Each account's best repositories by points, then by rank. A row without points marks one as starred."""
     order = [F.desc("points"), "rank"]
     unseen = (
-        _with_shard(candidates)
+        candidates.withColumn("shard", F.expr(f"pmod(hash(rank), n_starred DIV {shard_size} + 1)"))
         .repartition("user_id", "shard")
         .groupBy("user_id", "shard", "rank")
-        .agg(F.sum("points").alias("points"), F.some(F.isnull("points")).alias("seen"))
+        .agg(F.max("points").alias("points"), F.some(F.isnull("points")).alias("seen"))
         .where("NOT seen")
     )
     return top_k(top_k(unseen, places, ["user_id", "shard"], order), places, ["user_id"], order)

@@ -22,13 +22,13 @@ def with_cluster(
     k: int,
     restarts: int = 32,
     tolerance: float = 0.005,
-    max_iterations: int = 50,
 ) -> DataFrame:
     """Add `cluster_id`: one of `k` non-empty groups, or of fewer if there are fewer distinct points.
 
     Coordinates should be about 1 in size at most. `points` is read once per iteration for all restarts
     together, and only their centres are collected. Unlike with MLlib, which would read it once per
-    restart too, the groups do not depend on how the rows are partitioned.
+    restart too, the groups do not depend on how the rows are partitioned. It goes on until no restart's cost
+    falls by the share `tolerance`, which whole numbers cannot do for ever.
     """
     centres = _seed(points, coordinates, k, restarts)
     k = len(centres[0])
@@ -37,7 +37,7 @@ def with_cluster(
 
     sums = [F.expr(f"sum(bigint({name} * {_FIXED_POINT}))") for name in ("nearest", *coordinates)]
     best_cost, best, costs = math.inf, centres[0], [math.inf] * restarts
-    for _ in range(max_iterations):
+    while True:
         clusters = _assign(points, coordinates, centres).groupBy("restart", "cluster_id").agg(F.count("*"), *sums)
         moved = [list(restart) for restart in centres]
         previous_costs, costs, filled = costs, [0] * restarts, [0] * restarts

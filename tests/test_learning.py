@@ -41,6 +41,27 @@ def test_without_months_to_learn_from_the_forecast_repeats_the_last(spark, wareh
     assert rows(result) == [("a/a", 4, 0, 4.0)]
 
 
+def test_stars_of_any_age_take_part_in_the_fit(spark, warehouse):
+    def learned(counts_by_month):
+        stars = [{"user_id": 1, "starred_at": at(f"{month}-15")} for month, n in counts_by_month.items() for _ in range(n)]
+        report = warehouse.audit("quality")
+        forecast_monthly_stars(table(spark, "stargazers", stars), date(2025, 11, 1), report)
+        return rows(report.read(), "decay", "scale")
+
+    steady = {f"{year}-{month:02d}": 4 for year in range(2019, 2026) for month in range(1, 13)}
+    jumpy_long_ago = steady | {f"{year}-{month:02d}": 9 for year in (2019, 2020) for month in range(1, 13, 2)}
+    assert learned(steady) == [(0.0, 1.0)] != learned(jumpy_long_ago)
+
+
+def test_churn_is_learned_from_history_of_any_age(spark, warehouse):
+    def active(author, *days_back):
+        return [{"sha": str(days), "author_id": author, "committer_date": CUT - timedelta(days)} for days in days_back]
+
+    commits = table(spark, "commits", [*active(1, 3000), *active(2, 10)])
+    predicted = predict_contributor_churn(commits, CUT, warehouse.audit("quality"))
+    assert rows(predicted, "author_id", "churn_probability") == [(2, 3 / 4)], "two dates saw the first one leave"
+
+
 def test_churn_scores_rank_leavers_higher_and_ignore_later_commits(spark, warehouse):
     folder = data_folder("sf0.1")
     commits, report = read_table(spark, folder, "commits"), warehouse.audit("quality")
@@ -50,7 +71,7 @@ def test_churn_scores_rank_leavers_higher_and_ignore_later_commits(spark, wareho
     left, stayed = (np.array([row[4] for row in result if row[3] is churned]) for churned in (True, False))
     auc = (np.sign(left[:, None] - stayed).mean() + 1) / 2
     assert auc > 0.65 and all(0 <= row[4] <= 1 for row in result)
-    assert rows(report.read(), "auc") == [(pytest.approx(auc, abs=1e-3),)]
+    assert rows(report.read(), "auc") == [(pytest.approx(auc, abs=1e-12),)]
 
     blind = predict_contributor_churn(commits.where(F.col("committer_date") < F.lit(CUT)).repartition(3), CUT, report)
     assert rows(blind.drop("churned")) == [(*row[:3], row[4]) for row in result]
@@ -95,9 +116,10 @@ def test_recommendations_beat_the_most_starred_and_ignore_later_stars(spark, war
     plain = {user: [repo for repo in most_starred if repo not in seen][:10] for user, seen in history.items()}
     hits, plain_hits = (sum(bool(later[user] & set(offer[user])) for user in history) for offer in (lists, plain))
     assert hits >= 1.1 * plain_hits
-    assert rows(report.read()) == [("most_starred", plain_hits), ("neighbours", hits)]
+    assert rows(report.read()) == [("most_starred", plain_hits), ("taste_groups", hits)]
 
-    assert rows(recommend_repos(stars.where(F.col("starred_at") < F.lit(CUT)).repartition(3), CUT, report)) == result
+    earlier = stars.where(F.col("starred_at") < F.lit(CUT)).repartition(3)
+    assert rows(recommend_repos(earlier, CUT, report, shard_size=3)) == result, "nor do the shards change anything"
 
 
 def test_an_account_that_starred_nearly_everything_gets_what_is_left(spark, warehouse):
