@@ -43,9 +43,12 @@ def lifetime_commit_trend(commits: DataFrame) -> DataFrame:
 
 
 def commit_calendar(commit_activity: DataFrame, days: DataFrame) -> DataFrame:
-    """Every day of the weekly statistics with its calendar date, idle days included, for a heat map."""
-    week = join_children(commit_activity, days.where("_list_idx BETWEEN 0 AND 6"))
-    day = epoch_to_date_label(F.try_add("week", F.col("_list_idx") * DAY))
+    """Every day of the weekly statistics with its calendar date, idle days included, for a heat map.
+
+    An element past the seventh is no day of its week, and has a null date.
+    """
+    week = join_children(commit_activity, days)
+    day = F.when(F.col("_list_idx").between(0, 6), epoch_to_date_label(F.try_add("week", F.col("_list_idx") * DAY)))
     return week.select("repo", "week_start", day.alias("day"), F.col("value").alias("commits"))
 
 

@@ -16,9 +16,10 @@ GROUP BY repo, week
 """
 
 COMMIT_CALENDAR = """
-SELECT w.repo, week_start, strftime(to_timestamp(week)::DATE + _list_idx::INT, '%Y-%m-%d') AS day, value AS commits
+SELECT w.repo, week_start,
+       CASE WHEN _list_idx BETWEEN 0 AND 6 THEN strftime(to_timestamp(week)::DATE + _list_idx::INT, '%Y-%m-%d') END AS day,
+       value AS commits
 FROM commit_activity w JOIN commit_activity__days ON _parent_id = _row_id
-WHERE _list_idx BETWEEN 0 AND 6
 """
 
 # The 4th of January 1970 was a Sunday.
