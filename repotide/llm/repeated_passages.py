@@ -3,7 +3,7 @@
 Most suffixes of a corpus part from all others long before that depth, and are pruned before any tree is built.
 Every window is anchored at its phrase with the least hash (a minimizer). Equal windows have equal anchors, so only
 the stretches of text around anchors that occur twice can repeat. Each distinct stretch enters the tree once.
-Suffixes below deep nodes that start within reach of each other then chain into maximal repeated passages.
+Its deep nodes give the maximal repeats of each stretch, which are then cut from every document that has it.
 """
 
 from __future__ import annotations
@@ -14,11 +14,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repotide.llm.corpus import KEY, map_slices, store, text_key, whole_text
-from repotide.llm.suffix_trees import deep_leaves
+from repotide.llm.suffix_trees import maximal_repeats
 from repotide.llm.words import Words, run_starts, window_hashes, window_minima
 from repotide.operators.joins import lookup
 from repotide.sources.folders import read_as_stored
@@ -41,10 +41,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 35, group_suffixe
     strings = stretches.groupBy("digest", "n_words").agg(F.expr("any_value(text) text"), F.expr("count(*) > 1 twice"))
     strings = store(strings.withColumn("string", F.monotonically_increasing_id()))
 
-    leaves = deep_leaves(strings.drop("digest"), min_words, group_suffixes)
-    starts = leaves.groupBy("string").agg(F.sort_array(F.flatten(F.collect_list("offsets"))).alias("starts"))
-    repeats = store(starts.select("string", _chains(F.col("starts"), min_words).alias("repeats")))
-
+    repeats = store(maximal_repeats(strings.drop("digest"), min_words, group_suffixes))
     repeats = repeats.join(strings.select("string", "digest"), "string")
     placed = lookup(stretches.drop("text"), repeats, ["digest"]).select("key", "first", F.inline("repeats"))
     spans = placed.groupBy("key").agg(F.expr("collect_set(struct(first + start AS start, first + end AS end)) spans"))
@@ -64,15 +61,6 @@ def _stretches(texts: DataFrame, min_words: int) -> DataFrame:
     return map_slices(lookup(texts, windows, ["key"]), partial(_cut_stretches, min_words), schema)
 
 
-def _chains(starts: Column, min_words: int) -> Column:
-    """The spans covered by windows at sorted `starts`, joined where they overlap or touch."""
-
-    def apart(step: int) -> Column:
-        return F.filter(starts, lambda at, i: F.coalesce(F.abs(F.get(starts, i + step) - at) > min_words, F.lit(True)))
-
-    return F.zip_with(apart(-1), apart(1), lambda first, last: F.struct(first, last + min_words)).cast(_SPANS)
-
-
 def _anchor_windows(min_words: int, rows: pa.RecordBatch) -> Iterator[list]:
     """Each run of windows with the same anchor phrase, and at how many places in the run that phrase stands."""
     words, phrase = Words.of(rows["text"]), min_words // 3 + 1

@@ -2,14 +2,17 @@
 
 The partitioning is that of ERA (Mansour, Allam, Skiadopoulos and Kalnis, 2011): a prefix with too many suffixes is
 extended until each has few enough. The tree is cut off at the depth from which a repeat counts, and its edges carry
-64-bit fingerprints of phrases instead of words. So a suffix travels as a few dozen bytes and no task needs the text.
+fingerprints of phrases instead of words. So a suffix travels as a few dozen bytes and no task needs the text.
+
+Only the ends of maximal repeats leave a subtree. A repeat begins at a leaf of a deep node if no other leaf there has
+the same word before it, and ends at one if none has the same word after it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -45,8 +48,13 @@ class PrefixPartition:
 
     @property
     def leaf_type(self) -> np.dtype:
-        symbols = -(-self.depth // _PHRASE_WORDS)
-        return np.dtype([("label", "<u8", (symbols,)), ("string", "<i8"), ("offset", "<i4"), ("twice", "?")])
+        """A `label` has 32 bits for each phrase but the last, and then 64 for the whole depth.
+
+        `before` and `after` are the words around it, or 0 where a repeat cannot go on. A leaf marked `twice` is
+        known to repeat, and so are its neighbours up to such a 0.
+        """
+        label = ("label", "<u4", ((self.depth - 1) // _PHRASE_WORDS + 2,))
+        return np.dtype([label, ("before", "<u8"), ("after", "<u8"), ("string", "<i8"), ("offset", "<i4"), ("twice", "?")])
 
     def prefixes(self, hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The prefix of each suffix, and the numbers of the suffixes that are crowded at every length counted."""
@@ -79,25 +87,36 @@ def leaf_blocks(strings: DataFrame, partition: PrefixPartition) -> DataFrame:
     return map_slices(strings, partial(_deal, partition), "subtree bigint, leaves binary", _SLICE_BYTES)
 
 
-def deep_leaves(strings: DataFrame, depth: int, group_suffixes: int) -> DataFrame:
-    """`string` and the word `offsets` of suffixes below an internal node of `depth` words; a row per subtree.
+def maximal_repeats(strings: DataFrame, depth: int, group_suffixes: int) -> DataFrame:
+    """Each `string` with repeats of at least `depth` words, and those as `repeats`: spans of words that may overlap.
 
     `strings` has a distinct `string` number, `text`, `n_words` (at least `depth`) and whether it occurs `twice`.
     """
     partition = plan_partition(strings, depth, group_suffixes)
-    result = "string bigint, offsets array<int>"
+    result = "string bigint, start int, end int"
     schema = arrow_schema(strings.sparkSession, result)
 
     def search(blocks: pa.Table) -> pa.Table:
         leaves = np.concatenate([from_binary(chunk, partition.leaf_type)[0] for chunk in blocks["leaves"].chunks])
-        deep = Subtree.build(leaves).deep_leaves()
-        deep = deep[np.argsort(leaves["string"][deep])]
-        string, offset = leaves["string"][deep], leaves["offset"][deep]
-        firsts = run_starts(string)
-        offsets = pa.ListArray.from_arrays(np.append(firsts, len(deep)).astype(np.int32), offset)
-        return pa.table([string[firsts], offsets], schema=schema)
+        opens, closes = repeat_ends(leaves)
+        ends = np.flatnonzero(opens | closes)
+        offset = leaves["offset"][ends]
+        spans = [pa.array(offset, mask=~opens[ends]), pa.array(offset + depth, mask=~closes[ends])]
+        return pa.table([leaves["string"][ends], *spans], schema=schema)
+
+    ends = leaf_blocks(strings, partition).groupBy("subtree").applyInArrow(search, result)
+    in_order = [F.sort_array(F.collect_list(name)).alias(name) for name in ("start", "end")]
+    return ends.groupBy("string").agg(*in_order).select("string", F.arrays_zip("start", "end").alias("repeats"))
 
-    return leaf_blocks(strings, partition).groupBy("subtree").applyInArrow(search, result)
+
+def repeat_ends(leaves: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Which leaves of one subtree are the first window of a maximal repeat, and which are the last."""
+    tree = Subtree.build(leaves["label"])
+    deep = tree.deep_leaves() | leaves["twice"]
+    return tuple(
+        deep & ((leaves[side] == 0) | ~(leaves["twice"] | tree.deepened(leaves[side]).deep_leaves()))
+        for side in ("before", "after")
+    )
 
 
 @dataclass(frozen=True)
@@ -105,36 +124,41 @@ class Subtree:
     """A tree in array form: its leaves from left to right, and the depth at which each parts from the one before.
 
     An internal node of depth d is a longest run of leaves that part at d or deeper (Abouelhoda, Kurtz and
-    Ohlebusch, 2004). A leaf marked `twice` stands for several equal suffixes, and so is such a node by itself.
+    Ohlebusch, 2004).
     """
 
     order: np.ndarray
     fork_depths: np.ndarray
-    twice: np.ndarray
     height: int
 
     @classmethod
-    def build(cls, leaves: np.ndarray) -> Subtree:
-        """Grow the tree from the root a symbol at a time, sorting only the leaves of nodes that branch there."""
-        height = leaves["label"].shape[1]
-        order, fork_depths = np.arange(len(leaves)), np.full(len(leaves), height)
-        fork_depths[0] = 0
-        for depth in range(height):
-            node, symbols = np.cumsum(fork_depths < height), leaves["label"][order, depth]
-            branches = np.zeros(node[-1] + 1, bool)
-            changes = run_starts(symbols)
-            branches[node[changes[fork_depths[changes] == height]]] = True
-            moving = np.flatnonzero(branches[node])
-            moved = moving[np.lexsort((symbols[moving], node[moving]))]
-            order[moving], symbols[moving] = order[moved], symbols[moved]
-            changes = run_starts(symbols)
-            fork_depths[changes] = np.minimum(fork_depths[changes], depth)
-        return cls(order, fork_depths, leaves["twice"][order], height)
+    def build(cls, labels: np.ndarray) -> Subtree:
+        """Grow the tree from the root, a symbol of each leaf's label at a time."""
+        return reduce(cls.deepened, labels.T, cls(np.arange(len(labels)), np.zeros(len(labels), np.int16), 0))
+
+    def deepened(self, symbols: np.ndarray) -> Subtree:
+        """The tree with one more symbol for each leaf. Only the leaves of nodes that branch on it are sorted."""
+        order, symbols = self.order.copy(), symbols[self.order]
+        joined = self._joined()
+        node = np.cumsum(~joined)
+        branches = np.zeros(node[-1] + 1, bool)
+        changes = run_starts(symbols)
+        branches[node[changes[joined[changes]]]] = True
+        moving = np.flatnonzero(branches[node])
+        moved = moving[np.lexsort((symbols[moving], node[moving]))]
+        order[moving], symbols[moving] = order[moved], symbols[moved]
+        joined[run_starts(symbols)] = False
+        return Subtree(order, self.fork_depths + joined, self.height + 1)
 
     def deep_leaves(self) -> np.ndarray:
-        """The leaves below the internal nodes at the full depth."""
-        node = np.cumsum(self.fork_depths < self.height)
-        return self.order[np.bincount(node, 1 + self.twice)[node] > 1]
+        """For each leaf, whether it is below an internal node at the full height."""
+        joined, deep = self._joined(), np.empty(len(self.order), bool)
+        deep[self.order] = joined | np.roll(joined, -1)
+        return deep
+
+    def _joined(self) -> np.ndarray:
+        """From left to right, whether a leaf has not parted from the one before."""
+        return np.concatenate([[False], self.fork_depths[1:] == self.height])
 
 
 def _count(partition: PrefixPartition, strings: pa.RecordBatch) -> Iterator[list]:
@@ -149,20 +173,25 @@ def _deal(partition: PrefixPartition, strings: pa.RecordBatch) -> Iterator[list]
     row = words.text_of(starts)
 
     leaves = np.empty(len(starts), partition.leaf_type)
-    phrase = min(_PHRASE_WORDS, depth)
-    phrases = window_hashes(hashes, phrase)
-    for symbol, shift in enumerate(range(0, depth, _PHRASE_WORDS)):
-        leaves["label"][:, symbol] = phrases[starts + min(shift, depth - phrase)]
+    phrases = window_hashes(hashes, _PHRASE_WORDS)
+    for symbol in range((depth - 1) // _PHRASE_WORDS):
+        leaves["label"][:, symbol] = phrases[starts + symbol * _PHRASE_WORDS]
+    leaves["label"][:, -2:] = window_hashes(hashes, depth)[starts].view("<u4").reshape(-1, 2)
     leaves["string"] = strings["string"].to_numpy()[row]
     leaves["offset"] = starts - words.bounds[row]
     leaves["twice"] = strings["twice"].to_numpy(zero_copy_only=False)[row]
 
     prefixes, endless = partition.prefixes(hashes, starts)
+    scattered = np.zeros(len(starts), bool)
     if len(partition.crowded) == len(partition.lengths):
         # A prefix that is crowded at the full depth is a deep node already, so its leaves need not meet.
-        leaves["twice"][endless] = True
+        scattered[endless] = leaves["twice"][endless] = True
         places = leaves[endless]
         prefixes[endless] = mix(mix(places["string"].astype(np.uint64)) + places["offset"].astype(np.uint64))
+    breaks = run_starts(row, scattered)
+    leaves["before"], leaves["after"] = hashes[starts - 1] | 1, hashes.take(starts + depth, mode="clip") | 1
+    leaves["before"][breaks] = leaves["after"][breaks - 1] = 0
+
     subtrees = (prefixes % partition.n_groups).astype(np.min_scalar_type(partition.n_groups))
     order = np.argsort(subtrees, kind="stable")
     firsts = run_starts(subtrees[order])

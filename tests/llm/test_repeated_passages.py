@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from repotide.llm.repeated_passages import remove_repeated_passages, run_repeated_passages
-from repotide.llm.suffix_trees import PrefixPartition, Subtree, leaf_blocks, plan_partition
+from repotide.llm.suffix_trees import Subtree, leaf_blocks, maximal_repeats, plan_partition
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_texts, split, with_clashing_columns
 from tests.support import frame, rows
 
@@ -78,8 +78,14 @@ def test_prefixes_grow_until_no_subtree_is_much_above_the_mean(spark):
 
 
 def test_a_subtree_knows_where_neighbouring_leaves_part():
-    leaves = np.zeros(5, PrefixPartition(21, 1).leaf_type)
-    leaves["label"] = [[2, 1, 1], [1, 5, 6], [1, 4, 6], [1, 5, 7], [1, 5, 6]]
-    tree = Subtree.build(leaves)
+    tree = Subtree.build(np.array([[2, 1, 1], [1, 5, 6], [1, 4, 6], [1, 5, 7], [1, 5, 6]]))
     assert (tree.order.tolist(), tree.fork_depths.tolist()) == ([2, 1, 4, 3, 0], [0, 1, 3, 2, 0])
-    assert tree.deep_leaves().tolist() == [1, 4]
+    assert np.flatnonzero(tree.deep_leaves()).tolist() == [1, 4]
+
+
+def test_a_long_repeat_leaves_the_subtrees_as_its_two_ends(spark):
+    texts = [f"a b {prose(1, 500)} c", f"d {prose(1, 500)} e f", prose(1, 40), prose(2, 50), prose(3, 50)]
+    made = [(i, text, len(split(text)), i == 3) for i, text in enumerate(texts)]
+    strings = frame(spark, "string bigint, text string, n_words int, twice boolean", made)
+    repeats = maximal_repeats(strings, 35, 100).select("string", F.inline("repeats"))
+    assert rows(repeats) == [(0, 2, 502), (1, 1, 501), (2, 0, 40), (3, 0, 50)]
