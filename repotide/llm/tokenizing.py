@@ -6,13 +6,15 @@ import json
 import os
 from array import array
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from repotide.llm.words import from_binary
+from repotide.llm.words import from_binary, to_binary
 
 # The word cache of a worker takes no more words beyond this many, and none longer than this.
 _CACHED_WORDS = 1_000_000
@@ -23,6 +25,10 @@ _ENCODED_AT_ONCE = 1024
 # The pattern of word-level vocabularies that keeps contractions, letters, digits and signs, but no white space.
 _WORDS_ONLY = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
+# Letters that no normaliser composes or changes but for their case, and the signs that usually follow a word.
+_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha() and letter not in "ªµº")
+_STOPS = ".,;:!?"
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in `folder`, by default `$TOKENIZER_DIR`. Every executor must have it under that path."""
@@ -33,7 +39,9 @@ class Encoder:
     """Encodes whole texts without special tokens, padding or truncation.
 
     A tokenizer that drops white space gives a text the ids of its words, one after the other. Each distinct word
-    is then encoded only once, which is many times faster. Any other tokenizer is given the texts as they are.
+    is then encoded only once, which is many times faster. If it also lower-cases, parts letters from signs and marks
+    where a run of letters ends, then `Word,` needs only the ids of `word` and `,`, and new runs of letters are
+    encoded many to a text. Any other tokenizer is given the texts as they are.
     """
 
     def __init__(self, path: str) -> None:
@@ -42,7 +50,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _drops_white_space(json.loads(self._tokenizer.to_str()))
+        config = json.loads(self._tokenizer.to_str())
+        self._by_word = _drops_white_space(config)
+        self._ends_run = _run_ends(config) if self._by_word else None
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -51,15 +61,34 @@ class Encoder:
             return from_binary(pa.array(self._encode_each(texts.to_pylist()), pa.large_binary()), np.uint32)
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
+        parts = [words.dictionary] if self._ends_run is None else _letters_and_stops(words.dictionary)
+        encoded = pc.binary_join_element_wise(*map(self._look_up, parts), pa.scalar(b"", pa.large_binary()))
+        ids, word_offsets = from_binary(encoded.take(words.indices), np.uint32)
+        return ids, word_offsets[split.offsets.to_numpy()]
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each word as binary, from the cache as far as it has them."""
+        words = words.dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         encoded = list(map(self._known.get, distinct))
         missing = [number for number, ids in enumerate(encoded) if ids is None]
-        for number, ids in zip(missing, self._encode_each([distinct[number] for number in missing])):
-            encoded[number] = ids
-            if len(self._known) < _CACHED_WORDS and len(distinct[number]) <= _CACHED_LENGTH:
-                self._known[distinct[number]] = ids
-        ids, word_offsets = from_binary(pa.array(encoded, pa.large_binary()).take(words.indices), np.uint32)
-        return ids, word_offsets[split.offsets.to_numpy()]
+        is_run = _are_letters(words.dictionary.take(np.array(missing, int))).to_numpy(zero_copy_only=False)
+        is_run = is_run & (self._ends_run is not None)
+        for chosen, encode in ((is_run, self._encode_runs), (~is_run, self._encode_each)):
+            numbers = list(compress(missing, chosen.tolist()))
+            for number, ids in zip(numbers, encode([distinct[number] for number in numbers]), strict=True):
+                encoded[number] = ids
+                if len(self._known) < _CACHED_WORDS and len(distinct[number]) <= _CACHED_LENGTH:
+                    self._known[distinct[number]] = ids
+        return pa.array(encoded, pa.large_binary()).take(words.indices)
+
+    def _encode_runs(self, runs: list[str]) -> list[bytes]:
+        if not runs:
+            return []
+        texts = [" ".join(runs[start : start + _ENCODED_AT_ONCE]) for start in range(0, len(runs), _ENCODED_AT_ONCE)]
+        ids = np.frombuffer(b"".join(self._encode_each(texts)), np.uint32)
+        bounds = np.append(0, np.flatnonzero(self._ends_run[ids]) + 1)
+        return to_binary(ids, bounds).to_numpy(zero_copy_only=False).tolist()
 
     def _encode_each(self, texts: list[str]) -> list[bytes]:
         return [
@@ -77,12 +106,41 @@ def encoder_for(path: str) -> Encoder:
     return Encoder(path)
 
 
-def _drops_white_space(config: dict) -> bool:
-    """Whether every step of a tokenizer is one of those known not to look across white space."""
+def _are_letters(words: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(words, f"^[{_LETTERS}]+$")
+
 
-    def steps(step: dict | None, parts: str) -> list[dict]:
-        return step.get(parts, [step]) if step else []
+def _letters_and_stops(words: pa.Array) -> list[pa.Array]:
+    """Each word of letters and then stops as its lower-case letters and its stops; any other as itself and nothing."""
+    letters = pc.ascii_rtrim(words, _STOPS)
+    plain = _are_letters(letters)
+    return [pc.if_else(plain, pc.utf8_lower(letters), words), pc.if_else(plain, pc.utf8_ltrim(words, _LETTERS), "")]
 
+
+def _run_ends(config: dict) -> np.ndarray | None:
+    """Which ids end a run of letters, if the tokenizer lower-cases each run and ends it with exactly one such id."""
+    suffix, vocabulary = config["model"].get("end_of_word_suffix"), config["model"]["vocab"]
+    splitter, *later = _steps(config["pre_tokenizer"], "pretokenizers")
+    if not (
+        suffix
+        and splitter["type"] == "Split"
+        and [step["use_regex"] for step in later] == [False]
+        and {"type": "Lowercase"} in _steps(config["normalizer"], "normalizers")
+        and all(byte + suffix in vocabulary for byte in ByteLevel.alphabet())
+        and all(token["content"].strip(_LETTERS + _STOPS) for token in config["added_tokens"])
+    ):
+        return None
+    ends = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends[[token_id for token, token_id in vocabulary.items() if token.endswith(suffix)]] = True
+    return ends
+
+
+def _steps(step: dict | None, parts: str) -> list[dict]:
+    return step.get(parts, [step]) if step else []
+
+
+def _drops_white_space(config: dict) -> bool:
+    """Whether every step of a tokenizer is one of those known not to look across white space."""
     harmless = [
         {"type": "NFC"},
         {"type": "Lowercase"},
@@ -93,10 +151,10 @@ def _drops_white_space(config: dict) -> bool:
         {"type": "WhitespaceSplit"},
         {"type": "Split", "pattern": {"Regex": _WORDS_ONLY}, "behavior": "Removed", "invert": True},
     ]
-    first, *later = steps(config["pre_tokenizer"], "pretokenizers") or [None]
+    first, *later = _steps(config["pre_tokenizer"], "pretokenizers") or [None]
     return (
         first in splitters
         and all(step["type"] == "ByteLevel" for step in later)
-        and all(step in harmless for step in steps(config["normalizer"], "normalizers"))
+        and all(step in harmless for step in _steps(config["normalizer"], "normalizers"))
         and all(token["content"].split() == [token["content"]] for token in config["added_tokens"])
     )

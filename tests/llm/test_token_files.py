@@ -92,3 +92,13 @@ def test_a_shard_that_lost_a_word_is_refused(spark, tmp_path):
     read_manifest(spark, f"{tmp_path}/whole").write.parquet(f"{tmp_path}/cut/manifest")
     with pytest.raises(PythonException, match="damaged"):
         read_tokens(spark, f"{tmp_path}/cut").collect()
+
+
+def test_every_latin_letter_and_stop_gets_the_ids_of_the_whole_text():
+    path = tokenizer_path(VOCABULARY)
+    signs = [chr(code) for code in range(0x180)]
+    texts = [f"{sign} Ab{sign} {sign}cD. x{sign},? ..{sign} Y.{sign} {sign}'s J̌{sign}" for sign in signs]
+    texts += ["<|endoftext|>. <|ENDOFTEXT|> endoftext", "", " . ", "a</w> b"]
+    ids, bounds = Encoder(path).encode(pa.array(texts))
+    whole = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == [encoding.ids for encoding in whole]
