@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from repotide.llm.corpus import KEY, map_slices, store, text_key, whole_row, whole_text
 from repotide.llm.words import GOLDEN, Words, from_binary, mix, to_binary
+from repotide.operators.bloom import sparse_lookup
 from repotide.operators.joins import lookup
 from repotide.sources.folders import read_as_stored
 
@@ -88,9 +89,9 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSee
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
-    """The rows without `benchmark_overlaps`, repeats included, with all their columns."""
+    """The rows without `benchmark_overlaps`, repeats included, with all their columns. Clean rows are not shuffled."""
     contaminated = store(_hits(docs, benchmark, seeds).select("key").distinct())
-    return docs.select(text_key(), whole_row()).join(contaminated, "key", "left_anti").select("row.*")
+    return sparse_lookup(docs.select(text_key(), whole_row()), contaminated, ["key"], "left_anti").select("row.*")
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:

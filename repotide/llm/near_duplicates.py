@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from repotide.llm.corpus import KEY, map_slices, store, text_key, whole_row, whole_text
 from repotide.llm.minhash import MinHash
+from repotide.operators.bloom import might_match
 from repotide.operators.graph import connected_components
 from repotide.operators.joins import lookup
 from repotide.sources.folders import read_as_stored
@@ -50,10 +51,15 @@ def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash(), tile_s
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_side: int = 256) -> DataFrame:
-    """Exactly one row, with all its columns, of each of the `near_duplicate_classes`: one with the least id."""
-    firsts = _classes(docs, minhash, tile_side).where("key = first").select("key").distinct()
-    distinct = docs.groupBy(text_key()).agg(F.any_value(whole_row()).alias("row"))
-    return distinct.join(firsts, "key", "left_semi").select("row.*")
+    """Exactly one row, with all its columns, of each of the `near_duplicate_classes`: one with the least id.
+
+    Most rows are the only first of their class, and a Bloom filter lets those pass without a shuffle.
+    """
+    keys = _classes(docs, minhash, tile_side).groupBy("key", F.expr("key = first AS kept")).count()
+    doubtful = store(keys.where("count > 1 OR NOT kept"))
+    rows, in_doubt = docs.select(text_key(), whole_row()), might_match(doubtful, ["key"])
+    distinct = rows.where(in_doubt).groupBy("key").agg(F.any_value("row").alias("row"))
+    return distinct.join(doubtful.where("NOT kept"), "key", "left_anti").union(rows.where(~in_doubt)).select("row.*")
 
 
 def _classes(docs: DataFrame, minhash: MinHash, tile_side: int) -> DataFrame:
