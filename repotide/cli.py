@@ -182,7 +182,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _hint(text: str) -> tuple[str, ...]:
     if not (hint := re.fullmatch(rf"({'|'.join(RESOURCES)})\.(\w+)=({'|'.join(HINT_TYPES)})", text)):
-        raise argparse.ArgumentTypeError(f"{text} is not like forks.size=double, with a type of {', '.join(HINT_TYPES)}")
+        raise argparse.ArgumentTypeError(f"{text} is not like forks.size=double, with a type of {HINT_TYPES}")
     return hint.groups()
 
 

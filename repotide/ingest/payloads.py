@@ -133,7 +133,7 @@ def run_normalize_open_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_load_undeclared_resources(spark: SparkSession, folder: str) -> DataFrame:
-    """Load whatever resources a second collector has landed in `open_responses`, and describe the tables that result."""
+    """Load whatever resources a second collector has landed in `open_responses`, and describe their tables."""
     responses = read_as_stored(spark, folder, "open_responses")
     resources = [name for (name,) in responses.select("resource").distinct().collect()]
     tables = normalize_open_payloads(responses, f"{scratch_warehouse(spark).root}/open", resources or [FORKS.name])

@@ -91,7 +91,9 @@ def _smoothed() -> Column:
 
 def _fit(series: DataFrame) -> tuple[float, float]:
     """The decay and scale with the least absolute error over all earlier months; last month if there are none."""
-    trials = series.where("size(earlier) > 1").withColumns({"decay": F.explode(F.lit(_DECAYS)), "scales": F.lit(_SCALES)})
+    grid = {"decay": F.explode(F.lit(_DECAYS)), "scales": F.lit(_SCALES)}
+    trials = series.where("size(earlier) > 1").withColumns(grid)
     errors = trials.select("decay", F.posexplode(_smoothed()["errors"]).alias("scale", "error"))
-    best = errors.groupBy("decay", "scale").agg(F.sum("error").alias("error")).orderBy("error", "decay", "scale").first()
+    totals = errors.groupBy("decay", "scale").agg(F.sum("error").alias("error"))
+    best = totals.orderBy("error", "decay", "scale").first()
     return (best.decay, _SCALES[best.scale]) if best else (0.0, 1.0)

@@ -129,8 +129,9 @@ def _with_heavy_members(light_pairs: DataFrame, heavy: DataFrame, k: int, tile_s
     at_most = _jaccard("shared + IF(whole, 0, least(heavy_a, heavy_b))")
     contenders = materialize(bounded.where(at_most >= F.col("floor")))
     links = heavy.selectExpr("a AS set", "member")
-    uncounted = _common_members(contenders.where("NOT whole"), links, "heavy_a <= heavy_b").withColumn("shared", F.lit(1))
-    return contenders.unionByName(uncounted).groupBy(*pair).agg(F.sum("shared").alias("shared"))
+    uncounted = _common_members(contenders.where("NOT whole"), links, "heavy_a <= heavy_b")
+    terms = contenders.unionByName(uncounted.withColumn("shared", F.lit(1)))
+    return terms.groupBy(*pair).agg(F.sum("shared").alias("shared"))
 
 
 def _nearest_by_heavy(heavy: DataFrame, k: int, tile_side: int) -> DataFrame:

@@ -31,7 +31,7 @@ class ChecksFailed(RuntimeError):
 
 
 def screened_table(warehouse: Warehouse, name: str) -> Table:
-    """The kept rows of a raw table, and in its child `quarantine` the others, with `failed_check` and `failed_column`."""
+    """The kept rows of a raw table, and in its child `quarantine` the others, with the check that each failed."""
     return warehouse.audit(f"screened_{name}")
 
 

@@ -17,7 +17,8 @@ GROUP BY repo, week
 
 COMMIT_CALENDAR = """
 SELECT w.repo, week_start,
-       CASE WHEN _list_idx BETWEEN 0 AND 6 THEN strftime(to_timestamp(week)::DATE + _list_idx::INT, '%Y-%m-%d') END AS day,
+       CASE WHEN _list_idx BETWEEN 0 AND 6
+            THEN strftime(to_timestamp(week)::DATE + _list_idx::INT, '%Y-%m-%d') END AS day,
        value AS commits
 FROM commit_activity w JOIN commit_activity__days ON _parent_id = _row_id
 """

@@ -50,7 +50,7 @@ def successful(responses: DataFrame, *resources: str) -> DataFrame:
 
 
 def without_copies(responses: DataFrame) -> DataFrame:
-    """One row per request, however often it was landed. Only requests that may have copies have their bodies shuffled."""
+    """One row per request, however often it was landed. Only the bodies that may have copies are shuffled."""
     repeated = might_match(materialize(responses.groupBy(*REQUEST).count().where("count > 1")), REQUEST)
     return responses.where(~repeated).unionByName(responses.where(repeated).dropDuplicates(REQUEST))
 
@@ -90,7 +90,8 @@ def explode_records(responses: DataFrame, resource: Resource) -> DataFrame:
         responses = with_marked_bodies(responses)
     records = json_records(F.col("body"), record_type(*resource.columns.values()))
     if resource.open:
-        pairs = F.zip_with(records, json_values(F.col("body")), lambda a, b: F.struct(a.alias("_record"), b.alias("json")))
+        values = json_values(F.col("body"))
+        pairs = F.zip_with(records, values, lambda a, b: F.struct(a.alias("_record"), b.alias("json")))
         rows = responses.select(*kept, F.posexplode(pairs)).selectExpr(*kept, "pos AS record_index", "col.*")
     else:
         rows = responses.select(*kept, F.posexplode(records).alias("record_index", "_record"))

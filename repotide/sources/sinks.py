@@ -75,8 +75,9 @@ def compact(table: Table, file_bytes: int = 256 << 20) -> None:
     """
 
     def plan(name: str) -> tuple[list[Part], int]:
-        files = table.read_with_folders(name).select(_division(table, name), "_metadata.file_path", "_metadata.file_size")
-        sizes = files.distinct().groupBy("division").agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+        rows = table.read_with_folders(name)
+        files = rows.select(_division(table, name), "_metadata.file_path", "_metadata.file_size").distinct()
+        sizes = files.groupBy("division").agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
         parts = table.parts(name)
         n_parts = Counter(part.division for part in parts)
         untidy = {

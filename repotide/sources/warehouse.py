@@ -93,9 +93,10 @@ class Warehouse:
         in_parallel(self.spark, lambda resource: register_batches(self.raw(resource), self.raw_namespace), resources)
 
     def _keep_names_current(self, table: Table) -> None:
-        spark, namespace = self.spark, self.raw_namespace
-        if spark.catalog.databaseExists(namespace) and table.path == f"{namespace_folder(spark, namespace)}/{table.name}":
-            register_batches(table, namespace)
+        if not self.spark.catalog.databaseExists(self.raw_namespace):
+            return
+        if table.path == f"{namespace_folder(self.spark, self.raw_namespace)}/{table.name}":
+            register_batches(table, self.raw_namespace)
 
     def _table(self, layer: str, name: str, declared: dict[str, str], layout: Layout = Layout()) -> Table:
         """One object per table, so that what it has looked up is remembered."""

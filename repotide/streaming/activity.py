@@ -42,8 +42,9 @@ def stream_star_growth(landing: str, warehouse: Warehouse) -> DataFrame:
 def hourly_activity_table(warehouse: Warehouse) -> LiveTable:
     """Stars, forks and commits per repository and hour. Each micro-batch adds its own counts."""
     columns = "repo string, hour_start timestamp, stars bigint, forks bigint, commits bigint"
-    sums = "SELECT repo, hour_start, sum(stars) stars, sum(forks) forks, sum(commits) commits FROM {changes} GROUP BY ALL"
-    return LiveTable(warehouse, warehouse.mart("hourly_activity", columns), sums)
+    sums = "sum(stars) AS stars, sum(forks) AS forks, sum(commits) AS commits"
+    merge = f"SELECT repo, hour_start, {sums} FROM {{changes}} GROUP BY repo, hour_start"
+    return LiveTable(warehouse, warehouse.mart("hourly_activity", columns), merge)
 
 
 def stream_hourly_activity(landing: str, warehouse: Warehouse) -> DataFrame:

@@ -32,7 +32,8 @@ def newest_batch(*key: str) -> str:
 
 def newest_row(*key: str) -> str:
     """`newest_batch` in one pass, for micro-batches that write one row per key."""
-    return f"SELECT newest.* FROM (SELECT max_by(struct(*), {BATCH_ID}) newest FROM {{changes}} GROUP BY {', '.join(key)})"
+    packed = f"SELECT max_by(struct(*), {BATCH_ID}) AS newest FROM {{changes}} GROUP BY {', '.join(key)}"
+    return f"SELECT newest.* FROM ({packed})"
 
 
 @dataclass(frozen=True)

@@ -49,7 +49,8 @@ def stream_commit_dedup(landing: str, warehouse: Warehouse) -> DataFrame:
 def commit_sessions_table(warehouse: Warehouse) -> LiveTable:
     """Each developer's work sessions. A change with no commits removes a session that another absorbed."""
     columns = "repo string, author_id bigint, session_start timestamp, session_end timestamp, n_commits bigint"
-    table = warehouse.mart("commit_sessions", f"{columns}, {BATCH_ID} bigint", Layout(("session_start",), clustered=True))
+    by_start = Layout(("session_start",), clustered=True)
+    table = warehouse.mart("commit_sessions", f"{columns}, {BATCH_ID} bigint", by_start)
     return LiveTable(warehouse, table, f"SELECT * FROM ({newest_row(*_SESSION)}) WHERE n_commits > 0")
 
 

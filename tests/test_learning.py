@@ -43,7 +43,7 @@ def test_without_months_to_learn_from_the_forecast_repeats_the_last(spark, wareh
 
 def test_stars_of_any_age_take_part_in_the_fit(spark, warehouse):
     def learned(counts_by_month):
-        stars = [{"user_id": 1, "starred_at": at(f"{month}-15")} for month, n in counts_by_month.items() for _ in range(n)]
+        stars = [{"user_id": 1, "starred_at": at(f"{month}-15")} for month in Counter(counts_by_month).elements()]
         report = warehouse.audit("quality")
         forecast_monthly_stars(table(spark, "stargazers", stars), date(2025, 11, 1), report)
         return rows(report.read(), "decay", "scale")

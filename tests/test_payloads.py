@@ -95,7 +95,8 @@ def test_fields_beyond_the_limits_are_kept_whole_however_the_loads_are_batched(l
     wide = {"id": 1, "by_user": {"ann": 1, "bo": 2, "cy": 3, "di": 4, "ed": 5}}
     deep, long_name = {"id": 3, "a": {"b": {"c": [[[0.5]]]}}}, {"id": 4, "k" * 300: [1]}
     late = {"id": 6, "by_user": {"ann": 8}, "y": 1, "z": 2}
-    loads = {1: [wide, {"id": 2, "by_user": {"ann": 6}}, deep, long_name], 2: [{"id": 5, "by_user": {"bo": 7}}], 3: [late]}
+    first = [wide, {"id": 2, "by_user": {"ann": 6}}, deep, long_name]
+    loads = {1: first, 2: [{"id": 5, "by_user": {"bo": 7}}], 3: [late]}
     limits = FieldLimits(fields=6, keys=4, depth=6)
     together = load(loads, "together", limits)
     for load_id, records in loads.items():
@@ -128,7 +129,8 @@ def test_huge_integers_keep_their_digits_and_shapes_may_share_a_name(load):
 def test_numbers_are_typed_as_written_and_a_text_is_no_record(spark):
     body = r'[{"n": 123456789012345678901, "e": 1e2, "k": "x", "k": -1, "t": "1.5, 2e3]"}, "{\"ghost\":1}"]'
     inferred = infer_records(responses(spark, [response("forks", body)] * 2))
-    assert rows(inferred.drop("resource")) == [("e", "double", 1), ("k", "bigint", 1), ("n", "bigint", 1), ("t", "text", 1)]
+    types = {"e": "double", "k": "bigint", "n": "bigint", "t": "text"}
+    assert rows(inferred) == [("forks", name, data_type, 1) for name, data_type in types.items()]
 
 
 def test_text_columns_keep_numbers_as_written(spark):

@@ -36,7 +36,7 @@ def given(spark):
         return at(value) if isinstance(value, str) and column.endswith(("_at", "_date")) else value
 
     def make(name, *values):
-        return table(spark, name, [{key: typed(key, value) for key, value in zip(COLUMNS[name], row)} for row in values])
+        return table(spark, name, [{key: typed(key, own) for key, own in zip(COLUMNS[name], row)} for row in values])
 
     return make
 
@@ -75,7 +75,8 @@ def test_the_rollup_adds_events_but_not_accounts(given):
 
 
 def test_trending_ties_go_by_code_point_and_the_week_before_need_not_be_placed(given):
-    stars = [(1, SUNDAY - TICK, repo) for repo in ("a", "B")] + [(1, SUNDAY, "B")] * 3 + [(1, SUNDAY, "a"), (2, SUNDAY, "a")]
+    stars = [(1, SUNDAY - TICK, repo) for repo in ("a", "B")]
+    stars += [(1, SUNDAY, "B")] * 3 + [(1, SUNDAY, "a"), (2, SUNDAY, "a")]
     trending = growth.trending_repos(given("stargazers", *stars, (3, SUNDAY + 2 * WEEK, "a")), places=1)
     assert rows(trending) == [("2023-12-31", 1, "B", 1, 0), ("2024-01-07", 1, "a", 2, 1), ("2024-01-21", 1, "a", 1, 0)]
 
@@ -132,7 +133,8 @@ def test_exactly_half_is_enough_for_the_bus_factor(given):
 
 def test_equal_totals_share_a_place_and_leave_a_gap(given):
     people = given("contributors", (1, 3, "a"), (1, 3, "B"), (1, 2, "B"), (2, 6), (3, 1), (4, 0), (None, 9))
-    assert rows(contributors.global_leaderboard(people)) == [(1, 6, 2, "B", 1), (2, 6, 1, "a/a", 1), (3, 1, 1, "a/a", 3)]
+    board = contributors.global_leaderboard(people)
+    assert rows(board) == [(1, 6, 2, "B", 1), (2, 6, 1, "a/a", 1), (3, 1, 1, "a/a", 3)]
 
 
 def test_retention_counts_calendar_months_and_each_author_once(given):
@@ -142,7 +144,8 @@ def test_retention_counts_calendar_months_and_each_author_once(given):
 
 
 def test_an_account_has_the_greatest_login_of_its_newest_named_row(given):
-    stars = [(1, SUNDAY, "a/a", "zed", 1), (1, None, "b/b", "Ann", 2), (1, None, "b/b", "ann", 2), (1, None, "b/b", None, 3)]
+    stars = [(1, SUNDAY, "a/a", "zed", 1), (1, None, "b/b", "Ann", 2), (1, None, "b/b", "ann", 2)]
+    stars.append((1, None, "b/b", None, 3))
     others = given("forks", (1, SUNDAY + WEEK)), given("commits", ("a", SUNDAY, None)), given("contributors", (2, 1))
     assert rows(audience.dim_accounts(given("stargazers", *stars), *others)) == [
         (1, "ann", 3, 2, 1, 0, 0, SUNDAY, SUNDAY + WEEK),
@@ -204,15 +207,15 @@ def test_a_reported_week_ends_before_the_next_begins(given):
 
 
 def test_a_cursor_counts_its_distinct_keys_and_starts_at_the_initial_date(given):
-    stars = [(1, SUNDAY), (1, SUNDAY), (2, SUNDAY), (None, SUNDAY), (3, SUNDAY - TICK, "a/a", None, 4), (1, None, "b/b")]
-    assert rows(cursor_state({"stargazers": given("stargazers", *stars)}).drop("resource")) == [
+    stars = [(1, SUNDAY), (1, SUNDAY), (2, SUNDAY), (None, SUNDAY), (3, SUNDAY - TICK, "a/a", None, 4)]
+    assert rows(cursor_state({"stargazers": given("stargazers", *stars, (1, None, "b/b"))}).drop("resource")) == [
         ("a/a", SUNDAY, 2, 4),
         ("b/b", at("2021-10-01"), 0, 0),
     ]
 
 
 def test_each_extracted_fork_gets_the_first_verdict_that_applies(spark, given):
-    forks = [(1, None), (1, SUNDAY - TICK), (1, SUNDAY), (1, SUNDAY), (None, SUNDAY), (None, SUNDAY), (1, SUNDAY + TICK)]
+    forks = [(1, None), (1, SUNDAY - TICK), *[(1, SUNDAY)] * 2, *[(None, SUNDAY)] * 2, (1, SUNDAY + TICK)]
     columns = "record_id bigint, repo string, id bigint, created_at timestamp"
     batch = frame(spark, columns, [(number, "a/a", *fork) for number, fork in enumerate(forks)])
     verdicts = rows(audit_fork_batch(batch, given("forks", (None, SUNDAY, 1))), "record_id", "verdict")

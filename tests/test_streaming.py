@@ -83,7 +83,10 @@ def test_upserts_replace_all_rows_of_a_key_and_are_compacted(spark, warehouse):
 
 @pytest.mark.parametrize(
     ("job", "history"),
-    [(patterns.stream_commit_sessions, "commit_sessions_events"), (patterns.stream_star_to_fork, "star_to_fork_events")],
+    [
+        (patterns.stream_commit_sessions, "commit_sessions_events"),
+        (patterns.stream_star_to_fork, "star_to_fork_events"),
+    ],
 )
 def test_a_late_row_does_not_read_the_history_between_it_and_now(spark, warehouse, tmp_path, job, history):
     def deliver(*times):

@@ -101,7 +101,8 @@ def test_hints_set_types_and_keep_what_does_not_fit(spark, warehouse):
 def test_replacing_one_repository_leaves_the_other_buckets_files_alone(spark, warehouse):
     people = warehouse.raw("contributors")
     people.set_layout(by_repo(spark, buckets=8))
-    before = set(people.replace(table(spark, "contributors", [{"repo": f"r/{n}", "id": n} for n in range(60)])).inputFiles())
+    people.replace(table(spark, "contributors", [{"repo": f"r/{n}", "id": n} for n in range(60)]))
+    before = set(people.read().inputFiles())
     ingest(warehouse, responses(spark, [response("contributors", [{"id": 99}], repo="r/5")]))
     after = set(people.read().inputFiles())
     assert (len(before), len(before - after), len(after - before)) == (8, 1, 1)
