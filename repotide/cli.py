@@ -12,7 +12,7 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import DataFrame
 
 from repotide.ingest import landing, payloads, repairs
-from repotide.ingest.ledger import ledger_of
+from repotide.ingest.ledger import forget_loads, ledger_of
 from repotide.ingest.loader import Hints, ingest
 from repotide.learning import churn, forecast, recommend, rhythm
 from repotide.plans import maintenance, quality, screening, upkeep
@@ -103,7 +103,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     warehouse.create_namespaces()
     match options.command:
         case "import":
+            forget_loads(warehouse, options.resources)
             warehouse.copy_from(options.folder, *options.resources)
+        case "forget-loads":
+            forget_loads(warehouse, options.resources, options.since)
         case "divide-by-month":
             maintenance.declare_layouts(warehouse)
         case "ingest":
@@ -165,6 +168,8 @@ def _parser() -> argparse.ArgumentParser:
     command("transform", "publish the staging views and rebuild the marts")
     command("refresh", "ingest, then transform", *loading)
     command("loads", "show the newest entries in the ledger of applied loads")
+    forget = command("forget-loads", "have the next run take applied loads again", "--resources")
+    forget.add_argument("--since", type=int, required=True, help="the first load id to take again")
     command("screen", "rebuild the marts without the rows that break a data test, and publish them if all tests pass")
     stream = command("stream", "process what has landed since the last run, then stop", *loading)
     stream.add_argument("name", choices=STREAMS)

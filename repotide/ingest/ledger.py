@@ -44,6 +44,17 @@ def responses_of(responses: DataFrame, loads: Mapping[str, list[int]]) -> DataFr
     return responses.where(F.col("load_id").isin(sorted(set().union(*loads.values()))) & wanted)
 
 
+def forget_loads(warehouse: Warehouse, resources: Collection[str], since: int | None = None) -> None:
+    """Have the next run take the resources' loads again, all or from the id `since` on. No row is loaded twice.
+
+    That is needed after a raw table has been started anew, or if a run took a load before all of it had landed.
+    """
+    ledger = ledger_of(warehouse)
+    if ledger.parts():
+        recent = F.lit(True) if since is None else F.col("load_id") >= since
+        ledger.replace(ledger.read().where(~(F.col("resource").isin(*resources) & recent)))
+
+
 def enter_loads(warehouse: Warehouse, taken: DataFrame, counts: Iterable[DataFrame]) -> DataFrame:
     """Enter the loads of the responses `taken`, given their `n_rows` per table and repository; return the entries."""
     tables = F.create_map(*[F.lit(value) for name in RAW_TABLES for value in (name, resource_of(name))])

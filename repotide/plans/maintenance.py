@@ -7,6 +7,8 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repotide.ingest.ledger import ledger_of
+from repotide.ingest.loader import PROBLEMS
 from repotide.operators.joins import lookup, union_all
 from repotide.plans.marts import MARTS
 from repotide.plans.refresh import refresh
@@ -36,9 +38,10 @@ def declare_layouts(warehouse: Warehouse, layouts: Mapping[str, Layout] = MONTHL
 
 
 def compact_warehouse(warehouse: Warehouse, resources: Collection[str] = tuple(RESOURCES)) -> None:
-    """Merge the small files of the resources' raw tables, and of the marts that are divided into folders."""
+    """Merge the small files of the resources' raw tables, the divided marts, the ledger and the problem report."""
     names = [*resources, *(name for name in MARTS if warehouse.mart(name).layout().folders)]
-    in_parallel(warehouse.spark, lambda name: compact(_table(warehouse, name)), names)
+    tables = [*(_table(warehouse, name) for name in names), ledger_of(warehouse), warehouse.audit(PROBLEMS)]
+    in_parallel(warehouse.spark, compact, tables)
     _rename_marts(warehouse, names)
 
 

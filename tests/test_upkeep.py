@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from repotide.ingest.frontier import restore_frontier
-from repotide.ingest.ledger import ledger_of, responses_of
+from repotide.ingest.ledger import forget_loads, ledger_of, responses_of
 from repotide.ingest.loader import PROBLEMS, ingest
 from repotide.ingest.repairs import sync_removed_stars
 from repotide.plans.maintenance import compact_warehouse, declare_layouts
@@ -50,6 +50,14 @@ def test_applied_loads_are_skipped_at_the_scan_and_a_replay_writes_nothing(spark
     assert files_under(warehouse.root) == written
 
 
+def test_a_forgotten_load_is_taken_again_without_doubling_rows(spark, warehouse):
+    landed = [response("stargazers", [star(1, "2024-01-01")], repo=repo) for repo in ("early", "late")]
+    ingest(warehouse, responses(spark, landed[:1]))
+    forget_loads(warehouse, ["stargazers"], since=1)
+    ingest(warehouse, responses(spark, landed))
+    assert rows(warehouse.read_raw("stargazers"), "repo") == [("early",), ("late",)]
+
+
 def test_odd_records_stop_no_refresh_and_lose_no_value(spark, warehouse):
     fork = {"id": 1, "created_at": "2024-01-01T00:00Z", "owner": {"id": 7}, "topics": ["x"]}
     twice = '[{"id": 1, "created_at": "2024-01-01T00:00:00Z", "a": 1, "a": 2, "owner": {"id": 8}, "topics": ["y"]}]'
