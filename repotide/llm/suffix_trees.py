@@ -54,7 +54,8 @@ class PrefixPartition:
         known to repeat, and so are its neighbours up to such a 0.
         """
         label = ("label", "<u4", ((self.depth - 1) // _PHRASE_WORDS + 2,))
-        return np.dtype([label, ("before", "<u8"), ("after", "<u8"), ("string", "<i8"), ("offset", "<i4"), ("twice", "?")])
+        place = [("string", "<i8"), ("offset", "<i4")]
+        return np.dtype([label, ("before", "<u8"), ("after", "<u8"), *place, ("twice", "?")])
 
     def prefixes(self, hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The prefix of each suffix, and the numbers of the suffixes that are crowded at every length counted."""
