@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repotide.llm.corpus import let, store
+from repotide.operators.bloom import might_match
 from repotide.operators.joins import lookup
 from repotide.operators.windows import running_total
 
@@ -69,7 +70,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     status and headers, with no payload. Of responses at one instant, that with the greatest record id counts, then
     the greatest hash of its content. Every repeat of a revisit is returned, and other columns are ignored.
 
-    The records are read once. Only their URLs and times are sorted, in blocks, so one URL may have any share.
+    The records are read once. Only their URLs and times are sorted, in blocks, so one URL may have any share, and
+    a Bloom filter keeps the payloads that no revisit needs out of the shuffle.
     """
     not_modified = F.col("profile").endswith("/server-not-modified") | (F.col("status") == 304)
     revisit = F.lower("warc_type").isin("revisit", "response") & not_modified
@@ -91,8 +93,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         "headers AS original_headers",
         "payload",
     )
-    revisits = stored.where("NOT full").drop("payload").join(_latest_earlier(stored), "number", "left")
-    paired = lookup(revisits, originals, ["original"], "left")
+    revisits = stored.where("NOT full").drop("payload", "content")
+    revisits = store(revisits.join(_latest_earlier(stored), "number", "left"))
+    paired = lookup(revisits, originals.where(might_match(revisits, ["original"])), ["original"], "left")
 
     old, new = (F.coalesce(name, F.array()) for name in ("original_headers", "headers"))
     usable = F.col("outcome").isin("resolved", "unvalidated")
