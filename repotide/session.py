@@ -25,6 +25,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A response body can be half a megabyte, and the default of 4,096 rows at a time would not fit.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # One refresh generates far more classes than the default of 100, and the next one needs the same again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # With a class loader per session, tasks ask the application over the network for names in generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
