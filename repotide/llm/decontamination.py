@@ -3,6 +3,10 @@
 A seed is the hash of the tokens under the ones of a mask, so a substitution under a zero leaves it unchanged.
 Seeds of the benchmark and of the corpus are joined, and the tokens around each hit are compared. A Bloom filter
 of bounded size keeps nearly all corpus seeds without a partner out of that join; the benchmark may be of any size.
+
+A seed that many items share, as in a question template, would pair each of them with every document that has the
+phrase. Such a crowded seed gives way to full seeds, whose masks span a whole window. Equal full seeds are an overlap
+already, so one item can stand for all that have the same one.
 """
 
 from __future__ import annotations
@@ -29,9 +33,11 @@ from repotide.sources.folders import read_as_stored
 _ASCII_SIGNS_BLANKED = np.array([byte if byte > 127 or chr(byte).isalnum() else 0x20 for byte in range(256)], np.uint8)
 _OTHER_SIGNS = r"[^\x00-\x7F\pL\pM\pN]"
 
-# The Bloom filter has at most 2 ** 22 cells of 64 bits: 32 MB.
+# A Bloom filter has at most 2 ** 22 cells of 64 bits: 32 MB.
 _MOST_FILTER_BITS = 22
 
+_SEED = "owner {}, seed bigint, full boolean, position bigint, n_tokens bigint, context binary"
+
 
 def _ones(mask: str) -> list[int]:
     return [offset for offset, bit in enumerate(mask) if bit == "1"]
@@ -44,11 +50,14 @@ class SpacedSeeds:
     Tokens are runs of letters and digits, lower-cased. The masks must be lossless: wherever the substitutions
     fall, one mask fits in the window without a one on any of them. An item shorter than the window must occur
     whole and unchanged. One shorter than the solid mask, the first, is too common a phrase to count.
+
+    A seed is crowded if the benchmark has it more than `most_partners` times. That changes the work, never a result.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1111111", "111010111", "111000010111")
+    most_partners: int = 64
 
     def __post_init__(self) -> None:
         if "0" in self.masks[0] or len(self.masks[0]) > min(map(len, self.masks)):
@@ -67,6 +76,14 @@ class SpacedSeeds:
         """The positions, relative to a seed's first token, of all windows that can hold the seed."""
         return np.arange(len(self.masks[0]) - self.window, self.window)
 
+    @property
+    def full_masks(self) -> list[str]:
+        """A mask of the whole window for each choice of substitutions, and a solid one for each shorter item."""
+        offsets = range(self.window)
+        choices = combinations(offsets, self.substitutions)
+        spaced = ["".join("0" if offset in changed else "1" for offset in offsets) for changed in choices]
+        return spaced + ["1" * length for length in range(len(self.masks[0]), self.window)]
+
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """`doc_id`, `item_id`, `start` and `end` (exclusive) of each longest run of a document's tokens in overlaps.
@@ -74,17 +91,24 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     `benchmark` has an integer `item_id` and a `text`. Null and empty texts overlap nothing. Rows equal in id and
     text are reported once, and a null id is an id like any other.
     """
-    return _overlaps(docs, benchmark, seeds).select("key.doc_id", "item_id", "start", "end")
+    runs = _runs(_hits(docs, benchmark, seeds, every_item=True), ["key", "item_id"])
+    return runs.select("key.doc_id", "item_id", "start", "end")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
-    """For every row: `doc_id`, `contaminated`, `n_items` overlapped, and the tokens of the `longest_overlap`."""
-    longest = _overlaps(docs, benchmark, seeds).groupBy("key", "item_id").agg(F.expr("max(end - start) AS length"))
-    found = longest.groupBy("key").agg(F.count("*").alias("n_items"), F.max("length").alias("longest_overlap"))
+    """For every row: `doc_id`, `contaminated`, and a summary of its `benchmark_overlaps` with all items together.
+
+    That is its `n_overlap_tokens`, the `longest_overlap` run of them, and `first_item_id`: the least id among the
+    items, null if there is none. The cost per document is bounded however many items it overlaps.
+    """
+    runs = _runs(_hits(docs, benchmark, seeds), ["key"]).withColumn("length", F.col("end") - F.col("start"))
+    lengths = {"n_overlap_tokens": F.sum("length"), "longest_overlap": F.max("length")}
+    found = runs.groupBy("key").agg(*lengths.values(), F.min("first_item_id")).toDF("key", *lengths, "first_item_id")
     return lookup(docs.select(text_key()), found, ["key"], "left").select(
         "key.doc_id",
-        F.isnotnull("n_items").alias("contaminated"),
-        *[F.coalesce(name, F.lit(0)).alias(name) for name in ("n_items", "longest_overlap")],
+        F.isnotnull("longest_overlap").alias("contaminated"),
+        *[F.coalesce(name, F.lit(0)).alias(name) for name in lengths],
+        "first_item_id",
     )
 
 
@@ -94,28 +118,50 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
     return sparse_lookup(docs.select(text_key(), whole_row()), contaminated, ["key"], "left_anti").select("row.*")
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    along = Window.partitionBy("key", "item_id").orderBy("start", "end")
+def _runs(hits: DataFrame, by: list[str]) -> DataFrame:
+    """`start`, `end` and `first_item_id` of each longest run of a group's hits that overlap or touch."""
+    spans = hits.groupBy(*by, "start", "end").agg(F.min("item_id").alias("least"))
+    along = Window.partitionBy(*by).orderBy("start", "end")
     reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    hits = _hits(docs, benchmark, seeds).distinct().withColumn("after_gap", F.col("start") > reached)
-    runs = hits.withColumn("run", F.count_if("after_gap").over(along)).groupBy("key", "item_id", "run")
-    return runs.agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    spans = spans.withColumn("after_gap", F.col("start") > reached)
+    runs = spans.withColumn("run", F.count_if("after_gap").over(along)).groupBy(*by, "run")
+    return runs.agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("least").alias("first_item_id"))
+
+
+def _hits(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, every_item: bool = False) -> DataFrame:
+    """`key`, `item_id`, `start` and `end` for each of the `seed_pairs` that lies in an overlap."""
+    schema = f"key {KEY}, item_id bigint, start bigint, end bigint"
+    return map_slices(seed_pairs(docs, benchmark, seeds, every_item), partial(_verify, seeds), schema)
+
 
+def seed_pairs(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, every_item: bool = False) -> DataFrame:
+    """The equal seeds of documents and items, with the tokens around both.
 
-def _hits(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """`key`, `item_id`, `start` and `end` for each pair of equal seeds that lies in an overlap."""
+    Unless `every_item` is asked for, a full seed meets only its least item, so none has over `most_partners`.
+    """
+    share = docs.sparkSession.sparkContext.broadcast
     text = F.make_valid_utf8(whole_text()).alias("text")
-    schema = "owner {}, seed bigint, position bigint, n_tokens bigint, context binary"
     items = benchmark.select(F.col("item_id").cast("bigint").alias("owner"), text).distinct()
-    tested = store(map_slices(items, partial(_seed_rows, seeds, None), schema.format("bigint")))
-    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(tested))
 
-    texts = docs.select(text_key().alias("owner"), text)
-    trained = map_slices(texts, partial(_seed_rows, seeds, bloom), schema.format(KEY))
-    pairs = trained.selectExpr("owner AS key", "seed", "position", "context").join(
-        tested.selectExpr("owner AS item_id", "seed", "n_tokens", "context AS item_context"), "seed"
-    )
-    return map_slices(pairs, partial(_verify, seeds), f"key {KEY}, item_id bigint, start bigint, end bigint")
+    def item_seeds(crowded: Broadcast | None) -> DataFrame:
+        found = map_slices(items, partial(_seed_rows, seeds, crowded, None), _SEED.format("bigint"))
+        return found.selectExpr("seed", "owner AS item_id", "n_tokens", "context AS item_context", "full")
+
+    tested, crowded = store(item_seeds(None)), None
+    frequent = tested.groupBy("seed").count().where(F.col("count") > seeds.most_partners)
+    if not frequent.isEmpty():
+        crowded = share(_bloom_filter(frequent))
+        tested = store(item_seeds(crowded) if every_item else _one_item_per_full_seed(item_seeds(crowded)))
+
+    step = partial(_seed_rows, seeds, crowded, share(_bloom_filter(tested)))
+    trained = map_slices(docs.select(text_key().alias("owner"), text), step, _SEED.format(KEY))
+    return trained.selectExpr("owner AS key", "seed", "position", "context").join(tested.drop("full"), "seed")
+
+
+def _one_item_per_full_seed(tested: DataFrame) -> DataFrame:
+    least = F.min_by(F.struct(*tested.columns), F.struct(F.isnull("item_id"), "item_id"))
+    chosen = tested.where("full").groupBy("seed").agg(least.alias("least")).select("least.*")
+    return tested.where("NOT full").union(chosen)
 
 
 def _bloom_filter(tested: DataFrame) -> np.ndarray:
@@ -136,26 +182,51 @@ def _in_filter(cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return positions
 
 
-def _seed_rows(seeds: SpacedSeeds, bloom: Broadcast | None, rows: pa.RecordBatch) -> Iterator[list]:
-    """The seeds that pass the filter, each with the hashes of the tokens in reach; 0 stands for no token."""
+def _seed_rows(
+    seeds: SpacedSeeds, crowded: Broadcast | None, tested: Broadcast | None, rows: pa.RecordBatch
+) -> Iterator[list]:
+    """The seeds of items, or those of documents that pass the filter `tested`, each with the token hashes in reach.
+
+    The windows around a seed that passes the filter `crowded` give their full seeds instead. Both sides ask the
+    same filter, so its false positives lose nothing. In a context, 0 stands for no token.
+    """
     words = Words.of(pc.replace_substring_regex(pc.utf8_lower(rows["text"]), _OTHER_SIGNS, " "), _ASCII_SIGNS_BLANKED)
     tokens = words.hashes() | 1
-    padded = np.concatenate([tokens, np.zeros(max(map(len, seeds.masks)), np.uint64)])
-    for number, mask in enumerate(seeds.masks):
-        hashes = np.full(len(tokens), number, np.uint64)
-        for offset in _ones(mask):
-            hashes *= GOLDEN
-            hashes += padded[offset : offset + len(tokens)]
-        hashes = mix(hashes)
-        at = np.arange(len(tokens)) if bloom is None else _in_filter(bloom.value, hashes)
-        at = at[at + len(mask) <= words.bounds[words.text_of(at) + 1]]
-        if len(at):
-            text = words.text_of(at)
-            first, end = words.bounds[text], words.bounds[text + 1]
+    masks = [*seeds.masks, *(seeds.full_masks if crowded else [])]
+    padded = np.concatenate([tokens, np.zeros(max(map(len, masks)), np.uint64)])
+    holds_crowded = np.zeros(len(tokens), bool)
+    for number, mask in enumerate(masks):
+        full = number >= len(seeds.masks)
+        at = np.flatnonzero(holds_crowded) if full else np.arange(len(tokens))
+        hashes = _seed_hashes(padded, at if full else slice(len(tokens)), mask, number)
+        if crowded and not full:
+            common = _in_filter(crowded.value, hashes)
+            holds_crowded[np.maximum(at[common, None] - np.arange(seeds.window - len(mask) + 1), 0)] = True
+            at, hashes = np.delete(at, common), np.delete(hashes, common)
+        if tested:
+            wanted = _in_filter(tested.value, hashes)
+            at, hashes = at[wanted], hashes[wanted]
+
+        text = words.text_of(at)
+        first, end = words.bounds[text], words.bounds[text + 1]
+        whole_items_only = full and not tested and len(mask) < seeds.window
+        fits = end - first == len(mask) if whole_items_only else True
+        kept = np.flatnonzero(fits & (at + len(mask) <= end))
+        if len(kept):
+            at, first, end = at[kept], first[kept], end[kept]
             around = at[:, None] + seeds.reach
             context = tokens.take(around, mode="clip") * ((around >= first[:, None]) & (around < end[:, None]))
             packed = to_binary(context.ravel(), np.arange(len(at) + 1) * len(seeds.reach))
-            yield [rows["owner"].take(text), hashes[at].view(np.int64), at - first, end - first, packed]
+            owners = rows["owner"].take(text[kept])
+            yield [owners, hashes[kept].view(np.int64), np.full(len(at), full), at - first, end - first, packed]
+
+
+def _seed_hashes(tokens: np.ndarray, starts: np.ndarray | slice, mask: str, number: int) -> np.ndarray:
+    hashes = np.full(len(tokens[starts]), number, np.uint64)
+    for offset in _ones(mask):
+        hashes *= GOLDEN
+        hashes += tokens[offset:][starts]
+    return mix(hashes)
 
 
 def _verify(seeds: SpacedSeeds, pairs: pa.RecordBatch) -> Iterator[list]:

@@ -1,3 +1,4 @@
+import random
 import re
 from itertools import combinations
 
@@ -9,6 +10,7 @@ from repotide.llm.decontamination import (
     contamination_report,
     decontaminate,
     run_contamination_report,
+    seed_pairs,
 )
 from tests.llm.corpora import ODD_TEXTS, documents, invented_words, prose, replaced, sample_texts, with_clashing_columns
 from tests.support import frame, rows
@@ -18,11 +20,12 @@ def benchmark(spark, *items):
     return frame(spark, "item_id bigint, text string", items)
 
 
-def test_any_two_substitutions_are_found_and_no_three(spark):
+@pytest.mark.parametrize("seeds", [SpacedSeeds(), SpacedSeeds(most_partners=0)], ids=["plain", "crowded"])
+def test_any_two_substitutions_are_found_and_no_three(spark, seeds):
     item = invented_words(1, 13)
     changes = [*combinations(range(13), 2), *combinations(range(13), 3)]
     texts = [" ".join([prose(2, 7), *replaced(item, *changed), prose(3, 3)]) for changed in changes]
-    report = contamination_report(documents(spark, texts), benchmark(spark, (1, " ".join(item))))
+    report = contamination_report(documents(spark, texts), benchmark(spark, (1, " ".join(item))), seeds)
     assert rows(report, "doc_id", "contaminated") == [(i, len(changed) == 2) for i, changed in enumerate(changes)]
 
 
@@ -44,6 +47,42 @@ def test_overlaps_are_whole_runs_whatever_the_case_and_punctuation(spark):
     ]
 
 
+def test_crowded_seeds_change_no_result(spark):
+    draw, template = random.Random(1), invented_words(1, 24)
+
+    def variant(n_changes):
+        start = draw.randrange(12)
+        words = template[start : start + draw.randrange(7, 24)]
+        return " ".join(replaced(words, *draw.sample(range(len(words)), draw.randrange(n_changes))))
+
+    items = benchmark(spark, (None, variant(2)), *[(i, variant(3)) for i in range(30)])
+    docs = documents(spark, [*(f"{variant(5)} {prose(i + 2, i % 3)} {variant(5)}" for i in range(80)), *ODD_TEXTS])
+    overlaps = rows(benchmark_overlaps(docs, items, SpacedSeeds(most_partners=10**6)))
+
+    def summary(doc_id):
+        own = [overlap for overlap in overlaps if overlap[0] == doc_id]
+        covered = "".join("x" if any(start <= i < end for *_, start, end in own) else " " for i in range(60))
+        least = min((item_id for _, item_id, *_ in own if item_id is not None), default=None)
+        return doc_id, bool(own), covered.count("x"), max(map(len, covered.split()), default=0), least
+
+    expected = [summary(doc_id) for doc_id in range(docs.count())]
+    assert 20 < sum(found for _, found, *_ in expected) < 80
+    assert rows(benchmark_overlaps(docs, items, SpacedSeeds(most_partners=3))) == overlaps
+    for most_partners in (0, 3):
+        assert rows(contamination_report(docs, items, SpacedSeeds(most_partners=most_partners))) == expected
+
+
+def test_a_shared_template_costs_a_document_the_same_however_many_items_have_it(spark):
+    template = " ".join(invented_words(1, 14))
+    docs = documents(spark, [f"{prose(i + 2, 20)} {template} {prose(i + 50, 20)}" for i in range(20)])
+
+    def n_pairs(n_items):
+        items = benchmark(spark, *[(i, f"{template} first{i} second{i} third{i}") for i in range(n_items)])
+        return seed_pairs(docs, items, SpacedSeeds()).count()
+
+    assert 0 < n_pairs(100) == n_pairs(1000)
+
+
 def test_the_sample_equals_brute_force(spark, folder):
     def windows(text):
         tokens = re.findall(r"[^\W_]+", text.lower())
@@ -78,7 +117,7 @@ def test_the_filter_tells_rows_apart_by_their_text_and_keeps_their_columns(spark
 
 
 def test_empty_tables_overlap_nothing(spark):
-    assert rows(contamination_report(documents(spark, [prose(1)]), benchmark(spark))) == [(0, False, 0, 0)]
+    assert rows(contamination_report(documents(spark, [prose(1)]), benchmark(spark))) == [(0, False, 0, 0, None)]
     assert rows(decontaminate(documents(spark, []), benchmark(spark, (1, prose(1))))) == []
 
 
