@@ -7,6 +7,9 @@ operators in `repotide.llm` define, and an empty input gives an empty output.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from repotide.llm.corpus import store
@@ -14,9 +17,9 @@ from repotide.llm.curriculum import Curriculum, ramp_schedule
 from repotide.llm.decontamination import decontaminate
 from repotide.llm.near_duplicates import drop_near_duplicates
 from repotide.llm.quality_rules import drop_low_quality
-from repotide.llm.token_files import VOCABULARY, stored_order, token_checksums, write_tokens
+from repotide.llm.token_files import VOCABULARY, read_manifest, stored_order, token_checksums, write_tokens
 from repotide.llm.tokenizing import tokenizer_path
-from repotide.session import work_folder
+from repotide.session import build_session, work_folder
 from repotide.sources.folders import read_as_stored
 
 
@@ -56,13 +59,38 @@ STAGES = [
 ]
 
 
+def stage_inputs(spark: SparkSession, sf_dir: str) -> list[DataFrame]:
+    """The folder's documents, and then what each stage but the last makes of those before, as stored Parquet."""
+    tables = [read_as_stored(spark, sf_dir, "documents")]
+    for _, stage in STAGES[:-1]:
+        tables.append(store(stage(spark, tables[-1], sf_dir)))
+    return tables
+
+
 def run(spark: SparkSession, sf_dir: str, token_path: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents, storing what each keeps as Parquet in the shared folder.
 
     The token files go to the new folder `token_path`, by default one in the shared folder too.
     """
-    docs = read_as_stored(spark, sf_dir, "documents")
-    *filters, (_, write) = STAGES
-    for _, stage in filters:
-        docs = store(stage(spark, docs, sf_dir))
-    return write(spark, docs, sf_dir, token_path)
+    _, write = STAGES[-1]
+    return write(spark, stage_inputs(spark, sf_dir)[-1], sf_dir, token_path)
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the pipeline from the command line, and print the rows that each stage was given and the ids written."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token files in training order.")
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("tokens", help="a new folder for the token files")
+    args = parser.parse_args(argv)
+    spark = spark or build_session()
+
+    inputs = stage_inputs(spark, args.tables)
+    write_token_files(spark, inputs[-1], args.tables, args.tokens)
+    for (name, _), docs in zip(STAGES, inputs, strict=True):
+        print(f"{name}: {docs.count()} rows in")
+    n_tokens = read_manifest(spark, args.tokens).agg({"n_tokens": "sum"}).first()[0]
+    print(f"{n_tokens or 0} ids written to {args.tokens}")
+
+
+if __name__ == "__main__":
+    main()
