@@ -40,3 +40,20 @@ def test_a_corpus_of_junk_gives_empty_token_files(spark, tables):
     frame(spark, DOCUMENTS, [(1, None, None), (2, "short", "a")]).write.parquet(f"{tables}/documents.parquet")
     assert rows(corpus_pipeline.run(spark, tables, f"{tables}/tokens")) == []
     assert rows(read_tokens(spark, f"{tables}/tokens")) == []
+
+
+def test_the_command_tells_what_each_stage_was_given(spark, tables, capsys):
+    docs = [(1, prose(1), "a"), (2, prose(1), "a"), (3, "short", "a"), (4, f"{prose(4)} {prose(999, 30)}", "a")]
+    frame(spark, DOCUMENTS, docs).write.parquet(f"{tables}/documents.parquet")
+    corpus_pipeline.main([tables, f"{tables}/tokens"], spark)
+
+    ((doc_id, n_tokens),) = rows(read_tokens(spark, f"{tables}/tokens"), "doc_id", "n_tokens")
+    assert doc_id == 1
+    assert capsys.readouterr().out.splitlines() == [
+        "quality_rules: 4 rows in",
+        "near_duplicates: 3 rows in",
+        "decontamination: 2 rows in",
+        "curriculum_mix: 1 rows in",
+        "token_files: 1 rows in",
+        f"{n_tokens} ids written to {tables}/tokens",
+    ]
