@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from repotide.llm.corpus import let, store, whole_row, whole_text, word_count
+from repotide.llm.corpus import let, store, text_key, whole_row, whole_text, word_count
 from repotide.operators.joins import lookup
 from repotide.operators.windows import with_overall_position
 from repotide.sources.folders import read_as_stored
@@ -33,8 +33,9 @@ class Curriculum:
 
     `size` is a document's tokens, by default its words. The budget is `budget_share` of all sizes. A source's
     target stops at `max_epochs` times its size, and the excess is shared among the others by weight. Each source is
-    read in an order fixed by `seed`, again and again, and a document is taken if its middle is within the target.
-    So a source misses its target by at most half a document.
+    read in a fixed order, again and again, and a document is taken if its middle is within the target. So a source
+    misses its target by at most half a document. The order is by a hash of `seed` and `identity`, by default the id
+    and any text, so documents that share an id or have none are spread over tasks like all others.
 
     Null is a source like any other. A source without positive weight, and a document of size 0 or null, are never
     taken. Repeated rows are separate documents. Schedule rows with a null time or weight are ignored, a negative
@@ -49,11 +50,14 @@ class Curriculum:
         budget_share: float = 1.0,
         max_epochs: int = 3,
         seed: int = 0,
+        identity: Column | None = None,
     ) -> None:
         size = word_count(whole_text()) if size is None else F.greatest(size.cast("bigint"), F.lit(0))
+        if identity is None:
+            identity = text_key() if "text" in docs.columns else F.col("doc_id")
         # The top bits of the order split a source into blocks, so no task ever holds a hot source.
         block_bits = (8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
-        order = F.xxhash64("doc_id", F.lit(seed))
+        order = F.xxhash64(identity, F.lit(seed))
         self._rows = docs.select(
             whole_row(),
             F.struct("source").alias("origin"),
@@ -75,8 +79,6 @@ class Curriculum:
         earlier = Window.partitionBy("origin").orderBy("block").rowsBetween(Window.unboundedPreceding, 0)
         blocks = self._blocks.withColumn("before", F.sum("block_size").over(earlier) - F.col("block_size"))
         ties = ["order", "row.doc_id", "size"]
-        if "text" in self._rows.schema["row"].dataType.names:
-            ties.append(F.xxhash64("row.text"))
         along = Window.partitionBy("origin", "block").orderBy(*ties).rowsBetween(Window.unboundedPreceding, 0)
         placed = self._rows.join(blocks.join(self._sources, "origin"), ["origin", "block"])
         placed = placed.withColumn("middle", F.col("before") + F.sum("size").over(along) - F.col("size") / 2)
@@ -144,9 +146,9 @@ def _time_at(area: Column) -> Column:
 def run_curriculum_mix(spark: SparkSession, folder: str) -> DataFrame:
     """For every document: its size, its source's size and target, the words `taken` and its first position."""
     docs = read_as_stored(spark, folder, "documents")
-    sized = docs.select("doc_id", "source", word_count(whole_text()).alias("size"))
+    sized = docs.select("doc_id", "source", text_key(), word_count(whole_text()).alias("size"))
     sized = store(sized.withColumn("number", F.monotonically_increasing_id()))
-    curriculum = Curriculum(sized, ramp_schedule(sized), F.col("size"))
+    curriculum = Curriculum(sized, ramp_schedule(sized), F.col("size"), identity=F.col("key"))
     uses = store(curriculum.plan()).groupBy(F.col("row.number").alias("number"))
     uses = uses.agg(F.sum("size").alias("taken"), F.min("position").alias("first_position"))
     mixed = lookup(sized.join(uses, "number", "left").fillna({"taken": 0}), curriculum.targets(), ["source"])

@@ -79,3 +79,11 @@ def test_an_unscheduled_source_is_left_out_and_a_budget_beyond_all_caps_stops_at
 def test_a_corpus_without_words_gives_an_empty_mix(spark, made):
     docs = frame(spark, DOCUMENTS, made)
     assert rows(Curriculum(docs, ramp_schedule(docs)).documents()) == []
+
+
+def test_documents_without_ids_are_shuffled_by_their_texts_and_the_seed(spark):
+    docs = frame(spark, DOCUMENTS, [(None, "w " * size, "web") for size in range(1, 60)])
+    schedule = frame(spark, SCHEDULE, [("web", 0, 1), ("web", 1, 1)])
+    first, second = (ordered_rows(Curriculum(docs, schedule, seed=seed).plan(), "size") for seed in (1, 2))
+    assert sorted(first) == sorted(second) == [(size,) for size in range(1, 60)]
+    assert first not in (second, sorted(first))
