@@ -44,17 +44,18 @@ def write_tokens(
     path: str,
     tokenizer_file: str,
     end_id: int = END_ID,
-    order: Sequence[Column] | None = None,
+    order: Sequence[Column] = (),
     block_ids: int = 256,
 ) -> None:
     """Encode every whole text, append `end_id`, and write the ids to the new folder `path`.
 
-    Documents follow the values of `order` ascending, by default `doc_id`; nulls come first and ties go by the
-    text's hash. A null or empty text is just the end id. Every repeat of a row is written, and no rows give a
-    folder with none. Only text is shuffled: ids are made, packed and written in one task.
+    Documents follow the values of `order` ascending, and then `doc_id`; nulls come first and ties go by the text's
+    hash. A null or empty text is just the end id. Every repeat of a row is written, and no rows give a folder with
+    none. Only text is shuffled: ids are made, packed and written in one task.
     """
     spark = docs.sparkSession
-    keys = [*(order or [F.col("doc_id")]), F.xxhash64(whole_text())]
+    # Repeats of one row can stand in any order, so their input split may cut them into several shards.
+    keys = [*order, F.col("doc_id"), F.xxhash64(whole_text()), F.spark_partition_id()]
     names = [f"key_{number}" for number in range(len(keys))]
     keyed = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(whole_text()), *keys)
     ordered = keyed.toDF("doc_id", "text", *names).orderBy(*names).select("doc_id", "text")
@@ -105,7 +106,9 @@ def token_checksums(spark: SparkSession, path: str) -> DataFrame:
 
 def stored_order() -> list[Column]:
     """An `order` that keeps rows as they lie in their files, or as they come if they are not read from files."""
-    return [F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()]
+    # Spark pads a file's number to five digits only, so by name part-100000 would come before part-20000.
+    number = F.regexp_extract(F.input_file_name(), r"/part-(\d+)[^/]*$", 1).try_cast("bigint")
+    return [number, F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()]
 
 
 def _shards(spark: SparkSession, path: str) -> DataFrame:

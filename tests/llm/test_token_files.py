@@ -2,6 +2,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from repotide.llm import simple8b
-from repotide.llm.token_files import VOCABULARY, read_manifest, read_tokens, run_token_files, write_tokens
+from repotide.llm.token_files import VOCABULARY, read_manifest, read_tokens, run_token_files, stored_order, write_tokens
 from repotide.llm.tokenizing import Encoder, tokenizer_path
 from tests.llm.corpora import ODD_TEXTS, documents, prose, repeatable, sample_texts, with_clashing_columns
 from tests.support import in_order, rows
@@ -74,6 +75,26 @@ def test_odd_rows_round_trip_in_id_order_over_many_shards(spark, settings, tmp_p
     assert read_manifest(spark, str(tmp_path)).count() > 4
 
 
+def test_the_repeats_of_one_row_are_spread_over_shards(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs = spark.range(400, numPartitions=8).selectExpr("7L AS doc_id", "'the same' AS text")
+    write_tokens(docs, str(tmp_path), tokenizer_path(VOCABULARY))
+    assert rows(read_tokens(spark, str(tmp_path))) == [(7, *row) for row in expected_ids(["the same"] * 400)]
+    assert max(rows(read_manifest(spark, str(tmp_path)), "n_documents")) <= (100,)
+
+
+def test_the_stored_order_counts_on_past_five_digits(spark, tmp_path):
+    numbers = [9, 20_000, 99_999, 100_000]
+    (tmp_path / "docs").mkdir()
+    for number in numbers:
+        part = pa.table({"doc_id": [number, -number], "text": ["first", "second"]})
+        pq.write_table(part, tmp_path / "docs" / f"part-{number:05d}-c000.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    write_tokens(docs, f"{tmp_path}/tokens", tokenizer_path(VOCABULARY), order=stored_order())
+    written = rows(read_tokens(spark, f"{tmp_path}/tokens"), "start", "doc_id")
+    assert [doc_id for _, doc_id in written] == [signed for number in numbers for signed in (number, -number)]
+
+
 def test_the_sample_has_the_checksums_of_its_ids(spark, folder):
     ids, texts = zip(*sorted(sample_texts().items()))
     expected = [(i, start, count, zlib.crc32(data)) for i, (start, count, data) in zip(ids, expected_ids(texts))]
