@@ -9,6 +9,7 @@ Texts with the same shingle set become one node first. No bucket is then expande
 3. What is left is cut into tiles of bounded size. All unconnected members meet there, and only links come out.
 
 Every candidate must pass the Bayesian test before sets are compared, and every link is confirmed on full sets.
+A Bloom filter keeps the texts that are no candidates out of the shuffles.
 """
 
 from __future__ import annotations
@@ -76,9 +77,9 @@ def _classes(docs: DataFrame, minhash: MinHash, tile_side: int) -> DataFrame:
     shared = entries.groupBy("bucket").count().where("count > 1")
     entries = store(lookup(entries, shared, ["bucket"], "left_semi"))
 
-    wanted = nodes.join(entries.select("node").distinct(), "node", "left_semi")
-    candidates = texts.dropDuplicates(["key"]).join(wanted, "key").select("node", "text")
-    candidates = store(map_slices(candidates, partial(_sign, minhash), _CANDIDATE))
+    wanted = store(nodes.join(entries.select("node").distinct(), "node", "left_semi").select("key", "node"))
+    candidates = texts.where(might_match(wanted, ["key"])).dropDuplicates(["key"]).join(wanted, "key")
+    candidates = store(map_slices(candidates.select("node", "text"), partial(_sign, minhash), _CANDIDATE))
 
     labelled = nodes.join(_components(entries, candidates, minhash, tile_side), "node", "left")
     labelled = labelled.select("digest", "key", F.coalesce("component", "node").alias("component"))
