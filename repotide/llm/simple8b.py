@@ -68,6 +68,12 @@ def unpack(words: np.ndarray, exceptions: np.ndarray) -> tuple[np.ndarray, np.nd
     return values, offsets
 
 
+def unpack_chosen(words: np.ndarray, exceptions: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`unpack` of only the words at the positions `chosen`, given all words and all exceptions."""
+    escapes = words >> _PAYLOAD_BITS == ESCAPE
+    return unpack(words[chosen], exceptions[np.flatnonzero(escapes).searchsorted(chosen[escapes[chosen]])])
+
+
 def _densest_selectors(values: np.ndarray, block_bounds: np.ndarray) -> np.ndarray:
     """For each value, the selector of a word that begins there and takes the most values of its block."""
     widths = _bit_lengths(values)

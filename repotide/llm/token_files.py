@@ -34,6 +34,8 @@ _CODED = "doc_id bigint, shard_start bigint, n_tokens bigint, block_offsets arra
 _SHARDS = f"{_CODED}, block_ids int, shard int"
 _MANIFEST = "shard int, n_documents bigint, n_tokens bigint, first_token bigint"
 
+_DAMAGED = "A token shard is damaged: its words do not hold the ids that its offsets promise."
+
 # The more text is encoded at once, the more of its words are repeats.
 _SLICE_BYTES = 2 << 20
 _ROW_GROUP_BYTES = 32 << 20
@@ -95,6 +97,36 @@ def read_tokens(spark: SparkSession, path: str, ids_as: Column | None = None) ->
     return placed.select("doc_id", F.expr("first_token + shard_start AS start"), *decoded.columns[3:])
 
 
+def read_token_range(spark: SparkSession, path: str, start: int, end: int) -> DataFrame:
+    """`read_tokens`, cut to the ids from `start` up to `end`: what one training step saw, or the rest of a run.
+
+    The manifest picks the shards to read, and the block offsets the words to decode. A document that crosses
+    an end of the range has the `start`, `n_tokens` and `ids` of its part. A range without ids gives no rows.
+    """
+
+    def overlapping(first: Column) -> Column:
+        return F.greatest(first, F.lit(start)) < F.least(first + F.col("n_tokens"), F.lit(end))
+
+    manifest = read_manifest(spark, path).where(overlapping(F.col("first_token"))).select("shard", "first_token")
+    shards = _shards(spark, path).where(F.col("shard").between(*manifest.agg(F.min("shard"), F.max("shard")).first()))
+    origin = F.col("first_token") + F.col("shard_start")
+    low, high = F.greatest(start - origin, F.lit(0)), F.least(end - origin, F.col("n_tokens"))
+    first_block, end_block = F.floor(low / F.col("block_ids")), F.ceil(high / F.col("block_ids"))
+    offsets = F.array_append("block_offsets", (F.length("words") / 8).cast("int"))
+    placed = lookup(shards, manifest, ["shard"]).where(overlapping(origin))
+    parts = placed.select(
+        "doc_id",
+        (origin + low).alias("start"),
+        (high - low).alias("n_tokens"),
+        (low % F.col("block_ids")).alias("skipped"),
+        F.get(offsets, first_block.cast("int")).alias("first_word"),
+        F.get(offsets, end_block.cast("int")).alias("end_word"),
+        "words",
+        "exceptions",
+    )
+    return map_slices(parts, _unpack_parts, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+
+
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_MANIFEST).parquet(f"{path}/manifest")
 
@@ -141,10 +173,25 @@ def _unpack_documents(rows: pa.RecordBatch) -> Iterator[list]:
     block_starts = word_offsets.take(block_words, mode="clip") - np.repeat(bounds[:-1], n_blocks)
     expected = ranges(np.zeros_like(n_blocks), n_blocks) * np.repeat(rows["block_ids"].to_numpy(), n_blocks)
     if (block_starts != expected).any() or (np.diff(bounds) != rows["n_tokens"].to_numpy()).any():
-        raise ValueError("A token shard is damaged: its words do not hold the ids that its offsets promise.")
+        raise ValueError(_DAMAGED)
     yield [rows["doc_id"], rows["shard"], rows["shard_start"], np.diff(bounds), to_binary(ids.astype("<u4"), bounds)]
 
 
+def _unpack_parts(rows: pa.RecordBatch) -> Iterator[list]:
+    """Decode each document from `first_word` up to `end_word`, and keep `n_tokens` ids after the `skipped` ones."""
+    words, word_bounds = from_binary(rows["words"], "<u8")
+    first, end, skipped, counts = (rows[name].to_numpy() for name in ("first_word", "end_word", "skipped", "n_tokens"))
+    if ((end < first) | (end > np.diff(word_bounds))).any():
+        raise ValueError(_DAMAGED)
+    chosen = ranges(word_bounds[:-1] + first, end - first)
+    ids, word_offsets = simple8b.unpack_chosen(words, from_binary(rows["exceptions"], "<u8")[0], chosen)
+    bounds = word_offsets[offsets_of(end - first)]
+    if (np.diff(bounds) < skipped + counts).any():
+        raise ValueError(_DAMAGED)
+    kept = ids[ranges(bounds[:-1] + skipped, counts)].astype("<u4")
+    yield [rows["doc_id"], rows["start"], counts, to_binary(kept, offsets_of(counts))]
+
+
 def run_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write the documents' ids by `doc_id`, and return each one's place, length and checksum as read back."""
     path = work_folder(spark, "tokens")

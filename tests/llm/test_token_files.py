@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from repotide.llm import simple8b
-from repotide.llm.token_files import VOCABULARY, read_manifest, read_tokens, run_token_files, stored_order, write_tokens
+from repotide.llm.token_files import (
+    VOCABULARY,
+    read_manifest,
+    read_token_range,
+    read_tokens,
+    run_token_files,
+    stored_order,
+    write_tokens,
+)
 from repotide.llm.tokenizing import Encoder, tokenizer_path
 from tests.llm.corpora import ODD_TEXTS, documents, prose, repeatable, sample_texts, with_clashing_columns
 from tests.support import in_order, rows
@@ -41,6 +49,13 @@ def test_every_block_of_any_widths_decodes_alone(runs, block):
         assert simple8b.unpack(words, exceptions)[0].tolist() == values[bounds[i] : bounds[i + 1]].tolist()
 
 
+def test_chosen_words_get_their_own_exceptions():
+    values = np.array([2**60, 1, 2**61, 2, 2**62, 3], np.uint64)
+    packed = simple8b.pack(values, np.array([0, 2, 4, 6]))
+    chosen = np.arange(*packed.block_offsets[1:3])
+    assert simple8b.unpack_chosen(packed.words, packed.exceptions, chosen)[0].tolist() == [2**61, 2]
+
+
 def test_each_word_takes_as_many_values_as_fit():
     values = np.array([*[0] * 120, *[1] * 60, 2**15 - 1, 1, 2, 3, 2**15, 4, 5, 2**60, 7], np.uint64)
     packed = simple8b.pack(values, np.array([0, len(values)]))
@@ -75,6 +90,20 @@ def test_odd_rows_round_trip_in_id_order_over_many_shards(spark, settings, tmp_p
     assert read_manifest(spark, str(tmp_path)).count() > 4
 
 
+def test_a_range_is_that_slice_of_all_ids_wherever_it_cuts_blocks_and_documents(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    texts = [prose(1), None, "", prose(2, 300), "one", prose(3)]
+    write_tokens(documents(spark, texts), str(tmp_path), tokenizer_path(VOCABULARY), block_ids=7)
+    whole = list(expected_ids(texts))
+    second, last, total = whole[1][0], whole[-1][0], sum(count for _, count, _ in whole)
+    for start, end in [(-5, 2**40), (7, 14), (9, 10), (second - 3, last + 9), (second, last), (9, 9), (total, 2**40)]:
+        expected = []
+        for doc_id, (origin, count, data) in enumerate(whole):
+            low, high = max(start - origin, 0), min(end - origin, count)
+            expected += [(doc_id, origin + low, high - low, data[4 * low : 4 * high])] * (low < high)
+        assert rows(read_token_range(spark, str(tmp_path), start, end)) == expected
+
+
 def test_the_repeats_of_one_row_are_spread_over_shards(spark, settings, tmp_path):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     docs = spark.range(400, numPartitions=8).selectExpr("7L AS doc_id", "'the same' AS text")
@@ -113,6 +142,8 @@ def test_a_shard_that_lost_a_word_is_refused(spark, tmp_path):
     read_manifest(spark, f"{tmp_path}/whole").write.parquet(f"{tmp_path}/cut/manifest")
     with pytest.raises(PythonException, match="damaged"):
         read_tokens(spark, f"{tmp_path}/cut").collect()
+    with pytest.raises(PythonException, match="damaged"):
+        read_token_range(spark, f"{tmp_path}/cut", 0, 10_000).collect()
 
 
 def test_every_latin_letter_and_stop_gets_the_ids_of_the_whole_text():
