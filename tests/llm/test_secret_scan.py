@@ -19,7 +19,7 @@ HEX = "0123456789abcdef" * 2
 
 def pattern_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [(m.start(2), 0, m.end(2)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 8]
+    found = [(m.start(), 0, m.end()) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 8]
     found += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     found += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
     return [f"{('assign', 'access', 'hex')[kind]}:{start}:{end}" for start, kind, end in sorted(found)]
@@ -41,6 +41,18 @@ def test_the_patterns_equal_brute_force_and_their_spans_stay(spark, tmp_path):
         assert [span for span in spans.split(",") if span and not span.startswith("random")] == expected
 
 
+def test_an_assignment_spans_its_name_too_but_only_its_value_must_be_long(spark, tmp_path):
+    spans = {
+        "😀 my_Token = 'abcdefgh'": "assign:5:22",
+        f"secret={HEX}": "assign:0:39,hex:7:39",
+        'api_key": "AKIAMADEUP000000"': "assign:0:27,access:11:27",
+        "password = 1234567": "",
+    }
+    documents(spark, spans).write.parquet(f"{tmp_path}/documents.parquet")
+    found = rows(run_secret_scan(spark, str(tmp_path)), "doc_id", "spans", "base_sha256")
+    assert found == [(i, text, hashlib.sha256(text.encode()).hexdigest()) for i, text in enumerate(spans.values())]
+
+
 def test_models_learned_from_a_corpus_tell_unseen_keys_from_identifiers(spark, folder):
     corpus = read_as_stored(spark, folder, "documents")
     models, draw = MarkovModels.fit(bootstrap_samples(corpus)), random.Random(1)
