@@ -31,6 +31,8 @@ _SHRINKAGE = 5
 # Added to every lift, since accounts also star what is trending outside their taste.
 _CURIOSITY = 0.5
 _FIXED_POINT = 1000
+# The recommendations outnumber the stars, so the tasks that sort them are counted from their rows.
+_ROWS_PER_TASK = 1_000_000
 
 
 def recommend_repos(
@@ -45,7 +47,7 @@ def recommend_repos(
     """For each account with stars before `cut`, `places` repositories that it had not starred by then.
 
     `report` gets how many accounts went on to star one of them, beside the same for the most starred. An account's
-    candidates are split over one task per `shard_size` of its stars, which changes no result.
+    list is searched in shards of `shard_size` entries, each on its own, which changes no result.
     """
     spark = stargazers.sparkSession
     stars = stargazers.select("user_id", "repo", "starred_at").dropna()
@@ -58,15 +60,19 @@ def recommend_repos(
 
     lifts, n_repos = _learn_lifts(history, groups, iterations), repos.count()
     members = _fits(history, lifts, groups).selectExpr("user_id", "array_position(fits, array_max(fits)) - 1 AS taste")
-    entries = _list_entries(users.join(members, "user_id"), places, n_repos, shard_size)
-    offers = lookup(entries, _lists(lifts, repos), ["entry"])
-    candidates = union_all([offers.drop("entry"), history.select("user_id", "n_starred", "rank")])
-    named = lookup(_best_unseen(candidates, places, shard_size), ranks, ["rank"])
+    members, lists = in_parallel(spark, materialize, [users.join(members, "user_id"), _lists(lifts, repos)])
+    heads = _list_heads(members, places, n_repos)
+    unseen = materialize(_unseen_entries(heads, history, lists, places, shard_size))
+    offered = lookup(lists, unseen.selectExpr("explode(entries) AS entry").distinct(), ["entry"])
+    offered = materialize(lookup(offered, ranks, ["rank"]).select("entry", "repo", "points"))
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), users.count() * places // _ROWS_PER_TASK + 1)
+    named = lookup(_best_unseen(unseen, places, tasks), offered, ["entry"])
     recommended = materialize(named.selectExpr("user_id", "place", "repo", "points / 1e6 AS score"))
 
-    later = stars.where(~is_earlier)
+    later, pair = stars.where(~is_earlier), ["user_id", "repo"]
+    later_pairs = later.select(pair).distinct().repartition(tasks, *pair)
     hits = {
-        "taste_groups": lookup(later, recommended, ["user_id", "repo"]),
+        "taste_groups": recommended.repartition(tasks, *pair).join(later_pairs, pair, "left_semi"),
         "most_starred": _most_starred_hits(history, lookup(later, ranks, ["repo"]), places),
     }
     counted = F.count_distinct("user_id").alias("hits")
@@ -141,31 +147,39 @@ def _lists(lifts: DataFrame, repos: DataFrame) -> DataFrame:
     """Every group's list of all repositories, best first. `entry` numbers them through, one list after the other."""
     rated = lifts.join(repos, "rank").selectExpr("rank", "buzz", "posexplode(lifts) AS (taste, lift)")
     rated = rated.selectExpr("taste", "rank", f"buzz * (lift + {_CURIOSITY}D) AS points")
-    return with_overall_position(rated, ["taste", F.desc("points"), "rank"], "entry").drop("taste")
+    return with_overall_position(rated, ["taste", F.desc("points"), "rank"], "entry")
 
 
-def _list_entries(users: DataFrame, places: int, n_repos: int, shard_size: int) -> DataFrame:
-    """An account that has starred n repositories finds its best others among the first n + `places` of its list."""
+def _list_heads(members: DataFrame, places: int, n_repos: int) -> DataFrame:
+    """An account that has starred n repositories finds its best others among the first n + `places` of its list.
+
+    Those are the entries from `first` to `last`.
+    """
+    before, length = F.col("taste") * n_repos, F.least(F.col("n_starred") + places, F.lit(n_repos))
+    return members.select("user_id", "taste", (before + 1).alias("first"), (before + length).alias("last"))
+
+
+def _unseen_entries(heads: DataFrame, history: DataFrame, lists: DataFrame, places: int, shard_size: int) -> DataFrame:
+    """Per account and shard of its head, in `entries`: the first `places` that it has not starred.
+
+    Only a shard's bounds and its starred entries are shuffled; the others follow from them.
+    """
+    shards = heads.selectExpr("user_id", "last", f"explode(sequence(first, last, {shard_size})) AS first")
+    starred = lookup(lookup(history, heads, ["user_id"]), lists, ["taste", "rank"]).where("entry <= last")
+    seen = starred.selectExpr("user_id", "last", f"entry - (entry - first) % {shard_size} AS first", "entry")
+    entries = f"sequence(first, least(last, first + {shard_size - 1}))"
     return (
-        users.withColumn("last", F.least(F.col("n_starred") + places, F.lit(n_repos)))
-        .selectExpr("*", f"explode(sequence(1, last, {shard_size})) AS first")
-        .repartition("user_id", "first")
-        .selectExpr("*", f"explode(sequence(first, least(last, first + {shard_size - 1}))) AS position")
-        .selectExpr("user_id", "n_starred", f"taste * {n_repos} + position AS entry")
+        union_all([shards, seen])
+        .groupBy("user_id", "first", "last")
+        .agg(F.collect_list("entry").alias("seen"))
+        .selectExpr("user_id", f"slice(array_except({entries}, seen), 1, {places}) AS entries")
     )
 
 
-def _best_unseen(candidates: DataFrame, places: int, shard_size: int) -> DataFrame:
-    """Each account's best repositories by points, then by rank. A row without points marks one as starred."""
-    order = [F.desc("points"), "rank"]
-    unseen = (
-        candidates.withColumn("shard", F.expr(f"pmod(hash(rank), n_starred DIV {shard_size} + 1)"))
-        .repartition("user_id", "shard")
-        .groupBy("user_id", "shard", "rank")
-        .agg(F.max("points").alias("points"), F.some(F.isnull("points")).alias("seen"))
-        .where("NOT seen")
-    )
-    return top_k(top_k(unseen, places, ["user_id", "shard"], order), places, ["user_id"], order)
+def _best_unseen(unseen: DataFrame, places: int, tasks: int) -> DataFrame:
+    """Each account's first entries over all its shards, which are its best by points, then by rank."""
+    candidates = unseen.repartition(tasks, "user_id").selectExpr("user_id", "explode(entries) AS entry")
+    return top_k(candidates, places, ["user_id"], ["entry"])
 
 
 def _most_starred_hits(history: DataFrame, later: DataFrame, places: int) -> DataFrame:

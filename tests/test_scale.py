@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from repotide.learning import recommend
 from repotide.operators.bloom import sparse_lookup
 from repotide.operators.joins import lookup
 from repotide.operators.windows import running_total
@@ -97,6 +98,18 @@ def test_top_places_are_cut_before_the_shuffle(spark, folder):
     assert "row_number(), 10, Partial" in plan_of(growth.run_trending_repos(spark, folder))
 
 
+def test_recommendations_shuffle_no_candidates_and_take_more_tasks_as_they_grow(spark, warehouse, settings):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    columns = ["id DIV 2 AS user_id", "concat('r/', id % 1100) AS repo", "timestamp'2025-01-01' AS starred_at"]
+    stars, report = spark.range(5000).selectExpr(*columns), warehouse.audit("quality")
+    result, n_shuffled = with_shuffled_rows(
+        spark, lambda: recommend.recommend_repos(stars, recommend.DEFAULT_CUT, report, places=1000, iterations=0)
+    )
+    rows_by_task = [size for _, size in result.groupBy(F.input_file_name()).count().collect()]
+    assert sum(rows_by_task) == 2_500_000 and result.join(stars, ["user_id", "repo"]).isEmpty()
+    assert max(rows_by_task) <= 1_000_000 and n_shuffled < 3_000_000
+
+
 @pytest.mark.parametrize(
     "job",
     [
