Compact each month or bucket in a task of its own

Symptom: maintain_warehouse spills to disk while it compacts large tables.
Evidence: Merge tasks were sized by compressed bytes, so one task sorted a whole table: 167,347 stars in 54.5 MB at sf0.1. Compacting stars, commits and weekly statistics at 100 times that size, in a local session, took 1,560 MB in one task and spilled 352 MB.
Fix: Each month or bucket goes to its own task, with no sampling pass. One with over five million values is cut into ranges, which makes its files smaller but never more than before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2125 -> 2232 s, shuffle 6.23 -> 6.37 GB, spill 0.00 -> 0.00 GB, read 8.40 -> 6.46 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 1040 -> 268 MB; at 6 GB of input CPU 8151 -> 7934 s, shuffle 44.16 -> 39.49 GB, spill 7.18 -> 0.70 GB, read 52.69 -> 46.33 GB, longest task 94 -> 31 s, peak JVM execution memory of a task 2315 -> 805 MB; with hot keys, at 1 GB of input CPU 2180 -> 2128 s, shuffle 6.20 -> 6.32 GB, spill 0.00 -> 0.00 GB, read 8.35 -> 6.43 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 1074 -> 268 MB.

@@ -55,17 +55,34 @@ class Layout:
             return F.nullif(F.substring(self.month_of, 1, 7), F.lit(""))
         return month_label(utc_date(self.month_of))
 
-    def arrange(self, rows: DataFrame, ranges: int | None = None) -> DataFrame:
-        """The rows ready to be written. A quiet division goes to one task, and a busy one is spread over many."""
+    def arrange(self, rows: DataFrame, ranges: int | None = None, shuffle: bool = True) -> DataFrame:
+        """The rows ready to be written. A quiet division goes to one task, and a busy one is spread over many.
+
+        Without `shuffle`, the rows stay in the tasks that they are in.
+        """
         order = [*self.folders, *self.sort_by]
-        for column in self.folders:
-            rows = rows.withColumn(column, self.division(rows))
-        if self.clustered or ranges:
+        rows = self._with_folders(rows)
+        if shuffle and (self.clustered or ranges):
             rows = _in_ranges(rows, order, ranges)
-        elif self.folders:
+        elif shuffle and self.folders:
             rows = rows.hint("rebalance", *self.folders)
         return rows.sortWithinPartitions(*order) if order else rows
 
+    def spread_by_division(self, rows: DataFrame, divisions: Collection[str | None]) -> DataFrame:
+        """The rows of these divisions, with one task for each division."""
+        names = sorted(division or "" for division in divisions)
+        position = F.array_position(F.lit(names), F.coalesce(self.division(rows), F.lit("")))
+        return rows.repartitionById(len(names), position.cast("int") - 1)
+
+    def spread_by_range(self, rows: DataFrame, ranges: int) -> DataFrame:
+        """The rows, with one task for each of `ranges` even stretches of the order."""
+        return _in_ranges(self._with_folders(rows), [*self.folders, *self.sort_by], ranges).drop(*self.folders)
+
+    def _with_folders(self, rows: DataFrame) -> DataFrame:
+        for column in self.folders:
+            rows = rows.withColumn(column, self.division(rows))
+        return rows
+
 
 def by_repo(spark: SparkSession, *then_by: str, buckets: int | None = None) -> Layout:
     """Hash buckets of repositories, by default one for each core of the cluster that first writes the table."""

@@ -13,7 +13,7 @@ from repotide.operators.joins import lookup
 from repotide.operators.nested import evolve_schema
 from repotide.session import in_parallel
 from repotide.sources.layouts import Layout
-from repotide.sources.tables import BATCH, Part, Table
+from repotide.sources.tables import BATCH, Merge, Part, Table
 
 
 def append_missing(table: Table, rows: DataFrame, key: Sequence[str], among: Column | str = "true") -> DataFrame:
@@ -68,33 +68,43 @@ def write_clustered(table: Table, rows: DataFrame, columns: Sequence[str], files
     return table.replace(rows, layout=Layout(tuple(columns), clustered=True), ranges=files)
 
 
-def compact(table: Table, file_bytes: int = 256 << 20) -> None:
+def compact(table: Table, file_bytes: int = 256 << 20, file_values: int = 5_000_000) -> None:
     """Merge the small files of a table and its children into files of about `file_bytes`, in their layouts.
 
+    One task sorts a file's rows, which can be a hundred times larger in memory than on disk. So a file also counts
+    as full at about `file_values` (rows times columns), which take some 30 bytes each.
+
     A month or bucket that is one batch of large files already stays as it is, and the files never become more.
     """
 
-    def plan(name: str) -> tuple[list[Part], int]:
-        rows = table.read_with_folders(name)
-        files = rows.select(_division(table, name), "_metadata.file_path", "_metadata.file_size").distinct()
-        sizes = files.groupBy("division").agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+    def plan(name: str) -> Merge:
+        rows, n_columns = table.read_with_folders(name), len(table.schemas()[name])
+        files = rows.groupBy(_division(table, name), "_metadata.file_path", "_metadata.file_size").count()
+        full_files = F.greatest(F.sum("file_size") / file_bytes, F.sum("count") * n_columns / file_values)
+        sizes = files.groupBy("division").agg(F.count("*").alias("files"), full_files.alias("full_files"))
         parts = table.parts(name)
         n_parts = Counter(part.division for part in parts)
         untidy = {
             size.division: size
             for size in sizes.collect()
-            if n_parts[size.division] > 1 or size.files > 2 * size.bytes // file_bytes + 1
+            if n_parts[size.division] > 1 or size.files > 2 * size.full_files + 1
         }
+        divided = bool(table.layout(name).folders)
+        whole = {division for division, size in untidy.items() if divided and size.full_files < 1}
+        cut = untidy.keys() - whole
         # Each cut between two ranges adds one file to the one that every division needs.
         spare_files = sum(size.files - 1 for size in untidy.values())
-        cuts = min(sum(size.bytes for size in untidy.values()) // file_bytes, spare_files)
-        return [part for part in parts if part.division in untidy], cuts + 1
+        cuts = min(int(sum(untidy[division].full_files for division in cut)), spare_files)
+        return Merge(
+            whole=[part for part in parts if part.division in whole],
+            cut=[part for part in parts if part.division in cut],
+            ranges=cuts + 1,
+        )
 
     names = [name for name in table.schemas() if table.parts(name)]
-    plans = {name: plan for name, plan in zip(names, in_parallel(table.spark, plan, names)) if plan[0]}
-    if plans:
-        parts, ranges = zip(*plans.values())
-        table.merge(list(chain(*parts)), dict(zip(plans, ranges)))
+    plans = zip(names, in_parallel(table.spark, plan, names))
+    if merges := {name: merge for name, merge in plans if merge.whole or merge.cut}:
+        table.merge(merges)
 
 
 def _parts_holding(table: Table, name: str, groups: DataFrame) -> list[Part]:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from itertools import chain
 from typing import NamedTuple
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from repotide.operators.joins import union_all
 from repotide.operators.nested import align_to_schema
 from repotide.session import in_parallel
 from repotide.sources.files import absolute_path, create_text, matching_paths, read_text
@@ -55,6 +56,14 @@ class Part(NamedTuple):
         return None if value in ("", NULL_DIVISION) else value
 
 
+class Merge(NamedTuple):
+    """Parts to write again. Each division of `whole` becomes one file, and the rows of `cut` go into `ranges`."""
+
+    whole: Sequence[Part]
+    cut: Sequence[Part]
+    ranges: int
+
+
 @dataclass(frozen=True)
 class _Contents:
     """What a `_DONE` file says. `last_removal` is the last batch that may have taken rows away."""
@@ -170,9 +179,19 @@ class Table:
         """Put `rows` in the place of some parts. The other parts stay where they are."""
         self._write("edit", self._aligned(rows), None, parts)
 
-    def merge(self, parts: Sequence[Part], ranges: Mapping[str, int]) -> None:
-        """Write the rows of some parts again, those of each table cut into its number of `ranges`."""
-        self._write("merge", {name: self.read(name, parts) for name in ranges}, None, parts, None, ranges)
+    def merge(self, merges: Mapping[str, Merge]) -> None:
+        """Write some parts of each named table again, so that a task sorts only one division or one range."""
+
+        def spread(name: str, merge: Merge) -> Iterator[DataFrame]:
+            layout = self.layout(name)
+            if merge.whole:
+                yield layout.spread_by_division(self.read(name, merge.whole), {part.division for part in merge.whole})
+            if merge.cut:
+                yield layout.spread_by_range(self.read(name, merge.cut), merge.ranges)
+
+        frames = {name: union_all(spread(name, merge)) for name, merge in merges.items()}
+        parts = [part for merge in merges.values() for part in (*merge.whole, *merge.cut)]
+        self._write("merge", frames, None, parts, shuffle=False)
 
     def set_layout(self, layout: Layout) -> None:
         """Keep `layout` with the table for all later writes, and bring any stored rows into it."""
@@ -198,6 +217,7 @@ class Table:
         replaced: Collection[Part] = (),
         layout: Layout | None = None,
         ranges: Mapping[str, int | None] | None = None,
+        shuffle: bool = True,
     ) -> list[Part]:
         before = self._contents()
         number = max((int(batch.split("-")[0]) for batch in self._batch_names()), default=0) + 1
@@ -207,7 +227,8 @@ class Table:
 
         def write(name: str) -> list[Part]:
             path, folders = f"{self.path}/{Part(batch, name).folder}", layouts[name].folders
-            layouts[name].arrange(frames[name], (ranges or {}).get(name)).write.partitionBy(*folders).parquet(path)
+            arranged = layouts[name].arrange(frames[name], (ranges or {}).get(name), shuffle)
+            arranged.write.partitionBy(*folders).parquet(path)
             subfolders = matching_paths(self.spark, f"{path}/*=*") if folders else [""]
             return [Part(batch, name, subfolder.rpartition("/")[2]) for subfolder in subfolders]
 

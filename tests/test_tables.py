@@ -8,6 +8,7 @@ import pytest
 
 from repotide.plans.upkeep import partition_forks, read_months_since
 from repotide.sources.catalog import publish_table
+from repotide.sources.layouts import Layout, by_repo
 from repotide.sources.sinks import compact, load_append, load_replace, write_clustered
 from repotide.sources.warehouse import Warehouse
 from tests.support import at, failing, frame, plan_of, rows, table
@@ -56,6 +57,50 @@ def test_compaction_keeps_the_rows_and_earlier_readers(spark, warehouse):
     assert rows(log.read()) == rows(before) == [(1,), (1,), (2,)]
 
 
+def rows_by_task(stored):
+    """The rows that each task wrote, told by the task's number in the names of its files."""
+    task = "regexp_extract(input_file_name(), 'part-([0-9]+)') AS task"
+    return [size for _, size in stored.read().selectExpr(task).groupBy("task").count().collect()]
+
+
+def test_compaction_gives_each_month_a_task_and_keeps_null_odd_and_repeated_rows(spark, warehouse):
+    log = warehouse.mart("log", layout=Layout(("n",), month_of="day"))
+    # The last two days are made up: they are no dates, and need escaping in a folder's name.
+    days = ["2024-01-01", "2024-01-31", "2024-02-01", "2024-02-02", None, "", "a/b%c=d1", "a/b%c=d2"]
+    for n in (2, None, 2):
+        log.append(frame(spark, "day string, n bigint", [(day, n) for day in days]))
+    before = rows(log.read_with_folders().drop("_batch"))
+    compact(log)
+    assert rows(log.read_with_folders().drop("_batch")) == before
+    assert rows_by_task(log) == [6] * 4 and len(log.read().inputFiles()) == 4
+
+
+def test_compaction_cuts_a_busy_month_by_its_values_however_well_they_compress(spark, warehouse):
+    log = warehouse.mart("log", layout=Layout(("n",), month_of="day"))
+    columns = ["CASE id % 10 WHEN 0 THEN '2024-01' WHEN 1 THEN NULL ELSE '2024-02' END AS day", "-id % 3 AS n"]
+    for _ in range(4):
+        log.append(spark.range(1000).selectExpr(*columns, "id"))
+    before = rows(log.read())
+    compact(log, file_values=3000)
+    assert rows(log.read()) == before
+    assert max(rows_by_task(log)) <= 1000 and len(log.read().inputFiles()) == 6
+    for file in Path(warehouse.root).glob("marts/log/*-merge/*/*/*.parquet"):
+        order = pq.ParquetFile(file).read()["n"].to_pylist()
+        assert order == sorted(order)
+
+    version = log.version()
+    compact(log, file_values=3000)
+    assert log.version() == version
+
+
+def test_compaction_makes_no_more_files_to_keep_its_tasks_small(spark, warehouse):
+    log = warehouse.mart("log", layout=by_repo(spark, "id", buckets=4))
+    for _ in range(2):
+        log.append(spark.range(100).selectExpr("'a/a' AS repo", "id"))
+    compact(log, file_values=10)
+    assert (len(log.batches()), len(log.read().inputFiles()), log.read().count()) == (1, 2, 200)
+
+
 def test_a_load_is_appended_once_with_its_repeats(spark, warehouse):
     log = warehouse.mart("log")
     load_append(log, frame(spark, "_load_id bigint, n int", [(1, 5), (1, 5)]))
