@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from repotide.operators.incremental import boundary_rows, saved_cursors
+from repotide.operators.incremental import boundary_candidates, boundary_rows, saved_cursors
 from repotide.operators.joins import lookup, union_all
 from repotide.session import materialize
 from repotide.sources.resources import Resource
@@ -43,7 +43,9 @@ def delete_events(warehouse: Warehouse, resource: Resource, keys: DataFrame) ->
 
 
 def _save(warehouse: Warehouse, resource: Resource, *sources: DataFrame) -> DataFrame:
+    """Save the frontier of `sources`. They are read once; the cursors and their keys come from the few rows left."""
     rows = union_all(source.select("repo", resource.key, resource.cursor) for source in sources)
-    cursors = materialize(saved_cursors(rows, resource.cursor, ["repo"]).dropna())
-    newest = boundary_rows(rows, cursors, resource.cursor, ["repo"])
+    candidates = materialize(boundary_candidates(rows, resource.cursor, ["repo"]))
+    cursors = saved_cursors(candidates, resource.cursor, ["repo"]).dropna()
+    newest = boundary_rows(candidates, cursors, resource.cursor, ["repo"])
     return warehouse.frontier(resource.name).replace(newest, label=warehouse.raw(resource.name).version())

@@ -49,6 +49,16 @@ def advance_cursors(batches: DataFrame, cursors: DataFrame, initial: datetime, b
     )
 
 
+def boundary_candidates(target: DataFrame, time: str, by: Sequence[str]) -> DataFrame:
+    """The rows at their group's greatest `time` within each input split. They include all of the `boundary_rows`.
+
+    Spark drops the other rows before the shuffle. Splits are ranked apart, so many ties do not meet in one task.
+    """
+    newest_first = Window.partitionBy(*by, "_split").orderBy(F.desc(time))
+    timed = target.where(F.col(time).isNotNull()).withColumn("_split", F.spark_partition_id())
+    return timed.withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1").drop("_split", "_rank")
+
+
 def boundary_rows(target: DataFrame, cursors: DataFrame, time: str, by: Sequence[str]) -> DataFrame:
     """The target's distinct rows at their group's `saved_cursor`: all that a filtered batch can repeat."""
     marks = cursors.select(*by, F.col("saved_cursor").alias(time))

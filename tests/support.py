@@ -126,7 +126,17 @@ def plan_of(df: DataFrame) -> str:
 
 
 def with_shuffled_rows(spark: SparkSession, job: Callable[[], object]) -> tuple[object, int]:
-    """The job's result, and the rows that it wrote to shuffles according to an event log kept meanwhile."""
+    """The job's result, and the rows that it wrote to shuffles."""
+    return _with_task_total(spark, job, "Shuffle Records Written")
+
+
+def with_rows_read(spark: SparkSession, job: Callable[[], object]) -> tuple[object, int]:
+    """The job's result, and the rows that it read from files."""
+    return _with_task_total(spark, job, "Records Read")
+
+
+def _with_task_total(spark: SparkSession, job: Callable[[], object], metric: str) -> tuple[object, int]:
+    """The job's result, and the sum of its tasks' `metric` according to an event log kept meanwhile."""
     context, java = spark.sparkContext._jsc.sc(), spark._jvm
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with tempfile.TemporaryDirectory() as folder:
@@ -141,8 +151,8 @@ def with_shuffled_rows(spark: SparkSession, job: Callable[[], object]) -> tuple[
         finally:
             context.removeSparkListener(log)
             log.stop()
-        written = re.findall(r'"Shuffle Records Written":(\d+)', Path(folder, "events").read_text())
-    return result, sum(map(int, written))
+        counts = re.findall(rf'"{metric}":(\d+)', Path(folder, "events").read_text())
+    return result, sum(map(int, counts))
 
 
 def _sql_table(folder: str, sql: str) -> pa.Table:

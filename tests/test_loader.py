@@ -126,6 +126,20 @@ def test_cursors_are_restored_from_new_batches_alone_until_the_log_is_rewritten(
     assert frontier() == [("a/a", "old")]
 
 
+def test_the_frontier_has_ties_and_null_keys_once_and_no_row_without_a_time_or_repository(spark, warehouse):
+    def append(*values):
+        dated = [{"repo": repo, "sha": sha, "author_date": day and at(day)} for repo, sha, day in values]
+        warehouse.raw("commits").append(table(spark, "commits", dated))
+
+    append(("b/b", "untimed", None))
+    assert rows(restore_frontier(warehouse, COMMITS)) == []
+    append(("a/a", "old", "2024-01-01"), ("a/a", "untimed", None), (None, "homeless", "2024-03-01"))
+    append(("a/a", "twice", "2024-02-01"), ("a/a", "twice", "2024-02-01"), ("a/a", None, "2024-02-01"))
+    append(("a/a", "twice", "2024-02-01"), ("a/a", "tie", "2024-02-01"), ("", "", "2024-01-01"))
+    frontier = rows(restore_frontier(warehouse, COMMITS), "repo", "sha")
+    assert frontier == [("", ""), ("a/a", None), ("a/a", "tie"), ("a/a", "twice")]
+
+
 def test_an_old_or_empty_listing_does_not_replace_a_snapshot(spark, warehouse):
     def load(load_id, records):
         run = ingest(warehouse, responses(spark, [response("contributors", records, load_id)]), ["contributors"])

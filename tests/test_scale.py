@@ -5,8 +5,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from repotide.ingest.frontier import restore_frontier
 from repotide.learning import recommend
 from repotide.operators.bloom import sparse_lookup
+from repotide.operators.incremental import boundary_candidates
 from repotide.operators.joins import lookup
 from repotide.operators.windows import running_total
 from repotide.plans.marts import fct_commit_activity_daily, fct_commit_trend, fct_star_growth_monthly
@@ -16,8 +18,9 @@ from repotide.reports import audience, commits, contributors, growth, health, re
 from repotide.session import materialize, shared_folder
 from repotide.sources.folders import read_table
 from repotide.sources.pages import reached_pages, with_bodies
+from repotide.sources.resources import STARGAZERS
 from repotide.sources.responses import REQUEST
-from tests.support import plan_of, rows, with_shuffled_rows
+from tests.support import plan_of, rows, with_rows_read, with_shuffled_rows
 
 
 @pytest.fixture
@@ -51,6 +54,22 @@ def test_a_blocked_running_total_spreads_the_hot_key(skewed):
     assert largest_task_share(totals.where("total >= 0")) < 0.2
 
 
+def test_restoring_cursors_reads_the_log_once_and_shuffles_only_its_newest_rows(spark, warehouse, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    columns = ["concat('r/', id % 20) AS repo", "id AS user_id", "timestamp_seconds(id) AS starred_at"]
+    warehouse.raw("stargazers").replace(spark.range(10_000).selectExpr(*columns))
+    (frontier, n_shuffled), n_read = with_rows_read(
+        spark, lambda: with_shuffled_rows(spark, lambda: restore_frontier(warehouse, STARGAZERS))
+    )
+    assert rows(frontier, "user_id") == [(user,) for user in range(9980, 10_000)]
+    assert 10_000 <= n_read < 10_500 and n_shuffled < 500
+
+
+def test_ties_at_a_hot_cursor_do_not_meet_in_one_task(skewed):
+    tied = skewed.selectExpr("key", "IF(key = 0, 0, id) AS time")
+    assert largest_task_share(boundary_candidates(tied, "time", ["key"])) < 0.4
+
+
 def test_the_monthly_mart_reads_three_columns_and_counts_before_it_shuffles(spark, folder):
     plan = plan_of(fct_star_growth_monthly(read_staged(spark, folder, "stg_stargazers")))
     assert "ReadSchema: struct<repo:string,starred_at:timestamp,user_id:bigint>" in plan
