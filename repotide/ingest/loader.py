@@ -22,7 +22,7 @@ from repotide.operators.joins import lookup, union_all
 from repotide.operators.nested import with_row_id
 from repotide.operators.normalize import OVERFLOW, normalize
 from repotide.operators.open_keys import FieldLimits
-from repotide.session import checkpoint, materialize, side_by_side
+from repotide.session import checkpoint, materialize, materialize_by, side_by_side
 from repotide.sources.pages import complete_listings, newest_listing_pages, reached_pages, with_bodies
 from repotide.sources.resources import COMMIT_ACTIVITY, EVENT_LOGS, INITIAL_CURSOR, REPO_OVERVIEW, RESOURCES, Resource
 from repotide.sources.responses import LISTING, PAGE, REQUEST, explode_records, overview_records, successful
@@ -93,7 +93,7 @@ def ingest(
     logs = [log.name for log in EVENT_LOGS if log.name in pending]
     pages, *frontiers = side_by_side(
         warehouse.spark,
-        lambda: materialize(reached_pages(taken)),
+        lambda: materialize_by(reached_pages(taken), "resource"),
         *[partial(restore_frontier, warehouse, declared[name]) for name in logs],
     )
 
@@ -224,10 +224,10 @@ def _replace_snapshots(table: Table, responses: DataFrame, pages: DataFrame, res
 
 def _problems(pages: DataFrame) -> DataFrame:
     """One row per page that cut its listing short, poll that came back empty and event without a time."""
-    cut_short = pages.where("n_records IS NULL").withColumn("problem", F.col("state"))
-    empty = pages.where((F.col("resource") == COMMIT_ACTIVITY.name) & (F.col("n_records") == 0))
-    untimed = pages.withColumn("record_index", F.explode("untimed"))
-    problems = union_all(
-        [cut_short, empty.withColumn("problem", F.lit("empty")), untimed.withColumn("problem", F.lit("no_time"))]
+    problem = (
+        F.when(F.col("n_records").isNull(), F.col("state"))
+        .when((F.col("resource") == COMMIT_ACTIVITY.name) & (F.col("n_records") == 0), "empty")
+        .when(F.col("record_index").isNotNull(), "no_time")
     )
-    return problems.select(*PAGE, "record_index", "problem", "attempt", "status")
+    judged = pages.withColumn("record_index", F.explode_outer("untimed")).withColumn("problem", problem)
+    return judged.where("problem IS NOT NULL").select(*PAGE, "record_index", "problem", "attempt", "status")

@@ -74,6 +74,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_by(df: DataFrame, column: str) -> DataFrame:
+    """`materialize` with a folder for each of the few names in `column`, so a reader of one skips the others."""
+    path = work_folder(df.sparkSession, "step")
+    df.hint("rebalance", column).write.partitionBy(column).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark jobs at the same time, so that none leaves the cluster idle.
 

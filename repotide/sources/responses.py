@@ -113,28 +113,32 @@ def overview_records(responses: DataFrame) -> DataFrame:
     A missing counter is 0, while an explicit null stays null. `total_commits` sums the first page of the
     same load's contributors, and is 0 if that page failed.
     """
+    body, delivered = F.col("body"), F.col("status") == OK
+    is_overview = F.col("resource") == REPO_OVERVIEW.name
+    is_listing = (F.col("resource") == CONTRIBUTORS.name) & F.col("repo").isNotNull() & F.col("load_id").isNotNull()
+    amount = CONTRIBUTORS.columns["contributions"]
+    answers = responses.where((is_overview | is_listing) & (F.col("page") == 1) & is_answer()).withColumns(
+        {
+            "_fields": F.when(delivered & is_overview, json_fields(body)),
+            "_people": F.when(delivered & is_listing, json_records(body, record_type(amount))),
+        }
+    )
 
-    def first_pages(resource: Resource, parsed: Column, values: dict[str, Column]) -> DataFrame:
-        answers = responses.where((F.col("resource") == resource.name) & (F.col("page") == 1) & is_answer())
-        rows = answers.withColumn("_parsed", F.when(F.col("status") == OK, parsed)).withColumns(values)
-        return first_per_key(rows.select("repo", "load_id", "attempt", *values), ["repo", "load_id"], ["attempt"])
-
-    parsed = F.col("_parsed")
+    fields, zero = F.col("_fields"), F.lit(0).cast("bigint")
     counters = {
-        name: F.when(F.map_contains_key(parsed, field.path), whole_number(parsed[field.path])).otherwise(0)
+        name: F.when(F.map_contains_key(fields, field.path), whole_number(fields[field.path])).when(is_overview, 0)
         for name, field in REPO_OVERVIEW.columns.items()
         if name != REPO_OVERVIEW.key
     }
-    stamp = F.when(F.size(parsed) > 0, truncate_time("fetched_at", 1))
-    overviews = first_pages(REPO_OVERVIEW, json_fields(F.col("body")), {"snapshot_date": stamp, **counters})
-
-    amount = CONTRIBUTORS.columns["contributions"]
-    zero = F.lit(0).cast("bigint")
-    total = F.aggregate(parsed, zero, lambda so_far, record: F.try_add(so_far, F.coalesce(amount.read(record), zero)))
-    totals = first_pages(CONTRIBUTORS, json_records(F.col("body"), record_type(amount)), {"total_commits": total})
+    stamp = F.when(F.size(fields) > 0, truncate_time("fetched_at", 1))
+    total = F.aggregate("_people", zero, lambda so_far, one: F.try_add(so_far, F.coalesce(amount.read(one), zero)))
+    values = {"snapshot_date": stamp, **counters, "total_commits": total}
+    first_pages = first_per_key(answers.withColumns(values).select(*LISTING, "attempt", *values), LISTING, ["attempt"])
 
+    # Each value comes from one of a load's two first pages, and is null in the other.
     return (
-        overviews.where("snapshot_date IS NOT NULL")
-        .join(totals.drop("attempt"), ["repo", "load_id"], "left")
-        .select("repo", "load_id", "snapshot_date", *counters, F.coalesce("total_commits", zero).alias("total_commits"))
+        first_pages.groupBy("repo", "load_id")
+        .agg(*[F.max(name).alias(name) for name in values])
+        .where("snapshot_date IS NOT NULL")
+        .withColumn("total_commits", F.coalesce("total_commits", zero))
     )

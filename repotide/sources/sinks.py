@@ -38,7 +38,7 @@ def load_replace(table: Table, frames: Mapping[str, DataFrame], groups: DataFram
     are written again. A table without those columns just gains its frame.
     """
     names = [name for name, schema in table.schemas().items() if set(groups.columns) <= set(schema.names)]
-    touched = in_parallel(table.spark, lambda name: _parts_holding(table, name, groups), names)
+    touched = _parts_holding(table, names, groups)
     kept = {
         name: lookup(table.read(name, parts), groups, groups.columns, "left_anti")
         for name, parts in zip(names, touched)
@@ -51,7 +51,8 @@ def load_replace(table: Table, frames: Mapping[str, DataFrame], groups: DataFram
 
 def rows_of(table: Table, groups: DataFrame) -> DataFrame:
     """The table's rows of some groups, read from just the folders that can hold them."""
-    return lookup(table.read(parts=_parts_holding(table, table.name, groups)), groups, groups.columns, "left_semi")
+    (parts,) = _parts_holding(table, [table.name], groups)
+    return lookup(table.read(parts=parts), groups, groups.columns, "left_semi")
 
 
 def write_partitioned(table: Table, rows: DataFrame, month_of: str, sort_by: Sequence[str]) -> DataFrame:
@@ -107,17 +108,34 @@ def compact(table: Table, file_bytes: int = 256 << 20, file_values: int = 5_000_
         table.merge(merges)
 
 
-def _parts_holding(table: Table, name: str, groups: DataFrame) -> list[Part]:
-    """A group's bucket follows from its key. In any other layout, a scan of the key columns finds its folders."""
-    layout, parts = table.layout(name), table.parts(name)
-    if not parts:
-        return []
-    if layout.bucket_by in groups.columns and not layout.month_of:
-        buckets = {bucket for (bucket,) in groups.select(layout.division(groups)).distinct().collect()}
-        return [part for part in parts if part.division in buckets]
-    rows = lookup(table.read_with_folders(name), groups, groups.columns, "left_semi")
-    holding = set(map(tuple, rows.select(BATCH, _division(table, name)).distinct().collect()))
-    return [part for part in parts if (part.batch, part.division) in holding]
+def _parts_holding(table: Table, names: Sequence[str], groups: DataFrame) -> list[list[Part]]:
+    """For each named table, the parts that can hold the groups.
+
+    A group's bucket follows from its key, and is worked out once for all tables that are bucketed alike. In any
+    other layout, a scan of the key columns finds its folders.
+    """
+    layouts = {name: table.layout(name) for name in names if table.parts(name)}
+    bucketings = {
+        name: Layout(bucket_by=layout.bucket_by, buckets=layout.buckets)
+        for name, layout in layouts.items()
+        if layout.bucket_by in groups.columns and not layout.month_of
+    }
+    buckets = {
+        bucketing: {bucket for (bucket,) in groups.select(bucketing.division(groups)).distinct().collect()}
+        for bucketing in set(bucketings.values())
+    }
+
+    def holding(name: str) -> list[Part]:
+        parts = table.parts(name)
+        if not parts:
+            return []
+        if name in bucketings:
+            return [part for part in parts if part.division in buckets[bucketings[name]]]
+        rows = lookup(table.read_with_folders(name), groups, groups.columns, "left_semi")
+        found = set(map(tuple, rows.select(BATCH, _division(table, name)).distinct().collect()))
+        return [part for part in parts if (part.batch, part.division) in found]
+
+    return in_parallel(table.spark, holding, names)
 
 
 def _division(table: Table, name: str) -> Column:

@@ -108,3 +108,16 @@ def test_json_files_keep_text_whole_and_broken_pages_apart(spark, warehouse, tmp
     records = read_record_files(spark, str(folder), COMMITS, quarantine)
     assert rows(records, "sha", "message", "login") == [("a", message, None), ("b", "", None)]
     assert rows(quarantine.read(), "page", "_corrupt_record") == [(None, '{"repo": "a/'), (2, None), (3, None)]
+
+
+def test_an_overview_takes_nothing_but_the_total_from_its_own_contributors(spark):
+    counters, people = {"stargazers_count": None, "forks_count": -1}, [{"contributions": 2}, {"contributions": None}]
+    keys = [{"repo": "a/a"}, {"repo": None}, {"repo": "b/b", "load_id": None}]
+    landed = [response("repo_overview", counters, **key) for key in keys]
+    landed += [response("contributors", people, **key) for key in [*keys, {"repo": "c/c"}]]
+    overviews = overview_records(responses(spark, landed * 2))
+    assert rows(overviews, "repo", "load_id", "stars", "forks", "watchers", "total_commits") == [
+        (None, 1, None, -1, 0, 0),
+        ("a/a", 1, None, -1, 0, 2),
+        ("b/b", None, None, -1, 0, 0),
+    ]

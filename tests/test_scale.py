@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from repotide.ingest.frontier import restore_frontier
+from repotide.ingest.loader import _problems, ingest
 from repotide.learning import recommend
 from repotide.operators.bloom import sparse_lookup
 from repotide.operators.incremental import boundary_candidates
@@ -19,8 +20,8 @@ from repotide.session import materialize, shared_folder
 from repotide.sources.folders import read_table
 from repotide.sources.pages import reached_pages, with_bodies
 from repotide.sources.resources import STARGAZERS
-from repotide.sources.responses import REQUEST
-from tests.support import plan_of, rows, with_rows_read, with_shuffled_rows
+from repotide.sources.responses import REQUEST, overview_records
+from tests.support import plan_of, response, responses, rows, with_rows_read, with_shuffled_rows
 
 
 @pytest.fixture
@@ -85,6 +86,18 @@ def test_following_the_listings_reads_each_body_once(spark, folder):
     assert plan_of(reached_pages(read_table(spark, folder, "responses"))).count("FileScan") == 1
 
 
+def test_the_overview_and_its_commit_total_come_from_one_scan(spark, folder):
+    assert plan_of(overview_records(read_table(spark, folder, "responses"))).count("FileScan") == 1
+
+
+def test_a_resource_reads_only_its_own_pages_and_the_problem_report_reads_them_once(spark, warehouse):
+    landed = [response(name, [], repo=f"r/{n}") for name in ("contributors", "commit_activity") for n in range(5)]
+    pages = ingest(warehouse, responses(spark, landed)).pages
+    own, n_read = with_rows_read(spark, pages.where("resource = 'contributors'").collect)
+    assert len(own) == n_read == 5
+    assert plan_of(_problems(pages)).count("FileScan") == 1
+
+
 def test_only_the_wanted_bodies_are_shuffled_with_or_without_a_broadcast(spark, folder, settings):
     landed = read_table(spark, folder, "responses")
     plan = plan_of(with_bodies(materialize(landed.select(*REQUEST).distinct()), landed))

@@ -7,11 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from repotide.plans.upkeep import partition_forks, read_months_since
+from repotide.session import materialize
 from repotide.sources.catalog import publish_table
 from repotide.sources.layouts import Layout, by_repo
 from repotide.sources.sinks import compact, load_append, load_replace, write_clustered
 from repotide.sources.warehouse import Warehouse
-from tests.support import at, failing, frame, plan_of, rows, table
+from tests.support import at, failing, frame, plan_of, rows, table, with_rows_read
 
 
 def numbers(spark, *values):
@@ -108,6 +109,21 @@ def test_a_load_is_appended_once_with_its_repeats(spark, warehouse):
     assert rows(log.read()) == [(1, 5), (1, 5), (2, 7)]
 
 
+def test_tables_that_are_bucketed_alike_share_one_search_for_the_touched_buckets(spark, warehouse):
+    stored = spark.range(20).selectExpr("IF(id > 0, concat('r/', id), NULL) AS repo")
+    groups = materialize(frame(spark, "repo string", [(None,), ("r/1",)]))
+
+    def rows_read(name, buckets):
+        parent = warehouse.mart(name, layout=by_repo(spark, buckets=1))
+        parent.set_layout(by_repo(spark, buckets=buckets))
+        parent.replace({name: stored.where("repo = 'r/1'"), f"{name}__child": stored})
+        left, n_read = with_rows_read(spark, lambda: load_replace(parent, {}, groups))
+        assert left.isEmpty() and rows(parent.read(f"{name}__child")) == rows(stored.where("repo != 'r/1'"))
+        return n_read
+
+    assert rows_read("alike", buckets=1) < rows_read("unlike", buckets=4)
+
+
 def test_replacing_a_group_also_clears_child_tables_that_got_no_rows(spark, warehouse):
     stored = frame(spark, "repo string, n int", [("a", 1), ("b", 2)])
     parent = warehouse.mart("t")
